@@ -1,0 +1,35 @@
+"""From the ids that analysts typed to the accounts that a case is about."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.groups import attach_totals, join_back
+
+
+def case_members(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each known account of each case once: `case_id`, its lowest `seq` and all its columns."""
+    first_requests = requests.groupBy("case_id", "public_id").agg(F.min("seq").alias("seq"))
+    return first_requests.join(accounts, "public_id")
+
+
+def check_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Mark every request 'accepted', 'repeat' or 'unknown', and count the account's other cases."""
+    known = (
+        requests.groupBy("public_id")
+        .agg(F.count_distinct("case_id").alias("n_cases"))
+        .join(accounts.select("public_id", "account_pk"), "public_id")
+    )
+    typed = attach_totals(requests, ["case_id", "public_id"], first_seq=F.min("seq"))
+    outcome = (
+        F.when(F.isnull("account_pk"), "unknown")
+        .when(F.col("seq") > F.col("first_seq"), "repeat")
+        .otherwise("accepted")
+    )
+    return join_back(typed, known, ["public_id"], "left").select(
+        "case_id",
+        "seq",
+        "public_id",
+        "account_pk",
+        outcome.alias("outcome"),
+        F.expr("coalesce(n_cases - 1, 0) AS n_other_cases"),
+    )
