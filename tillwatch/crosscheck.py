@@ -10,6 +10,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("**/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The complete SQL statement called `name`."""
     found = list(_PACKAGE.glob(f"**/sql/{name}.sql"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName, as_column
+from tillwatch.session import stage_table
 
 
 def join_back(
@@ -32,10 +33,23 @@ def attach_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> Dat
     return join_back(rows, summary, keys)
 
 
+def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `others`: a semi-join that either side may be skewed in."""
+    return join_back(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` that `keep_matching` leaves out."""
+    return join_back(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def keep_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
-    """Keep all rows of the groups that meet the aggregate condition. Reads `rows` twice."""
+    """Keep all rows of the groups that meet the aggregate condition. Reads `rows` twice.
+
+    The groups are stored first. If they prove to be few, Spark need not shuffle the rows at all.
+    """
     kept = rows.groupBy(*keys).agg(having.alias("_kept")).where("_kept").select(*keys)
-    return join_back(rows, kept, keys, "left_semi")
+    return join_back(rows, stage_table(kept), keys, "left_semi")
 
 
 def varies(column: ColumnOrName) -> Column:

@@ -103,7 +103,11 @@ def following(value: ColumnOrName) -> WindowFunction:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: WindowFunction
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    /,
+    **columns: WindowFunction,
 ) -> DataFrame:
     """Add `columns`, computed within each group of `keys` in `order`. No keys means one group.
 
@@ -123,6 +127,7 @@ def scan_numbered(
     rows: DataFrame,
     keys: Sequence[str],
     number: str,
+    /,
     slice_by: ColumnOrName | None = None,
     **columns: WindowFunction,
 ) -> DataFrame:

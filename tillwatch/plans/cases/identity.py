@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import US_DATE
 from tillwatch.functions.text import decode, normalize_phone
-from tillwatch.operators.groups import join_back, top_per_group
+from tillwatch.operators.groups import join_back, keep_matching, top_per_group
 
 # Labels of account_documents.doc_type.
 DOCUMENT_TYPES = {1: "Driver's license/State ID", 2: "Passport", 3: "Driver's license/State ID"}
@@ -22,11 +22,10 @@ def case_identity(members: DataFrame, documents: DataFrame, phones: DataFrame) -
         + int(birth_date IS NULL) + int(coalesce(tax_id, '') = '')"""
     )
     by_value = map(F.asc_nulls_last, ("doc_number", "doc_type", "birth_date", "tax_id"))
-    document = top_per_group(
-        documents.join(members, "account_pk", "left_semi"), ["account_pk"], [n_blanks, *by_value], 1
-    ).drop("position")
+    documents = keep_matching(documents, members, ["account_pk"])
+    document = top_per_group(documents, ["account_pk"], [n_blanks, *by_value], 1).drop("position")
     phone = (
-        phones.join(members, "account_pk", "left_semi")
+        keep_matching(phones, members, ["account_pk"])
         .withColumn("phone", normalize_phone("phone"))
         .groupBy("account_pk")
         .agg(F.max_by("phone", F.struct(F.length("phone"), "phone")).alias("phone"))

@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.groups import keep_matching
 from tillwatch.plans.cases import identity, ledger, locations
 from tillwatch.plans.cases.requests import case_members, check_requests
 from tillwatch.policy import LOOKBACK_DAYS
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, stage_table
 from tillwatch.sources.store import Store, Table
 from tillwatch.sources.tables import read_table, read_tables
 
@@ -58,10 +59,11 @@ def case_file_bundle(
     accounts, txns, machines, sites = read_tables(
         spark, data_dir, "accounts", "txns", "machines", "sites"
     )
-    members = checkpoint(case_members(requests, accounts))
-    own_txns = checkpoint(txns.join(members, "account_pk", "left_semi"))
-    machine_sites = checkpoint(locations.valid_machine_sites(txns, machines, sites))
-    visits = locations.member_visits(members, own_txns, machines, sites)
+    # What several sections need is worked out once, so that `txns` is read only twice.
+    members = stage_table(case_members(requests, accounts))
+    own_txns = checkpoint(keep_matching(txns.drop("status", "crypto"), members, ["account_pk"]))
+    machine_sites = stage_table(locations.valid_machine_sites(txns, machines, sites))
+    visits = stage_table(locations.member_visits(members, own_txns, machines, sites))
     transactions = checkpoint(ledger.case_transactions(members, own_txns, machines))
     store = Store(spark, out_dir)
     store.replace(
@@ -94,7 +96,7 @@ def read_case_file(spark: SparkSession, out_dir: str, case_id: int) -> dict[str,
 def case_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, phone, identity document and home address of the accounts in each case."""
     documents, phones = read_tables(spark, data_dir, "account_documents", "account_phones")
-    return identity.case_identity(checkpoint(_members(spark, data_dir)), documents, phones)
+    return identity.case_identity(_members(spark, data_dir), documents, phones)
 
 
 def case_creation_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +137,10 @@ def case_wallet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_round_robin_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger row beside the account that pairing by position gives it, and if that is right."""
-    return ledger.deal_accounts(_members(spark, data_dir), _transactions(spark, data_dir))
+    """Each ledger row beside the account that pairing by position gives it, right or wrong."""
+    members = _members(spark, data_dir)
+    txns, machines = read_tables(spark, data_dir, "txns", "machines")
+    return ledger.deal_accounts(members, ledger.case_transactions(members, txns, machines))
 
 
 def case_wallet_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,8 @@ def case_wallet_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return case_members(*read_tables(spark, data_dir, "case_requests", "accounts"))
+    """Stored, so that Spark knows their size: a few cases then need no shuffle of `txns`."""
+    return stage_table(case_members(*read_tables(spark, data_dir, "case_requests", "accounts")))
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +161,7 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _whereabouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The members, their visits and the machines' valid sites."""
-    members = checkpoint(
-        _members(spark, data_dir).select("case_id", "account_pk", "created_machine_id")
-    )
+    members = _members(spark, data_dir)
     facts = read_tables(spark, data_dir, "txns", "machines", "sites")
     return members, locations.member_visits(members, *facts), locations.valid_machine_sites(*facts)
 

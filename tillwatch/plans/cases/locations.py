@@ -13,7 +13,7 @@ A busy machine is reduced to one row per site before it meets any case.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.groups import join_back
+from tillwatch.operators.groups import join_back, keep_matching
 
 # What staff type as the contact address of a site that they know nothing about.
 PLACEHOLDER_ADDRESSES = ("", "N/A", "123 Main St.")
@@ -49,7 +49,7 @@ def member_visits(
 ) -> DataFrame:
     """Every known machine and site, valid or not, at which an account of any case transacted."""
     return (
-        _last_visits(txns.join(members, "account_pk", "left_semi"), "account_pk")
+        _last_visits(keep_matching(txns, members, ["account_pk"]), "account_pk")
         .join(_valid_sites(sites), "site_id", "left")
         .join(machines, "machine_id")
         .select("account_pk", "machine_id", "machine_no", "site_id", "is_valid", "latest")

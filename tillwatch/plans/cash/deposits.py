@@ -50,9 +50,13 @@ def cleaned_cells() -> dict[str, Column]:
     }
 
 
+def _typed_cells() -> Column:
+    typed = cleaned_cells() | {"settle_date": parse_us_date("settle_date")}
+    return F.struct(*(typed[name].alias(name) for name in DEPOSIT_CELLS if name in typed))
+
+
 def classify_rows(sheet: DataFrame) -> DataFrame:
     """The cells as they are, with their `typed` values and the `outcome` of loading the row."""
-    typed = cleaned_cells() | {"settle_date": parse_us_date("settle_date")}
     outcome = (
         F.when(F.col("settle_date") == SETTLE_DATE_HEADER, "header")
         .when(F.concat(*DEPOSIT_CELLS) == "", "blank")
@@ -62,14 +66,17 @@ def classify_rows(sheet: DataFrame) -> DataFrame:
         .when(has_excluded_note(), "excluded_note")
         .otherwise("ok")
     )
-    fields = [typed[name].alias(name) for name in ("terminal", "settle_date", "amount", "notes")]
-    return sheet.withColumn("typed", F.struct(*fields)).withColumn("outcome", outcome)
+    return sheet.withColumn("typed", _typed_cells()).withColumn("outcome", outcome)
 
 
 def usable_deposits(sheet: DataFrame) -> DataFrame:
-    """The rows that can be reconciled, typed, with their banknote cells still as text."""
-    usable = classify_rows(sheet).where("outcome = 'ok'")
-    return usable.select("row_id", "sheet", "typed.*", *BANKNOTES)
+    """The rows that `classify_rows` finds 'ok', typed, with their banknote cells still as text."""
+    # Filters are not pushed through `inline`. Each one that was would parse the cells again.
+    return (
+        sheet.where(~is_provisional() & ~has_excluded_note())
+        .select("row_id", "sheet", F.inline(F.array(_typed_cells())), *BANKNOTES)
+        .dropna(subset=["settle_date", "amount"])
+    )
 
 
 def banknote_count(cell: str) -> Column:
@@ -81,15 +88,10 @@ def banknote_count(cell: str) -> Column:
 def note_count_check(deposits: DataFrame) -> DataFrame:
     """The `usable_deposits` whose counted banknotes are unreadable or miss the amount credited."""
     counted = reduce(add, (banknote_count(cell) * value for cell, value in BANKNOTES.items()))
-    problem = (
-        F.when(F.isnull("counted"), "unreadable")
-        .when(F.col("difference") > 0, "over")
-        .when(F.col("difference") < 0, "under")
-    )
+    problem = "if(counted IS NULL, 'unreadable', if(amount > counted, 'over', 'under'))"
     return (
         deposits.where(F.trim(F.concat(*BANKNOTES)) != "")
         .select("row_id", "settle_date", "amount", counted.cast(CASH_TOTAL).alias("counted"))
-        .withColumn("difference", F.col("amount") - F.col("counted"))
-        .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
+        .where("NOT amount <=> counted")
+        .selectExpr("*", "amount - counted AS difference", f"{problem} AS problem")
     )

@@ -46,9 +46,8 @@ def explain_deposits(
     for each deposit on its own, so two deposits may be offered the same collection.
     """
     deposits, collections = _open_items(deposits, collections)
-    found = asof_join(
-        _sought(deposits), _offered(collections), ["explanation", "key"], "day", "row_id"
-    )
+    sought, offered = checkpoint(_sought(deposits)), checkpoint(_offered(collections))
+    found = asof_join(sought, offered, ["key", "explanation"], "day", "row_id")
     is_late = F.col("days_to_settle") > SETTLEMENT_DAYS
     is_same_bag = F.col("explanation") == "mislabeled"
     by_conviction = Window.partitionBy("row_id").orderBy(
@@ -89,7 +88,7 @@ def explain_deposits(
 def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The deposits and collections without a counterpart of their serial and amount in time."""
     key = ["serial", "amount", "day"]
-    deposits = deposits.withColumns({"serial": F.col("notes"), "day": F.col("settle_date")})
+    deposits = checkpoint(deposits.selectExpr("*", "notes AS serial", "settle_date AS day"))
     collections = collections.withColumn("day", F.to_date("collected_at"))
     days = Window.partitionBy("serial", "amount").orderBy(F.unix_date("day"))
     counterparts = checkpoint(
@@ -105,14 +104,38 @@ def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame,
     )
     deposits = join_back(deposits, counterparts.where("NOT collected"), key, "left_semi")
     collections = join_back(collections, counterparts.where("NOT banked"), key, "left_semi")
-    likeliest_serial = F.coalesce(extract_serial(F.upper("notes")), "terminal")
-    return checkpoint(deposits.withColumn("serial", likeliest_serial)), checkpoint(collections)
+    return checkpoint(_read_deposits(deposits)), checkpoint(_read_collections(collections))
+
+
+def _read_deposits(deposits: DataFrame) -> DataFrame:
+    """What a deposit's cells suggest: its likeliest `serial`, a noted `surplus`, its `banknotes`."""
+    noted = F.regexp_extract("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b", 1).try_cast("int")
+    return deposits.select(
+        "row_id",
+        "day",
+        "amount",
+        F.coalesce(extract_serial(F.upper("notes")), "terminal").alias("serial"),
+        F.when(F.col("notes").rlike(r"(?i)\A *over"), noted).otherwise(-noted).alias("surplus"),
+        _key(*map(banknote_count, BANKNOTES)).alias("banknotes"),
+    )
+
+
+def _read_collections(collections: DataFrame) -> DataFrame:
+    """Replace the summary by the `banknotes` in the cash box, written as for a deposit."""
+    counts = [
+        or_zero(F.regexp_extract("cashbox", rf"\b{value}=([0-9]+)", 1).try_cast("bigint"))
+        for value in BANKNOTES.values()
+    ]
+    return (
+        collections.withColumn("cashbox", F.regexp_extract("summary", r"cashbox = \{([^{}]*)", 1))
+        .withColumn("banknotes", _key(*counts))
+        .drop("summary", "cashbox")
+    )
 
 
 def _key(*parts: Column | str) -> Column:
     """The parts as one text, or null if any is null."""
-    texts = F.array(*(F.concat(part) for part in parts))
-    return F.when(F.size(F.array_compact(texts)) == len(parts), F.array_join(texts, "|"))
+    return F.concat(*(piece for part in parts for piece in (part, F.lit("|"))))
 
 
 def _way(explanation: str, key: Column, amount: Column, partner: Column | None = None) -> Column:
@@ -136,13 +159,11 @@ def _sought(deposits: DataFrame) -> DataFrame:
         after=ordered.following(neighbour),
     )
     amount = F.col("amount")
-    noted = F.regexp_extract("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b", 1).try_cast("int")
-    surplus = F.when(F.col("notes").rlike(r"(?i)\A *over"), noted).otherwise(-noted)
     ways = [
         _way("mislabeled", _key("serial", amount), amount),
-        _way("noted_miscount", _key("serial", amount - surplus), amount),
+        _way("noted_miscount", _key("serial", amount - F.col("surplus")), amount),
         _way("merged", _key("serial", amount), amount),
-        _way("other_machine", _key(amount, *map(banknote_count, BANKNOTES)), amount),
+        _way("other_machine", _key(amount, "banknotes"), amount),
         _way("miscounted", _key("serial"), amount),
     ]
     for side in ("before", "after"):
@@ -159,16 +180,12 @@ def _sought(deposits: DataFrame) -> DataFrame:
 def _offered(collections: DataFrame) -> DataFrame:
     """For each explanation, key and day, the latest collection that answers to it, as `bag`."""
     collections = ordered.scan(
-        collections.withColumn("summary", F.regexp_extract("summary", r"cashbox = (\{[^{}]*)", 1)),
+        collections,
         ["serial"],
         ["collected_at", "collection_id"],
         before=ordered.previous(F.struct("collection_id", "amount", "day")),
     )
     amount = F.col("amount")
-    banknotes = [
-        or_zero(F.regexp_extract("summary", rf"[{{ ]{value}=([0-9]+)", 1).try_cast("bigint"))
-        for value in BANKNOTES.values()
-    ]
     is_near = F.datediff("day", "before.day") <= LATE_SETTLEMENT_DAYS
     together = F.when(is_near, amount + F.col("before.amount"))
     ways = [
@@ -176,7 +193,7 @@ def _offered(collections: DataFrame) -> DataFrame:
         _way("noted_miscount", _key("serial", amount), amount),
         _way("merged", _key("serial", together), together, F.col("before.collection_id")),
         _way("split", _key("serial", amount), amount),
-        _way("other_machine", _key(amount, *banknotes), amount),
+        _way("other_machine", _key(amount, "banknotes"), amount),
         _way("miscounted", _key("serial"), amount),
     ]
     bag = "struct(collected_at, collection_id, partner AS second_collection_id, total AS collected)"

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import up_to
+from tillwatch.functions.dates import month_of, up_to
 from tillwatch.functions.money import CASH_TOTAL, cash_sum_or_null, or_zero
 from tillwatch.functions.txns import is_completed_buy
 from tillwatch.operators import ordered
 from tillwatch.operators.asof import asof_join
-from tillwatch.operators.groups import join_back
+from tillwatch.operators.groups import join_back, keep_matching, varies
+from tillwatch.session import checkpoint, stage_table
 
 
 def collection_cash_variance(collections: DataFrame, txns: DataFrame) -> DataFrame:
@@ -93,28 +94,24 @@ def seasonal_activity(
 
 def machine_site_history(txns: DataFrame, sites: DataFrame) -> DataFrame:
     """Each machine's stays: the longest runs of its transactions at one known site."""
-    sightings = (
-        txns.where("machine_id IS NOT NULL")
-        .join(sites, "site_id", "left_semi")
-        .select("machine_id", "site_id", "txn_time", "txn_id")
-    )
-    # A stay ends where the next begins, so only the few rows that begin one are scanned again.
+    spells = checkpoint(_spells(txns).join(sites, "site_id", "left_semi"))
+    # A stay ends where the next begins, so only the spells that begin one are scanned again.
     arrivals = ordered.scan(
-        sightings,
+        spells,
         ["machine_id"],
-        ["txn_time", "txn_id"],
-        place=ordered.row_number(),
-        before=ordered.previous(F.struct("site_id", "txn_time")),
+        ["first_seen", "txn_id"],
+        n_so_far=ordered.running_sum("n_txns"),
+        before=ordered.previous(F.struct("site_id", "last_seen")),
     ).where("NOT site_id <=> before.site_id")
     stays = ordered.scan(
-        arrivals,
+        arrivals.withColumn("n_before", F.expr("n_so_far - n_txns")),
         ["machine_id"],
-        ["place"],
+        ["n_before"],
         stay_no=ordered.row_number(),
-        after=ordered.following(F.struct("place", "txn_time", "before")),
+        after=ordered.following(F.struct("n_before", "first_seen", "before")),
     )
-    ends = sightings.groupBy("machine_id").agg(
-        F.count("*").alias("last_place"), F.max("txn_time").alias("last_time")
+    ends = spells.groupBy("machine_id").agg(
+        F.sum("n_txns").alias("n_all"), F.max("last_seen").alias("last_of_all")
     )
     return (
         join_back(stays, ends, ["machine_id"])
@@ -125,9 +122,36 @@ def machine_site_history(txns: DataFrame, sites: DataFrame) -> DataFrame:
             "site_id",
             "city",
             "state",
-            "txn_time AS first_seen",
-            "coalesce(after.before.txn_time, last_time) AS last_seen",
-            "after.txn_time AS valid_until",
-            "coalesce(after.place, last_place + 1) - place AS n_txns",
+            "first_seen",
+            "coalesce(after.before.last_seen, last_of_all) AS last_seen",
+            "after.first_seen AS valid_until",
+            "coalesce(after.n_before, n_all) - n_before AS n_txns",
         )
     )
+
+
+def _spells(txns: DataFrame) -> DataFrame:
+    """Stretches of a machine's transactions at one site, which do not overlap in time.
+
+    Machines rarely move, so nearly every month is one spell and needs no sorting. In a month with
+    several sites, each transaction is a spell of its own.
+    """
+    sightings = txns.where("machine_id IS NOT NULL AND site_id IS NOT NULL").withColumn(
+        "month", month_of("txn_time")
+    )
+    months = stage_table(
+        sightings.groupBy("machine_id", "month").agg(
+            varies("site_id").alias("has_moved"),
+            F.min("site_id").alias("site_id"),
+            F.min("txn_id").alias("txn_id"),
+            F.min("txn_time").alias("first_seen"),
+            F.max("txn_time").alias("last_seen"),
+            F.count("*").alias("n_txns"),
+        )
+    )
+    singles = keep_matching(sightings, months.where("has_moved"), ["machine_id", "month"])
+    return (
+        months.where("NOT has_moved")
+        .drop("month", "has_moved")
+        .union(singles.selectExpr("machine_id", "site_id", "txn_id", "txn_time", "txn_time", "1"))
+    )

@@ -11,7 +11,7 @@ from tillwatch.policy import BANK_GROUP
 EMPTY_COMPARTMENTS = ", dispenser_reject = {}, recycler_missing = {}, recycler_unknown = {}"
 RECENT_COLLECTIONS = 5000
 
-_COMPARTMENT = r"(?<![a-z_])[a-z_]++ = \{[^{}]*+\}"
+_COMPARTMENT = r"(?<![a-z_])[a-z_]++ = \{[^{}]++\}"
 _ENTRY = r"(?<=[{,]) *+([0-9]{1,6}=[0-9]{1,9}) *+(?=[,}])"
 
 

@@ -10,12 +10,14 @@ from tillwatch.functions.money import CASH_TOTAL
 from tillwatch.functions.text import starts_with_any
 from tillwatch.operators import ordered
 from tillwatch.operators.asof import asof_join
+from tillwatch.operators.groups import drop_matching
 from tillwatch.plans.cash.deposits import (
     BANKNOTES,
     cleaned_cells,
     has_excluded_note,
     is_provisional,
 )
+from tillwatch.session import checkpoint, stage_table
 
 # Notes by which the bank marks a bag, and the remarks that the report makes on them.
 UNIDENTIFIED_NOTE, LATER_WEEK_REMARK = "?", "Part of a Later Week's Report"
@@ -31,26 +33,22 @@ def reconcile_deposits(
     A deposit without a match keeps one row.
     """
     wanted = F.col("settle_date").isin([f"{day:%m/%d/%Y}" for day in settle_dates])
-    deposits = sheet.where(wanted & ~is_provisional() & ~has_excluded_note())
+    deposits = stage_table(
+        sheet.where(wanted & ~is_provisional() & ~has_excluded_note())
+        .withColumns(cleaned_cells())
+        .select("row_id", "terminal", "settle_date", "amount", "notes", *BANKNOTES)
+    )
     candidates = records.selectExpr(
         "machine_no AS notes", "total AS amount", "collection_id", "record"
     )
-    is_later = F.col("notes") == UNIDENTIFIED_NOTE
-    is_miscounted = starts_with_any("notes", MISCOUNT_NOTES)
+    # Unlike an outer join, an inner one can be split where many records share a serial and amount.
+    matched = checkpoint(deposits.join(candidates, ["notes", "amount"]))
+    record = F.when(F.col("notes") == UNIDENTIFIED_NOTE, LATER_WEEK_REMARK)
+    remark = F.when(starts_with_any("notes", MISCOUNT_NOTES), MISCOUNT_REMARK)
     return (
-        deposits.withColumns(cleaned_cells())
-        .join(candidates, ["notes", "amount"], "left")
-        .select(
-            "row_id",
-            "terminal",
-            "settle_date",
-            "amount",
-            "notes",
-            *BANKNOTES,
-            "collection_id",
-            F.when(is_later, LATER_WEEK_REMARK).otherwise(F.col("record")).alias("record"),
-            F.when(is_miscounted, MISCOUNT_REMARK).otherwise("").alias("matching_notes"),
-        )
+        drop_matching(deposits, matched, ["row_id"])
+        .unionByName(matched, allowMissingColumns=True)
+        .withColumns({"record": F.coalesce(record, "record"), "matching_notes": remark.otherwise("")})
     )
 
 

@@ -14,7 +14,7 @@ from tillwatch.session import checkpoint
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, and counts small sets exactly.
 HLL_LOG_SIZE = 14
 # 16 theta sketches of 2^12 entries, over disjoint addresses, have a standard error of 0.4%.
-THETA_SHARDS, THETA_LOG_SIZE = 16, 12
+THETA_SHARDS, THETA_SHARD_LOG_SIZE, THETA_LOG_SIZE = 16, 12, 16
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 5_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -96,15 +96,17 @@ def heavy_wallets(txns: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A frequent-items sketch that tracks k wallets overcounts by less than 3 / k of all rows.
     """
     tracked = int(12 / share)
-    partial = (
-        txns.where("wallet IS NOT NULL")
-        .groupBy(F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(MERGE_TASKS)).alias("merger"))
-        .agg(F.expr(f"approx_top_k_accumulate(wallet, {tracked}) AS sketch"), F.count("*").alias("n"))
-    )
-    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
+    accumulate = F.expr(f"approx_top_k_accumulate(wallet, {tracked})")
+    combine = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    heaviest = f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (wallet, n_txns)"
     return (
-        partial.selectExpr(f"{heaviest} AS heaviest", "sum(n) AS n_all")
-        .selectExpr("inline(heaviest) AS (wallet, n_txns)", "n_all")
+        txns.where("wallet IS NOT NULL")
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_TASKS)).alias("merger"))
+        .agg(accumulate.alias("sketch"), F.count("*").alias("n"))
+        # Spark cannot combine no sketches at all, which it would try without a grouping.
+        .groupBy(F.lit(True))
+        .agg(combine.alias("sketch"), F.sum("n").alias("n_all"))
+        .selectExpr(heaviest, "n_all")
         .where(F.col("n_txns") > 0.9 * share * F.col("n_all"))
     )
 
@@ -117,14 +119,12 @@ def recipient_overlap(export: DataFrame) -> DataFrame:
     sketches = checkpoint(
         export.where(~F.col("sent_to").isin("", HOUSE_WALLET))
         .groupBy("source", F.pmod(F.xxhash64("sent_to"), F.lit(THETA_SHARDS)).alias("shard"))
-        .agg(F.theta_sketch_agg("sent_to", THETA_LOG_SIZE).alias("sketch"))
+        .agg(F.theta_sketch_agg("sent_to", THETA_SHARD_LOG_SIZE).alias("sketch"))
         .groupBy("source")
-        .agg(F.theta_union_agg("sketch", THETA_LOG_SIZE + THETA_SHARDS.bit_length()).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", THETA_LOG_SIZE).alias("sketch"))
     )
     sources = sketches.agg(F.collect_list("source")).scalar()
-    n_either = F.theta_sketch_estimate(
-        F.theta_union("first", "second", THETA_LOG_SIZE + THETA_SHARDS.bit_length())
-    )
+    n_either = F.theta_sketch_estimate(F.theta_union("first", "second", THETA_LOG_SIZE))
     n_both = F.theta_sketch_estimate(F.theta_intersection("first", "second"))
     return (
         sketches.toDF("first_source", "first")

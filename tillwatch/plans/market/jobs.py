@@ -1,10 +1,9 @@
 """Entry points for the market dashboards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.plans.market import transfers, volume
 from tillwatch.policy import DATABASE_ZONE, REPORT_DATE
@@ -14,7 +13,6 @@ from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.sources.tables import read_table, read_tables
 
 EXPORT_LINES = Table("competitor_export", partition="source")
-VOLUME_FEEDS = Table("volume_feeds", partition="source", order=("day",))
 COMPARISON_FEEDS = Table("comparison_feeds", partition="source", order=("series", "day"))
 
 
@@ -27,14 +25,14 @@ def load_competitor_files(
     return store.read(EXPORT_LINES)
 
 
-def publish_volume_feeds(
-    store: Store, series: DataFrame, sources: Sequence[str], edition: int
-) -> None:
-    """Make `series` the whole contents of the feeds of `sources`, and leave other feeds unwritten.
-
-    A source that `series` has no rows for gets an empty feed.
-    """
-    store.replace({VOLUME_FEEDS: series.withColumn("edition", F.lit(edition))}, sources)
+def refresh_volume_feeds(
+    spark: SparkSession, files: Mapping[str, str], out_dir: str | None = None
+) -> DataFrame:
+    """Replace the daily volume feeds of the competitors in `files`, CSV downloads by source."""
+    store = Store(spark, out_dir)
+    series = volume.competitor_daily_volume(checkpoint(read_exports(spark, files)))
+    volume.publish_feeds(store, series, list(files))
+    return store.read(volume.VOLUME_FEEDS)
 
 
 def volume_comparison(
@@ -50,7 +48,7 @@ def volume_comparison(
     `files`, CSV downloads given by source, take the place of the `competitor_export` table.
     """
     if files:
-        export = read_exports(spark, files)
+        export = checkpoint(read_exports(spark, files))
     else:
         export = read_table(spark, data_dir, "competitor_export")
     sources = checkpoint(export.select("source").distinct())

@@ -1,5 +1,6 @@
 """Daily coin volume, and the comparisons that the dashboards draw from it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,10 @@ from tillwatch.functions.txns import is_coin_payout
 from tillwatch.operators.series import fill_days, repeat_series, trailing_days
 from tillwatch.plans.market.transfers import dated_lines
 from tillwatch.policy import DATABASE_ZONE, MARKET_COIN, MARKET_START
+from tillwatch.sources.store import Store, Table
 
 OWN = "own"
+VOLUME_FEEDS = Table("volume_feeds", partition="source", order=("day",))
 
 
 def _sum_by_day(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
@@ -43,6 +46,14 @@ def competitor_daily_volume(export: DataFrame) -> DataFrame:
     return _sum_by_day(dated_lines(export), "amount", "source")
 
 
+def publish_feeds(store: Store, series: DataFrame, sources: Sequence[str]) -> None:
+    """Make `series` the whole of the feeds of `sources`, marked with the store's next `edition`.
+
+    A source without rows in `series` gets an empty feed. Other feeds are not written to.
+    """
+    store.replace({VOLUME_FEEDS: series.withColumn("edition", F.lit(store.edition + 1))}, sources)
+
+
 def all_operators(own: DataFrame, competitors: DataFrame) -> DataFrame:
     """Our series and the competitors' in one table: `operator`, `is_own`, `day`, `volume`."""
     ours = own.selectExpr(f"'{OWN}' AS operator", "true AS is_own", "day", "volume")

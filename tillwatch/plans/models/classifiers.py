@@ -7,16 +7,17 @@ beside the scores, and scoring is a column expression that also works on a strea
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.plans.reviews.log import is_decided
+from tillwatch.session import checkpoint
 
 INTERCEPT = "(intercept)"
 # The strength of the prior that pulls weights to 0. It fades as labels accumulate.
-PRIOR_STRENGTH = 10.0
+PRIOR_STRENGTH = 5.0
 
 
 def label_accounts(
@@ -44,13 +45,16 @@ def fit(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Without both labels there is nothing to tell apart, and the model gives the smoothed base rate.
     """
-    training = examples.where("label IS NOT NULL AND NOT held_out")
-    n_positive, n_negative = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    labelled = examples.where("label IS NOT NULL AND NOT held_out")
+    training = checkpoint(assembler.transform(labelled).select("label", "features"))
+    counts = training.selectExpr("count_if(label = 1)", "count_if(label = 0)")
+    n_positive, n_negative = counts.first()
     weights = {INTERCEPT: math.log((n_positive + 1) / (n_negative + 1))}
     if n_positive and n_negative:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        learner = LogisticRegression(regParam=PRIOR_STRENGTH / (n_positive + n_negative), tol=1e-4)
-        model = learner.fit(vectors)
+        # With this few features, reweighted least squares takes far fewer passes than L-BFGS.
+        penalty = PRIOR_STRENGTH / (n_positive + n_negative)
+        model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(training)
         weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
     rows = ", ".join(f"('{name}', double('{float(weight)!r}'))" for name, weight in weights.items())
     return examples.sparkSession.sql(f"VALUES {rows} AS model(feature, weight)").coalesce(1)

@@ -1,5 +1,7 @@
 """How an account's `features.usage_points` compare with those of all others."""
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -16,16 +18,22 @@ _NO_VARIANCE = 1e-12
 
 def assign_segments(points: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Add each point's k-means `segment`, numbered from 0 by rising cash."""
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
-    vectors = VectorAssembler(inputCols=list(USAGE), outputCol="features").transform(points)
-    model = KMeans(k=n_segments, seed=_SEED, maxIter=100, tol=0.02).fit(vectors)
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[USAGE.index("log_cash")])
+    centres = sorted(_centres(points, n_segments), key=itemgetter(USAGE.index("log_cash")))
     distances = F.array(*(F.expr(_squared_length(_offsets(centre))) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(points: DataFrame, n_segments: int) -> list[np.ndarray]:
+    # Spark's k-means fails on fewer different points than centres; then each is its own centre.
+    few = points.select(*USAGE).distinct().take(n_segments + 1)
+    if len(few) <= n_segments:
+        return [np.array(point) for point in sorted(few)] or [np.zeros(len(USAGE))]
+    vectors = VectorAssembler(inputCols=list(USAGE), outputCol="features").transform(points)
+    learner = KMeans(k=n_segments, seed=_SEED, initSteps=5, maxIter=100, tol=0.02)
+    return learner.fit(vectors).clusterCenters()
+
+
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """The size and the mean point of each segment."""
     means = [F.avg(name).alias(name) for name in USAGE]

@@ -12,6 +12,7 @@ from tillwatch.operators import ordered
 from tillwatch.operators.groups import varies
 from tillwatch.operators.runs import label_runs
 from tillwatch.policy import STACKING_GAP
+from tillwatch.session import stage_table
 
 # The gap shown where an account has no neighbour: 30 days.
 NO_NEIGHBOUR_HOURS = 720
@@ -61,7 +62,7 @@ def stacking_bursts(
 ) -> DataFrame:
     """Runs of two or more sign-ups at one machine, with their pooled cash and common wallets."""
     burst = ["machine_id", "started_at", "ended_at", "n_accounts"]
-    members = (
+    members = stage_table(
         label_runs(sign_ups(accounts), ["machine_id"], "created_at", gap)
         .where("run_size > 1")
         .select("account_pk", "machine_id", "run_start", "run_end", "run_size")

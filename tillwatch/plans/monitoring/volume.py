@@ -11,6 +11,7 @@ from tillwatch.operators import ordered
 from tillwatch.operators.groups import join_back, top_per_group
 from tillwatch.operators.series import trailing_days
 from tillwatch.policy import BANDS, LOOKBACK_DAYS
+from tillwatch.session import stage_table
 
 
 def account_volume_ranking(txns: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def band_crossings(txns: DataFrame, accounts: DataFrame, bands: Sequence[int] =
         .join(accounts, "account_pk")
         .select("account_pk", "public_id", "first_day")
     )
-    history = join_back(txns.where("cash <> 0"), contenders, ["account_pk"]).select(
+    history = join_back(txns.where("cash <> 0"), stage_table(contenders), ["account_pk"]).select(
         "account_pk", "public_id", "first_day", "txn_time", "txn_id", "cash"
     )
     crossings = (

@@ -33,8 +33,9 @@ def person_resolution(
 ) -> DataFrame:
     """The person behind each account, from names, identifiers, addresses, wallets and sign-ups."""
     evidence = people.gather_evidence(*read_tables(spark, data_dir, *_IDENTITY_TABLES, "txns"))
-    matches = people.matching_groups(evidence, threshold=threshold)
-    return people.resolve_people(read_table(spark, data_dir, "accounts"), matches)
+    accounts = read_table(spark, data_dir, "accounts")
+    matches = people.matching_groups(evidence, identities.account_names(accounts), threshold)
+    return people.resolve_people(accounts, matches)
 
 
 def wallet_rings(spark: SparkSession, data_dir: str) -> DataFrame:

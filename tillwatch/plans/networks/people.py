@@ -5,9 +5,11 @@ and a person is a chain of matches. No pair of accounts is ever scored. Instead,
 accounts that agree on one piece of evidence are split by a further piece, and so on, until a
 group has either one account left or enough weight. That finds exactly the matches that scoring
 every pair would, and a phone number that a million accounts share costs a million rows.
+
+Names agree if they are at most two edits apart. That is the costly test, so it comes last, and
+only in the groups that it could decide.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,27 +21,24 @@ from tillwatch.operators.graph import star_edges
 from tillwatch.operators.groups import attach_totals, keep_groups
 from tillwatch.operators.runs import label_runs
 from tillwatch.operators.similarity import similar_texts
-from tillwatch.plans.networks.identities import account_identifiers, account_names, with_components
+from tillwatch.plans.networks.identities import account_identifiers, with_components
 from tillwatch.policy import STACKING_GAP
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, stage_table
 
 # No single kind is enough, since ids are mistyped and stolen. Nor is all that a household shares
 # (phone, address, wallet), unless the accounts were also opened in one sitting.
 WEIGHTS = {
     "tax_id": 6,
     "document": 6,
-    "name": 4,
     "birth_date": 4,
     "phone": 3,
     "address": 3,
     "wallet": 3,
     "sign_up": 2,
 }
+NAME_WEIGHT = 4
 MATCH_THRESHOLD = 10
 
-# Names that differ by a typing error count as agreeing if the accounts share one of these.
-NAME_BLOCKS = ("tax_id", "document", "birth_date", "phone", "address")
-
 
 def gather_evidence(
     accounts: DataFrame, documents: DataFrame, phones: DataFrame, txns: DataFrame
@@ -49,7 +48,6 @@ def gather_evidence(
     address = F.concat(F.nullif(street, F.lit("")), F.lit(" "), F.left(digits("zip"), F.lit(5)))
     opened = accounts.select("account_pk", "created_machine_id", "created_at").dropna()
     sittings = label_runs(opened, ["created_machine_id"], "created_at", STACKING_GAP)
-    names = account_names(accounts)
     others = (
         documents.selectExpr("account_pk", "'birth_date'", "string(birth_date)")
         .union(txns.where(has_customer_wallet()).selectExpr("account_pk", "'wallet'", "wallet"))
@@ -58,57 +56,59 @@ def gather_evidence(
     )
     facts = [
         account_identifiers(accounts, documents, phones).select("account_pk", "kind", "identifier"),
-        names.selectExpr("account_pk", "'name'", "name"),
         accounts.select("account_pk", F.lit("address"), address),
         sittings.selectExpr("account_pk", "'sign_up'", "concat(created_machine_id, ' ', run_start)"),
         others,
     ]
     everything = reduce(DataFrame.union, facts).toDF("account_pk", "kind", "value").dropna()
-    shared = checkpoint(_held_by_several(everything, "value", "kind"))
-    return shared.union(_similar_names(shared, names))
+    return _held_by_several(everything, "value", "kind")
 
 
 def _held_by_several(rows: DataFrame, *keys: str) -> DataFrame:
-    return keep_groups(checkpoint(rows), keys, F.count("*") > 1)
-
-
-def _similar_names(shared: DataFrame, names: DataFrame) -> DataFrame:
-    """Evidence that gives the holders of two similar names one value, made of both names."""
-    block = ["kind", "value"]
-    holders = shared.where(F.col("kind").isin(*NAME_BLOCKS)).join(names, "account_pk")
-    return (
-        similar_texts(holders.select(*block, "name").distinct(), block, "name")
-        .selectExpr(*block, "array(shorter, longer) AS pair")
-        .withColumn("name", F.explode("pair"))
-        .join(holders, [*block, "name"])
-        .selectExpr("account_pk", "'name' AS kind", "to_json(pair) AS value")
-        .distinct()
-    )
+    return stage_table(keep_groups(checkpoint(rows), keys, F.count("*") > 1))
 
 
 def matching_groups(
-    evidence: DataFrame, weights: Mapping[str, int] = WEIGHTS, threshold: int = MATCH_THRESHOLD
+    evidence: DataFrame, names: DataFrame, threshold: int = MATCH_THRESHOLD
 ) -> DataFrame:
     """`account_pk`, `group`, `kinds` and `weight` for groups that agree on enough evidence."""
-    kinds = sorted(weights, key=weights.get, reverse=True)
-    ranked_weights = [weights[kind] for kind in kinds]
-    weight_after = [sum(ranked_weights[rank:]) for rank in range(1, len(kinds) + 1)]
-    pieces = checkpoint(
-        evidence.where(F.col("kind").isin(kinds))
-        .withColumn("rank", F.array_position(F.lit(kinds), F.col("kind")).cast("int"))
-        .withColumn("weight", F.element_at(F.lit(ranked_weights), F.col("rank")))
+    if threshold <= NAME_WEIGHT:
+        raise ValueError(f"A name alone must not match: the threshold has to exceed {NAME_WEIGHT}.")
+    groups = _agreeing_groups(evidence, threshold - NAME_WEIGHT, threshold)
+    is_enough = F.col("weight") >= threshold
+    undecided = stage_table(groups.where(~is_enough).join(names, "account_pk"))
+    similar = (
+        similar_texts(undecided.select("group", "name").distinct(), ["group"], "name")
+        .selectExpr("group", "array(shorter, longer) AS spellings")
+        .withColumn("name", F.explode("spellings"))
+        .join(undecided, ["group", "name"])
     )
+    with_name = similar.unionByName(undecided.withColumn("spellings", F.array("name"))).selectExpr(
+        "account_pk",
+        "to_json(array_prepend(spellings, group)) AS group",
+        "concat(kinds, ', name') AS kinds",
+        f"weight + {NAME_WEIGHT} AS weight",
+    )
+    return groups.where(is_enough).union(_held_by_several(with_name, "group"))
+
+
+def _agreeing_groups(evidence: DataFrame, least: int, enough: int) -> DataFrame:
+    """The groups that agree on `least` weight or more. One with `enough` is not split further."""
+    kinds, weights = list(WEIGHTS), list(WEIGHTS.values())
+    weight_after = [sum(weights[rank:]) for rank in range(1, len(kinds) + 1)]
+    can_reach = F.col("weight") + F.element_at(F.lit(weight_after), F.col("rank")) >= least
+    pieces = evidence.withColumn(
+        "rank", F.array_position(F.lit(kinds), F.col("kind")).cast("int")
+    ).withColumn("weight", F.element_at(F.lit(weights), F.col("rank")))
     further = pieces.selectExpr("account_pk", "struct(kind, value, rank, weight) AS next")
     groups = pieces.selectExpr(
         "account_pk", "concat(kind, ':', value) AS group", "kind AS kinds", "rank", "weight"
     )
-    can_reach = F.col("weight") + F.element_at(F.lit(weight_after), F.col("rank")) >= threshold
-    is_enough = F.col("weight") >= threshold
-    matches = groups.where(is_enough)
+    found = groups
     # Kinds are added in one order, so each set of them is tried once.
-    while not (undecided := groups.where(~is_enough & can_reach)).isEmpty():
+    while not (open_groups := groups.where(f"weight < {enough} AND rank < {len(kinds)}")).isEmpty():
         narrowed = (
-            undecided.join(further, "account_pk")
+            open_groups.join(further, "account_pk")
             .where("next.rank > rank")
             .selectExpr(
                 "account_pk",
@@ -118,9 +118,9 @@ def matching_groups(
                 "weight + next.weight AS weight",
             )
         )
-        groups = checkpoint(_held_by_several(narrowed.where(can_reach), "group"))
-        matches = matches.union(groups.where(is_enough))
-    return matches.drop("rank")
+        groups = _held_by_several(narrowed.where(can_reach), "group")
+        found = found.union(groups)
+    return found.where(F.col("weight") >= least).drop("rank")
 
 
 def resolve_people(accounts: DataFrame, matches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import cash_sum
 from tillwatch.functions.txns import has_customer_wallet
 from tillwatch.operators.graph import connected_components, nearest_origins, star_edges
-from tillwatch.operators.groups import join_back, keep_groups
+from tillwatch.operators.groups import join_back, keep_groups, keep_matching
 from tillwatch.plans.market.transfers import from_first_line
 from tillwatch.plans.reviews.log import is_rejection
 from tillwatch.policy import HOUSE_WALLET
@@ -78,7 +78,7 @@ def spread_risk(
     In each step a wallet takes the mean of its accounts, and an account blends the mean of its
     wallets with its starting score.
     """
-    rejected = accounts.join(case_log.where(is_rejection()), "public_id", "left_semi")
+    rejected = keep_matching(accounts, case_log.where(is_rejection()), ["public_id"])
     links = stage_table(
         uses.join(rejected.selectExpr("account_pk", "1D AS base"), "account_pk", "left")
         .select("wallet", "account_pk", "base")

@@ -41,6 +41,12 @@ def update_account_totals(
     return totals.read_totals(store)
 
 
+def read_output(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The current tables in any job's output folder, by name."""
+    store = Store(spark, out_dir)
+    return {name: store.read(Table(name)) for name in store.table_names()}
+
+
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions booked again under another id, which inflate every cash report."""
     return quality.double_postings(read_table(spark, data_dir, "txns"))

@@ -41,7 +41,7 @@ def read_exports(
     for source, head in sheets.first_lines(spark, files, preamble_lines + 1).items():
         header = sheets.split_header(head[-1])
         sheets.require_headers(files[source], header, HEADERS)
-        n_head_lines = sum(bool(line.strip("﻿\r\n")) for line in head)
+        n_head_lines = sum(bool(line.strip("\ufeff\r\n")) for line in head)
         by_layout[header, n_head_lines][source] = files[source]
     tables = [_read_alike(spark, alike, *layout) for layout, alike in by_layout.items()]
     amounts = {name: F.col(name).try_cast("decimal(28,8)") for name in _AMOUNTS}

@@ -21,7 +21,7 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 def split_header(line: str) -> tuple[str, ...]:
     """The cells of a header line, which may start with a byte order mark."""
-    return tuple(next(csv.reader([line.removeprefix("﻿")]), []))
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), []))
 
 
 def require_headers(path: str, found: Sequence[str], headers: Mapping[str, str]) -> None:
@@ -62,9 +62,8 @@ def _grids(
     grids = []
     for line, alike in by_header.items():
         header = split_header(line)
-        reader = spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
-        if not line.endswith("\r\n"):
-            reader = reader.option("lineSep", "\n")
+        line_end = "\r\n" if line.endswith("\r\n") else "\n"
+        reader = spark.read.options(header=True, multiLine=True, lineSep=line_end, **CSV_DIALECT)
         rows = reader.schema(text_schema(max(len(header), 1))).csv(
             [escape_glob(path) for path in alike.values()]
         )
@@ -104,3 +103,10 @@ def read_sheets_by_position(
     as_read = reduce(DataFrame.union, sheets).withColumn("_read", F.monotonically_increasing_id())
     row_id = F.row_number().over(Window.partitionBy("sheet").orderBy("_read")).cast("bigint")
     return as_read.select(row_id.alias("row_id"), "sheet", *names)
+
+
+def write_sheets(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Save each table as CSV that a spreadsheet can open, in a new folder named after it."""
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name, rows in tables.items():
+        rows.write.options(header=True, **exact, **CSV_DIALECT).csv(f"{folder}/{name}")

@@ -75,6 +75,11 @@ class Store:
             (text,) = self._files.first_lines(f"{self.folder}/_index/{editions[-1]}", 1)
             self._index = json.loads(text)
 
+    @property
+    def edition(self) -> int:
+        """The number of publications so far."""
+        return self._index["edition"]
+
     def table_names(self) -> list[str]:
         """The names of the published tables."""
         return sorted(self._index["tables"])
@@ -177,7 +182,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         """Write a new edition of one table, and return its folders by label."""
-        edition = f"{table.name}/edition={self._index['edition'] + 1}-{uuid.uuid4().hex[:8]}"
+        edition = f"{table.name}/edition={self.edition + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{edition}"
         order = [F.desc(name) if table.descending else F.asc(name) for name in table.order]
         if table.partition is None:
@@ -204,7 +209,7 @@ class Store:
             for table, rows in contents.items()
         }
         index = {
-            "edition": self._index["edition"] + 1,
+            "edition": self.edition + 1,
             "tables": self._index["tables"] | changed,
             "applied": self._index["applied"] + ([delivery] if delivery else []),
         }

@@ -80,8 +80,8 @@ def stream_account_velocity(
     """Alert on accounts that move more than the threshold in cash within a sliding day."""
     store = Store(spark, out_dir)
     txns = stream_table(spark, data_dir, "txns")
-    run(totals.account_velocity(txns, store, threshold), store, every)
-    return store.read(totals.VELOCITY_ALERTS)
+    run(patterns.account_velocity(txns, store, threshold), store, every)
+    return store.read(patterns.VELOCITY_ALERTS).drop("quarter")
 
 
 def stream_shared_wallets(

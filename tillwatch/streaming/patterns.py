@@ -8,17 +8,24 @@ keys that a batch touches. Summary and findings are published together, under th
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import cash_sum, or_zero
-from tillwatch.operators.groups import join_back, top_per_group
-from tillwatch.operators.runs import link_slots, summarise_slots
+from tillwatch.functions.txns import is_completed, is_not_sell
+from tillwatch.operators.groups import drop_matching, join_back, keep_matching, top_per_group
+from tillwatch.operators.runs import link_slots, slot_of, summarise_slots
 from tillwatch.operators.series import trailing_days
 from tillwatch.plans.monitoring.stacking import sign_ups
-from tillwatch.policy import OWN_WALLETS, SETTLEMENT_DAYS, STACKING_GAP, STACKING_MIN_ACCOUNTS
+from tillwatch.policy import (
+    CASH_THRESHOLD,
+    OWN_WALLETS,
+    SETTLEMENT_DAYS,
+    STACKING_GAP,
+    STACKING_MIN_ACCOUNTS,
+)
 from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.streaming.runner import for_each_batch
@@ -29,13 +36,17 @@ SIGN_UP_SLOTS = Table("sign_up_slots")
 BURSTS = Table("stacking_bursts")
 COLLECTION_DAYS = Table("collection_days")
 DEPOSIT_MATCHES = Table("deposit_matches")
+SPENDING_SLOTS = Table("spending_slots", partition="quarter")
+VELOCITY_ALERTS = Table("velocity_alerts", partition="quarter")
+
+# A velocity window is made of this many slots of this many hours; one starts with every slot.
+VELOCITY_SLOTS, SLOT_HOURS = 4, 6
 
 
 def _split(stored: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key is among the distinct rows of `touched`, and all the others."""
-    touched = touched.distinct()
+    """The stored rows whose key is one of the rows of `touched`, and all the others."""
     keys = touched.columns
-    return join_back(stored, touched, keys, "left_semi"), join_back(stored, touched, keys, "anti")
+    return keep_matching(stored, touched, keys), drop_matching(stored, touched, keys)
 
 
 def shared_wallets(
@@ -160,3 +171,54 @@ def deposit_matches(
         store.replace(contents, delivery=name)
 
     return for_each_batch(arrivals, store, update)
+
+
+def account_velocity(
+    txns: DataFrame, store: Store, threshold: int = CASH_THRESHOLD
+) -> DataStreamWriter:
+    """Keep `VELOCITY_ALERTS`: the sliding days in which an account spent more than `threshold`.
+
+    Sums are kept by slot, a quarter as many as by window, and filed under the quarter of the year
+    in which their windows start. A slot at the turn of a quarter is filed under both.
+    """
+    key = ["quarter", "account_pk"]
+    reach = f"INTERVAL {(VELOCITY_SLOTS - 1) * SLOT_HOURS} HOURS"
+    quarters = [f"trunc(to_date({start}), 'quarter')" for start in ("slot", f"slot - {reach}")]
+    arrivals = (
+        txns.where(is_completed() & is_not_sell())
+        .where("cash > 0 AND account_pk IS NOT NULL")
+        .withColumn("slot", F.window("txn_time", f"{SLOT_HOURS} hours")["start"])
+        .withColumn("quarter", F.expr(f"explode(array_distinct(array({', '.join(quarters)})))"))
+        .selectExpr(*key, "slot", "cash AS total_cash", "1 AS n_txns", "cash AS largest_cash")
+    )
+    sums = (
+        cash_sum("total_cash").alias("total_cash"),
+        F.sum("n_txns").alias("n_txns"),
+        F.max("largest_cash").alias("largest_cash"),
+    )
+    # No window that holds a slot can pass the threshold unless the slot and its neighbours do.
+    neighbours = Window.partitionBy(*key).orderBy(slot_of("slot", timedelta(hours=SLOT_HOURS)))
+    around = F.sum("total_cash").over(neighbours.rangeBetween(1 - VELOCITY_SLOTS, VELOCITY_SLOTS - 1))
+    starts = f"explode(sequence(slot - {reach}, slot, INTERVAL {SLOT_HOURS} HOURS))"
+
+    def update(batch: DataFrame, name: str) -> None:
+        touched = partitions_of(SPENDING_SLOTS, batch)
+        earlier, other_slots = _split(store.read(SPENDING_SLOTS, touched, like=batch), batch[key])
+        slots = checkpoint(batch.unionByName(earlier).groupBy(*key, "slot").agg(*sums))
+        alerts = (
+            slots.withColumn("around", around)
+            .where(F.col("around") > threshold)
+            .withColumn("window_start", F.expr(starts))
+            .where("trunc(to_date(window_start), 'quarter') = quarter")
+            .groupBy(*key, "window_start")
+            .agg(*sums)
+            .where(F.col("total_cash") > threshold)
+        )
+        _, other_alerts = _split(store.read(VELOCITY_ALERTS, touched, like=alerts), batch[key])
+        contents = {
+            SPENDING_SLOTS: slots.unionByName(other_slots),
+            VELOCITY_ALERTS: alerts.unionByName(other_alerts),
+        }
+        store.replace(contents, touched, delivery=name)
+
+    return for_each_batch(arrivals, store, update)

@@ -8,17 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.dates import midnight, utc_day
 from tillwatch.functions.money import band_of, cash_sum, coin_sum
-from tillwatch.functions.txns import is_coin_payout, is_completed, is_not_sell
-from tillwatch.policy import BANDS, CASH_THRESHOLD, DATABASE_ZONE, MARKET_START
+from tillwatch.functions.txns import is_coin_payout
+from tillwatch.policy import BANDS, DATABASE_ZONE, MARKET_START
 from tillwatch.sources.store import Store, Table
 from tillwatch.streaming.runner import for_each_batch
 
 DAILY_VOLUME = Table("daily_volume")
 BANDED_ACCOUNTS = Table("banded_accounts")
 BAND_ALERTS = Table("band_alerts")
-VELOCITY_ALERTS = Table("velocity_alerts", partition="trunc(to_date(window_start), 'quarter')")
-
-VELOCITY_WINDOW, VELOCITY_SLIDE = "24 hours", "6 hours"
 
 
 def daily_volume(txns: DataFrame, store: Store, zone: str = DATABASE_ZONE) -> DataStreamWriter:
@@ -63,29 +60,3 @@ def high_volume(
         store.upsert(BANDED_ACCOUNTS, standings, ["public_id"], keep=in_band)
 
     return for_each_batch(totals, store, update)
-
-
-def account_velocity(
-    txns: DataFrame, store: Store, threshold: int = CASH_THRESHOLD
-) -> DataStreamWriter:
-    """Keep `VELOCITY_ALERTS`: the sliding days in which an account spent more than `threshold`.
-
-    Only positive cash counts, so an alert can grow but is never withdrawn.
-    """
-    alerts = (
-        txns.where(is_completed() & is_not_sell())
-        .where("cash > 0 AND account_pk IS NOT NULL")
-        .withColumn("day", F.window("txn_time", VELOCITY_WINDOW, VELOCITY_SLIDE))
-        .groupBy("account_pk", F.col("day.start").alias("window_start"))
-        .agg(
-            cash_sum("cash").alias("total_cash"),
-            F.count("*").alias("n_txns"),
-            F.max("cash").alias("largest_cash"),
-        )
-        .where(F.col("total_cash") > threshold)
-    )
-
-    def update(changed: DataFrame, _: str) -> None:
-        store.upsert(VELOCITY_ALERTS, changed, ["account_pk", "window_start"])
-
-    return for_each_batch(alerts, store, update)
