@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.crosscheck import expand
 from tillwatch.sources.schemas import SCHEMAS
 
 # Tables whose blank cells are '' rather than null.
@@ -93,9 +95,61 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The frame has the columns, the types and the rows that DuckDB gives for `sql`."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+    assert expected.num_rows or may_be_empty, "the input does not exercise the job"
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the folder's tables; `{{name}}` is a library statement."""
+    return duck(data_dir).sql(expand(sql)).fetchall()
+
+
+def stored_files(out_dir: Path, table: str) -> list[Path]:
+    """The data files of a stored table's newest edition, in reading order."""
+    editions = (out_dir / table).iterdir()
+    newest = max(editions, key=lambda path: int(path.name.removeprefix("edition=").split("-")[0]))
+    return sorted(newest.rglob("*.parquet"))
+
+
+def stored_rows(files: Iterable[Path]) -> list[dict]:
+    """The rows of Parquet files in the order in which they were written."""
+    return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+def levenshtein(one: str, other: str) -> int:
+    """The textbook edit distance, in code points."""
+    above = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        row = [i]
+        for j, b in enumerate(other, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        above = row
+    return above[-1]
+
+
+def breadth_first(edges: Iterable[tuple], origins: Mapping) -> dict:
+    """For each node that directed `edges` lead to: its fewest steps, and the lowest origin label."""
+    onward = defaultdict(set)
+    for source, target in edges:
+        onward[source].add(target)
+    reached, frontier, steps = {}, dict(origins), 0
+    while frontier:
+        reached |= {node: (steps, label) for node, label in frontier.items()}
+        offers = [(label, to) for node, label in frontier.items() for to in onward[node]]
+        frontier = {to: label for label, to in sorted(offers, reverse=True) if to not in reached}
+        steps += 1
+    return reached
+
+
+def lowest_connected(nodes: Iterable, edges: Sequence[tuple]) -> dict:
+    """For each node, the lowest node that undirected `edges` connect it to."""
+    lowest = {node: node for node in nodes}
+    while any(lowest[a] != lowest[b] for a, b in edges):
+        for a, b in edges:
+            lowest[a] = lowest[b] = min(lowest[lowest[a]], lowest[lowest[b]])
+    return lowest
