@@ -53,6 +53,15 @@ def test_a_week_is_reconciled_from_a_csv_export(spark, make_tables, tmp_path):
     assert folders == {"part=01.08.2024", "part=01.09.2024"}
 
 
+def test_the_terminal_cell_can_be_matched_instead_of_the_notes(spark, make_tables):
+    data_dir = make_tables(
+        collections=[dict(machine_id=1, total=80, collected_at="2024-01-05")],
+        deposit_sheet=[dict(terminal="ATM-BT000001", settle_date="01/08/2024", amount="80")],
+        **FLEET,
+    )
+    assert jobs.reconcile_deposits(spark, data_dir, by_terminal=True).first().collection_id == 1
+
+
 def test_loading_a_sheet_again_replaces_only_its_rows(spark, make_tables, tmp_path):
     def load(*cells: tuple[str, str]) -> Store:
         rows = [dict(sheet=sheet, settle_date="1/8/2024", amount=amount) for sheet, amount in cells]

@@ -22,6 +22,8 @@ def test_an_excluded_line_still_passes_its_date_down(spark, tmp_path):
         (date(2021, 3, 9), 0),
         (date(2021, 3, 10), 1),
     ]
+    strict = jobs.competitor_daily_volume(spark, tmp_path, excluded=["w2"], drop_blank=True)
+    assert rows_of(strict, "day", "volume") == [(date(2021, 3, 8), Decimal("9.5"))]
 
 
 def test_a_refresh_replaces_whole_feeds_and_writes_no_others(spark, tmp_path):

@@ -37,8 +37,9 @@ def test_high_volume_bands_and_folders(spark, make_tables, tmp_path):
     assert {path.parent.name for path in files} == {f"part=${band}+" for band in bands.values()}
     assert [row["public_id"] for row in stored_rows(files)][:2] == ["c", "b"]
 
-    rerun = jobs.high_volume_customers(spark, data_dir, tmp_path, MARCH_10, bands=[500_000])
-    assert rows_of(rerun, "public_id", "band") == [("d", 500_000), ("e", 500_000)]
+    options = dict(bands=[150_000], active_since=date(2024, 2, 29))
+    rerun = jobs.high_volume_customers(spark, data_dir, tmp_path, MARCH_10, **options)
+    assert rows_of(rerun, "public_id", "band") == [(name, 150_000) for name in "bdeg"]
 
 
 def test_shared_wallets_cover_exactly_last_month(spark, make_tables, tmp_path):

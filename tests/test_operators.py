@@ -66,12 +66,11 @@ def test_scan_of_numbered_rows_equals_a_plain_window(skewed):
     assert rows_of(scanned) == rows_of(with_plain_windows(skewed, ["key"], ["id"]))
 
 
-def test_scan_spreads_rows_of_one_key_and_time(spark, spread_out, monkeypatch):
-    slices = []
-    monkeypatch.setattr(ordered, "checkpoint", lambda rows: slices.append(rows) or rows)
+def test_scan_spreads_rows_of_one_key_and_time(spark, spread_out):
     copies = spark.range(8000).selectExpr("string(id > -1) AS key", "id div 9000 AS time", "id")
-    ordered.scan(copies, ["key"], ["time", "id"], number=ordered.row_number())
-    assert max(size for _, size in slices[0].groupBy("_slice").count().collect()) < 2000
+    scanned = ordered.scan(copies, ["key"], ["time", "id"], number=ordered.row_number())
+    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("number"))
+    assert max(size for _, size in tasks.collect()) < 1500
 
 
 @pytest.mark.parametrize("forward", [False, True])

@@ -115,12 +115,14 @@ def scan(
     ends in a unique column. Spark samples their bounds; the checkpoint fixes them, so that the
     summaries and any retried task see the same slices.
     """
-    sliced = (
+    sliced = checkpoint(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()})
     )
-    return _scan_slices(checkpoint(sliced), keys, columns)
+    seeded = _with_seeds(sliced, keys, columns)
+    # Hashing would let several slices of a hot group land in one task.
+    return _finish(seeded.repartitionById(sliced.rdd.getNumPartitions(), _SLICE), keys, columns)
 
 
 def scan_numbered(
@@ -139,35 +141,21 @@ def scan_numbered(
     if slice_by is None:
         slice_by = F.expr(f"`{number}` div {LINES_PER_SLICE}")
     sliced = rows.withColumns({_SLICE: as_column(slice_by), _INDEX: F.col(number)})
-    return _scan_slices(sliced, keys, columns)
+    return _finish(_with_seeds(sliced, keys, columns), keys, columns)
 
 
-def _scan_slices(
+def _with_seeds(
     sliced: DataFrame, keys: Sequence[str], columns: dict[str, WindowFunction]
 ) -> DataFrame:
+    """The rows with their input values, and seed rows that stand in for a group's other slices."""
     values = sliced.withColumns({name: function.value for name, function in columns.items()})
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(_SIDE, _INDEX)
-    results = {name: function.finish(name, within_slice) for name, function in columns.items()}
-    return (
-        values.withColumn(_SIDE, F.lit(_INSIDE))
-        .unionByName(_seed_rows(values, keys, columns), allowMissingColumns=True)
-        .withColumns(results)
-        .where(F.col(_SIDE) == _INSIDE)
-        .drop(_SLICE, _INDEX, _SIDE)
-    )
-
-
-def _seed_rows(
-    values: DataFrame, keys: Sequence[str], columns: dict[str, WindowFunction]
-) -> DataFrame:
-    """The rows that stand in for a group's other slices, before and after each slice."""
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     sides = sorted({function.seed_side for function in columns.values()})
     on_own_side = {
-        name: F.when(F.col(_SIDE) == function.seed_side, F.col(name))
+        name: F.expr(f"if({_SIDE} = {function.seed_side}, `{name}`, NULL)")
         for name, function in columns.items()
     }
-    return (
+    seeds = (
         values.groupBy(*keys, _SLICE)
         .agg(*(function.summarise(name).alias(name) for name, function in columns.items()))
         .withColumns({name: f.seed(name, across_slices) for name, f in columns.items()})
@@ -175,3 +163,12 @@ def _seed_rows(
         .withColumns(on_own_side)
         .where(" OR ".join(f"`{name}` IS NOT NULL" for name in columns))
     )
+    return values.withColumn(_SIDE, F.lit(_INSIDE)).unionByName(seeds, allowMissingColumns=True)
+
+
+def _finish(
+    seeded: DataFrame, keys: Sequence[str], columns: dict[str, WindowFunction]
+) -> DataFrame:
+    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(_SIDE, _INDEX)
+    results = {name: function.finish(name, within_slice) for name, function in columns.items()}
+    return seeded.withColumns(results).where(f"{_SIDE} = {_INSIDE}").drop(_SLICE, _INDEX, _SIDE)

@@ -79,18 +79,19 @@ def case_ledger(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
 def ledger_print_layout(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each case's ledger newest first, showing every coin and every figure only once."""
     lines = transactions.select("case_id", F.to_date("txn_time").alias("day"), "txn_id", "coin")
-    lines = blank_repeats(lines, "coin", "shown_coin", ["day", "txn_id"], ["case_id"], True)
+    lines = blank_repeats(
+        lines, "coin", "shown_coin", order=["day", "txn_id"], keys=["case_id"], descending=True
+    )
     numbered = ordered.scan(
         lines, ["case_id"], [F.desc("day"), F.desc("txn_id")], position=ordered.row_number()
     )
-    first_lines = case_figures(transactions, lookback_days).withColumn("position", F.lit(1))
-    return numbered.join(first_lines, ["case_id", "position"], "left").select(
+    return join_back(numbered, case_figures(transactions, lookback_days), ["case_id"]).select(
         "case_id",
         "position",
         "txn_id",
         F.date_format("day", US_DATE).alias("date_text"),
         "shown_coin",
-        *CASE_FIGURES,
+        *(F.expr(f"if(position = 1, {figure}, NULL) AS {figure}") for figure in CASE_FIGURES),
     )
 
 

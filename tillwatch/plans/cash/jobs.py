@@ -54,6 +54,7 @@ def reconcile_deposits(
     out_dir: str | None = None,
     settle_dates: Sequence[date] = SETTLE_DATES,
     group_id: int = BANK_GROUP,
+    by_terminal: bool = False,
     files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Match a week's deposits with our collections, and store one report per settle date.
@@ -62,7 +63,8 @@ def reconcile_deposits(
     """
     inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
     records = pickups.collection_records(*inputs, group_id)
-    report = reconcile.reconcile_deposits(_sheet(spark, data_dir, files), records, settle_dates)
+    sheet = _sheet(spark, data_dir, files)
+    report = reconcile.reconcile_deposits(sheet, records, settle_dates, by_terminal)
     return Store(spark, out_dir).publish(RECONCILIATION, report)
 
 

@@ -25,12 +25,12 @@ MISCOUNT_NOTES, MISCOUNT_REMARK = ("over", "under"), "Double Check"
 
 
 def reconcile_deposits(
-    sheet: DataFrame, records: DataFrame, settle_dates: Sequence[date]
+    sheet: DataFrame, records: DataFrame, settle_dates: Sequence[date], by_terminal: bool = False
 ) -> DataFrame:
     """The deposits of `settle_dates`, each beside all `collection_records` that could be its bag.
 
-    A record matches on the amount and on the serial in the deposit's notes, whatever its date.
-    A deposit without a match keeps one row.
+    A record matches on the amount and on the serial in the deposit's notes, or `by_terminal` on
+    that in its terminal cell, whatever its date. A deposit without a match keeps one row.
     """
     wanted = F.col("settle_date").isin([f"{day:%m/%d/%Y}" for day in settle_dates])
     deposits = stage_table(
@@ -38,17 +38,19 @@ def reconcile_deposits(
         .withColumns(cleaned_cells())
         .select("row_id", "terminal", "settle_date", "amount", "notes", *BANKNOTES)
     )
+    serial = "terminal" if by_terminal else "notes"
     candidates = records.selectExpr(
-        "machine_no AS notes", "total AS amount", "collection_id", "record"
+        f"machine_no AS {serial}", "total AS amount", "collection_id", "record"
     )
     # Unlike an outer join, an inner one can be split where many records share a serial and amount.
-    matched = checkpoint(deposits.join(candidates, ["notes", "amount"]))
+    matched = checkpoint(deposits.join(candidates, [serial, "amount"]))
     record = F.when(F.col("notes") == UNIDENTIFIED_NOTE, LATER_WEEK_REMARK)
     remark = F.when(starts_with_any("notes", MISCOUNT_NOTES), MISCOUNT_REMARK)
     return (
         drop_matching(deposits, matched, ["row_id"])
         .unionByName(matched, allowMissingColumns=True)
-        .withColumns({"record": F.coalesce(record, "record"), "matching_notes": remark.otherwise("")})
+        .withColumn("record", F.coalesce(record, "record"))
+        .withColumn("matching_notes", remark.otherwise(""))
     )
 
 

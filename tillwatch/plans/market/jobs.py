@@ -1,12 +1,12 @@
 """Entry points for the market dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans.market import transfers, volume
-from tillwatch.policy import DATABASE_ZONE, REPORT_DATE
+from tillwatch.policy import DATABASE_ZONE, HOUSE_WALLET, MARKET_COIN, MARKET_START, REPORT_DATE
 from tillwatch.session import checkpoint
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.store import Store, Table, partitions_of
@@ -60,15 +60,27 @@ def volume_comparison(
 
 
 def own_daily_volume(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, zone: str = DATABASE_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    zone: str = DATABASE_ZONE,
+    start: date = MARKET_START,
+    coin: str = MARKET_COIN,
 ) -> DataFrame:
     """Our Bitcoin volume per UTC day, without gaps."""
-    return volume.own_daily_volume(read_table(spark, data_dir, "txns"), report_date, zone)
+    txns = read_table(spark, data_dir, "txns")
+    return volume.own_daily_volume(txns, report_date, zone, start, coin)
 
 
-def competitor_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_daily_volume(
+    spark: SparkSession,
+    data_dir: str,
+    excluded: Sequence[str] = (HOUSE_WALLET,),
+    drop_blank: bool = False,
+) -> DataFrame:
     """Each competitor's Bitcoin volume per day, without gaps."""
-    return volume.competitor_daily_volume(read_table(spark, data_dir, "competitor_export"))
+    export = read_table(spark, data_dir, "competitor_export")
+    return volume.competitor_daily_volume(export, excluded, drop_blank)
 
 
 def monthly_market_share(

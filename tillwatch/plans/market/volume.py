@@ -11,7 +11,7 @@ from tillwatch.functions.money import COIN_TOTAL, or_zero, ratio
 from tillwatch.functions.txns import is_coin_payout
 from tillwatch.operators.series import fill_days, repeat_series, trailing_days
 from tillwatch.plans.market.transfers import dated_lines
-from tillwatch.policy import DATABASE_ZONE, MARKET_COIN, MARKET_START
+from tillwatch.policy import DATABASE_ZONE, HOUSE_WALLET, MARKET_COIN, MARKET_START
 from tillwatch.sources.store import Store, Table
 
 OWN = "own"
@@ -41,9 +41,15 @@ def own_daily_volume(
     return _sum_by_day(payouts.withColumn("day", utc_day("txn_time", zone)), "crypto")
 
 
-def competitor_daily_volume(export: DataFrame) -> DataFrame:
-    """The coins that each source paid out per day, with 0 for empty days."""
-    return _sum_by_day(dated_lines(export), "amount", "source")
+def competitor_daily_volume(
+    export: DataFrame, excluded: Sequence[str] = (HOUSE_WALLET,), drop_blank: bool = False
+) -> DataFrame:
+    """The coins that each source paid out per day, with 0 for empty days.
+
+    Lines to `excluded` addresses do not count, nor, with `drop_blank`, those without a recipient.
+    """
+    lines = dated_lines(export, excluded)
+    return _sum_by_day(lines.where("sent_to <> ''") if drop_blank else lines, "amount", "source")
 
 
 def publish_feeds(store: Store, series: DataFrame, sources: Sequence[str]) -> None:

@@ -42,10 +42,11 @@ def high_volume_customers(
     out_dir: str | None = None,
     report_date: date = REPORT_DATE,
     bands: Sequence[int] = BANDS,
+    active_since: date | None = None,
 ) -> DataFrame:
     """Store this month's active customers by band of lifetime cash, one folder per band."""
     txns, accounts = read_tables(spark, data_dir, "txns", "accounts")
-    report = screens.high_volume_customers(txns, accounts, [report_date], bands)
+    report = screens.high_volume_customers(txns, accounts, [report_date], bands, active_since)
     return Store(spark, out_dir).publish(HIGH_VOLUME, report.drop("report_date"))
 
 

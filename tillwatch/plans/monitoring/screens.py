@@ -45,10 +45,19 @@ def _first_report_with(time: str, days: Sequence[date]) -> Column:
 
 
 def high_volume_customers(
-    txns: DataFrame, accounts: DataFrame, report_dates: Sequence[date], bands: Sequence[int] = BANDS
+    txns: DataFrame,
+    accounts: DataFrame,
+    report_dates: Sequence[date],
+    bands: Sequence[int] = BANDS,
+    active_since: date | None = None,
 ) -> DataFrame:
-    """Customers active in the report date's month, by the band of their lifetime cash."""
+    """Customers active in the report date's month, by the band of their lifetime cash.
+
+    With a single report date, `active_since` can replace the first of its month.
+    """
     days = _in_order(report_dates)
+    if active_since and len(days) > 1:
+        raise ValueError("active_since applies to a single report date.")
     totals = (
         txns.where(up_to("txn_time", days[-1]))
         .groupBy("account_pk", _first_report_with("txn_time", days).alias("report_date"))
@@ -59,7 +68,7 @@ def high_volume_customers(
         totals = totals.withColumn("total_cash", F.sum("total_cash").over(to_date))
     return (
         totals.where(F.col("total_cash") >= min(bands))
-        .where(month_of("last_time") == month_of("report_date"))
+        .where(F.to_date("last_time") >= (active_since or month_of("report_date")))
         .join(accounts, "account_pk")
         .withColumn("band", band_of("total_cash", bands))
         .select("report_date", "band", "public_id", "total_cash")

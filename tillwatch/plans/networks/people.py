@@ -100,21 +100,22 @@ def _agreeing_groups(evidence: DataFrame, least: int, enough: int) -> DataFrame:
     pieces = evidence.withColumn(
         "rank", F.array_position(F.lit(kinds), F.col("kind")).cast("int")
     ).withColumn("weight", F.element_at(F.lit(weights), F.col("rank")))
-    further = pieces.selectExpr("account_pk", "struct(kind, value, rank, weight) AS next")
+    further = pieces.selectExpr("account_pk", "rank", "struct(kind, value, weight) AS next")
     groups = pieces.selectExpr(
         "account_pk", "concat(kind, ':', value) AS group", "kind AS kinds", "rank", "weight"
     )
     found = groups
     # Kinds are added in one order, so each set of them is tried once.
+    later_ranks = F.expr(f"explode(sequence(rank + 1, {len(kinds)}))")
     while not (open_groups := groups.where(f"weight < {enough} AND rank < {len(kinds)}")).isEmpty():
         narrowed = (
-            open_groups.join(further, "account_pk")
-            .where("next.rank > rank")
+            open_groups.withColumn("rank", later_ranks)
+            .join(further, ["account_pk", "rank"])
             .selectExpr(
                 "account_pk",
                 "sha2(to_json(array(group, next.kind, next.value)), 256) AS group",
                 "concat(kinds, ', ', next.kind) AS kinds",
-                "next.rank",
+                "rank",
                 "weight + next.weight AS weight",
             )
         )

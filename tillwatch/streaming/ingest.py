@@ -40,7 +40,7 @@ def land_txns(
 
     def land(batch: DataFrame, name: str) -> None:
         months = partitions_of(ACCEPTED_TXNS, batch)
-        unseen = batch.distinct()
+        unseen = batch.dropDuplicates(["txn_id"])
         for table in (ACCEPTED_TXNS, QUARANTINED_TXNS):
             unseen = unseen.join(store.read(table, months, like=batch), "txn_id", "left_anti")
         rows = checkpoint(classify_txns(unseen, accounts, machines))
@@ -51,7 +51,7 @@ def land_txns(
         }
         store.append(contents, delivery=name)
 
-    return for_each_batch(txns, store, land)
+    return for_each_batch(txns, store, land, cache=False)
 
 
 def case_activity(txns: DataFrame, members: DataFrame, store: Store) -> DataStreamWriter:

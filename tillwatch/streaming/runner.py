@@ -9,19 +9,21 @@ from tillwatch.sources.store import Store
 
 
 def for_each_batch(
-    stream: DataFrame, store: Store, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, str], None], cache: bool = True
 ) -> DataStreamWriter:
     """Pass the new or changed rows of each batch, and the batch's name, to `handle`.
 
     After a stop Spark offers the last batch again. `handle` must either be harmless to repeat or
-    publish under the name it is given, in which case the repeat is skipped.
+    publish under the name it is given, in which case the repeat is skipped. `cache` can be turned
+    off where a batch is cheaper to read again than to keep.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         if store.has_applied(name):
             return
-        batch.persist()
+        if cache:
+            batch.persist()
         try:
             handle(batch, name)
         finally:
