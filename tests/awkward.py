@@ -50,6 +50,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     pick = rng.choice
 
+    def digit() -> int:
+        return rng.randint(1, 9)
+
     def moment() -> datetime:
         return datetime.fromisoformat(pick(MOMENTS)) + pick(NUDGES)
 
@@ -109,16 +112,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         dict(
             account_pk=account_pk(),
             doc_type=pick([None, 1, 2, 3, 4]),
-            doc_number=pick([None, "", "0-0", "ß", f"d-{rng.randint(1, 9)}", f"D{rng.randint(1, 9)}"]),
+            doc_number=pick([None, "", "0-0", "ß", f"d-{digit()}", f"D{digit()}"]),
             birth_date=pick([None, "1980-03-25", "1980-03-25", "1959-12-31", "2000-02-29"]),
-            tax_id=pick([None, "000-00-0000", "12345678", f"900-00-000{rng.randint(1, 9)}"]),
+            tax_id=pick([None, "000-00-0000", "12345678", f"900-00-000{digit()}"]),
         )
         for _ in range(90)
     ]
     phones = [
         dict(
             account_pk=account_pk(),
-            phone=pick([None, "none", "555-0100", "0" * 10, f"+1 (201) 555‑01{rng.randint(10, 20)}"]),
+            phone=pick([None, "none", "555-0100", "0" * 10, f"+1 (201) 555‑011{digit()}"]),
         )
         for _ in range(90)
     ]

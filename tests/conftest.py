@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_dir, write_tables
 from tillwatch.session import build_session
 from tillwatch.sources.files import Files
 
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with clock changes of its own, on which no result may depend.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
@@ -58,7 +59,9 @@ def spread_out(settings: Callable[[dict], None]) -> None:
 
 
 @pytest.fixture
-def make_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+def make_tables(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., str]:
     """A function that writes rows, given by table name, to a new input folder."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
@@ -73,6 +76,20 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def sample_name() -> str:
+    """The sample that `any_dir` uses; a test module can ask for a larger one."""
+    return "sf0.01"
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request: pytest.FixtureRequest, sample_name: str) -> str:
+    """Each kind of input folder in turn."""
+    if request.param == "sample":
+        return sample_dir(sample_name)
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def stop_at_publication(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """A function that makes the n-th publication from now fail, just before or `after` it."""

@@ -64,8 +64,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 
 
@@ -95,7 +94,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
+def assert_matches_sql(
+    frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """The frame has the columns, the types and the rows that DuckDB gives for `sql`."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert expected.num_rows or may_be_empty, "the input does not exercise the job"
@@ -133,7 +134,7 @@ def levenshtein(one: str, other: str) -> int:
 
 
 def breadth_first(edges: Iterable[tuple], origins: Mapping) -> dict:
-    """For each node that directed `edges` lead to: its fewest steps, and the lowest origin label."""
+    """For each node that directed `edges` lead to: its fewest steps and lowest origin label."""
     onward = defaultdict(set)
     for source, target in edges:
         onward[source].add(target)

@@ -16,13 +16,15 @@ def test_a_worked_case_file(spark, make_tables, tmp_path, capfd):
         ("2024-02-08 18:00", 0, 80, "w2"),
     ]
     columns = ("txn_time", "txn_type", "cash", "wallet")
+    document = dict(doc_type=4, doc_number="Z9", birth_date="1980-03-25", tax_id="900-77")
+    phones = ("+1 (201) 555-0142", "9", None)
     data_dir = make_tables(
         accounts=[dict(public_id="A", updated_at="2024-03-10 12:00", created_machine_id=1)],
         account_documents=[
             dict(account_pk=1, doc_type=1, doc_number=""),
-            dict(account_pk=1, doc_type=4, doc_number="Z9", birth_date="1980-03-25", tax_id="900-77"),
+            dict(account_pk=1, **document),
         ],
-        account_phones=[dict(account_pk=1, phone=phone) for phone in ("+1 (201) 555-0142", "9", None)],
+        account_phones=[dict(account_pk=1, phone=phone) for phone in phones],
         machines=[dict(machine_no="BT000001")],
         txns=[dict(zip(columns, row), account_pk=1, machine_id=1) for row in history],
     )
@@ -36,7 +38,8 @@ def test_a_worked_case_file(spark, make_tables, tmp_path, capfd):
         ("2015550142", "4", "Z9", "03/25/1980")
     ]
     assert set(rows_of(case["case_ledger"], *CASE_FIGURES)) == {(90, 40, 135, 55, 3)}
-    assert dict(rows_of(case["case_wallet_totals"], "wallet", "cash")) == dict(w1=30, w2=85, All=115)
+    wallets = rows_of(case["case_wallet_totals"], "wallet", "cash")
+    assert wallets == [("All", 115), ("w1", 30), ("w2", 85)]
     filed = stored_rows(stored_files(tmp_path, "case_ledger"))
     assert [row["txn_id"] for row in filed] == [2, 3, 1, 4, 5] * 2
     assert "900-77" not in "".join(capfd.readouterr())

@@ -127,15 +127,13 @@ def test_each_kind_of_discrepancy_is_explained(spark, make_tables):
     ]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_every_unmatched_deposit_gets_ranked_suggestions(spark, awkward_dir, empty_dir, tables):
-    data_dir = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[tables]
-    found = jobs.deposit_discrepancy_resolution(spark, data_dir).toPandas()
-    unmatched = query(data_dir, "SELECT row_id FROM {{stream_deposit_matches}} WHERE n_matches = 0")
+def test_every_unmatched_deposit_gets_ranked_suggestions(spark, any_dir):
+    found = jobs.deposit_discrepancy_resolution(spark, any_dir).toPandas()
+    unmatched = query(any_dir, "SELECT row_id FROM {{stream_deposit_matches}} WHERE n_matches = 0")
     assert set(found.row_id) == {row_id for (row_id,) in unmatched}
     for _, suggestions in found.groupby("row_id"):
         assert sorted(suggestions["rank"]) == list(range(1, len(suggestions) + 1))
     exact = found[~found.explanation.isin(["noted_miscount", "miscounted", "unexplained"])]
     assert (exact.difference == 0).all() and (exact.days_to_settle >= 0).all()
-    if tables == "sample":
+    if any_dir == sample_dir("sf0.01"):
         assert (found.explanation == "unexplained").sum() < len(unmatched) / 4

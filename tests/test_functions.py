@@ -44,12 +44,20 @@ def test_cash_labels_have_two_decimals(check):
 
 
 def test_the_first_serial_is_extracted(check):
-    cases = {"Kiosk BT000001 BT000002": "BT000001", "DEBT desk BT1": "BT desk ", "BT😀2345é": "BT😀2345é"}
+    cases = {
+        "Kiosk BT000001 BT000002": "BT000001",
+        "DEBT desk BT1": "BT desk ",
+        "BT😀2345é": "BT😀2345é",
+    }
     check(text.extract_serial, cases | dict.fromkeys(["bt000001", "BT12345", "BT12\n3456"]))
 
 
 def test_a_suffix_is_stripped_whole_and_repeatedly(check):
-    cases = {"a = {}, b = {}, b = {}": "a = {}", "a, b = {}\n": "a, b = {}\n", ", b = {}" * 9999: ""}
+    cases = {
+        "a = {}, b = {}, b = {}": "a = {}",
+        "a, b = {}\n": "a, b = {}\n",
+        ", b = {}" * 9999: "",
+    }
     check(lambda value: text.strip_suffix(value, ", b = {}"), cases)
 
 

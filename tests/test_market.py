@@ -37,7 +37,8 @@ def test_a_refresh_replaces_whole_feeds_and_writes_no_others(spark, tmp_path):
     refresh(kept=LINES, shortened=LINES, emptied=LINES)
     feeds = refresh(shortened=LINES[3:], emptied=[])
     assert rows_of(feeds, "source", "edition") == [("kept", 1)] * 3 + [("shortened", 2)]
-    assert [path.parent.name for path in stored_files(tmp_path, "volume_feeds")] == ["part=shortened"]
+    (written,) = stored_files(tmp_path, "volume_feeds")
+    assert written.parent.name == "part=shortened"
 
 
 def test_comparison_feeds_follow_the_zone_and_replace_earlier_ones(spark, make_tables, tmp_path):

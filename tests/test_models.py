@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_matches_sql, duck, query, rows_of, sample_dir
-from tillwatch.crosscheck import statement
+from tillwatch.crosscheck import expand, statement
 from tillwatch.plans.models import forecasts, jobs
 from tillwatch.plans.models.features import USAGE
 from tillwatch.sources.schemas import SCHEMAS
@@ -130,10 +130,10 @@ def test_volume_forecast_beats_the_recent_mean(spark):
                coalesce(sum(volume) FILTER (WHERE v.day = target), 0) AS actual,
                coalesce(sum(volume) FILTER (WHERE v.day BETWEEN '2023-11-30' AND '2023-12-27'), 0)
                    ::DOUBLE / 28 AS baseline
-        FROM (SELECT *, unnest(generate_series(DATE '2023-12-28', DATE '2024-01-10', INTERVAL 1 DAY))
-                            AS target FROM ({})) AS v
+        FROM (SELECT *, DATE '2023-12-28' + unnest(range(14))::INT AS target
+              FROM {{operator_volumes}}) AS v
         GROUP BY operator, is_own, target HAVING min(v.day) <= '2023-12-27'"""
-    assert_matches_sql(result.drop("forecast"), known.format(statement("operator_volumes")), data_dir)
+    assert_matches_sql(result.drop("forecast"), expand(known), data_dir)
     assert total_error(result.toPandas(), "forecast") < total_error(result.toPandas(), "baseline")
 
 
@@ -164,7 +164,9 @@ def test_forecasts_ignore_what_came_later(spark, awkward_dir, empty_dir, tmp_pat
     assert job(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("totals", [np.zeros(56), np.ones(56), np.eye(56)[-1], np.arange(56.0) ** 9])
+@pytest.mark.parametrize(
+    "totals", [np.zeros(56), np.ones(56), np.eye(56)[-1], np.arange(56.0) ** 9]
+)
 def test_the_market_shape_stays_positive_and_bounded(totals):
     shape = forecasts.market_shape(totals, 14)
     assert shape.shape == (70,) and (shape > 0).all() and shape.max() < 25

@@ -58,7 +58,7 @@ def test_shared_wallets_cover_exactly_last_month(spark, make_tables, tmp_path):
         accounts=named_accounts("ab"), sites=[{}], txns=[dict(zip(columns, use)) for use in uses]
     )
     report = jobs.shared_wallets(spark, data_dir, tmp_path, MARCH_10)
-    assert rows_of(report, "wallet", "public_id", "cash_sent") == [("w1", "a", 100), ("w1", "b", None)]
+    assert rows_of(report.drop("city", "state")) == [("w1", "a", 100), ("w1", "b", None)]
     jobs.shared_wallets(spark, data_dir, tmp_path, MARCH_10, excluded_wallets=["w1", "HOUSE"])
     assert Store(spark, tmp_path).read(jobs.SHARED).isEmpty()
     assert jobs.shared_wallets(spark, data_dir, tmp_path, MARCH_10, []).count() == 4
@@ -89,7 +89,9 @@ def test_a_month_has_only_one_report_date():
         screens.high_volume_customers(None, None, [MARCH_10, date(2024, 3, 20)])
 
 
-def test_a_stopped_pack_leaves_the_earlier_one(spark, empty_dir, awkward_dir, tmp_path, stop_at_publication):
+def test_a_stopped_pack_leaves_the_earlier_one(
+    spark, empty_dir, awkward_dir, tmp_path, stop_at_publication
+):
     jobs.monthly_pack(spark, empty_dir, tmp_path)
     stop_at_publication()
     with pytest.raises(OSError, match="stopped by the test"):

@@ -6,8 +6,6 @@ from datetime import timedelta
 from itertools import combinations
 from statistics import mean
 
-import pytest
-
 from tests.support import (
     assert_same_rows,
     breadth_first,
@@ -15,36 +13,30 @@ from tests.support import (
     lowest_connected,
     query,
     rows_of,
-    sample_dir,
 )
 from tillwatch.plans.networks import jobs, people
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, awkward_dir, empty_dir):
-    return {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
-
-
 def names_of(data_dir) -> dict[int, str]:
     rows = query(data_dir, "SELECT account_pk, first_name, last_name FROM accounts")
     parts = {key: [(part or "").strip(" ").lower() for part in name] for key, *name in rows}
     return {key: " ".join(name) for key, name in parts.items() if all(name)}
 
 
-def test_hops_from_cases(spark, data_dir):
+def test_hops_from_cases(spark, any_dir):
     links = query(
-        data_dir,
+        any_dir,
         """SELECT DISTINCT one.account_pk, other.account_pk
         FROM {{shared_wallet_uses}} AS one JOIN {{shared_wallet_uses}} AS other USING (wallet)""",
     )
-    origins = query(data_dir, "SELECT account_pk, min(case_id) FROM {{case_members}} GROUP BY 1")
+    origins = query(any_dir, "SELECT account_pk, min(case_id) FROM {{case_members}} GROUP BY 1")
     expected = [(key, *found) for key, found in breadth_first(links, dict(origins)).items()]
-    assert rows_of(jobs.hops_from_cases(spark, data_dir)) == sorted(expected)
+    assert rows_of(jobs.hops_from_cases(spark, any_dir)) == sorted(expected)
 
 
-def test_fund_flow_trace(spark, data_dir):
+def test_fund_flow_trace(spark, any_dir):
     lines = query(
-        data_dir,
+        any_dir,
         """SELECT source, date_time, received_from, sent_to, entity_type
         FROM competitor_export ORDER BY source, line_no""",
     )
@@ -57,30 +49,32 @@ def test_fund_flow_trace(spark, data_dir):
         if entity in ("mixer", "darknet market", "scam") and sent_to is not None:
             risky[sent_to] = sent_to
     reached = breadth_first(backwards, risky)
-    ours = {wallet for (wallet,) in query(data_dir, "SELECT wallet FROM txns")}
-    expected = [(wallet, *reached[wallet]) for wallet in ours - {"", "HOUSE", "VAULT"} & set(reached)]
-    assert rows_of(jobs.fund_flow_trace(spark, data_dir)) == sorted(expected)
+    ours = "SELECT DISTINCT wallet FROM txns WHERE wallet NOT IN ('', 'HOUSE', 'VAULT')"
+    expected = [(w, *reached[w]) for (w,) in query(any_dir, ours) if w in reached]
+    assert rows_of(jobs.fund_flow_trace(spark, any_dir)) == sorted(expected)
 
 
-def test_rejection_risk_spread(spark, data_dir):
+def test_rejection_risk_spread(spark, any_dir):
     holders, held = defaultdict(list), defaultdict(list)
-    for wallet, account, _ in query(data_dir, "FROM {{shared_wallet_uses}}"):
+    for wallet, account, _ in query(any_dir, "FROM {{shared_wallet_uses}}"):
         holders[wallet].append(account)
         held[account].append(wallet)
-    rejections = "SELECT account_pk FROM accounts JOIN case_log USING (public_id) WHERE rejected = 'Yes'"
-    rejected = {account for (account,) in query(data_dir, rejections)}
+    rejections = """
+        SELECT account_pk FROM accounts JOIN case_log USING (public_id) WHERE rejected = 'Yes'
+    """
+    rejected = {account for (account,) in query(any_dir, rejections)}
     scores = base = {account: float(account in rejected) for account in held}
     for _ in range(10):
         values = {wallet: mean(scores[a] for a in holders[wallet]) for wallet in holders}
         scores = {a: 0.15 * base[a] + 0.85 * mean(values[w] for w in held[a]) for a in held}
     expected = [(account, account in rejected, score) for account, score in scores.items()]
-    assert_same_rows(rows_of(jobs.rejection_risk_spread(spark, data_dir)), expected)
+    assert_same_rows(rows_of(jobs.rejection_risk_spread(spark, any_dir)), expected)
 
 
-def test_lookalike_accounts(spark, data_dir):
-    names = names_of(data_dir)
+def test_lookalike_accounts(spark, any_dir):
+    names = names_of(any_dir)
     born_together = query(
-        data_dir,
+        any_dir,
         """SELECT one.account_pk, other.account_pk, min(birth_date)
         FROM account_documents AS one JOIN account_documents AS other USING (birth_date)
         WHERE one.account_pk < other.account_pk GROUP BY ALL""",
@@ -91,20 +85,20 @@ def test_lookalike_accounts(spark, data_dir):
         if one in names and other in names
         if (distance := levenshtein(names[one], names[other])) <= 2
     ]
-    assert rows_of(jobs.lookalike_accounts(spark, data_dir)) == sorted(expected)
+    assert rows_of(jobs.lookalike_accounts(spark, any_dir)) == sorted(expected)
 
 
-def test_people_are_those_that_scoring_every_pair_finds(spark, data_dir):
+def test_people_are_those_that_scoring_every_pair_finds(spark, any_dir):
     holders = defaultdict(set)
     facts = """
         SELECT kind, identifier, account_pk FROM {{account_identifiers}}
         UNION SELECT 'wallet', wallet, account_pk FROM {{customer_wallet_txns}}
         UNION SELECT 'birth_date', birth_date::VARCHAR, account_pk
         FROM account_documents SEMI JOIN accounts USING (account_pk) WHERE birth_date IS NOT NULL"""
-    for kind, value, account in query(data_dir, facts):
+    for kind, value, account in query(any_dir, facts):
         holders[kind, value].add(account)
     accounts = query(
-        data_dir,
+        any_dir,
         "SELECT account_pk, street, zip, created_machine_id, created_at FROM accounts ORDER BY 5",
     )
     sittings = {}
@@ -119,7 +113,7 @@ def test_people_are_those_that_scoring_every_pair_finds(spark, data_dir):
     for (kind, _), group in holders.items():
         for pair in combinations(sorted(group), 2):
             agreements[pair].add(kind)
-    names = names_of(data_dir)
+    names = names_of(any_dir)
 
     def weight(one, other):
         alike = one in names and other in names and levenshtein(names[one], names[other]) <= 2
@@ -127,7 +121,7 @@ def test_people_are_those_that_scoring_every_pair_finds(spark, data_dir):
 
     matches = [pair for pair in agreements if weight(*pair) >= people.MATCH_THRESHOLD]
     expected = lowest_connected([row[0] for row in accounts], matches)
-    found = jobs.person_resolution(spark, data_dir)
+    found = jobs.person_resolution(spark, any_dir)
     assert rows_of(found, "account_pk", "person_id") == sorted(expected.items())
 
 

@@ -82,8 +82,9 @@ def test_asof_join_takes_the_nearest_row(spark, skewed, spread_out, forward):
 
     def nearest(key, time):
         sign = 1 if forward else -1
-        near = [(sign * (t - time), m) for k, t, m in marks if k == key and None not in (k, t, time)]
-        return min((pair for pair in near if pair[0] >= 0), default=(0, None))[1]
+        usable = [(t, mark) for k, t, mark in marks if k == key and None not in (k, t, time)]
+        near = [(distance, mark) for t, mark in usable if (distance := sign * (t - time)) >= 0]
+        return min(near, default=(0, None))[1]
 
     assert rows_of(joined) == in_order((*row, nearest(row.key, row.time)) for row in left.collect())
 

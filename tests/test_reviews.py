@@ -60,4 +60,7 @@ def test_an_older_review_never_overwrites_a_newer_one(spark, make_tables, tmp_pa
     latest = deliver(*june[:2], (3, "June '23", "B", "Yes"))
     assert rows_of(latest, "public_id", "is_rejected") == [("A", False), ("B", True)]
     unusable = Store(spark, tmp_path).read(decisions.UNUSABLE_REVIEWS)
-    assert rows_of(unusable, "row_id", "problem") == [(2, "unknown_account"), (9, "unreadable_sheet")]
+    assert rows_of(unusable, "row_id", "problem") == [
+        (2, "unknown_account"),
+        (9, "unreadable_sheet"),
+    ]

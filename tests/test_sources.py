@@ -115,7 +115,7 @@ def test_database_tables_are_read_in_key_ranges(spark, monkeypatch):
         return spark.sql("SELECT 15 AS group_id, 'x' AS extra, 5L AS machine_id")
 
     monkeypatch.setattr(DataFrameReader, "options", remember)
-    monkeypatch.setattr(DataFrameReader, "option", lambda r, key, value: remember(r, **{key: value}))
+    monkeypatch.setattr(DataFrameReader, "option", lambda reader, k, v: remember(reader, **{k: v}))
     monkeypatch.setattr(DataFrameReader, "load", load)
     database = Database("jdbc:test", {"password": "made-up"}, {"machine_groups": "groups_view"}, 4)
     assert database.read(spark, "machine_groups").columns == ["machine_id", "group_id"]

@@ -92,7 +92,10 @@ def test_a_late_sign_up_joins_two_bursts(spark, empty_dir, tmp_path):
     arrivals = [["10:00", "10:10", "10:20", "12:00", "12:10", "12:20"], ["11:10"]]
     expected = [[(3, "10:00"), (3, "12:00")], [(7, "10:00")]]
     for times, bursts in zip(arrivals, expected):
-        rows = [dict(public_id=t, created_machine_id=1, created_at=f"2023-05-01 {t}") for t in times]
+        rows = [
+            dict(public_id=time, created_machine_id=1, created_at=f"2023-05-01 {time}")
+            for time in times
+        ]
         inbox.deliver("accounts", rows)
         found = jobs.stream_stacking_bursts(spark, inbox.path, tmp_path / "out")
         assert rows_of(found, "n_accounts", "first_public_id") == bursts

@@ -27,7 +27,9 @@ def test_one_bad_table_stops_the_snapshot_before_any_write(spark, make_tables, t
     assert not list(tmp_path.iterdir())
 
 
-def test_totals_survive_stops_and_repeated_deliveries(spark, awkward_dir, tmp_path, stop_at_publication):
+def test_totals_survive_stops_and_repeated_deliveries(
+    spark, awkward_dir, tmp_path, stop_at_publication
+):
     txns = read_table(spark, awkward_dir, "txns")
     deliveries = {"late": "txn_id >= 9000", "early": "txn_id < 4000"}
     deliveries["middle"] = "txn_id >= 4000 AND txn_id < 9000"
@@ -42,7 +44,8 @@ def test_totals_survive_stops_and_repeated_deliveries(spark, awkward_dir, tmp_pa
 
 def test_a_surname_is_only_ever_a_value(spark, make_tables):
     # Made-up attempts to break out of the query.
-    surnames = ["O'Vrendal", "' OR '1'='1", "%", "\\' OR true --", "${spark.master}", ":end", "{txns}"]
+    surnames = ["O'Vrendal", "' OR '1'='1", "%", "\\' OR true --"]
+    surnames += ["${spark.master}", ":end", "{txns}"]
     data_dir = make_tables(
         accounts=[dict(public_id=name, last_name=name) for name in surnames],
         txns=[dict(account_pk=n, txn_time="2021-01-01", cash=100) for n in range(1, 9)],

@@ -1,5 +1,7 @@
 """Conditions on the columns of `txns` that many reports share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,14 @@ def is_not_sell() -> Column:
     return ~F.col("txn_type").eqNullSafe(SELL)
 
 
+def has_wallet_other_than(excluded: Sequence[str]) -> Column:
+    """The wallet is not null and not one of `excluded`. Case and white space matter."""
+    return F.isnotnull("wallet") & ~F.col("wallet").isin(list(excluded))
+
+
 def has_customer_wallet() -> Column:
     """The wallet is filled in and is not one of the operator's own."""
-    return ~F.col("wallet").isin("", *OWN_WALLETS)
+    return has_wallet_other_than(["", *OWN_WALLETS])
 
 
 def customer_wallet() -> Column:

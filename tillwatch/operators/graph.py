@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.groups import attach_totals, join_back
-from tillwatch.session import stage_table
+from tillwatch.session import checkpoint, stage_table
 
 # Arrow batches, by default of 10,000 edges, that a task holds in memory at a time.
 BATCHES_PER_PIECE = 200
@@ -57,6 +57,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_relabel, reversed(levels))
 
 
+def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`; a node without edges is its own."""
+    labelled = join_back(rows, connected_components(edges).toDF(node, "component"), [node], "left")
+    return checkpoint(labelled.withColumn("component", F.coalesce("component", node)))
+
+
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     merged = coarse.selectExpr("node AS component", "component AS merged")
     return join_back(fine, merged, ["component"], "left").select(
@@ -67,7 +73,7 @@ def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
 def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
     """`node`, `root` for every node in every piece of the edges."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while piece := list(itertools.islice(batches, BATCHES_PER_PIECE)):
             table = pa.Table.from_batches(piece)
             a_rank, a, b_rank, b = (column.to_numpy() for column in table.columns)
@@ -92,7 +98,7 @@ def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
         .selectExpr("hi.rank AS a_rank", "hi.node AS a", "lo.rank AS b_rank", "lo.node AS b")
         .repartitionByRange("a_rank", "b_rank")
         .sortWithinPartitions("a_rank", "b_rank")
-        .mapInArrow(contract, "node bigint, root bigint")
+        .mapInArrow(shrink, "node bigint, root bigint")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName, as_column
-from tillwatch.session import stage_table
+from tillwatch.session import checkpoint, stage_table
 
 
 def join_back(
@@ -57,6 +57,19 @@ def varies(column: ColumnOrName) -> Column:
     return F.min(column) != F.max(column)
 
 
+def repeats(rows: DataFrame, row_id: str, content: Sequence[str]) -> DataFrame:
+    """The rows that equal one with a lower `row_id` in all of `content`. Reads `rows` twice.
+
+    Each gets the lowest such id as `original_<row_id>`, and `n_copies`, the original included.
+    Suspects are found by a hash, which is cheap to shuffle, and are then compared in full.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*content))
+    suspects = checkpoint(keep_groups(hashed, ["_digest"], F.count("*") > 1).drop("_digest"))
+    original = f"original_{row_id}"
+    counted = attach_totals(suspects, content, **{original: F.min(row_id)}, n_copies=F.count("*"))
+    return counted.where(F.col(row_id) > F.col(original))
+
+
 def blank_repeats(
     rows: DataFrame,
     column: str,

@@ -120,9 +120,10 @@ def scan(
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()})
     )
-    seeded = _with_seeds(sliced, keys, columns)
-    # Hashing would let several slices of a hot group land in one task.
-    return _finish(seeded.repartitionById(sliced.rdd.getNumPartitions(), _SLICE), keys, columns)
+    # One task per slice: hashing would let several slices of a hot group land in the same task.
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    seeded = _with_seeds(sliced, keys, columns).repartitionById(n_slices, _SLICE)
+    return _finish(seeded, keys, columns)
 
 
 def scan_numbered(

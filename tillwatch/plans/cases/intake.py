@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.graph import star_edges, with_components
 from tillwatch.operators.groups import attach_totals, join_back
 
 
@@ -33,3 +34,16 @@ def check_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.expr("coalesce(n_cases - 1, 0) AS n_other_cases"),
     )
+
+
+def linked_cases(members: DataFrame) -> DataFrame:
+    """The cases that chains of common accounts tie to others, by `group_id`, their lowest id."""
+    members = members.select("case_id", "account_pk")
+    labelled = with_components(members, "case_id", star_edges(members, ["account_pk"], "case_id"))
+    groups = labelled.groupBy("component").agg(
+        F.min("case_id").alias("group_id"),
+        F.count_distinct("case_id").alias("n_cases"),
+        F.count_distinct("account_pk").alias("n_accounts"),
+    )
+    cases = labelled.select("case_id", "component").distinct()
+    return join_back(cases, groups.where("n_cases > 1"), ["component"]).drop("component")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.groups import keep_matching
-from tillwatch.plans.cases import identity, ledger, locations
-from tillwatch.plans.cases.requests import case_members, check_requests
+from tillwatch.plans.cases import identity, intake, ledger, locations
 from tillwatch.policy import LOOKBACK_DAYS
 from tillwatch.session import checkpoint, stage_table
 from tillwatch.sources.store import Store, Table
@@ -33,7 +32,8 @@ def case_request_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Check the typed-in account ids; store the accepted ones, and the unknown ones apart."""
-    checked = checkpoint(check_requests(*read_tables(spark, data_dir, "case_requests", "accounts")))
+    requests, accounts = read_tables(spark, data_dir, "case_requests", "accounts")
+    checked = checkpoint(intake.check_requests(requests, accounts))
     Store(spark, out_dir).replace(
         {
             ACCEPTED_REQUESTS: checked.where("outcome = 'accepted'"),
@@ -60,7 +60,7 @@ def case_file_bundle(
         spark, data_dir, "accounts", "txns", "machines", "sites"
     )
     # What several sections need is worked out once, so that `txns` is read only twice.
-    members = stage_table(case_members(requests, accounts))
+    members = stage_table(intake.case_members(requests, accounts))
     own_txns = checkpoint(keep_matching(txns.drop("status", "crypto"), members, ["account_pk"]))
     machine_sites = stage_table(locations.valid_machine_sites(txns, machines, sites))
     visits = stage_table(locations.member_visits(members, own_txns, machines, sites))
@@ -149,9 +149,15 @@ def case_wallet_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.wallet_leads(_members(spark, data_dir), accounts, txns)
 
 
+def linked_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases that have accounts in common, directly or through others, and belong in one filing."""
+    return intake.linked_cases(_members(spark, data_dir))
+
+
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored, so that Spark knows their size: a few cases then need no shuffle of `txns`."""
-    return stage_table(case_members(*read_tables(spark, data_dir, "case_requests", "accounts")))
+    requests, accounts = read_tables(spark, data_dir, "case_requests", "accounts")
+    return stage_table(intake.case_members(requests, accounts))
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:

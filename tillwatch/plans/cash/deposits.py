@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import parse_us_date
 from tillwatch.functions.money import CASH_TOTAL, parse_deposit_amount
 from tillwatch.functions.text import extract_serial, remove_text, starts_with_any, whole_match
+from tillwatch.operators.groups import repeats
 from tillwatch.sources.schemas import DEPOSIT_CELLS, SchemaError
 
 # How notes begin on the bank's own entries, such as journal entries and fees.
@@ -79,6 +80,16 @@ def usable_deposits(sheet: DataFrame) -> DataFrame:
     )
 
 
+def repeated_deposits(sheet: DataFrame) -> DataFrame:
+    """The usable rows that repeat a row with a lower id in all 16 cells, on whichever sheet."""
+    copies = repeats(sheet, "row_id", DEPOSIT_CELLS)
+    return (
+        classify_rows(copies)
+        .where("outcome = 'ok'")
+        .select("row_id", "sheet", "original_row_id", "n_copies", "typed.*")
+    )
+
+
 def banknote_count(cell: str) -> Column:
     """The number in a banknote cell: 0 if it is empty, null if it is unreadable."""
     text = F.trim(cell)

@@ -18,7 +18,7 @@ from tillwatch.session import checkpoint
 
 # From the most to the least convincing.
 EXPLANATIONS = (
-    "mislabeled",  # The amount is right, at the machine named in the terminal cell or garbled notes.
+    "mislabeled",  # The amount is right, at the machine in the terminal cell or garbled notes.
     "settled_late",  # The same, but later than the bank should take.
     "noted_miscount",  # The amount is right after the bank's own note, such as "over 20".
     "merged",  # Two of the machine's open collections in a row add up to the deposit.
@@ -58,7 +58,7 @@ def explain_deposits(
         .withColumn("days_to_settle", F.datediff("day", F.to_date("collected_at")))
         .withColumn("difference", F.col("credited") - F.col("collected"))
         .where(~is_late | (is_same_bag & (F.col("days_to_settle") <= late_days)))
-        .where((F.col("explanation") != "miscounted") | F.abs("difference").between(0.01, tolerance))
+        .where((F.col("explanation") != "miscounted") | (F.abs("difference") <= tolerance))
         .withColumn("explanation", F.when(is_late, "settled_late").otherwise(F.col("explanation")))
         .withColumn("rank", F.row_number().over(by_conviction))
     )
@@ -108,7 +108,7 @@ def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame,
 
 
 def _read_deposits(deposits: DataFrame) -> DataFrame:
-    """What a deposit's cells suggest: its likeliest `serial`, a noted `surplus`, its `banknotes`."""
+    """What the cells suggest: the likeliest `serial`, a noted `surplus` and the `banknotes`."""
     noted = F.regexp_extract("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b", 1).try_cast("int")
     return deposits.select(
         "row_id",

@@ -111,6 +111,11 @@ def deposit_note_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.note_count_check(_deposits(spark, data_dir))
 
 
+def repeated_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits that the bank's sheets list more than once, so that one bag seems paid in twice."""
+    return deposits.repeated_deposits(read_table(spark, data_dir, "deposit_sheet"))
+
+
 def collection_denominations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines' free-text collection records as banknote counts."""
     return pickups.collection_denominations(read_table(spark, data_dir, "collections"))

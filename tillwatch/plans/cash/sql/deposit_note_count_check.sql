@@ -12,7 +12,8 @@ counts AS (
     GROUP BY row_id
 )
 SELECT row_id, settle_date, amount, counted, amount - counted AS difference,
-       CASE WHEN counted IS NULL THEN 'unreadable' WHEN amount > counted THEN 'over' ELSE 'under' END
-           AS problem
+       CASE WHEN counted IS NULL THEN 'unreadable'
+            WHEN amount > counted THEN 'over'
+            ELSE 'under' END AS problem
 FROM {{deposit_sheet_load}} JOIN counts USING (row_id)
 WHERE outcome = 'ok' AND counted IS DISTINCT FROM amount

@@ -1,5 +1,5 @@
-SELECT row_id, d.terminal, s.settle_date, d.amount, d.notes, hundreds, fifties, twenties, tens, fives,
-       collection_id,
+SELECT row_id, d.terminal, s.settle_date, d.amount, d.notes,
+       hundreds, fifties, twenties, tens, fives, collection_id,
        CASE WHEN d.notes = '?' THEN 'Part of a Later Week''s Report' ELSE record END AS record,
        CASE WHEN d.notes LIKE 'over%' OR d.notes LIKE 'under%' THEN 'Double Check' ELSE '' END
            AS matching_notes

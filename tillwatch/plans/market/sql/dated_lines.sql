@@ -1,5 +1,6 @@
 WITH filled AS (
-    SELECT *, last_value(date_time IGNORE NULLS) OVER (PARTITION BY source ORDER BY line_no) AS stamp
+    SELECT *,
+           last_value(date_time IGNORE NULLS) OVER (PARTITION BY source ORDER BY line_no) AS stamp
     FROM competitor_export
 )
 SELECT source, sent_to, amount,

@@ -11,6 +11,7 @@ from tillwatch.functions import ColumnOrName, as_column
 from tillwatch.functions.txns import customer_wallet, is_completed, is_not_sell
 from tillwatch.operators.groups import attach_totals, join_back
 from tillwatch.operators.runs import label_runs
+from tillwatch.plans.monitoring.stacking import openings
 from tillwatch.policy import STACKING_GAP
 from tillwatch.session import checkpoint
 
@@ -82,9 +83,8 @@ def _spending(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _sign_up(accounts: DataFrame) -> DataFrame:
     """Whether an account was opened in one sitting with others."""
-    opened = accounts.select("account_pk", "created_machine_id", "created_at").dropna()
     return (
-        label_runs(opened, ["created_machine_id"], "created_at", STACKING_GAP)
+        label_runs(openings(accounts), ["machine_id"], "created_at", STACKING_GAP)
         .where("run_size > 1")
         .selectExpr(
             "account_pk",

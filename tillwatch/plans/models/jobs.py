@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.plans.market import volume
 from tillwatch.plans.models import classifiers, features, forecasts, peers
 from tillwatch.plans.networks.identities import account_identifiers
-from tillwatch.plans.reviews.log import is_rejection
+from tillwatch.plans.reviews.log import is_rejection, is_stacking
 from tillwatch.policy import REPORT_DATE
 from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table
@@ -17,7 +16,6 @@ from tillwatch.sources.tables import read_tables
 
 # The latest review sheets are kept out of training, so that the scores can be judged on them.
 HELD_OUT_SHEETS = ("December '23", "January '24")
-STACKING_REASON = "Stacking"
 
 MODEL = Table("model")
 SEGMENT_CENTRES = Table("segment_centres")
@@ -41,9 +39,8 @@ def stacker_triage_model(
     held_out_sheets: Sequence[str] = HELD_OUT_SHEETS,
 ) -> DataFrame:
     """Learn and store which accounts are true stackers, to cut the one-hour rule's false alarms."""
-    is_stacker = is_rejection() & (F.col("reason") == STACKING_REASON)
     described = _all_features(spark, data_dir)
-    return _train(spark, data_dir, out_dir, described, is_stacker, held_out_sheets)
+    return _train(spark, data_dir, out_dir, described, is_stacking(), held_out_sheets)
 
 
 def score_accounts(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

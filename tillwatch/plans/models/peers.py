@@ -51,11 +51,11 @@ def score_outliers(points: DataFrame) -> DataFrame:
     values = np.array([value or 0.0 for value in points.selectExpr(*moments).first()])
     mean, covariance = values[: len(USAGE)], values[len(USAGE) :].reshape(len(USAGE), -1)
     variances, directions = np.linalg.eigh(covariance)
-    offsets = _offsets(mean)
+    has_spread = variances > _NO_VARIANCE
+    axes = (directions[:, has_spread] / np.sqrt(variances[has_spread])).T
     along_directions = [
-        " + ".join(f"{offset} * {_double(k)}" for offset, k in zip(offsets, direction / variance**0.5))
-        for variance, direction in zip(variances, directions.T)
-        if variance > _NO_VARIANCE
+        " + ".join(f"{offset} * {_double(factor)}" for offset, factor in zip(_offsets(mean), axis))
+        for axis in axes
     ]
     return points.withColumn("score", F.expr(f"sqrt({_squared_length(along_directions)})"))
 

@@ -160,6 +160,13 @@ def stacking_bursts(spark: SparkSession, data_dir: str, gap: timedelta = STACKIN
     return stacking.stacking_bursts(*read_tables(spark, data_dir, "accounts", "txns"), gap)
 
 
+def stacking_gap_yield(
+    spark: SparkSession, data_dir: str, gap_minutes: Sequence[int] = stacking.TRIAL_GAP_MINUTES
+) -> DataFrame:
+    """What other stacking gaps than an hour would flag, and how many true stackers they find."""
+    return stacking.gap_yield(*read_tables(spark, data_dir, "accounts", "case_log"), gap_minutes)
+
+
 def account_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by lifetime cash, with a running total that shows how concentrated it is."""
     return volume.account_volume_ranking(*read_tables(spark, data_dir, "txns", "accounts"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of, on_days, previous_month, up_to
 from tillwatch.functions.money import band_of, cash_sum_or_null
+from tillwatch.functions.txns import has_wallet_other_than
 from tillwatch.operators import ordered
 from tillwatch.operators.groups import keep_groups
 from tillwatch.operators.runs import label_runs
@@ -89,7 +90,7 @@ def shared_wallets(
     known_sites = sites.select("site_id", F.lit(True).alias("at_known_site"))
     uses = (
         _in_reported_months(txns, "txn_time", report_dates)
-        .where(F.isnotnull("wallet") & ~F.col("wallet").isin(list(excluded_wallets)))
+        .where(has_wallet_other_than(excluded_wallets))
         .join(known_sites, "site_id", "left")
         .groupBy("report_date", "wallet", "account_pk")
         .agg(cash_sum_or_null(F.expr("if(at_known_site, cash, NULL)")).alias("cash_sent"))

@@ -1,32 +1,38 @@
 """Stacking over all history: one person opening several accounts to stay under the limits."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import whole_hours
-from tillwatch.functions.money import cash_sum
+from tillwatch.functions.dates import whole_hours, whole_seconds
+from tillwatch.functions.money import cash_sum, ratio
 from tillwatch.functions.txns import customer_wallet
 from tillwatch.operators import ordered
 from tillwatch.operators.groups import varies
 from tillwatch.operators.runs import label_runs
+from tillwatch.plans.reviews.log import is_decided, is_stacking
 from tillwatch.policy import STACKING_GAP
 from tillwatch.session import stage_table
 
 # The gap shown where an account has no neighbour: 30 days.
 NO_NEIGHBOUR_HOURS = 720
+TRIAL_GAP_MINUTES = (5, 15, 30, 60, 120, 360, 1440)
 
 
-def sign_ups(accounts: DataFrame) -> DataFrame:
-    """Accounts without the enhanced check whose time and `machine_id` of opening are known."""
-    return (
-        accounts.where("enhanced IS NULL")
-        .dropna(subset=["created_at", "created_machine_id"])
-        .selectExpr("account_pk", "public_id", "created_machine_id AS machine_id", "created_at")
+def openings(accounts: DataFrame) -> DataFrame:
+    """The accounts whose time and `machine_id` of opening are known."""
+    return accounts.where("created_at IS NOT NULL AND created_machine_id IS NOT NULL").selectExpr(
+        "account_pk", "public_id", "created_machine_id AS machine_id", "created_at"
     )
 
 
+def sign_ups(accounts: DataFrame) -> DataFrame:
+    """The `openings` of accounts that have not had the enhanced check."""
+    return openings(accounts.where("enhanced IS NULL"))
+
+
 def account_creation_gaps(txns: DataFrame, accounts: DataFrame, machines: DataFrame) -> DataFrame:
     """Whole hours between the openings of neighbouring unchecked accounts that used a machine."""
     visitors = (
@@ -81,3 +87,45 @@ def stacking_bursts(
             F.expr("count_if(is_common AND wallet IS NOT NULL) AS n_common_wallets"),
         )
     )
+
+
+def gap_yield(
+    accounts: DataFrame, case_log: DataFrame, gap_minutes: Sequence[int] = TRIAL_GAP_MINUTES
+) -> DataFrame:
+    """For each trial gap: the sign-ups nearer than that to another at their machine.
+
+    `hit_rate` is the part of the reviewed ones that were rejected for stacking, and `coverage` the
+    part of all such rejected sign-ups that the gap finds.
+    """
+    neighbours = ordered.scan(
+        sign_ups(accounts),
+        ["machine_id"],
+        ["created_at", "account_pk"],
+        before=ordered.previous("created_at"),
+        after=ordered.following("created_at"),
+    )
+    nearest = F.least(whole_seconds("before", "created_at"), whole_seconds("created_at", "after"))
+    verdicts = (
+        case_log.where(is_decided())
+        .groupBy("public_id")
+        .agg(F.bool_or(is_stacking()).alias("is_stacker"))
+    )
+    trials = [
+        F.expr(
+            f"""struct(
+                {minutes} AS gap_minutes,
+                count_if(nearest < {60 * minutes}) AS n_flagged,
+                count_if(nearest < {60 * minutes} AND is_stacker IS NOT NULL) AS n_reviewed,
+                count_if(nearest < {60 * minutes} AND is_stacker) AS n_stackers)"""
+        )
+        for minutes in gap_minutes
+    ]
+    return (
+        neighbours.select("public_id", nearest.alias("nearest"))
+        .join(verdicts, "public_id", "left")
+        .agg(F.array(*trials).alias("trials"), F.count_if("is_stacker").alias("all_stackers"))
+        .select(F.inline("trials"), "all_stackers")
+        .withColumn("hit_rate", ratio("n_stackers", "n_reviewed"))
+        .withColumn("coverage", ratio("n_stackers", "all_stackers"))
+        .drop("all_stackers")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import cash_sum
 from tillwatch.functions.text import PHONE_DIGITS, digits, normalize_phone, whole_match
-from tillwatch.operators.graph import connected_components, star_edges
+from tillwatch.operators.graph import star_edges, with_components
 from tillwatch.operators.groups import attach_totals
 from tillwatch.operators.similarity import similar_texts
 from tillwatch.session import checkpoint
@@ -39,18 +39,12 @@ def shared_identifiers(identifiers: DataFrame) -> DataFrame:
     return counted.where("n_accounts > 1").drop("account_pk")
 
 
-def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the `component` of each `account_pk`; an account without edges is its own."""
-    labels = connected_components(edges).withColumnRenamed("node", "account_pk")
-    labelled = rows.join(labels, "account_pk", "left")
-    return checkpoint(labelled.withColumn("component", F.coalesce("component", "account_pk")))
-
-
 def identity_clusters(identifiers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Every account with the cluster that chains of shared identifiers put it in, and its cash."""
     cash = txns.groupBy("account_pk").agg(F.sum("cash").alias("cash"))
     members = with_components(
         accounts.select("account_pk").join(cash, "account_pk", "left"),
+        "account_pk",
         star_edges(identifiers, ["identifier", "kind"], "account_pk"),
     )
     return attach_totals(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.cases.requests import case_members
+from tillwatch.plans.cases.intake import case_members
 from tillwatch.plans.networks import identities, people, wallets
 from tillwatch.sources.tables import read_table, read_tables
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import digits
 from tillwatch.functions.txns import has_customer_wallet
-from tillwatch.operators.graph import star_edges
+from tillwatch.operators.graph import star_edges, with_components
 from tillwatch.operators.groups import attach_totals, keep_groups
 from tillwatch.operators.runs import label_runs
 from tillwatch.operators.similarity import similar_texts
-from tillwatch.plans.networks.identities import account_identifiers, with_components
+from tillwatch.plans.monitoring.stacking import openings
+from tillwatch.plans.networks.identities import account_identifiers
 from tillwatch.policy import STACKING_GAP
 from tillwatch.session import checkpoint, stage_table
 
@@ -46,8 +47,7 @@ def gather_evidence(
     """`account_pk`, `kind` and `value` for all that a known account has in common with another."""
     street = F.regexp_replace(F.lower("street"), r"[^\p{L}\p{N}]", "")
     address = F.concat(F.nullif(street, F.lit("")), F.lit(" "), F.left(digits("zip"), F.lit(5)))
-    opened = accounts.select("account_pk", "created_machine_id", "created_at").dropna()
-    sittings = label_runs(opened, ["created_machine_id"], "created_at", STACKING_GAP)
+    sittings = label_runs(openings(accounts), ["machine_id"], "created_at", STACKING_GAP)
     others = (
         documents.selectExpr("account_pk", "'birth_date'", "string(birth_date)")
         .union(txns.where(has_customer_wallet()).selectExpr("account_pk", "'wallet'", "wallet"))
@@ -57,7 +57,7 @@ def gather_evidence(
     facts = [
         account_identifiers(accounts, documents, phones).select("account_pk", "kind", "identifier"),
         accounts.select("account_pk", F.lit("address"), address),
-        sittings.selectExpr("account_pk", "'sign_up'", "concat(created_machine_id, ' ', run_start)"),
+        sittings.selectExpr("account_pk", "'sign_up'", "concat(machine_id, ' ', run_start)"),
         others,
     ]
     everything = reduce(DataFrame.union, facts).toDF("account_pk", "kind", "value").dropna()
@@ -133,6 +133,7 @@ def resolve_people(accounts: DataFrame, matches: DataFrame) -> DataFrame:
     strongest = matches.groupBy("account_pk").agg(F.expr("max(struct(weight, kinds)) AS best"))
     members = with_components(
         accounts.select("account_pk", "public_id").join(strongest, "account_pk", "left"),
+        "account_pk",
         star_edges(matches, ["group"], "account_pk"),
     )
     return attach_totals(

@@ -7,6 +7,7 @@ from tillwatch.functions.dates import parse_sheet_month
 from tillwatch.functions.money import parse_amount
 
 REJECTED, CLEARED = "Yes", "No"
+STACKING_REASON = "Stacking"
 
 # The header of each column in a monthly review sheet.
 HEADERS = {
@@ -28,6 +29,11 @@ def is_rejection() -> Column:
     return F.col("rejected") == REJECTED
 
 
+def is_stacking() -> Column:
+    """The review ended in a rejection for stacking accounts."""
+    return is_rejection() & (F.col("reason") == STACKING_REASON)
+
+
 def is_decided() -> Column:
     """The review ended in a clear yes or no."""
     return F.col("rejected").isin(REJECTED, CLEARED)

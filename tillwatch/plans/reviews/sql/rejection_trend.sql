@@ -12,7 +12,8 @@ counts AS (
     GROUP BY month, department
 )
 SELECT *, n_rejected / nullif(n_reviews, 0) AS rejection_rate,
-       n_rejected - lag(n_rejected) OVER (PARTITION BY department ORDER BY month) AS rejected_change,
+       n_rejected - lag(n_rejected) OVER (PARTITION BY department ORDER BY month)
+           AS rejected_change,
        (sum(n_rejected) OVER (PARTITION BY department, year(month) ORDER BY month))::BIGINT
            AS rejected_in_year
 FROM counts

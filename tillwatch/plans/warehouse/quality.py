@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.groups import attach_totals, keep_groups
-from tillwatch.session import checkpoint
+from tillwatch.operators.groups import repeats
 
 # For each table, its columns that point to the first column of another table.
 FOREIGN_KEYS = {
@@ -66,15 +65,7 @@ def _tally(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def double_postings(txns: DataFrame) -> DataFrame:
-    """Transactions that repeat one with a lower id in every other column.
-
-    Only a hash of each row is shuffled to find the suspects, which are then compared in full.
-    """
-    content = [name for name in txns.columns if name != "txn_id"]
-    hashed = txns.withColumn("digest", F.xxhash64(*content))
-    suspects = checkpoint(keep_groups(hashed, ["digest"], F.count("*") > 1))
-    return (
-        attach_totals(suspects, content, original_txn_id=F.min("txn_id"), n_postings=F.count("*"))
-        .where("txn_id > original_txn_id")
-        .select("txn_id", "original_txn_id", "n_postings", "account_pk", "txn_time", "cash")
+    """Transactions that repeat one with a lower id in every other column."""
+    return repeats(txns, "txn_id", txns.drop("txn_id").columns).selectExpr(
+        "txn_id", "original_txn_id", "n_copies AS n_postings", "account_pk", "txn_time", "cash"
     )

@@ -11,7 +11,8 @@ WITH flagged AS (
            AND created_machine_id NOT IN (SELECT machine_id FROM machines)
     FROM accounts AS t
     UNION ALL
-    SELECT 'account_documents', to_json(t), false, account_pk NOT IN (SELECT account_pk FROM accounts)
+    SELECT 'account_documents', to_json(t), false,
+           account_pk NOT IN (SELECT account_pk FROM accounts)
     FROM account_documents AS t
     UNION ALL
     SELECT 'account_phones', to_json(t), false, account_pk NOT IN (SELECT account_pk FROM accounts)

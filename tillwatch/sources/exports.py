@@ -66,7 +66,7 @@ def _read_alike(
         lines, ["source"], "as_read", slice_by="split", line=ordered.row_number()
     )
     cells = F.from_csv("value", sheets.text_schema(len(header)), sheets.CSV_DIALECT)
-    named = [f"nullif(cells._c{header.index(text)}, '') AS {name}" for name, text in HEADERS.items()]
+    named = [f"nullif(cells._c{header.index(HEADERS[name])}, '') AS {name}" for name in HEADERS]
     return (
         numbered.select("source", (F.col("line") - n_head_lines).alias("line_no"), "value")
         .where("line_no > 0")

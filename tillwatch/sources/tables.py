@@ -15,7 +15,7 @@ from tillwatch.sources.store import Store, Table
 def read_tables(
     spark: SparkSession, data_dir: str, *tables: str, declared: bool = True
 ) -> list[DataFrame]:
-    """Input tables in the order asked for, with their `declared` schemas or those of their files."""
+    """Input tables in the order asked for, with the `declared` schemas or those of the files."""
     apply_runtime_defaults(spark)
     files = Files(spark, data_dir)
 

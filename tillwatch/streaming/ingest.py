@@ -10,7 +10,7 @@ from tillwatch.streaming.runner import for_each_batch
 
 ACCEPTED_TXNS = Table("txns", partition="trunc(to_date(txn_time), 'month')")
 QUARANTINED_TXNS = Table("quarantined_txns", partition=ACCEPTED_TXNS.partition)
-CASE_ALERTS = Table("case_alerts", partition="trunc(to_date(txn_time), 'quarter')")
+CASE_ALERTS = Table("case_alerts", partition=ACCEPTED_TXNS.partition)
 
 ACCEPTED = "accepted"
 

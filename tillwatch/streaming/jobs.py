@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import cash_sum
-from tillwatch.plans.cases.requests import case_members
+from tillwatch.plans.cases.intake import case_members
 from tillwatch.plans.cash.deposits import usable_deposits
 from tillwatch.plans.cash.pickups import bank_collections
 from tillwatch.policy import BANDS, BANK_GROUP, CASH_THRESHOLD
@@ -81,7 +81,7 @@ def stream_account_velocity(
     store = Store(spark, out_dir)
     txns = stream_table(spark, data_dir, "txns")
     run(patterns.account_velocity(txns, store, threshold), store, every)
-    return store.read(patterns.VELOCITY_ALERTS).drop("quarter")
+    return store.read(patterns.VELOCITY_ALERTS).drop("month")
 
 
 def stream_shared_wallets(
@@ -116,6 +116,4 @@ def stream_deposit_matches(
     fleet = read_tables(spark, data_dir, "machines", "machine_groups")
     collections = bank_collections(stream_table(spark, data_dir, "collections"), *fleet, group_id)
     run(patterns.deposit_matches(deposits, collections, store), store, every)
-    return store.read(patterns.DEPOSIT_MATCHES).selectExpr(
-        "row_id", "day AS settle_date", "amount", "n_matches", "collection_id"
-    )
+    return store.read(patterns.DEPOSIT_MATCHES).drop("month", "serial")

@@ -2,19 +2,20 @@
 
 Spark cannot chain aggregates on a stream without dropping late rows. So each of these keeps a
 stored summary that batches merge into in any order, and works the pattern out again for just the
-keys that a batch touches. Summary and findings are published together, under the batch's name.
+keys that a batch touches. Changes are published under the batch's name, so none is made twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.functions import ColumnOrName
 from tillwatch.functions.dates import month_of
-from tillwatch.functions.money import cash_sum, or_zero
-from tillwatch.functions.txns import is_completed, is_not_sell
+from tillwatch.functions.money import cash_sum
+from tillwatch.functions.txns import has_wallet_other_than, is_completed, is_not_sell
 from tillwatch.operators.groups import drop_matching, join_back, keep_matching, top_per_group
 from tillwatch.operators.runs import link_slots, slot_of, summarise_slots
 from tillwatch.operators.series import trailing_days
@@ -30,23 +31,57 @@ from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.streaming.runner import for_each_batch
 
-WALLET_USES = Table("wallet_uses", partition="trunc(month, 'quarter')")
-SHARED_WALLETS = Table("shared_wallets", partition=WALLET_USES.partition)
+WALLET_USES = Table("wallet_uses", partition="month")
+SHARED_WALLETS = Table("shared_wallets", partition="month")
 SIGN_UP_SLOTS = Table("sign_up_slots")
 BURSTS = Table("stacking_bursts")
-COLLECTION_DAYS = Table("collection_days")
-DEPOSIT_MATCHES = Table("deposit_matches")
-SPENDING_SLOTS = Table("spending_slots", partition="quarter")
-VELOCITY_ALERTS = Table("velocity_alerts", partition="quarter")
+DEPOSIT_ITEMS = Table("deposit_items", partition="month")
+DEPOSIT_MATCHES = Table("deposit_matches", partition="month")
+SPENDING_SLOTS = Table("spending_slots", partition="month")
+VELOCITY_ALERTS = Table("velocity_alerts", partition="month")
 
 # A velocity window is made of this many slots of this many hours; one starts with every slot.
 VELOCITY_SLOTS, SLOT_HOURS = 4, 6
 
 
-def _split(stored: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key is one of the rows of `touched`, and all the others."""
-    keys = touched.columns
-    return keep_matching(stored, touched, keys), drop_matching(stored, touched, keys)
+def _keep_current(
+    arrivals: DataFrame,
+    store: Store,
+    key: list[str],
+    summary: Table,
+    fold: Callable[[DataFrame], DataFrame],
+    findings: Table,
+    find: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Keep a `summary` of all `arrivals`, and the `findings` that follow from it.
+
+    `fold` merges rows into summary rows of the same columns, so it takes both new and stored ones.
+    `find` turns all summary rows of some values of `key` into their findings. Both tables are
+    filed by `month`, which is part of the key, and only a batch's months are read and rewritten.
+    """
+
+    def update(batch: DataFrame, name: str) -> None:
+        news = checkpoint(fold(batch))
+        months = partitions_of(summary, news)
+        stored = store.read(summary, months, like=news)
+        merged = news
+        if any(store.has_partition(summary, month) for month in months):
+            merged = checkpoint(fold(news.unionByName(keep_matching(stored, news, key))))
+        found = find(merged)
+        found_before = store.read(findings, months, like=found)
+        contents = {
+            summary: merged.unionByName(drop_matching(stored, news, key)),
+            findings: found.unionByName(drop_matching(found_before, news, key)),
+        }
+        store.replace(contents, months, delivery=name)
+
+    return for_each_batch(arrivals, store, update, cache=False)
+
+
+def _in_months(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
+    """File each row under every `month` from that of `first` to that of `last`."""
+    months = F.sequence(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH"))
+    return rows.withColumn("month", F.explode(months))
 
 
 def shared_wallets(
@@ -57,72 +92,26 @@ def shared_wallets(
 ) -> DataStreamWriter:
     """Keep `SHARED_WALLETS`: wallets with several customers in a month, and since when."""
     key = ["month", "wallet"]
-    arrivals = txns.where(
-        F.isnotnull("wallet") & ~F.col("wallet").isin(list(excluded_wallets))
-    ).select(month_of("txn_time").alias("month"), "wallet", "account_pk", "txn_time", "cash")
+    arrivals = txns.where(has_wallet_other_than(excluded_wallets)).select(
+        month_of("txn_time").alias("month"), "wallet", "account_pk", "txn_time", "cash"
+    )
 
     def fold(uses: DataFrame) -> DataFrame:
-        return uses.groupBy(*key, "account_pk").agg(
-            F.min("txn_time").alias("txn_time"), cash_sum("cash").alias("cash")
+        return (
+            uses.groupBy(*key, "account_pk")
+            .agg(F.min("txn_time").alias("txn_time"), cash_sum("cash").alias("cash"))
+            .join(accounts, "account_pk", "left_semi")
         )
 
-    def update(batch: DataFrame, name: str) -> None:
-        quarters = partitions_of(WALLET_USES, batch)
-        news = fold(batch).join(accounts, "account_pk", "left_semi")
-        earlier, other_uses = _split(store.read(WALLET_USES, quarters, like=news), batch[key])
-        uses = checkpoint(fold(news.unionByName(earlier)))
+    def find(uses: DataFrame) -> DataFrame:
         second_comers = top_per_group(uses, key, ["txn_time"], 2).where("position = 2")
-        flagged = (
+        return (
             uses.groupBy(*key)
             .agg(F.count("*").alias("n_accounts"), F.sum("cash").alias("total_cash"))
             .join(second_comers.selectExpr(*key, "txn_time AS shared_since"), key)
         )
-        _, other_flags = _split(store.read(SHARED_WALLETS, quarters, like=flagged), batch[key])
-        contents = {
-            WALLET_USES: uses.unionByName(other_uses),
-            SHARED_WALLETS: flagged.unionByName(other_flags),
-        }
-        store.replace(contents, quarters, delivery=name)
-
-    return for_each_batch(arrivals, store, update)
-
-
-def stacking_bursts(
-    accounts: DataFrame,
-    store: Store,
-    gap: timedelta = STACKING_GAP,
-    min_accounts: int = STACKING_MIN_ACCOUNTS,
-) -> DataStreamWriter:
-    """Keep `BURSTS`: runs of sign-ups at one machine. A late one can extend or join runs."""
-
-    def update(batch: DataFrame, name: str) -> None:
-        first_id = F.expr("min_by(public_id, struct(created_at, public_id)) AS first_id")
-        news = summarise_slots(batch, ["machine_id"], "created_at", gap, first_id)
-        machines = batch.select("machine_id")
-        earlier, other_slots = _split(store.read(SIGN_UP_SLOTS, like=news), machines)
-        merged = (
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("n_events").alias("n_events"),
-            F.expr("min_by(first_id, struct(first_at, first_id)) AS first_id"),
-        )
-        slots = checkpoint(news.unionByName(earlier).groupBy("machine_id", "slot").agg(*merged))
-        bursts = (
-            link_slots(slots, ["machine_id"], gap)
-            .groupBy("machine_id", "run_start")
-            .agg(*merged)
-            .where(F.col("n_events") >= min_accounts)
-            .drop("run_start")
-            .toDF("machine_id", "started_at", "ended_at", "n_accounts", "first_public_id")
-        )
-        _, other_bursts = _split(store.read(BURSTS, like=bursts), machines)
-        contents = {
-            SIGN_UP_SLOTS: slots.unionByName(other_slots),
-            BURSTS: bursts.unionByName(other_bursts),
-        }
-        store.replace(contents, delivery=name)
 
-    return for_each_batch(sign_ups(accounts), store, update)
+    return _keep_current(arrivals, store, key, WALLET_USES, fold, SHARED_WALLETS, find)
 
 
 def deposit_matches(
@@ -131,46 +120,41 @@ def deposit_matches(
     """Keep `DEPOSIT_MATCHES` from streams of `usable_deposits` and `bank_collections`.
 
     A deposit matches the collections of its serial and amount from the `days` before it. These are
-    counted by day, so that many equal deposits never meet many equal collections row by row.
+    counted by day, so that many equal deposits never meet many equal collections row by row, and
+    filed under each month in which they could settle.
     """
-    key = ["serial", "amount"]
-    arrivals = deposits.selectExpr("notes AS serial", "amount", "settle_date AS day", "row_id")
-    arrivals = arrivals.unionByName(
-        collections.selectExpr(
-            *key, "to_date(collected_at) AS day", "struct(collected_at, collection_id) AS latest"
-        ),
-        allowMissingColumns=True,
+    key = ["month", "serial", "amount"]
+    banked = deposits.withColumn("month", month_of("settle_date")).selectExpr(
+        "month", "notes AS serial", "amount", "settle_date AS day", "row_id", "0 AS n_collections"
+    )
+    collected = collections.selectExpr(
+        "serial",
+        "amount",
+        "to_date(collected_at) AS day",
+        "1 AS n_collections",
+        "struct(collected_at, collection_id) AS latest",
     )
+    collected = _in_months(collected, "day", F.date_add("day", days))
+    totals = (F.sum("n_collections").alias("n_collections"), F.max("latest").alias("latest"))
 
-    def update(batch: DataFrame, name: str) -> None:
-        # Days with only a deposit are kept too, with no collections, to give the window their row.
-        news = batch.selectExpr(*key, "day", "bigint(latest IS NOT NULL) AS n", "latest")
-        earlier_days, other_days = _split(store.read(COLLECTION_DAYS, like=news), batch[key])
-        daily = checkpoint(
-            news.unionByName(earlier_days)
-            .groupBy(*key, "day")
-            .agg(F.sum("n").alias("n"), F.max("latest").alias("latest"))
-        )
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, "day", "row_id").agg(*totals)
+
+    def find(rows: DataFrame) -> DataFrame:
         in_time = trailing_days(days + 1, *key)
-        answers = daily.select(
-            *key,
-            "day",
-            or_zero(F.sum("n").over(in_time)).alias("n_matches"),
-            F.max("latest").over(in_time)["collection_id"].alias("collection_id"),
+        answers = (
+            rows.groupBy(*key, "day")
+            .agg(*totals)
+            .withColumn("n_matches", F.sum("n_collections").over(in_time))
+            .withColumn("collection_id", F.max("latest").over(in_time)["collection_id"])
+            .drop("n_collections", "latest")
+        )
+        return join_back(rows.where("row_id IS NOT NULL"), answers, [*key, "day"]).selectExpr(
+            "row_id", "day AS settle_date", *key, "n_matches", "collection_id"
         )
 
-        def answered(rows: DataFrame) -> DataFrame:
-            return join_back(rows.select("row_id", *key, "day"), answers, [*key, "day"])
-
-        new_deposits = answered(batch.where("row_id IS NOT NULL"))
-        waiting, settled = _split(store.read(DEPOSIT_MATCHES, like=new_deposits), batch[key])
-        contents = {
-            COLLECTION_DAYS: daily.unionByName(other_days),
-            DEPOSIT_MATCHES: new_deposits.unionByName(answered(waiting)).unionByName(settled),
-        }
-        store.replace(contents, delivery=name)
-
-    return for_each_batch(arrivals, store, update)
+    arrivals = banked.unionByName(collected, allowMissingColumns=True)
+    return _keep_current(arrivals, store, key, DEPOSIT_ITEMS, fold, DEPOSIT_MATCHES, find)
 
 
 def account_velocity(
@@ -178,47 +162,78 @@ def account_velocity(
 ) -> DataStreamWriter:
     """Keep `VELOCITY_ALERTS`: the sliding days in which an account spent more than `threshold`.
 
-    Sums are kept by slot, a quarter as many as by window, and filed under the quarter of the year
-    in which their windows start. A slot at the turn of a quarter is filed under both.
+    Sums are kept by slot, not by overlapping window, and filed under each month in which one of
+    the slot's windows starts.
     """
-    key = ["quarter", "account_pk"]
-    reach = f"INTERVAL {(VELOCITY_SLOTS - 1) * SLOT_HOURS} HOURS"
-    quarters = [f"trunc(to_date({start}), 'quarter')" for start in ("slot", f"slot - {reach}")]
-    arrivals = (
+    key = ["month", "account_pk"]
+    slot_length = timedelta(hours=SLOT_HOURS)
+    first_start = F.col("slot") - F.expr(f"INTERVAL {(VELOCITY_SLOTS - 1) * SLOT_HOURS} HOURS")
+    spending = (
         txns.where(is_completed() & is_not_sell())
         .where("cash > 0 AND account_pk IS NOT NULL")
         .withColumn("slot", F.window("txn_time", f"{SLOT_HOURS} hours")["start"])
-        .withColumn("quarter", F.expr(f"explode(array_distinct(array({', '.join(quarters)})))"))
-        .selectExpr(*key, "slot", "cash AS total_cash", "1 AS n_txns", "cash AS largest_cash")
+        .selectExpr("account_pk", "slot", "cash total_cash", "1 n_txns", "cash largest_cash")
     )
-    sums = (
+    totals = (
         cash_sum("total_cash").alias("total_cash"),
         F.sum("n_txns").alias("n_txns"),
         F.max("largest_cash").alias("largest_cash"),
     )
-    # No window that holds a slot can pass the threshold unless the slot and its neighbours do.
-    neighbours = Window.partitionBy(*key).orderBy(slot_of("slot", timedelta(hours=SLOT_HOURS)))
-    around = F.sum("total_cash").over(neighbours.rangeBetween(1 - VELOCITY_SLOTS, VELOCITY_SLOTS - 1))
-    starts = f"explode(sequence(slot - {reach}, slot, INTERVAL {SLOT_HOURS} HOURS))"
 
-    def update(batch: DataFrame, name: str) -> None:
-        touched = partitions_of(SPENDING_SLOTS, batch)
-        earlier, other_slots = _split(store.read(SPENDING_SLOTS, touched, like=batch), batch[key])
-        slots = checkpoint(batch.unionByName(earlier).groupBy(*key, "slot").agg(*sums))
-        alerts = (
-            slots.withColumn("around", around)
+    def fold(slots: DataFrame) -> DataFrame:
+        return slots.groupBy(*key, "slot").agg(*totals)
+
+    def find(slots: DataFrame) -> DataFrame:
+        # No window that holds a slot can pass the threshold unless the slot and its neighbours do.
+        in_order = Window.partitionBy(*key).orderBy(slot_of("slot", slot_length))
+        neighbours = in_order.rangeBetween(1 - VELOCITY_SLOTS, VELOCITY_SLOTS - 1)
+        starts = F.sequence(first_start, F.col("slot"), F.expr(f"INTERVAL {SLOT_HOURS} HOURS"))
+        return (
+            slots.withColumn("around", F.sum("total_cash").over(neighbours))
             .where(F.col("around") > threshold)
-            .withColumn("window_start", F.expr(starts))
-            .where("trunc(to_date(window_start), 'quarter') = quarter")
+            .withColumn("window_start", F.explode(starts))
+            .where(month_of("window_start") == F.col("month"))
             .groupBy(*key, "window_start")
-            .agg(*sums)
+            .agg(*totals)
             .where(F.col("total_cash") > threshold)
         )
-        _, other_alerts = _split(store.read(VELOCITY_ALERTS, touched, like=alerts), batch[key])
-        contents = {
-            SPENDING_SLOTS: slots.unionByName(other_slots),
-            VELOCITY_ALERTS: alerts.unionByName(other_alerts),
-        }
-        store.replace(contents, touched, delivery=name)
 
-    return for_each_batch(arrivals, store, update)
+    arrivals = _in_months(spending, first_start, "slot")
+    return _keep_current(arrivals, store, key, SPENDING_SLOTS, fold, VELOCITY_ALERTS, find)
+
+
+def stacking_bursts(
+    accounts: DataFrame,
+    store: Store,
+    gap: timedelta = STACKING_GAP,
+    min_accounts: int = STACKING_MIN_ACCOUNTS,
+) -> DataStreamWriter:
+    """Keep `BURSTS`: runs of sign-ups at one machine. A late one can extend or join runs.
+
+    A run can last any number of months, so all slots of a batch's machines are read.
+    """
+    first_id = F.expr("min_by(public_id, struct(created_at, public_id)) AS first_id")
+    totals = (
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n_events").alias("n_events"),
+        F.expr("min_by(first_id, struct(first_at, first_id)) AS first_id"),
+    )
+
+    def update(batch: DataFrame, name: str) -> None:
+        news = checkpoint(summarise_slots(batch, ["machine_id"], "created_at", gap, first_id))
+        if not store.has_applied(f"{name}-slots"):
+            store.append({SIGN_UP_SLOTS: news}, delivery=f"{name}-slots")
+        slots = keep_matching(store.read(SIGN_UP_SLOTS), news, ["machine_id"])
+        bursts = (
+            link_slots(slots.groupBy("machine_id", "slot").agg(*totals), ["machine_id"], gap)
+            .groupBy("machine_id", "run_start")
+            .agg(*totals)
+            .where(F.col("n_events") >= min_accounts)
+            .drop("run_start")
+            .toDF("machine_id", "started_at", "ended_at", "n_accounts", "first_public_id")
+        )
+        others = drop_matching(store.read(BURSTS, like=bursts), news, ["machine_id"])
+        store.replace({BURSTS: bursts.unionByName(others)}, delivery=name)
+
+    return for_each_batch(sign_ups(accounts), store, update, cache=False)
