@@ -44,6 +44,10 @@ def test_a_worked_case_file(spark, make_tables, tmp_path, capfd):
     assert [row["txn_id"] for row in filed] == [2, 3, 1, 4, 5] * 2
     assert "900-77" not in "".join(capfd.readouterr())
 
+    corrected = spark.createDataFrame([(5, 1, "B")], SCHEMAS["case_requests"])
+    assert jobs.case_file_bundle(spark, data_dir, tmp_path, corrected).count() == 5
+    assert rows_of(Store(spark, tmp_path).read(jobs.LEDGER), "case_id") == [(-3,)] * 5
+
 
 def test_addresses_fall_back_tier_by_tier(spark, make_tables):
     visits = [

@@ -12,7 +12,7 @@ from tillwatch.sources.store import Store
 
 FLEET = dict(
     machines=[dict(machine_no=f"BT00000{n}") for n in range(1, 10)],
-    machine_groups=[dict(group_id=15)] * 9,
+    machine_groups=[dict(group_id=15)] * 8,
 )
 
 
@@ -87,7 +87,7 @@ def test_cells_are_named_by_position(spark):
 
 def test_each_kind_of_discrepancy_is_explained(spark, make_tables):
     bags = [(1, 5, 100), (2, 5, 200), (3, 1, 300), (4, 5, 400), (5, 4, 200), (5, 5, 310)]
-    bags += [(6, 5, 2000), (7, 5, 700), (8, 5, 800)]
+    bags += [(6, 5, 2000), (7, 5, 700), (8, 5, 800), (9, 5, 900), (2, 4, None)]
     sheet = [
         (1, 8, 100, "BT000001"),
         (2, 8, 200, "?"),
@@ -99,10 +99,13 @@ def test_each_kind_of_discrepancy_is_explained(spark, make_tables):
         (9, 8, 700, "BT000009"),
         (8, 8, 805, "BT000008"),
         (1, 8, 105, "BT000001"),
+        (9, 8, 900, "BT000009"),
+        (2, 4, 700, "BT000002"),
     ]
     data_dir = make_tables(
         collections=[
-            dict(machine_id=m, collected_at=f"2024-01-0{d}", total=t, summary="cashbox = {100=7}")
+            dict(machine_id=m, collected_at=f"2024-01-0{d}", total=t)
+            | dict(summary=f"cashbox = {{100={(t or 700) // 100}}}")
             for m, d, t in bags
         ],
         deposit_sheet=[
@@ -124,6 +127,8 @@ def test_each_kind_of_discrepancy_is_explained(spark, make_tables):
         (8, "other_machine", 8, None, None, 0),
         (9, "miscounted", 9, None, None, 5),
         (10, "unexplained", None, None, None, None),
+        (11, "outside_group", 10, None, None, 0),
+        (12, "faulty_total", 11, None, None, None),
     ]
 
 
@@ -133,7 +138,8 @@ def test_every_unmatched_deposit_gets_ranked_suggestions(spark, any_dir):
     assert set(found.row_id) == {row_id for (row_id,) in unmatched}
     for _, suggestions in found.groupby("row_id"):
         assert sorted(suggestions["rank"]) == list(range(1, len(suggestions) + 1))
-    exact = found[~found.explanation.isin(["noted_miscount", "miscounted", "unexplained"])]
+    inexact = ["faulty_total", "noted_miscount", "miscounted", "unexplained"]
+    exact = found[~found.explanation.isin(inexact)]
     assert (exact.difference == 0).all() and (exact.days_to_settle >= 0).all()
     if any_dir == sample_dir("sf0.01"):
         assert (found.explanation == "unexplained").sum() < len(unmatched) / 4

@@ -120,9 +120,10 @@ def scan(
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()})
     )
-    # One task per slice: hashing would let several slices of a hot group land in the same task.
-    n_slices = max(sliced.rdd.getNumPartitions(), 1)
-    seeded = _with_seeds(sliced, keys, columns).repartitionById(n_slices, _SLICE)
+    seeded = _with_seeds(sliced, keys, columns)
+    if (n_slices := sliced.rdd.getNumPartitions()) > 1:
+        # One task per slice: hashing would let several slices of a hot group land in the same one.
+        seeded = seeded.repartitionById(n_slices, _SLICE)
     return _finish(seeded, keys, columns)
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.groups import keep_matching
+from tillwatch.operators.groups import drop_matching, keep_matching
 from tillwatch.plans.cases import identity, intake, ledger, locations
 from tillwatch.policy import LOOKBACK_DAYS
 from tillwatch.session import checkpoint, stage_table
@@ -51,34 +51,17 @@ def case_file_bundle(
 ) -> DataFrame:
     """Store the five sections of every case's file, and count the rows of each.
 
-    `requests` takes the place of the `case_requests` table. `read_case_file` fetches one file.
+    `requests` takes the place of the `case_requests` table. A requested case's file is replaced,
+    and those of other cases stay. `read_case_file` fetches one file.
     """
     if requests is None:
         requests = read_table(spark, data_dir, "case_requests")
-    documents, phones = read_tables(spark, data_dir, "account_documents", "account_phones")
-    accounts, txns, machines, sites = read_tables(
-        spark, data_dir, "accounts", "txns", "machines", "sites"
-    )
-    # What several sections need is worked out once, so that `txns` is read only twice.
-    members = stage_table(intake.case_members(requests, accounts))
-    own_txns = checkpoint(keep_matching(txns.drop("status", "crypto"), members, ["account_pk"]))
-    machine_sites = stage_table(locations.valid_machine_sites(txns, machines, sites))
-    visits = stage_table(locations.member_visits(members, own_txns, machines, sites))
-    transactions = checkpoint(ledger.case_transactions(members, own_txns, machines))
     store = Store(spark, out_dir)
-    store.replace(
-        {
-            IDENTITY: identity.case_identity(members, documents, phones),
-            CREATION_LOCATIONS: locations.creation_locations(
-                members, visits, machine_sites, machines, sites
-            ),
-            LEDGER: ledger.case_ledger(transactions),
-            TRANSACTION_LOCATIONS: locations.transaction_locations(
-                members, visits, machine_sites, sites
-            ),
-            WALLET_TOTALS: ledger.wallet_totals(transactions),
-        }
-    )
+    contents = {}
+    for section, rows in _sections(spark, data_dir, requests).items():
+        other_cases = drop_matching(store.read(section, like=rows), requests, ["case_id"])
+        contents[section] = rows.unionByName(other_cases)
+    store.replace(contents)
     return _count_sections(store, requests)
 
 
@@ -172,7 +155,31 @@ def _whereabouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return members, locations.member_visits(members, *facts), locations.valid_machine_sites(*facts)
 
 
+def _sections(spark: SparkSession, data_dir: str, requests: DataFrame) -> dict[Table, DataFrame]:
+    """All sections. What several of them need is worked out once, so `txns` is read only twice."""
+    documents, phones = read_tables(spark, data_dir, "account_documents", "account_phones")
+    accounts, txns, machines, sites = read_tables(
+        spark, data_dir, "accounts", "txns", "machines", "sites"
+    )
+    members = stage_table(intake.case_members(requests, accounts))
+    own_txns = checkpoint(keep_matching(txns.drop("status", "crypto"), members, ["account_pk"]))
+    whereabouts = (
+        members,
+        stage_table(locations.member_visits(members, own_txns, machines, sites)),
+        stage_table(locations.valid_machine_sites(txns, machines, sites)),
+    )
+    transactions = checkpoint(ledger.case_transactions(members, own_txns, machines))
+    return {
+        IDENTITY: identity.case_identity(members, documents, phones),
+        CREATION_LOCATIONS: locations.creation_locations(*whereabouts, machines, sites),
+        LEDGER: ledger.case_ledger(transactions),
+        TRANSACTION_LOCATIONS: locations.transaction_locations(*whereabouts, sites),
+        WALLET_TOTALS: ledger.wallet_totals(transactions),
+    }
+
+
 def _count_sections(store: Store, requests: DataFrame) -> DataFrame:
+    """The number of stored rows in each section of each requested case."""
     names = F.lit([section.name for section in SECTIONS])
     expected = requests.select("case_id", F.explode(names).alias("section"), F.lit(0).alias("n"))
     stored = [
@@ -181,5 +188,7 @@ def _count_sections(store: Store, requests: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.union, stored, expected)
         .groupBy("case_id", "section")
-        .agg(F.sum("n").alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"), F.expr("any(n = 0) AS is_requested"))
+        .where("is_requested")
+        .drop("is_requested")
     )

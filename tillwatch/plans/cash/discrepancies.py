@@ -4,7 +4,9 @@ Each explanation is a key that a deposit and a collection would have in common i
 One as-of join then finds, for every deposit and key, the latest collection that is still open.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import CASH_TOTAL, or_zero
@@ -16,60 +18,78 @@ from tillwatch.plans.cash.deposits import BANKNOTES, banknote_count
 from tillwatch.policy import SETTLEMENT_DAYS
 from tillwatch.session import checkpoint
 
-# From the most to the least convincing.
-EXPLANATIONS = (
-    "mislabeled",  # The amount is right, at the machine in the terminal cell or garbled notes.
-    "settled_late",  # The same, but later than the bank should take.
-    "noted_miscount",  # The amount is right after the bank's own note, such as "over 20".
-    "merged",  # Two of the machine's open collections in a row add up to the deposit.
-    "split",  # With the machine's next or previous open deposit, it adds up to one collection.
-    "other_machine",  # Another machine gave just these banknotes.
-    "miscounted",  # The machine's latest open collection is within the tolerance.
-)
-UNEXPLAINED = "unexplained"
-
 LATE_SETTLEMENT_DAYS = 60
 MISCOUNT_TOLERANCE = 100
+UNEXPLAINED = "unexplained"
+
+
+class Rule(NamedTuple):
+    """An explanation, as SQL: the key that a deposit seeks, and the one that a collection offers.
+
+    `before` and `after` are a row's open neighbours at its machine. `split_with` names the one
+    that shares a collection with the deposit, `merged_with` the one that shares a deposit with the
+    collection.
+    """
+
+    explanation: str
+    sought: str
+    offered: str
+    offered_if: str = "is_expected"
+    split_with: str | None = None
+    merged_with: str | None = None
+
+
+# From the most to the least convincing.
+RULES = (
+    # The amount is right, at the machine in the terminal cell or garbled notes. Beyond the days
+    # that the bank may take, this is reported as "settled_late".
+    Rule("mislabeled", "serial, amount", "serial, amount"),
+    # The machine is not listed as one whose cash goes to this bank.
+    Rule("outside_group", "serial, amount", "serial, amount", "NOT in_group"),
+    # The machine's own total is missing or wrong, but its banknotes add up to the deposit.
+    Rule("faulty_total", "serial, amount", "serial, counted", "NOT amount <=> counted"),
+    # The amount is right after the bank's own note, such as "over 20".
+    Rule("noted_miscount", "serial, amount - surplus", "serial, amount"),
+    Rule("merged", "serial, amount", "serial, amount + before.amount", merged_with="before"),
+    Rule("split", "serial, amount + before.amount", "serial, amount", split_with="before"),
+    Rule("split", "serial, amount + after.amount", "serial, amount", split_with="after"),
+    # Some other machine gave just these banknotes.
+    Rule("other_machine", "banknotes, amount", "banknotes, amount"),
+    # The machine's latest open collection, if it is within the tolerance.
+    Rule("miscounted", "serial", "serial"),
+)
 
 
 def explain_deposits(
-    deposits: DataFrame,
-    collections: DataFrame,
-    tolerance: int = MISCOUNT_TOLERANCE,
-    late_days: int = LATE_SETTLEMENT_DAYS,
+    deposits: DataFrame, collections: DataFrame, tolerance: int = MISCOUNT_TOLERANCE
 ) -> DataFrame:
-    """Ranked suggestions for each of `usable_deposits` that none of `bank_collections` matches.
+    """Ranked suggestions from `fleet_collections` for each of `usable_deposits` without a match.
 
-    `collected` is what the suggested collections held, and `difference` what the bank credited
+    `collected` is what the suggested collections reported, and `difference` what the bank credited
     beyond that. `second_collection_id` is set for a merged bag and `other_row_id` for a split
     one. A deposit without a suggestion gets one row saying `UNEXPLAINED`. Suggestions are made
     for each deposit on its own, so two deposits may be offered the same collection.
     """
     deposits, collections = _open_items(deposits, collections)
     sought, offered = checkpoint(_sought(deposits)), checkpoint(_offered(collections))
-    found = asof_join(sought, offered, ["key", "explanation"], "day", "row_id")
-    is_late = F.col("days_to_settle") > SETTLEMENT_DAYS
-    is_same_bag = F.col("explanation") == "mislabeled"
-    by_conviction = Window.partitionBy("row_id").orderBy(
-        F.array_position(F.lit(list(EXPLANATIONS)), F.col("explanation")), "other_row_id"
-    )
+    is_late = f"days_to_settle > {SETTLEMENT_DAYS}"
+    may_be_late = f"explanation = 'mislabeled' AND days_to_settle <= {LATE_SETTLEMENT_DAYS}"
+    # A deposit has at most one suggestion per rule, which bounds these windows.
+    same_deposit = Window.partitionBy("row_id").orderBy("rule")
+    same_bag = Window.partitionBy("row_id", "collection_id")
     suggestions = (
-        found.select("row_id", "day", "explanation", "other_row_id", "credited", "bag.*")
+        asof_join(sought, offered, ["key", "rule"], "day", "row_id")
+        .select("row_id", "day", "rule", "explanation", "other_row_id", "credited", "bag.*")
         .withColumn("days_to_settle", F.datediff("day", F.to_date("collected_at")))
-        .withColumn("difference", F.col("credited") - F.col("collected"))
-        .where(~is_late | (is_same_bag & (F.col("days_to_settle") <= late_days)))
-        .where((F.col("explanation") != "miscounted") | (F.abs("difference") <= tolerance))
-        .withColumn("explanation", F.when(is_late, "settled_late").otherwise(F.col("explanation")))
-        .withColumn("rank", F.row_number().over(by_conviction))
-    )
-    # A collection that several keys lead to is suggested once, under its best explanation.
-    same_bag = Window.partitionBy("row_id", "collection_id")
-    distinct = (
-        suggestions.withColumn("best", F.min("rank").over(same_bag))
-        .where("rank = best")
-        .withColumn("rank", F.row_number().over(by_conviction))
+        .withColumn("difference", F.expr("credited - collected"))
+        .where(f"NOT {is_late} OR ({may_be_late})")
+        .where(F.expr("explanation <> 'miscounted'") | (F.abs("difference") <= tolerance))
+        .withColumn("explanation", F.expr(f"if({is_late}, 'settled_late', explanation)"))
+        .withColumn("best_rule", F.min("rule").over(same_bag))
+        .where("rule = best_rule")
+        .withColumn("rank", F.row_number().over(same_deposit))
     )
-    return deposits.join(distinct.drop("day"), "row_id", "left").selectExpr(
+    return deposits.join(suggestions.drop("day"), "row_id", "left").selectExpr(
         "row_id",
         "day AS settle_date",
         "serial",
@@ -89,11 +109,13 @@ def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame,
     """The deposits and collections without a counterpart of their serial and amount in time."""
     key = ["serial", "amount", "day"]
     deposits = checkpoint(deposits.selectExpr("*", "notes AS serial", "settle_date AS day"))
-    collections = collections.withColumn("day", F.to_date("collected_at"))
+    collections = collections.selectExpr(
+        "*", "to_date(collected_at) AS day", "(in_group AND amount > 0) IS TRUE AS is_expected"
+    )
     days = Window.partitionBy("serial", "amount").orderBy(F.unix_date("day"))
     counterparts = checkpoint(
-        deposits.select(*key, F.lit(True).alias("is_deposit"))
-        .union(collections.select(*key, F.lit(False)))
+        deposits.selectExpr(*key, "true AS is_deposit")
+        .union(collections.where("is_expected").selectExpr(*key, "false"))
         .groupBy(*key)
         .agg(F.expr("any(is_deposit) AS banked"), F.expr("any(NOT is_deposit) AS collected"))
         .select(
@@ -102,8 +124,8 @@ def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame,
             F.max("banked").over(days.rangeBetween(0, SETTLEMENT_DAYS)).alias("banked"),
         )
     )
-    deposits = join_back(deposits, counterparts.where("NOT collected"), key, "left_semi")
-    collections = join_back(collections, counterparts.where("NOT banked"), key, "left_semi")
+    deposits = join_back(deposits, counterparts.where("collected"), key, "left_anti")
+    collections = join_back(collections, counterparts.where("banked"), key, "left_anti")
     return checkpoint(_read_deposits(deposits)), checkpoint(_read_collections(collections))
 
 
@@ -116,89 +138,74 @@ def _read_deposits(deposits: DataFrame) -> DataFrame:
         "amount",
         F.coalesce(extract_serial(F.upper("notes")), "terminal").alias("serial"),
         F.when(F.col("notes").rlike(r"(?i)\A *over"), noted).otherwise(-noted).alias("surplus"),
-        _key(*map(banknote_count, BANKNOTES)).alias("banknotes"),
+        F.array(*map(banknote_count, BANKNOTES)).alias("banknotes"),
     )
 
 
 def _read_collections(collections: DataFrame) -> DataFrame:
-    """Replace the summary by the `banknotes` in the cash box, written as for a deposit."""
+    """Replace the summary by the `banknotes` in the cash box and their `counted` value."""
     counts = [
-        or_zero(F.regexp_extract("cashbox", rf"\b{value}=([0-9]+)", 1).try_cast("bigint"))
+        or_zero(F.regexp_extract("cashbox", rf"\b{value}=([0-9]+)", 1).try_cast("int"))
         for value in BANKNOTES.values()
     ]
+    worth = " + ".join(f"banknotes[{n}] * {value}" for n, value in enumerate(BANKNOTES.values()))
     return (
         collections.withColumn("cashbox", F.regexp_extract("summary", r"cashbox = \{([^{}]*)", 1))
-        .withColumn("banknotes", _key(*counts))
+        .withColumn("banknotes", F.array(*counts))
+        .withColumn("counted", F.expr(worth).cast(CASH_TOTAL))
         .drop("summary", "cashbox")
     )
 
 
-def _key(*parts: Column | str) -> Column:
-    """The parts as one text, or null if any is null."""
-    return F.concat(*(piece for part in parts for piece in (part, F.lit("|"))))
+def _with_neighbours(rows: DataFrame, keys: list[str], order: list[str], days: int) -> DataFrame:
+    """Add `before` and `after`: the `id` and `amount` of the adjacent rows within `days`."""
+    item = F.expr(f"struct({order[-1]} AS id, amount, day)")
+    rows = ordered.scan(
+        rows, keys, order, before=ordered.previous(item), after=ordered.following(item)
+    )
+    near = {
+        side: F.expr(f"if(abs(datediff(day, {side}.day)) <= {days}, {side}, NULL)")
+        for side in ("before", "after")
+    }
+    return rows.withColumns(near)
 
 
-def _way(explanation: str, key: Column, amount: Column, partner: Column | None = None) -> Column:
-    partner = F.lit(None) if partner is None else partner
-    return F.struct(
-        F.lit(explanation).alias("explanation"),
-        key.alias("key"),
-        amount.cast(CASH_TOTAL).alias("total"),
-        partner.cast("bigint").alias("partner"),
-    )
+def _key(parts: str) -> str:
+    """SQL for the listed values as one text, which is null if any of them is."""
+    return " || '|' || ".join(f"string({part})" for part in parts.split(", "))
+
+
+def _way(number: int, key: str, partner: str | None) -> str:
+    """SQL for a row under one rule: its key, its `partner`'s id and the `total` of the two."""
+    partner_id, extra = (f"{partner}.id", f"{partner}.amount") if partner else ("NULL", "0")
+    total = f"CAST(amount + {extra} AS {CASH_TOTAL})"
+    return f"struct({number} AS rule, {key} AS key, bigint({partner_id}) partner, {total} AS total)"
 
 
 def _sought(deposits: DataFrame) -> DataFrame:
-    """For each deposit and explanation, the key of the collection that would bear it out."""
-    neighbour = F.struct("row_id", "amount", "day")
-    deposits = ordered.scan(
-        deposits,
-        ["serial"],
-        ["day", "row_id"],
-        before=ordered.previous(neighbour),
-        after=ordered.following(neighbour),
-    )
-    amount = F.col("amount")
-    ways = [
-        _way("mislabeled", _key("serial", amount), amount),
-        _way("noted_miscount", _key("serial", amount - F.col("surplus")), amount),
-        _way("merged", _key("serial", amount), amount),
-        _way("other_machine", _key(amount, "banknotes"), amount),
-        _way("miscounted", _key("serial"), amount),
-    ]
-    for side in ("before", "after"):
-        is_near = F.abs(F.datediff("day", f"{side}.day")) <= SETTLEMENT_DAYS
-        together = F.when(is_near, amount + F.col(f"{side}.amount"))
-        ways.append(_way("split", _key("serial", together), together, F.col(f"{side}.row_id")))
+    """For each deposit and rule, the key of the collection that would bear the rule out."""
+    ways = [_way(number, _key(rule.sought), rule.split_with) for number, rule in enumerate(RULES)]
     return (
-        deposits.select("row_id", "day", F.inline(F.array(*ways)))
+        _with_neighbours(deposits, ["serial"], ["day", "row_id"], SETTLEMENT_DAYS)
+        .selectExpr("row_id", "day", f"inline(array({', '.join(ways)}))")
         .where("key IS NOT NULL")
+        .withColumn("explanation", F.get(F.lit([rule.explanation for rule in RULES]), "rule"))
         .withColumnsRenamed({"total": "credited", "partner": "other_row_id"})
     )
 
 
 def _offered(collections: DataFrame) -> DataFrame:
-    """For each explanation, key and day, the latest collection that answers to it, as `bag`."""
-    collections = ordered.scan(
-        collections,
-        ["serial"],
-        ["collected_at", "collection_id"],
-        before=ordered.previous(F.struct("collection_id", "amount", "day")),
-    )
-    amount = F.col("amount")
-    is_near = F.datediff("day", "before.day") <= LATE_SETTLEMENT_DAYS
-    together = F.when(is_near, amount + F.col("before.amount"))
+    """For each rule, key and day, the latest collection that answers to it, as `bag`."""
     ways = [
-        _way("mislabeled", _key("serial", amount), amount),
-        _way("noted_miscount", _key("serial", amount), amount),
-        _way("merged", _key("serial", together), together, F.col("before.collection_id")),
-        _way("split", _key("serial", amount), amount),
-        _way("other_machine", _key(amount, "banknotes"), amount),
-        _way("miscounted", _key("serial"), amount),
+        _way(number, f"if({rule.offered_if}, {_key(rule.offered)}, NULL)", rule.merged_with)
+        for number, rule in enumerate(RULES)
     ]
+    in_order = ["collected_at", "collection_id"]
     bag = "struct(collected_at, collection_id, partner AS second_collection_id, total AS collected)"
     return (
-        collections.select("collected_at", "collection_id", "day", F.inline(F.array(*ways)))
-        .groupBy("explanation", "key", "day")
+        _with_neighbours(collections, ["serial", "is_expected"], in_order, LATE_SETTLEMENT_DAYS)
+        .selectExpr(*in_order, "day", f"inline(array({', '.join(ways)}))")
+        .where("key IS NOT NULL")
+        .groupBy("key", "rule", "day")
         .agg(F.expr(f"max({bag}) AS bag"))
     )

@@ -102,7 +102,7 @@ def deposit_discrepancy_resolution(
 ) -> DataFrame:
     """For each unmatched deposit, the collections that would explain it, likeliest first."""
     inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
-    collections = pickups.bank_collections(*inputs, group_id)
+    collections = pickups.fleet_collections(*inputs, group_id)
     return discrepancies.explain_deposits(_deposits(spark, data_dir), collections, tolerance)
 
 

@@ -24,19 +24,36 @@ def cash_collections(collections: DataFrame, machines: DataFrame) -> DataFrame:
     return collections.where("total > 0").join(machines, "machine_id")
 
 
-def bank_collections(
+def fleet_collections(
     collections: DataFrame,
     machines: DataFrame,
     machine_groups: DataFrame,
     group_id: int = BANK_GROUP,
 ) -> DataFrame:
-    """Each collection of a group's machines once, by the `serial` and `amount` to look for."""
-    in_group = machines.join(_group_members(machine_groups, group_id), "machine_id", "left_semi")
-    return cash_collections(collections, in_group).selectExpr(
-        "collection_id", "machine_no AS serial", "total AS amount", "collected_at", "summary"
+    """Each collection at a known machine once: its `serial`, `amount` and if it is `in_group`."""
+    members = _group_members(machine_groups, group_id).selectExpr("*", "true AS is_member")
+    fleet = machines.join(members.distinct(), "machine_id", "left")
+    return collections.join(fleet, "machine_id").selectExpr(
+        "collection_id",
+        "machine_no AS serial",
+        "total AS amount",
+        "collected_at",
+        "summary",
+        "is_member IS NOT NULL AS in_group",
     )
 
 
+def bank_collections(
+    collections: DataFrame,
+    machines: DataFrame,
+    machine_groups: DataFrame,
+    group_id: int = BANK_GROUP,
+) -> DataFrame:
+    """The `fleet_collections` that should reach the bank: those of its group that took cash out."""
+    fleet = fleet_collections(collections, machines, machine_groups, group_id)
+    return fleet.where("in_group AND amount > 0").drop("in_group")
+
+
 def collection_records(
     collections: DataFrame,
     machines: DataFrame,

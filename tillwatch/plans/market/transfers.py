@@ -37,8 +37,10 @@ def dated_lines(export: DataFrame, excluded: Sequence[str] = (HOUSE_WALLET,)) ->
     An excluded line still passes its date down, and lines without a recipient stay.
     """
     is_kept = F.isnull("sent_to") | ~F.col("sent_to").isin(list(excluded))
-    dated = from_first_line(export, "day", parse_export_day("date_time"))
-    return dated.where(F.isnotnull("day") & is_kept)
+    # Deciding this first keeps the long addresses out of the shuffle unless the caller needs them.
+    lines = export.withColumn("is_kept", is_kept).where(F.col("is_kept") | _starts_transfer())
+    dated = from_first_line(lines, "day", parse_export_day("date_time"))
+    return dated.where("is_kept AND day IS NOT NULL").drop("is_kept")
 
 
 def competitor_transfers(export: DataFrame) -> DataFrame:

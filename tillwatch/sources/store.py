@@ -103,7 +103,7 @@ class Store:
         if stored is None:
             if like is None:
                 raise FileNotFoundError(f"There is no table {table.name} in {self.folder}.")
-            return like.limit(0)
+            return self._no_rows(like.schema)
         labels = stored["folders"] if partitions is None else set(map(_label, partitions))
         paths = [
             escape_glob(f"{self.folder}/{folder}")
@@ -111,10 +111,7 @@ class Store:
             for folder in stored["folders"].get(label, [])
         ]
         schema = StructType.fromJson(stored["schema"])
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema)
 
     def replace(
         self,
@@ -168,6 +165,11 @@ class Store:
             unused += [f"{self.folder}/{name}/{one}" for one in editions if one not in used]
         return unused
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        """An empty table that the optimizer knows to be empty, and so drops from a plan."""
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema]
+        return self.spark.range(1).selectExpr(*nulls).toDF(*schema.names).limit(0)
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._index["tables"].get(table.name, {}).get("folders", {})
 
