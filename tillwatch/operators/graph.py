@@ -16,6 +16,8 @@ from tillwatch.session import checkpoint, stage_table
 BATCHES_PER_PIECE = 200
 # Steps that a search takes between two cuts of its lineage.
 STEPS_PER_STAGE = 5
+# Steps after which a search merges its findings into one table, so that its plans stay small.
+STEPS_PER_MERGE = 10 * STEPS_PER_STAGE
 
 
 def star_edges(memberships: DataFrame, group: list[str], member: str) -> DataFrame:
@@ -74,6 +76,10 @@ def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
     """`node`, `root` for every node in every piece of the edges."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the nodes by rank, and hook each tree onto a lower neighbour until none has one.
+
+        Being nested, this travels with the task, so executors need not have the package.
+        """
         while piece := list(itertools.islice(batches, BATCHES_PER_PIECE)):
             table = pa.Table.from_batches(piece)
             a_rank, a, b_rank, b = (column.to_numpy() for column in table.columns)
@@ -126,6 +132,8 @@ def nearest_origins(legs: Sequence[DataFrame], origins: DataFrame) -> DataFrame:
             .join(reached, "node", "left_anti")
         )
         reached = reached.unionByName(found)
+        if depth % STEPS_PER_MERGE == 0:
+            reached = stage_table(reached)
         frontier = found.where(F.col("steps") == depth)
     return reached
 

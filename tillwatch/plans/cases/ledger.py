@@ -9,11 +9,11 @@ from tillwatch.functions.text import decode
 from tillwatch.functions.txns import has_customer_wallet, is_not_sell
 from tillwatch.operators import ordered
 from tillwatch.operators.groups import blank_repeats, join_back
-from tillwatch.policy import BUY, LOOKBACK_DAYS, SELL, WITHDRAW
+from tillwatch.policy import BUY, LOOKBACK_DAYS, SELL, TOTAL_LABEL, WITHDRAW
 from tillwatch.session import checkpoint
 
+# Labels of txns.txn_type.
 TXN_TYPES = {BUY: "Buy", SELL: "Sell", WITHDRAW: "Withdraw"}
-TOTAL_LABEL = "All"
 CASE_FIGURES = ("total_bought", "total_withdrawn", "grand_total", "recent_cash", "n_wallets")
 
 

@@ -69,7 +69,7 @@ def collection_records(
 
 
 def latest_records(records: DataFrame, count: int = RECENT_COLLECTIONS) -> DataFrame:
-    """The newest `count` of `collection_records`, numbered from 1."""
+    """The newest `count` of `collection_records`, numbered from 1 after the limit is applied."""
     newest_first = [F.desc("collected_at"), F.desc("collection_id")]
     position = F.row_number().over(Window.orderBy(*newest_first)).cast("bigint")
     return records.orderBy(*newest_first).limit(count).select(position.alias("position"), "*")

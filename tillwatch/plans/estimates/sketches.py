@@ -50,7 +50,10 @@ def daily_account_sketches(txns: DataFrame) -> DataFrame:
 
 
 def active_accounts(sketches: DataFrame) -> DataFrame:
-    """From `daily_account_sketches`: the accounts of each day, its lookback and all days so far."""
+    """From `daily_account_sketches`: the accounts of each day, its lookback and all days so far.
+
+    The windows have no partitions, but run over one sketch of a few kilobytes per calendar day.
+    """
     periods = {
         "accounts_day": F.col("accounts"),
         "accounts_31_days": F.hll_union_agg("accounts").over(trailing_days(LOOKBACK_DAYS)),

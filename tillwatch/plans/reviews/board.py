@@ -8,10 +8,9 @@ from tillwatch.operators import ordered
 from tillwatch.operators.groups import attach_totals
 from tillwatch.operators.series import repeat_series
 from tillwatch.plans.reviews.log import dated_decisions, is_rejection
+from tillwatch.policy import TOTAL_LABEL
 from tillwatch.session import checkpoint
 
-TOTAL_LABEL = "All"
-
 # The board's ten series: the metrics shown for each way of grouping the rejections.
 SERIES = {
     "reason": (

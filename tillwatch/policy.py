@@ -33,6 +33,9 @@ CASH_THRESHOLD = 10_000
 BANK_GROUP = 15
 SETTLEMENT_DAYS = 14
 
+# What a summary calls its total row.
+TOTAL_LABEL = "All"
+
 # The coin that the market dashboards follow, and their first day.
 MARKET_COIN = "BTC"
 MARKET_START = date(2021, 1, 1)
