@@ -90,6 +90,7 @@ def test_an_evening_belongs_to_the_next_utc_day(check):
     cases = {
         datetime(2021, 3, 1, 17, 59): date(2021, 3, 1),
         datetime(2021, 3, 1, 18): date(2021, 3, 2),
+        datetime(1969, 1, 1, 17, 59, 59, 999999): date(1969, 1, 1),
         datetime(2021, 7, 1, 18): date(2021, 7, 1),
         datetime(2023, 3, 12, 2, 30): date(2023, 3, 12),
     }

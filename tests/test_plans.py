@@ -11,7 +11,7 @@ from tillwatch.operators import groups
 from tillwatch.plans.monitoring import screens
 from tillwatch.plans.warehouse import jobs as warehouse
 from tillwatch.policy import REPORT_DATE
-from tillwatch.session import stage_table
+from tillwatch.session import RUNTIME_DEFAULTS, apply_runtime_defaults, stage_table
 from tillwatch.sources.tables import read_tables
 
 
@@ -28,6 +28,15 @@ def final_plan(capsys, settings):
     return explain
 
 
+def test_runtime_defaults_give_way_to_the_session_owner(spark, settings):
+    chosen, left_out = list(RUNTIME_DEFAULTS)[:2]
+    settings({chosen: "false"})
+    spark.conf.unset(left_out)
+    apply_runtime_defaults(spark)
+    assert spark.conf.get(chosen) == "false"
+    assert spark.conf.get(left_out) == RUNTIME_DEFAULTS[left_out]
+
+
 def test_scans_read_only_the_needed_rows_and_columns(spark, final_plan):
     inputs = read_tables(spark, sample_dir("sf0.001"), "txns", "accounts")
     plan = final_plan(screens.high_volume_customers(*inputs, [REPORT_DATE]))

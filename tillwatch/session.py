@@ -12,6 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RUNTIME_DEFAULTS = {
     # Split the hot partitions of a join even when an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A few years of monthly folders are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Keep streaming state off the heap, and upload only what a batch changed.
