@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import SPREAD_OUT, sample_dir, write_tables
 from tillwatch.session import build_session
 from tillwatch.sources.files import Files
 
@@ -55,8 +55,8 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def spread_out(settings: Callable[[dict], None]) -> None:
-    """Keep even tiny shuffles in many partitions, so that groups are cut as on a cluster."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Apply `SPREAD_OUT` during the test."""
+    settings(dict([SPREAD_OUT]))
 
 
 @pytest.fixture

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from tillwatch.crosscheck import expand
 from tillwatch.sources.schemas import SCHEMAS
 
+# Keeps even tiny shuffles in many partitions, so that groups are cut as on a cluster.
+SPREAD_OUT = ("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
 # Tables whose blank cells are '' rather than null.
 _SHEETS = ("deposit_sheet", "case_log")
 

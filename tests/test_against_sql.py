@@ -1,25 +1,35 @@
 """Every job whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import SPREAD_OUT, assert_matches_sql, sample_dir
 from tillwatch import cli, crosscheck
 
 JOBS = {name: job for name, job in cli.jobs().items() if name in crosscheck.names()}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), crosscheck.statement(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side: on small tables a job leaves most cores idle."""
+    folders = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(*SPREAD_OUT)
+        result = JOBS[name](session, folders[tables])
+        sql = crosscheck.statement(name)
+        assert_matches_sql(result, sql, folders[tables], may_be_empty=tables == "empty")
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows(spark, awkward_dir, spread_out, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), crosscheck.statement(name), awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert_matches_sql(result, crosscheck.statement(name), empty_dir, may_be_empty=True)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    comparisons[request.node.name].result()

@@ -42,6 +42,14 @@ def test_every_job_has_help(capsys):
 def test_a_report_is_stored_and_then_exported(run, tmp_path):
     said = run("shared_wallets", sample_dir("sf0.01"), "--out-dir", tmp_path / "out")
     run("read_output", tmp_path / "out", "--csv", tmp_path / "csv")
-    files = (tmp_path / "csv" / "shared_wallets").glob("*.csv")
+    files = sorted((tmp_path / "csv" / "shared_wallets").glob("*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert rows and said == f"shared_wallets: {len(rows)} rows\n"
+    assert [row["wallet"] for row in rows] == sorted(row["wallet"] for row in rows)
+
+
+def test_mistakes_end_with_one_line(run, tmp_path):
+    with pytest.raises(SystemExit, match="^tillwatch read_output: Nothing has been published"):
+        run("read_output", tmp_path)
+    with pytest.raises(SystemExit, match="2030-01-10, is after the last"):
+        run("monthly_screens_backfill", tmp_path, "--first-date", "2030-01-10")

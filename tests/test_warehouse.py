@@ -1,14 +1,18 @@
 """Snapshots, running totals and searches."""
 
+from datetime import date
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, rows_of
 from tillwatch.crosscheck import statement
+from tillwatch.plans.monitoring import jobs as monitoring
 from tillwatch.plans.warehouse import jobs, totals
 from tillwatch.sources.schemas import DATABASE_SCHEMAS, SchemaError
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, read_tables
 
 
 def test_a_snapshot_changes_no_row_and_serves_as_input(spark, awkward_dir, tmp_path):
@@ -18,6 +22,11 @@ def test_a_snapshot_changes_no_row_and_serves_as_input(spark, awkward_dir, tmp_p
         copy, original = (read_table(spark, folder, table) for folder in (tmp_path, awkward_dir))
         assert rows_of(copy) == rows_of(original)
 
+    (december,) = read_tables(spark, tmp_path, "txns", period=(date(2023, 12, 5),) * 2)
+    assert {Path(path).parent.name for path in december.inputFiles()} == {"part=2023-12-01"}
+    report = monitoring.shared_wallets(spark, tmp_path)
+    assert_matches_sql(report, statement("shared_wallets"), awkward_dir)
+
 
 def test_one_bad_table_stops_the_snapshot_before_any_write(spark, make_tables, tmp_path):
     data_dir = make_tables()
@@ -41,6 +50,10 @@ def test_totals_survive_stops_and_repeated_deliveries(
     merged = totals.read_totals(Store(spark, tmp_path))
     assert_matches_sql(merged, statement("update_account_totals"), awkward_dir)
 
+    from_history = monitoring.high_volume_customers(spark, awkward_dir, None, date(2024, 1, 31))
+    from_totals = monitoring.high_volume_from_totals(spark, awkward_dir, tmp_path)
+    assert rows_of(from_totals) == rows_of(from_history) != []
+
 
 def test_a_surname_is_only_ever_a_value(spark, make_tables):
     # Made-up attempts to break out of the query.

@@ -83,6 +83,13 @@ def _how_to_read(annotation: object) -> dict | None:
     return None
 
 
+def _as_typed(value: object) -> str:
+    """A default in the form in which it would be typed."""
+    if isinstance(value, tuple):
+        return " ".join(map(_as_typed, value))
+    return f"{value / timedelta(minutes=1):g}" if isinstance(value, timedelta) else str(value)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
@@ -97,8 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, help=reading.pop("metavar"), **reading)
             elif reading:
                 flag = "--" + parameter.name.replace("_", "-")
-                default = {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(flag, **default, **reading)
+                hint = f"default: {_as_typed(parameter.default)}" if parameter.default else None
+                command.add_argument(flag, default=parameter.default, help=hint, **reading)
         command.add_argument("--csv", metavar="FOLDER", help="save the result to a new folder")
         command.add_argument("--show", type=int, metavar="N", help="print the first N rows")
     return parser
@@ -108,10 +115,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Rows can hold personal data, so they are printed only on request."""
     arguments = vars(build_parser().parse_args(argv))
     name, csv_folder, n_shown = (arguments.pop(key) for key in ("job", "csv", "show"))
-    result = jobs()[name](build_session(), **arguments)
+    try:
+        result = jobs()[name](build_session(), **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"tillwatch {name}: {error}") from error
     tables = {name: result} if isinstance(result, DataFrame) else result
     if csv_folder:
         write_sheets(tables, csv_folder)
+        print(f"Saved {', '.join(tables)} in {csv_folder}")
     for title, rows in tables.items():
         if n_shown:
             print(title)

@@ -68,10 +68,9 @@ def case_file_bundle(
 def read_case_file(spark: SparkSession, out_dir: str, case_id: int) -> dict[str, DataFrame]:
     """The sections of one case's file, by name, from the output of `case_file_bundle`."""
     store = Store(spark, out_dir)
+    shelf, is_case = [case_id % SHELVES], F.col("case_id") == case_id
     return {
-        section.name: store.read(section, [case_id % SHELVES])
-        .where(F.col("case_id") == case_id)
-        .orderBy(*section.order, ascending=not section.descending)
+        section.name: section.sort(store.read(section, shelf).where(is_case))
         for section in SECTIONS
     }
 

@@ -78,17 +78,21 @@ def forecast_daily_volume(
     )
 
 
+def cash_period(cutoff: date) -> tuple[date, date]:
+    """The first day of the history that a cash forecast uses, and the last day that it covers."""
+    return cutoff - timedelta(weeks=CASH_HISTORY_WEEKS, days=-1), cutoff + timedelta(weeks=1)
+
+
 def forecast_machine_cash(txns: DataFrame, machines: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each machine's buys in the week after `cutoff`.
 
     A single machine's week is mostly chance, while the fleet's is steady. So the forecast is the
     fleet's last week, shared out by each machine's part in the fleet's recent weeks.
     """
-    period = (cutoff - timedelta(weeks=CASH_HISTORY_WEEKS, days=-1), cutoff + timedelta(weeks=1))
     weeks_back = F.floor(F.datediff(F.lit(cutoff), F.to_date("txn_time")) / 7)
     weighted = f"double(cash) * pow({CASH_DECAY}, weeks_back)"
     intake = (
-        txns.where(is_completed_buy() & on_days("txn_time", *period))
+        txns.where(is_completed_buy() & on_days("txn_time", *cash_period(cutoff)))
         .withColumn("weeks_back", weeks_back)
         .groupBy("machine_id")
         .agg(

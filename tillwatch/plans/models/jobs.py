@@ -82,7 +82,8 @@ def machine_cash_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = REPORT_DATE - timedelta(weeks=1)
 ) -> DataFrame:
     """Forecast every machine's cash intake in the week after `cutoff`, to schedule collections."""
-    txns, machines = read_tables(spark, data_dir, "txns", "machines")
+    period = forecasts.cash_period(cutoff)
+    txns, machines = read_tables(spark, data_dir, "txns", "machines", period=period)
     return forecasts.forecast_machine_cash(txns, machines, cutoff)
 
 

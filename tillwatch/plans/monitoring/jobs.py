@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import monthly_dates
 from tillwatch.functions.money import cash_sum_or_null
 from tillwatch.plans.monitoring import screens, stacking, volume, wallets, watchlist
+from tillwatch.plans.warehouse.totals import read_totals
 from tillwatch.policy import (
     BANDS,
     CASH_THRESHOLD,
@@ -50,6 +51,20 @@ def high_volume_customers(
     return Store(spark, out_dir).publish(HIGH_VOLUME, report.drop("report_date"))
 
 
+def high_volume_from_totals(
+    spark: SparkSession,
+    data_dir: str,
+    totals_dir: str,
+    active_since: date = REPORT_DATE.replace(day=1),
+    bands: Sequence[int] = BANDS,
+) -> DataFrame:
+    """The high-volume screen as of now, from what `update_account_totals` keeps in `totals_dir`."""
+    totals = read_totals(Store(spark, totals_dir))
+    accounts = read_table(spark, data_dir, "accounts")
+    banded = screens.band_active(totals, accounts, active_since, bands)
+    return banded.select("band", "public_id", "total_cash")
+
+
 def shared_wallets(
     spark: SparkSession,
     data_dir: str,
@@ -58,8 +73,7 @@ def shared_wallets(
     excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """Store the wallets that several customers used last month, with the cash that each sent."""
-    inputs = read_tables(spark, data_dir, "txns", "accounts", "sites")
-    report = screens.shared_wallets(*inputs, [report_date], excluded_wallets)
+    report = _shared_wallets(spark, data_dir, [report_date], excluded_wallets)
     return Store(spark, out_dir).publish(SHARED, report.drop("report_date"))
 
 
@@ -102,6 +116,8 @@ def monthly_screens_backfill(
     `redo` makes the period's dates again. A pass reads the transactions once and completes
     `dates_per_pass` dates: fewer lose less work in a stop, and more read less in all.
     """
+    if first_date > last_date:
+        raise ValueError(f"The first date, {first_date}, is after the last, {last_date}.")
     store = Store(spark, out_dir)
     report_dates = monthly_dates(first_date, last_date)
     due = [
@@ -120,8 +136,7 @@ def shared_wallets_print_layout(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The shared-wallet screen for reading: sorted, each wallet shown on its first line only."""
-    inputs = read_tables(spark, data_dir, "txns", "accounts", "sites")
-    report = screens.shared_wallets(*inputs, [report_date]).drop("report_date")
+    report = _shared_wallets(spark, data_dir, [report_date]).drop("report_date")
     return screens.print_layout(report, "wallet", ["wallet", "public_id"])
 
 
@@ -196,16 +211,25 @@ def wallet_handoffs(
     return wallets.wallet_handoffs(read_table(spark, data_dir, "txns"), within)
 
 
+def _shared_wallets(
+    spark: SparkSession,
+    data_dir: str,
+    report_dates: Sequence[date],
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
+) -> DataFrame:
+    period = screens.reported_period(report_dates)
+    inputs = read_tables(spark, data_dir, "txns", "accounts", "sites", period=period)
+    return screens.shared_wallets(*inputs, report_dates, excluded_wallets)
+
+
 def _three_screens(
     spark: SparkSession, data_dir: str, report_dates: Sequence[date]
 ) -> list[DataFrame]:
     """The screens with their default settings, in the order of `SCREENS`."""
-    txns, accounts, machines, sites = read_tables(
-        spark, data_dir, "txns", "accounts", "machines", "sites"
-    )
+    txns, accounts, machines = read_tables(spark, data_dir, "txns", "accounts", "machines")
     return [
         screens.stacked_accounts(txns, accounts, machines, report_dates),
-        screens.shared_wallets(txns, accounts, sites, report_dates),
+        _shared_wallets(spark, data_dir, report_dates),
         screens.high_volume_customers(txns, accounts, report_dates),
     ]
 

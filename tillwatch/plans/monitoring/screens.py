@@ -27,13 +27,17 @@ def _in_order(report_dates: Sequence[date]) -> list[date]:
     return sorted(report_dates)
 
 
+def reported_period(report_dates: Sequence[date]) -> tuple[date, date]:
+    """The first and last day of the months that come before the report dates."""
+    return previous_month(min(report_dates)), max(report_dates).replace(day=1) - timedelta(days=1)
+
+
 def _in_reported_months(rows: DataFrame, time: str, report_dates: Sequence[date]) -> DataFrame:
     """The rows whose `time` is in the month before a report date, with that `report_date`."""
     days = _in_order(report_dates)
     by_month = ", ".join(f"DATE '{previous_month(day)}', DATE '{day}'" for day in days)
-    last_day = days[-1].replace(day=1) - timedelta(days=1)
     return (
-        rows.where(on_days(time, previous_month(days[0]), last_day))
+        rows.where(on_days(time, *reported_period(days)))
         .withColumn("report_date", F.try_element_at(F.expr(f"map({by_month})"), month_of(time)))
         .where("report_date IS NOT NULL")
     )
@@ -62,17 +66,23 @@ def high_volume_customers(
     totals = (
         txns.where(up_to("txn_time", days[-1]))
         .groupBy("account_pk", _first_report_with("txn_time", days).alias("report_date"))
-        .agg(cash_sum_or_null("cash").alias("total_cash"), F.max("txn_time").alias("last_time"))
+        .agg(cash_sum_or_null("cash").alias("total_cash"), F.max("txn_time").alias("last_txn_time"))
     )
     if len(days) > 1:
         to_date = Window.partitionBy("account_pk").orderBy("report_date")
         totals = totals.withColumn("total_cash", F.sum("total_cash").over(to_date))
+    banded = band_active(totals, accounts, active_since or month_of("report_date"), bands)
+    return banded.select("report_date", "band", "public_id", "total_cash")
+
+
+def band_active(
+    totals: DataFrame, accounts: DataFrame, since: date | Column, bands: Sequence[int] = BANDS
+) -> DataFrame:
+    """Add `public_id` and `band` to the lifetime `totals` that reach one and are active `since`."""
     return (
-        totals.where(F.col("total_cash") >= min(bands))
-        .where(F.to_date("last_time") >= (active_since or month_of("report_date")))
-        .join(accounts, "account_pk")
+        totals.where((F.col("total_cash") >= min(bands)) & (F.to_date("last_txn_time") >= since))
+        .join(accounts.select("account_pk", "public_id"), "account_pk")
         .withColumn("band", band_of("total_cash", bands))
-        .select("report_date", "band", "public_id", "total_cash")
     )
 
 

@@ -9,7 +9,9 @@ from tillwatch.plans.warehouse import quality, search, totals
 from tillwatch.sources.database import Database
 from tillwatch.sources.schemas import DATABASE_SCHEMAS
 from tillwatch.sources.store import Store, Table
-from tillwatch.sources.tables import read_checked, read_table, read_tables
+from tillwatch.sources.tables import TXNS_BY_MONTH, read_checked, read_table, read_tables
+
+SNAPSHOT = tuple(TXNS_BY_MONTH if name == "txns" else Table(name) for name in DATABASE_SCHEMAS)
 
 
 def database_snapshot_load(
@@ -25,8 +27,8 @@ def database_snapshot_load(
     else:
         tables = {name: read_checked(spark, source, name) for name in DATABASE_SCHEMAS}
     store = Store(spark, out_dir)
-    store.replace({Table(name): rows for name, rows in tables.items()})
-    return quality.describe_tables({name: store.read(Table(name)) for name in tables})
+    store.replace({table: tables[table.name] for table in SNAPSHOT})
+    return quality.describe_tables({table.name: store.read(table) for table in SNAPSHOT})
 
 
 def update_account_totals(
@@ -42,9 +44,11 @@ def update_account_totals(
 
 
 def read_output(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The current tables in any job's output folder, by name."""
+    """The current tables in any job's output folder, by name, each in its order."""
     store = Store(spark, out_dir)
-    return {name: store.read(Table(name)) for name in store.table_names()}
+    if not store.edition:
+        raise FileNotFoundError(f"Nothing has been published in {out_dir}.")
+    return {table.name: table.sort(store.read(table)) for table in store.tables()}
 
 
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,11 @@ class Table:
     order: tuple[str, ...] = ()
     descending: bool = False
 
+    def sort(self, rows: DataFrame, *leading: str) -> DataFrame:
+        """`rows` by the `leading` columns and then in the table's order, if it has one."""
+        order = [F.desc(name) if self.descending else F.asc(name) for name in self.order]
+        return rows.orderBy(*leading, *order) if order else rows
+
 
 def _label_column(table: Table) -> Column:
     text = F.coalesce(F.expr(table.partition).cast("string"), F.lit(""))
@@ -80,9 +85,12 @@ class Store:
         """The number of publications so far."""
         return self._index["edition"]
 
-    def table_names(self) -> list[str]:
-        """The names of the published tables."""
-        return sorted(self._index["tables"])
+    def tables(self) -> list[Table]:
+        """The published tables."""
+        return [
+            Table(name, stored["partition"], tuple(stored["order"]), stored["descending"])
+            for name, stored in self._index["tables"].items()
+        ]
 
     def has_partition(self, table: Table, partition: object) -> bool:
         """Whether the partition has been published, if only as an empty one."""
@@ -186,13 +194,12 @@ class Store:
         """Write a new edition of one table, and return its folders by label."""
         edition = f"{table.name}/edition={self.edition + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{edition}"
-        order = [F.desc(name) if table.descending else F.asc(name) for name in table.order]
         if table.partition is None:
-            (rows.orderBy(*order) if order else rows).write.parquet(path)
+            table.sort(rows).write.parquet(path)
             return {"": [edition]}
         rows = rows.withColumn(_PART, _label_column(table))
         # Either way each task writes to few folders, and a large partition gets many tasks.
-        rows = rows.orderBy(_PART, *order) if order else rows.hint("rebalance", _PART)
+        rows = table.sort(rows, _PART) if table.order else rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(path)
         folders = {}
         for name in self._files.names(path, f"{_PART}=*"):
@@ -207,7 +214,7 @@ class Store:
         delivery: str | None,
     ) -> None:
         changed = {
-            table.name: {"schema": rows.schema.jsonValue(), "folders": folders[table]}
+            table.name: dict(asdict(table), schema=rows.schema.jsonValue(), folders=folders[table])
             for table, rows in contents.items()
         }
         index = {

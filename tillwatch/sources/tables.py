@@ -4,27 +4,45 @@ It has a Parquet file or folder `<table>.parquet` for each table, or is the outp
 jobs that load them, such as the database snapshot.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.dates import monthly_dates
 from tillwatch.session import apply_runtime_defaults
 from tillwatch.sources.files import Files, escape_glob
 from tillwatch.sources.schemas import SCHEMAS, check_schema
 from tillwatch.sources.store import Store, Table
 
+# How the snapshot and the ingest stream file transactions. Spark cannot use Parquet's statistics
+# on a wall time, so only folders let a report on one month leave the others unread.
+TXNS_BY_MONTH = Table("txns", partition="trunc(to_date(txn_time), 'month')")
+
 
 def read_tables(
-    spark: SparkSession, data_dir: str, *tables: str, declared: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *tables: str,
+    declared: bool = True,
+    period: tuple[date, date] | None = None,
 ) -> list[DataFrame]:
-    """Input tables in the order asked for, with the `declared` schemas or those of the files."""
+    """Input tables in the order asked for, with the `declared` schemas or those of the files.
+
+    A caller that will keep only the transactions of a `period` can say so, and other months are
+    then skipped where the layout allows it.
+    """
     apply_runtime_defaults(spark)
     files = Files(spark, data_dir)
 
     def read(table: str) -> DataFrame:
         path = f"{data_dir}/{table}.parquet"
-        if not files.exists(path):
-            return Store(spark, data_dir).read(Table(table))
-        reader = spark.read.schema(SCHEMAS[table]) if declared else spark.read
-        return reader.parquet(escape_glob(path))
+        if files.exists(path):
+            reader = spark.read.schema(SCHEMAS[table]) if declared else spark.read
+            return reader.parquet(escape_glob(path))
+        store = Store(spark, data_dir)
+        if period and table == TXNS_BY_MONTH.name and TXNS_BY_MONTH in store.tables():
+            return store.read(TXNS_BY_MONTH, monthly_dates(period[0].replace(day=1), period[1]))
+        return store.read(Table(table))
 
     return [read(table) for table in tables]
 

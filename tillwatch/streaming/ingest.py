@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table, partitions_of
+from tillwatch.sources.tables import TXNS_BY_MONTH
 from tillwatch.streaming.runner import for_each_batch
 
-ACCEPTED_TXNS = Table("txns", partition="trunc(to_date(txn_time), 'month')")
-QUARANTINED_TXNS = Table("quarantined_txns", partition=ACCEPTED_TXNS.partition)
-CASE_ALERTS = Table("case_alerts", partition=ACCEPTED_TXNS.partition)
+ACCEPTED_TXNS = TXNS_BY_MONTH
+QUARANTINED_TXNS = Table("quarantined_txns", partition=TXNS_BY_MONTH.partition)
+CASE_ALERTS = Table("case_alerts", partition=TXNS_BY_MONTH.partition)
 
 ACCEPTED = "accepted"
 
