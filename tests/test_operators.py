@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import breadth_first, in_order, levenshtein, lowest_connected, rows_of
-from tillwatch.operators import graph, groups, ordered
+from tillwatch.operators import graph, groups, ordered, similarity
 from tillwatch.operators.asof import asof_join
 from tillwatch.operators.runs import label_runs
 from tillwatch.operators.similarity import similar_texts
@@ -152,7 +152,9 @@ def test_search_runs_past_its_stages_and_through_cycles(spark):
     assert rows_of(found) == sorted((node, *answer) for node, answer in expected.items())
 
 
-def test_similar_texts_misses_no_pair(spark):
+@pytest.mark.parametrize("segments", [{2: 3}, {100: 5, 2: 8}, {100: 8, 2: 5}], ids=str)
+def test_similar_texts_misses_no_pair(spark, monkeypatch, segments):
+    monkeypatch.setattr(similarity, "SEGMENTS_BY_BLOCK_SIZE", segments)
     rng = random.Random(4)
 
     def mistype(text):

@@ -57,6 +57,20 @@ def varies(column: ColumnOrName) -> Column:
     return F.min(column) != F.max(column)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table of the values of `keys` that several rows have."""
+    return stage_table(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` for when repeats are rare: of the other rows, only the keys are shuffled."""
+    repeated = repeated_keys(rows, keys)
+    if repeated.isEmpty():
+        return rows
+    once_each = join_back(rows, repeated, keys, "left_semi").dropDuplicates(list(keys))
+    return join_back(rows, repeated, keys, "left_anti").unionByName(once_each)
+
+
 def repeats(rows: DataFrame, row_id: str, content: Sequence[str]) -> DataFrame:
     """The rows that equal one with a lower `row_id` in all of `content`. Reads `rows` twice.
 
@@ -64,7 +78,8 @@ def repeats(rows: DataFrame, row_id: str, content: Sequence[str]) -> DataFrame:
     Suspects are found by a hash, which is cheap to shuffle, and are then compared in full.
     """
     hashed = rows.withColumn("_digest", F.xxhash64(*content))
-    suspects = checkpoint(keep_groups(hashed, ["_digest"], F.count("*") > 1).drop("_digest"))
+    suspects = hashed.join(repeated_keys(hashed, ["_digest"]), "_digest", "left_semi")
+    suspects = checkpoint(suspects.drop("_digest"))
     original = f"original_{row_id}"
     counted = attach_totals(suspects, content, **{original: F.min(row_id)}, n_copies=F.count("*"))
     return counted.where(F.col(row_id) > F.col(original))

@@ -1,10 +1,12 @@
 """Exact edit-distance self-join that never compares all texts of a block with each other.
 
-Cut the shorter of two texts into five segments. Two edits touch at most two of them, so the other
-three stand unchanged in the longer text, at known places give or take a small shift. Texts are
-joined on a hash of such three segments, and only those that meet have their distance computed.
-This widens the segment filter of Li, Deng, Wang and Feng ("Pass-Join", 2011) from one segment to
-three, so that a common first name alone does not make a candidate.
+Cut the shorter of two texts into segments. Two edits touch at most two of them, so the others
+stand unchanged in the longer text, at known places give or take a small shift. Texts are joined on
+a hash of such unchanged segments, and only those that meet have their distance computed.
+
+With three segments this is the filter of Li, Deng, Wang and Feng ("Pass-Join", 2011). More segments
+cost more signatures, but each covers more of the text. Large blocks need that, or a common first
+name alone would make a candidate. The result is the same for any number.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,59 +15,67 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.groups import attach_totals
+
 MAX_DISTANCE = 2
-SEGMENTS = 5
+# The number of segments for blocks of at least so many texts.
+SEGMENTS_BY_BLOCK_SIZE = {1_000_000: 8, 500: 5, 2: 3}
 
 
-def _alignments() -> Iterator[tuple[int, int, int, int]]:
-    """The ways in which two edits can fall.
+def _alignments(segments: int, max_change: int) -> Iterator[tuple[int, int, int, int]]:
+    """The ways in which two edits can fall, if they move characters by up to `max_change`.
 
     Each gives the two touched segments, the number of characters by which the text grew, and the
     part of that growth that came before the segments between the two.
     """
-    for first, second in combinations(range(SEGMENTS), 2):
-        shifts = range(-MAX_DISTANCE, MAX_DISTANCE + 1) if second > first + 1 else [0]
-        for growth in range(MAX_DISTANCE + 1):
+    for first, second in combinations(range(segments), 2):
+        shifts = range(-max_change, max_change + 1) if second > first + 1 else [0]
+        for growth in range(max_change + 1):
             for shift in shifts:
-                if abs(shift) + abs(growth - shift) <= MAX_DISTANCE:
+                if abs(shift) + abs(growth - shift) <= max_change:
                     yield first, second, growth, shift
 
 
-def _signatures(
-    texts: DataFrame, text: str, alignments: Sequence[tuple[int, int, int, int]]
-) -> DataFrame:
-    """One row per text and alignment, with the `_signature` of the untouched segments."""
-    listed = ", ".join(f"struct{alignment}" for alignment in alignments)
-    aligned = texts.withColumn("_size", F.length(text)).selectExpr(
-        "*", f"inline(array({listed})) AS (_first, _second, _growth, _shift)"
-    )
+def _signatures(texts: DataFrame, block: Sequence[str], name: str, max_change: int) -> DataFrame:
+    """One row per text, called `name`, and alignment, with the hash of the untouched segments."""
+
+    def listed(segments: int) -> str:
+        ways = ", ".join(f"struct{way}" for way in _alignments(segments, max_change))
+        return f"WHEN {segments} THEN array({ways})"
 
     def cut(segment: str) -> str:
-        return f"int(({segment}) * (_size - _growth) div {SEGMENTS})"
+        return f"int(({segment}) * (_size - _growth) div _segments)"
 
-    head = f"left(`{text}`, {cut('_first')})"
+    alignments = f"CASE _segments {' '.join(map(listed, SEGMENTS_BY_BLOCK_SIZE.values()))} END"
+    head = f"left(_text, {cut('_first')})"
     middle_start = cut("_first + 1")
-    middle = f"substring(`{text}`, {middle_start} + _shift + 1, {cut('_second')} - {middle_start})"
-    tail = f"substring(`{text}`, {cut('_second + 1')} + _growth + 1)"
-    signature = F.expr(f"xxhash64(_size - _growth, _first, _second, {head}, {middle}, {tail})")
-    return aligned.where("_size >= _growth").select(*texts.columns, signature.alias("_signature"))
+    middle = f"substring(_text, {middle_start} + _shift + 1, {cut('_second')} - {middle_start})"
+    tail = f"substring(_text, {cut('_second + 1')} + _growth + 1)"
+    signature = f"xxhash64(_size - _growth, _first, _second, {head}, {middle}, {tail}, _block)"
+    return (
+        texts.selectExpr("*", f"inline({alignments}) AS (_first, _second, _growth, _shift)")
+        .where("_size >= _growth")
+        .selectExpr(*block, f"_text AS {name}", f"{signature} AS _signature")
+    )
 
 
 def similar_texts(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Every pair of different texts in one block at Levenshtein distance 1 or 2.
 
-    `texts` should hold each text once per block, and is read twice. The result has the `block`
-    columns, `shorter`, `longer` and `distance`; texts of equal length stand in ascending order.
+    `texts` should hold each text once per block, and is read more than once. The result has the
+    `block` columns, `shorter`, `longer` and `distance`; equally long texts are in ascending order.
     """
-    texts = texts.select(*block, text)
-    every_way = list(_alignments())
-    unchanged = [way for way in every_way if way[2:] == (0, 0)]
-    shorter = _signatures(texts, text, unchanged).withColumnRenamed(text, "shorter")
-    longer = _signatures(texts, text, every_way).withColumnRenamed(text, "longer")
+    segments = [F.when(F.count("*") >= size, n) for size, n in SEGMENTS_BY_BLOCK_SIZE.items()]
+    texts = (
+        attach_totals(texts.select(*block, text), block, _segments=F.coalesce(*segments))
+        .where("_segments IS NOT NULL")
+        .withColumns({"_text": F.col(text), "_size": F.length(text), "_block": F.xxhash64(*block)})
+    )
     # Spark's size estimate ignores the many signatures per text, so it must not pick a broadcast.
     return (
-        shorter.hint("merge")
-        .join(longer, ["_signature", *block])
+        _signatures(texts, block, "shorter", max_change=0)
+        .hint("merge")
+        .join(_signatures(texts, block, "longer", MAX_DISTANCE), ["_signature", *block])
         .where("length(shorter) <= length(longer)")
         .where("length(shorter) < length(longer) OR shorter < longer")
         .withColumn("distance", F.levenshtein("shorter", "longer", MAX_DISTANCE))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.operators.groups import one_per_key
 from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.sources.tables import TXNS_BY_MONTH
@@ -41,7 +42,7 @@ def land_txns(
 
     def land(batch: DataFrame, name: str) -> None:
         months = partitions_of(ACCEPTED_TXNS, batch)
-        unseen = batch.dropDuplicates(["txn_id"])
+        unseen = one_per_key(batch, ["txn_id"])
         for table in (ACCEPTED_TXNS, QUARANTINED_TXNS):
             unseen = unseen.join(store.read(table, months, like=batch), "txn_id", "left_anti")
         rows = checkpoint(classify_txns(unseen, accounts, machines))

@@ -16,7 +16,13 @@ from tillwatch.functions import ColumnOrName
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import cash_sum
 from tillwatch.functions.txns import has_wallet_other_than, is_completed, is_not_sell
-from tillwatch.operators.groups import drop_matching, join_back, keep_matching, top_per_group
+from tillwatch.operators.groups import (
+    drop_matching,
+    join_back,
+    keep_groups,
+    keep_matching,
+    top_per_group,
+)
 from tillwatch.operators.runs import link_slots, slot_of, summarise_slots
 from tillwatch.operators.series import trailing_days
 from tillwatch.plans.monitoring.stacking import sign_ups
@@ -104,6 +110,7 @@ def shared_wallets(
         )
 
     def find(uses: DataFrame) -> DataFrame:
+        uses = keep_groups(uses, key, F.count("*") > 1)
         second_comers = top_per_group(uses, key, ["txn_time"], 2).where("position = 2")
         return (
             uses.groupBy(*key)
