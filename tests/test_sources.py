@@ -37,6 +37,7 @@ def test_exports_keep_their_line_order_across_splits(spark, tmp_path, settings):
     files = {
         "one": write_export(tmp_path / "a [1] é.csv", lines),
         "two": write_export(tmp_path / "b%20+.csv", lines, reverse=True, line_end="\r\n"),
+        "with returns": write_export(tmp_path / "c.csv", lines, line_end="\r"),
     }
     loaded = exports.read_exports(spark, files)
     assert loaded.dtypes == spark.createDataFrame([], SCHEMAS["competitor_export"]).dtypes

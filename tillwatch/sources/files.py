@@ -39,7 +39,7 @@ class Files:
         stream = self._system.open(self._path(path))
         lines: list[str] = []
         with closing(self._jvm.java.util.Scanner(stream, "UTF-8")) as scanner:
-            scanner.useDelimiter(r"(?<=\n)")
+            scanner.useDelimiter(r"(?<=\n)|(?<=\r)(?=[^\n])")
             while len(lines) < count and scanner.hasNext():
                 lines.append(scanner.next())
         return lines

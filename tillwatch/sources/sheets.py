@@ -62,7 +62,7 @@ def _grids(
     grids = []
     for line, alike in by_header.items():
         header = split_header(line)
-        line_end = "\r\n" if line.endswith("\r\n") else "\n"
+        line_end = line.removeprefix(line.rstrip("\r\n")) or "\n"
         reader = spark.read.options(header=True, multiLine=True, lineSep=line_end, **CSV_DIALECT)
         rows = reader.schema(text_schema(max(len(header), 1))).csv(
             [escape_glob(path) for path in alike.values()]
