@@ -31,7 +31,10 @@ UNKNOWN_REQUESTS = Table("unknown_requests", order=("case_id", "seq"))
 def case_request_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Check the typed-in account ids; store the accepted ones, and the unknown ones apart."""
+    """Check the typed-in account ids; store the accepted ones, and the unknown ones apart.
+
+    One row per request. Ids must match exactly, so a padded or lower-case one is 'unknown'.
+    """
     requests, accounts = read_tables(spark, data_dir, "case_requests", "accounts")
     checked = checkpoint(intake.check_requests(requests, accounts))
     Store(spark, out_dir).replace(
@@ -76,25 +79,37 @@ def read_case_file(spark: SparkSession, out_dir: str, case_id: int) -> dict[str,
 
 
 def case_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names, phone, identity document and home address of the accounts in each case."""
+    """Names, phone, identity document and home address of the accounts in each case.
+
+    One row per case and known account. What an account never gave is null.
+    """
     documents, phones = read_tables(spark, data_dir, "account_documents", "account_phones")
     return identity.case_identity(_members(spark, data_dir), documents, phones)
 
 
 def case_creation_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best known address of the machines at which each case's accounts were opened."""
+    """The best known address of the machines at which each case's accounts were opened.
+
+    One row per case and different address. The `locations` module tells how it is chosen.
+    """
     machines, sites = read_tables(spark, data_dir, "machines", "sites")
     return locations.creation_locations(*_whereabouts(spark, data_dir), machines, sites)
 
 
 def case_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address on offer for the machines at which a case's accounts were opened."""
+    """Every address on offer for the machines at which a case's accounts were opened.
+
+    Machines move, so this lets an analyst check the choice of `case_creation_locations`.
+    """
     machines, sites = read_tables(spark, data_dir, "machines", "sites")
     return locations.address_candidates(*_whereabouts(spark, data_dir), machines, sites)
 
 
 def case_transaction_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best known address of every machine that a case's accounts used."""
+    """The best known address of every machine that a case's accounts used.
+
+    One row per case and different address. Machines with one serial count as one.
+    """
     sites = read_table(spark, data_dir, "sites")
     return locations.transaction_locations(*_whereabouts(spark, data_dir), sites)
 
@@ -102,7 +117,11 @@ def case_transaction_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_ledger(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Every transaction of each case, with the case's totals, recent cash and wallet count."""
+    """Every transaction of each case, with the case's totals, recent cash and wallet count.
+
+    One row per case and transaction at a known machine. The case's figures repeat on every row,
+    leave out sells and add currencies up unconverted.
+    """
     return ledger.case_ledger(checkpoint(_transactions(spark, data_dir)), lookback_days)
 
 
@@ -114,19 +133,30 @@ def case_ledger_print_layout(
 
 
 def case_wallet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cash that went to each wallet of each case, with a total row."""
+    """The cash that went to each wallet of each case, with a total row.
+
+    Sells count here and transactions without a wallet do not, so the total need not equal the
+    ledger's. `is_total` tells the total from a wallet that happens to be called 'All'.
+    """
     return ledger.wallet_totals(_transactions(spark, data_dir))
 
 
 def case_round_robin_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger row beside the account that pairing by position gives it, right or wrong."""
+    """Each ledger row beside the account that pairing by position gives it, right or wrong.
+
+    The accounts are dealt out in typing order, again and again. `is_owner` shows where a list that
+    was put together this way names the wrong customer.
+    """
     members = _members(spark, data_dir)
     txns, machines = read_tables(spark, data_dir, "txns", "machines")
     return ledger.deal_accounts(members, ledger.case_transactions(members, txns, machines))
 
 
 def case_wallet_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallets of each case that other accounts also paid: leads for widening the case."""
+    """Wallets of each case that other accounts also paid: leads for widening the case.
+
+    One row per case and wallet, with the number and cash of its members and of outsiders.
+    """
     accounts, txns = read_tables(spark, data_dir, "accounts", "txns")
     return ledger.wallet_leads(_members(spark, data_dir), accounts, txns)
 

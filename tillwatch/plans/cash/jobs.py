@@ -74,7 +74,10 @@ def recent_collections(
     group_id: int = BANK_GROUP,
     count: int = pickups.RECENT_COLLECTIONS,
 ) -> DataFrame:
-    """The latest cash collections of the partner bank's machines, without their boilerplate."""
+    """The latest cash collections of the partner bank's machines, without their boilerplate.
+
+    Only collections that took cash out are listed, once for each row of group membership.
+    """
     inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
     return pickups.latest_records(pickups.collection_records(*inputs, group_id), count)
 
@@ -82,14 +85,22 @@ def recent_collections(
 def deposit_collection_pairing(
     spark: SparkSession, data_dir: str, group_id: int = BANK_GROUP
 ) -> DataFrame:
-    """All history reconciled one to one, with the deposits and collections that are left over."""
+    """All history reconciled one to one, with the deposits and collections that are left over.
+
+    Every usable deposit and every collection of the group appears exactly once. `outcome` is
+    'paired', 'no_collection' or 'no_deposit'; the last is cash that may never have reached the
+    bank.
+    """
     inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
     collections = pickups.bank_collections(*inputs, group_id)
     return reconcile.pair_in_order(_deposits(spark, data_dir), collections)
 
 
 def deposit_latest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every deposit against its terminal's latest collection, to size overs and unders."""
+    """Every deposit against its terminal's latest collection, to size overs and unders.
+
+    One row per usable deposit. Several deposits may meet the same collection.
+    """
     collections = pickups.cash_collections(*read_tables(spark, data_dir, "collections", "machines"))
     return reconcile.latest_collection(_deposits(spark, data_dir), collections)
 
@@ -100,14 +111,21 @@ def deposit_discrepancy_resolution(
     group_id: int = BANK_GROUP,
     tolerance: int = discrepancies.MISCOUNT_TOLERANCE,
 ) -> DataFrame:
-    """For each unmatched deposit, the collections that would explain it, likeliest first."""
+    """For each unmatched deposit, the collections that would explain it, likeliest first.
+
+    One row per deposit and suggestion. `discrepancies.RULES` lists the explanations tried.
+    """
     inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
     collections = pickups.fleet_collections(*inputs, group_id)
     return discrepancies.explain_deposits(_deposits(spark, data_dir), collections, tolerance)
 
 
 def deposit_note_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits whose counted banknotes do not add up to the amount credited."""
+    """Deposits whose counted banknotes do not add up to the amount credited.
+
+    `problem` is 'over' if the bank credited more than it counted, 'under' or 'unreadable'. Deposits
+    without any counts are skipped.
+    """
     return deposits.note_count_check(_deposits(spark, data_dir))
 
 
@@ -117,19 +135,28 @@ def repeated_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_denominations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines' free-text collection records as banknote counts."""
+    """The machines' free-text collection records as banknote counts.
+
+    One row per collection, compartment and value of note. Cut-off or garbled parts are ignored.
+    """
     return pickups.collection_denominations(read_table(spark, data_dir, "collections"))
 
 
 def collection_cash_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cash taken out of each machine against the purchases since it was last emptied."""
+    """The cash taken out of each machine against the purchases since it was last emptied.
+
+    One row per emptying. A negative `difference` is cash that went in and did not come out.
+    """
     return machines.collection_cash_variance(*read_tables(spark, data_dir, "collections", "txns"))
 
 
 def uncollected_cash(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """The cash that should be in every machine on the report date, for planning courier visits."""
+    """The cash that should be in every machine on the report date, for planning courier visits.
+
+    One row per registered machine, with its completed buys since it was last emptied.
+    """
     inputs = read_tables(spark, data_dir, "machines", "collections", "txns")
     return machines.uncollected_cash(*inputs, report_date)
 
@@ -137,13 +164,19 @@ def uncollected_cash(
 def month_number_activity(
     spark: SparkSession, data_dir: str, first_month: int = 11, last_month: int = 12
 ) -> DataFrame:
-    """Each machine's activity in one season of every year, to compare the years."""
+    """Each machine's activity in one season of every year, to compare the years.
+
+    One row per serial and year. The season includes both month numbers.
+    """
     inputs = read_tables(spark, data_dir, "txns", "machines")
     return machines.seasonal_activity(*inputs, first_month, last_month)
 
 
 def machine_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each machine stood and when, as its transactions tell."""
+    """Where each machine stood and when, as its transactions tell.
+
+    One row per stay; a return to an earlier site is a new one. `valid_until` is null for the last.
+    """
     return machines.machine_site_history(*read_tables(spark, data_dir, "txns", "sites"))
 
 

@@ -13,14 +13,20 @@ DAILY_SKETCHES = Table("daily_account_sketches")
 
 
 def approx_machine_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different customers and wallets each machine has served."""
+    """Estimate how many different customers and wallets each machine has served.
+
+    One row per machine id in the transactions. The estimates are within 5%.
+    """
     return sketches.machine_reach(read_table(spark, data_dir, "txns"))
 
 
 def approx_active_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's customers; estimate daily, 31-day and all-time counts."""
+    """Store a sketch of each day's customers; estimate daily, 31-day and all-time counts.
+
+    One row per calendar day. The estimates are within 5%.
+    """
     daily = sketches.daily_account_sketches(read_table(spark, data_dir, "txns"))
     return sketches.active_accounts(Store(spark, out_dir).publish(DAILY_SKETCHES, daily))
 
@@ -34,17 +40,26 @@ def active_accounts_between(
 
 
 def approx_cash_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme transaction sizes, for setting review thresholds."""
+    """Estimate typical and extreme transaction sizes, for setting review thresholds.
+
+    One row per month, currency and type. Each estimate is a real amount, within 0.1% by rank.
+    """
     return sketches.cash_quantiles(read_table(spark, data_dir, "txns"))
 
 
 def approx_heavy_wallets(
     spark: SparkSession, data_dir: str, share: float = sketches.HEAVY_SHARE
 ) -> DataFrame:
-    """Find the busiest wallets: candidates for the shared-wallet screen's exclusion list."""
+    """Find the busiest wallets: candidates for the shared-wallet screen's exclusion list.
+
+    No wallet above `share` of all transactions is missed, and none below half of it is listed.
+    """
     return sketches.heavy_wallets(read_table(spark, data_dir, "txns"), share)
 
 
 def approx_recipient_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many receiving addresses each two competitors have in common."""
+    """Estimate how many receiving addresses each two competitors have in common.
+
+    One row per two competitors. Both estimates are within 3% of the addresses that either paid.
+    """
     return sketches.recipient_overlap(read_table(spark, data_dir, "competitor_export"))

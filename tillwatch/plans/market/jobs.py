@@ -67,7 +67,10 @@ def own_daily_volume(
     start: date = MARKET_START,
     coin: str = MARKET_COIN,
 ) -> DataFrame:
-    """Our Bitcoin volume per UTC day, without gaps."""
+    """Our Bitcoin volume per UTC day, without gaps.
+
+    Completed buys and withdrawals count. Days are in UTC, as the blockchain's are.
+    """
     txns = read_table(spark, data_dir, "txns")
     return volume.own_daily_volume(txns, report_date, zone, start, coin)
 
@@ -78,7 +81,10 @@ def competitor_daily_volume(
     excluded: Sequence[str] = (HOUSE_WALLET,),
     drop_blank: bool = False,
 ) -> DataFrame:
-    """Each competitor's Bitcoin volume per day, without gaps."""
+    """Each competitor's Bitcoin volume per day, without gaps.
+
+    A line takes the date of its transfer's first line. Lines without a readable date drop out.
+    """
     export = read_table(spark, data_dir, "competitor_export")
     return volume.competitor_daily_volume(export, excluded, drop_blank)
 
@@ -86,7 +92,10 @@ def competitor_daily_volume(
 def monthly_market_share(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Our share and rank of each month's Bitcoin volume among all tracked operators."""
+    """Our share and rank of each month's Bitcoin volume among all tracked operators.
+
+    One row per month and operator. Operators with equal volume share a rank.
+    """
     own = own_daily_volume(spark, data_dir, report_date)
     operators = volume.all_operators(own, competitor_daily_volume(spark, data_dir))
     return volume.monthly_market_share(operators)
@@ -101,12 +110,18 @@ def weekly_volume_ratio(
 
 
 def mutual_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our customers' wallets that competitors also paid, with the volume on both sides."""
+    """Our customers' wallets that competitors also paid, with the volume on both sides.
+
+    One row per wallet and competitor. Our figures repeat under each competitor.
+    """
     return transfers.mutual_wallets(*read_tables(spark, data_dir, "txns", "competitor_export"))
 
 
 def competitor_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines regrouped into transfers, checked against their totals and for repeats."""
+    """Export lines regrouped into transfers, checked against their totals and for repeats.
+
+    One row per transfer. `unexplained` is the part of its stated total that no line accounts for.
+    """
     return transfers.competitor_transfers(read_table(spark, data_dir, "competitor_export"))
 
 

@@ -27,7 +27,11 @@ def rejection_risk_model(
     out_dir: str | None = None,
     held_out_sheets: Sequence[str] = HELD_OUT_SHEETS,
 ) -> DataFrame:
-    """Learn and store how likely an account is to be rejected, and score every account."""
+    """Learn and store how likely an account is to be rejected, and score every account.
+
+    Accounts with a review in `held_out_sheets` are not learned from, so the scores can be judged on
+    them. `label` is null for accounts without a decided review.
+    """
     described = features.account_features(*read_tables(spark, data_dir, "accounts", "txns"))
     return _train(spark, data_dir, out_dir, described, is_rejection(), held_out_sheets)
 
@@ -38,7 +42,10 @@ def stacker_triage_model(
     out_dir: str | None = None,
     held_out_sheets: Sequence[str] = HELD_OUT_SHEETS,
 ) -> DataFrame:
-    """Learn and store which accounts are true stackers, to cut the one-hour rule's false alarms."""
+    """Learn and store which accounts are true stackers, to cut the one-hour rule's false alarms.
+
+    It works like `rejection_risk_model`, and also looks at shared phones and documents.
+    """
     described = _all_features(spark, data_dir)
     return _train(spark, data_dir, out_dir, described, is_stacking(), held_out_sheets)
 
@@ -55,14 +62,21 @@ def customer_segments(
     out_dir: str | None = None,
     n_segments: int = peers.N_SEGMENTS,
 ) -> DataFrame:
-    """Group customers into peer segments by how they use the machines, and store the centres."""
+    """Group customers into peer segments by how they use the machines, and store the centres.
+
+    One row per account with transactions: the logarithms of its transactions, cash, wallets and
+    machines, and its `segment`.
+    """
     segmented = peers.assign_segments(_usage_points(spark, data_dir), n_segments)
     Store(spark, out_dir).replace({SEGMENT_CENTRES: peers.segment_centres(segmented)})
     return segmented
 
 
 def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each customer's behaviour lies from everyone's, to find what the rules miss."""
+    """Score how far each customer's behaviour lies from everyone's, to find what the rules miss.
+
+    One row per account with transactions. `score` is in standard deviations; about 2 is typical.
+    """
     return peers.score_outliers(_usage_points(spark, data_dir))
 
 
@@ -71,7 +85,11 @@ def daily_volume_forecast(
     data_dir: str,
     cutoff: date = REPORT_DATE - timedelta(days=forecasts.VOLUME_HORIZON_DAYS),
 ) -> DataFrame:
-    """Forecast two weeks of daily Bitcoin volume after `cutoff`, for us and each competitor."""
+    """Forecast two weeks of daily Bitcoin volume after `cutoff`, for us and each competitor.
+
+    One row per operator and day, with the `actual` volume and, as a `baseline` to beat, the mean of
+    the last four weeks.
+    """
     txns, export = read_tables(spark, data_dir, "txns", "competitor_export")
     own = volume.own_daily_volume(txns, cutoff + timedelta(days=forecasts.VOLUME_HORIZON_DAYS))
     operators = volume.all_operators(own, volume.competitor_daily_volume(export))
@@ -81,7 +99,10 @@ def daily_volume_forecast(
 def machine_cash_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = REPORT_DATE - timedelta(weeks=1)
 ) -> DataFrame:
-    """Forecast every machine's cash intake in the week after `cutoff`, to schedule collections."""
+    """Forecast every machine's cash intake in the week after `cutoff`, to schedule collections.
+
+    One row per registered machine, with its `actual` intake and, to beat, that of `last_week`.
+    """
     period = forecasts.cash_period(cutoff)
     txns, machines = read_tables(spark, data_dir, "txns", "machines", period=period)
     return forecasts.forecast_machine_cash(txns, machines, cutoff)

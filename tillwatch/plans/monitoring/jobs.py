@@ -45,7 +45,11 @@ def high_volume_customers(
     bands: Sequence[int] = BANDS,
     active_since: date | None = None,
 ) -> DataFrame:
-    """Store this month's active customers by band of lifetime cash, one folder per band."""
+    """Store this month's active customers by band of lifetime cash, one folder per band.
+
+    High volume is no offence, but such customers are watched more closely. All cash counts, of
+    every type, status and currency. One row per account that reaches the lowest band.
+    """
     txns, accounts = read_tables(spark, data_dir, "txns", "accounts")
     report = screens.high_volume_customers(txns, accounts, [report_date], bands, active_since)
     return Store(spark, out_dir).publish(HIGH_VOLUME, report.drop("report_date"))
@@ -72,7 +76,11 @@ def shared_wallets(
     report_date: date = REPORT_DATE,
     excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
-    """Store the wallets that several customers used last month, with the cash that each sent."""
+    """Store the wallets that several customers used last month, with the cash that each sent.
+
+    Sharing a wallet suggests people working together to hide funds. One row per wallet and
+    customer; `cash_sent` counts only transactions at known sites.
+    """
     report = _shared_wallets(spark, data_dir, [report_date], excluded_wallets)
     return Store(spark, out_dir).publish(SHARED, report.drop("report_date"))
 
@@ -85,7 +93,11 @@ def stacked_accounts(
     gap: timedelta = STACKING_GAP,
     min_accounts: int = STACKING_MIN_ACCOUNTS,
 ) -> DataFrame:
-    """Store last month's accounts that were opened close together and used the same machine."""
+    """Store last month's accounts that were opened close together and used the same machine.
+
+    People open several accounts to stay under the limits at which they must identify themselves.
+    One row per machine and account; some are strangers who came at the same time.
+    """
     inputs = read_tables(spark, data_dir, "txns", "accounts", "machines")
     report = screens.stacked_accounts(*inputs, [report_date], gap, min_accounts)
     return Store(spark, out_dir).publish(STACKED, report.drop("report_date"))
@@ -94,7 +106,10 @@ def stacked_accounts(
 def monthly_pack(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Store all three monthly screens in one edition, and count what each holds."""
+    """Store all three monthly screens in one edition, and count what each holds.
+
+    One row per screen, with its rows, accounts and cash as stored, even if it is empty.
+    """
     store = Store(spark, out_dir)
     reports = _three_screens(spark, data_dir, [report_date])
     store.replace({table: rows.drop("report_date") for table, rows in zip(SCREENS, reports)})
@@ -153,25 +168,38 @@ def stacked_accounts_print_layout(
 def account_watchlist(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """One review list from the three screens: what flagged each account, and its review state."""
+    """One review list from the three screens: what flagged each account, and its review state.
+
+    One row per flagged account. `review_state` is 'rejected', 'cleared', 'open' or 'new'.
+    """
     flagged = watchlist.flagged_accounts(*_three_screens(spark, data_dir, [report_date]))
     return watchlist.account_watchlist(flagged, read_table(spark, data_dir, "case_log"))
 
 
 def screen_yield(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """How often each screen's accounts were rejected on review, against unflagged accounts."""
+    """How often each screen's accounts were rejected on review, against unflagged accounts.
+
+    One row per screen, and one called 'none'. `hit_rate` counts only decided reviews.
+    """
     flagged = watchlist.flagged_accounts(*_three_screens(spark, data_dir, [report_date]))
     return watchlist.screen_yield(flagged, *read_tables(spark, data_dir, "accounts", "case_log"))
 
 
 def account_creation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours between neighbouring account openings per machine, for tuning the stacking gap."""
+    """Hours between neighbouring account openings per machine, for tuning the stacking gap.
+
+    One row per machine and unchecked account that used it, newest first. An account without a
+    neighbour shows 720 hours.
+    """
     inputs = read_tables(spark, data_dir, "txns", "accounts", "machines")
     return stacking.account_creation_gaps(*inputs)
 
 
 def stacking_bursts(spark: SparkSession, data_dir: str, gap: timedelta = STACKING_GAP) -> DataFrame:
-    """Runs of sign-ups at one machine, with the cash and wallets that point to one owner."""
+    """Runs of sign-ups at one machine, with the cash and wallets that point to one owner.
+
+    One row per run of two or more accounts, each opened less than `gap` after the one before.
+    """
     return stacking.stacking_bursts(*read_tables(spark, data_dir, "accounts", "txns"), gap)
 
 
@@ -183,31 +211,47 @@ def stacking_gap_yield(
 
 
 def account_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers by lifetime cash, with a running total that shows how concentrated it is."""
+    """All customers by lifetime cash, with a running total that shows how concentrated it is.
+
+    One row per account that has any cash, from the smallest total up.
+    """
     return volume.account_volume_ranking(*read_tables(spark, data_dir, "txns", "accounts"))
 
 
 def band_crossings(spark: SparkSession, data_dir: str, bands: Sequence[int] = BANDS) -> DataFrame:
-    """The transaction that first took each customer into each band of lifetime cash."""
+    """The transaction that first took each customer into each band of lifetime cash.
+
+    One row per account and band. Falling back through negative cash undoes no crossing.
+    """
     return volume.band_crossings(*read_tables(spark, data_dir, "txns", "accounts"), bands)
 
 
 def peak_lookback_cash(spark: SparkSession, data_dir: str, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each customer's heaviest lookback period over all history."""
+    """Each customer's heaviest lookback period over all history.
+
+    One row per account, with the period's last day. As in a case file, sells do not count.
+    """
     return volume.peak_lookback_cash(*read_tables(spark, data_dir, "txns", "accounts"), days)
 
 
 def split_cash_days(
     spark: SparkSession, data_dir: str, threshold: int = CASH_THRESHOLD
 ) -> DataFrame:
-    """Days on which a wallet passed the reporting threshold through smaller purchases."""
+    """Days on which a wallet passed the reporting threshold through smaller purchases.
+
+    Keeping each purchase within the threshold, known as structuring, is how reports are dodged. One
+    row per wallet and day, from completed buys in US dollars by any accounts.
+    """
     return wallets.split_cash_days(read_table(spark, data_dir, "txns"), threshold)
 
 
 def wallet_handoffs(
     spark: SparkSession, data_dir: str, within: timedelta = wallets.HANDOFF_WITHIN
 ) -> DataFrame:
-    """Moments at which a wallet passed from one account to another within a short time."""
+    """Moments at which a wallet passed from one account to another within a short time.
+
+    One row per transaction that directly follows another account's to the same wallet.
+    """
     return wallets.wallet_handoffs(read_table(spark, data_dir, "txns"), within)
 
 

@@ -10,20 +10,30 @@ _IDENTITY_TABLES = ("accounts", "account_documents", "account_phones")
 
 
 def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that gave the same phone, tax id or identity document, however it was typed."""
+    """Accounts that gave the same phone, tax id or identity document, however it was typed.
+
+    One row per kind, identifier and account, for identifiers that several accounts hold.
+    """
     identifiers = identities.account_identifiers(*read_tables(spark, data_dir, *_IDENTITY_TABLES))
     return identities.shared_identifiers(identifiers)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts joined by shared identifiers, showing volume that was hidden by spreading it."""
+    """Accounts joined by shared identifiers, showing volume that was hidden by spreading it.
+
+    One row per account, with its cluster's size and cash. `cluster_id` is the lowest `account_pk`.
+    A single common identifier is enough here; `person_resolution` asks for more.
+    """
     identifiers = identities.account_identifiers(*read_tables(spark, data_dir, *_IDENTITY_TABLES))
     accounts, txns = read_tables(spark, data_dir, "accounts", "txns")
     return identities.identity_clusters(identifiers, accounts, txns)
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts with the same birth date and nearly the same name."""
+    """Pairs of accounts with the same birth date and nearly the same name.
+
+    This finds stacking that was spread over time or machines. Names may be two edits apart.
+    """
     inputs = read_tables(spark, data_dir, "accounts", "account_documents")
     return identities.lookalike_accounts(*inputs)
 
@@ -31,7 +41,10 @@ def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_resolution(
     spark: SparkSession, data_dir: str, threshold: int = people.MATCH_THRESHOLD
 ) -> DataFrame:
-    """The person behind each account, from names, identifiers, addresses, wallets and sign-ups."""
+    """The person behind each account, from names, identifiers, addresses, wallets and sign-ups.
+
+    One row per account. `people.WEIGHTS` says what each kind of agreement adds towards `threshold`.
+    """
     evidence = people.gather_evidence(*read_tables(spark, data_dir, *_IDENTITY_TABLES, "txns"))
     accounts = read_table(spark, data_dir, "accounts")
     matches = people.matching_groups(evidence, identities.account_names(accounts), threshold)
@@ -39,12 +52,20 @@ def person_resolution(
 
 
 def wallet_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole rings of customers tied together by chains of shared wallets."""
+    """Whole rings of customers tied together by chains of shared wallets.
+
+    One row per account in a ring, with the ring's size, shared wallets and cash to them. `ring_id`
+    is the lowest `account_pk`.
+    """
     return wallets.wallet_rings(_uses(spark, data_dir))
 
 
 def hops_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared wallets separate each customer from the nearest account in a case."""
+    """How many shared wallets separate each customer from the nearest account in a case.
+
+    One row per connected account; those in a case have 0 hops. Of equally near cases, the one with
+    the lowest id is named.
+    """
     members = case_members(*read_tables(spark, data_dir, "case_requests", "accounts"))
     return wallets.hops_from_cases(_uses(spark, data_dir), members)
 
@@ -52,13 +73,20 @@ def hops_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejection_risk_spread(
     spark: SparkSession, data_dir: str, steps: int = wallets.SPREAD_STEPS
 ) -> DataFrame:
-    """Suspicion spread from rejected customers through shared wallets, to rank whom to review."""
+    """Suspicion spread from rejected customers through shared wallets, to rank whom to review.
+
+    One row per account that shares a wallet, with a `score` from 0 to 1.
+    """
     accounts, case_log = read_tables(spark, data_dir, "accounts", "case_log")
     return wallets.spread_risk(_uses(spark, data_dir), accounts, case_log, steps)
 
 
 def fund_flow_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers' wallets from which transfers lead on to mixers, darknet markets or scams."""
+    """Customers' wallets from which transfers lead on to mixers, darknet markets or scams.
+
+    One row per such wallet, with the fewest hops and the address reached. Dates and amounts are not
+    considered, so a path is a lead and not proof that the customer's coins took it.
+    """
     inputs = read_tables(spark, data_dir, "competitor_export", "txns")
     return wallets.trace_to_risky_addresses(*inputs)
 

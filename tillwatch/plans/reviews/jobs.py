@@ -54,12 +54,18 @@ def board_report_bundle(
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum, mean and maximum of rejected cases' monthly cash, by sheet and reason."""
+    """Count, sum, mean and maximum of rejected cases' monthly cash, by sheet and reason.
+
+    Each sheet also has a total row, marked `is_total`, which includes cases without a reason.
+    """
     return board.rejection_summary(_rejections(spark, data_dir))
 
 
 def rejection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board's ten series on rejected cases, by reason and by department, for each sheet."""
+    """The board's ten series on rejected cases, by reason and by department, for each sheet.
+
+    One row per sheet, dimension, label and metric, ready for charting. `board.SERIES` lists them.
+    """
     return board.rejection_kpis(_rejections(spark, data_dir))
 
 
@@ -74,7 +80,10 @@ def rejection_reasons_after_first(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's monthly reviews, rejection rate and change from the month before."""
+    """Each department's monthly reviews, rejection rate and change from the month before.
+
+    One row per department and month, with zeros where it decided nothing.
+    """
     return board.rejection_trend(read_table(spark, data_dir, "case_log"))
 
 
@@ -88,7 +97,10 @@ def update_latest_reviews(
 
 
 def activity_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected customers who still completed transactions in a later month."""
+    """Rejected customers who still completed transactions in a later month.
+
+    One row per such account. Each is a block that did not hold, or one that was lifted.
+    """
     inputs = read_tables(spark, data_dir, "case_log", "accounts", "txns")
     return decisions.activity_after_rejection(*inputs)
 

@@ -52,7 +52,10 @@ def read_output(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions booked again under another id, which inflate every cash report."""
+    """Transactions booked again under another id, which inflate every cash report.
+
+    One row per later copy. Leaving these out of `txns` leaves exactly one of each.
+    """
     return quality.double_postings(read_table(spark, data_dir, "txns"))
 
 
@@ -64,7 +67,10 @@ def bound_parameter_lookup(
     end: datetime = datetime(2024, 1, 1),
     least_cash: Decimal = Decimal("100.00"),
 ) -> DataFrame:
-    """Find transactions by the customer's exact surname, a period and a least amount."""
+    """Find transactions by the customer's exact surname, a period and a least amount.
+
+    `end` is not part of the period. Quotes or SQL in the surname match only themselves.
+    """
     txns, accounts = read_tables(spark, data_dir, "txns", "accounts")
     values = {"surname": surname, "start": start, "end": end, "least_cash": least_cash}
     return search.run_search(

@@ -24,7 +24,11 @@ from tillwatch.streaming.runner import run
 def stream_txn_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land transactions once each, setting aside those that need repair; count them by month."""
+    """Land transactions once each, setting aside those that need repair; count them by month.
+
+    A transaction is set aside for an unknown account, an unknown machine or missing or negative
+    cash.
+    """
     store = Store(spark, out_dir)
     known = read_tables(spark, data_dir, "accounts", "machines")
     run(ingest.land_txns(stream_table(spark, data_dir, "txns"), *known, store), store, every)
@@ -63,7 +67,11 @@ def stream_high_volume(
     every: str | None = None,
     bands: Sequence[int] = BANDS,
 ) -> DataFrame:
-    """Flag an account as soon as its lifetime cash enters a band."""
+    """Flag an account as soon as its lifetime cash enters a band.
+
+    The result lists the accounts now in a band. The stored `band_alerts` keep the first sighting of
+    each account in each band.
+    """
     store = Store(spark, out_dir)
     txns, accounts = stream_table(spark, data_dir, "txns"), read_table(spark, data_dir, "accounts")
     run(totals.high_volume(txns, accounts, store, bands), store, every)
@@ -77,7 +85,10 @@ def stream_account_velocity(
     every: str | None = None,
     threshold: int = CASH_THRESHOLD,
 ) -> DataFrame:
-    """Alert on accounts that move more than the threshold in cash within a sliding day."""
+    """Alert on accounts that move more than the threshold in cash within a sliding day.
+
+    One row per account and window of 24 hours; a window starts every six. Sells do not count.
+    """
     store = Store(spark, out_dir)
     txns = stream_table(spark, data_dir, "txns")
     run(patterns.account_velocity(txns, store, threshold), store, every)
@@ -87,7 +98,10 @@ def stream_account_velocity(
 def stream_shared_wallets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flag a wallet as soon as a second customer uses it within one calendar month."""
+    """Flag a wallet as soon as a second customer uses it within one calendar month.
+
+    One row per month and wallet. A late transaction can move `shared_since` back.
+    """
     store = Store(spark, out_dir)
     txns, accounts = stream_table(spark, data_dir, "txns"), read_table(spark, data_dir, "accounts")
     run(patterns.shared_wallets(txns, accounts, store), store, every)
@@ -97,7 +111,10 @@ def stream_shared_wallets(
 def stream_stacking_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Detect runs of accounts being opened at one machine as the sign-ups arrive."""
+    """Detect runs of accounts being opened at one machine as the sign-ups arrive.
+
+    One row per run of three or more accounts, including runs that may still grow.
+    """
     store = Store(spark, out_dir)
     run(patterns.stacking_bursts(stream_table(spark, data_dir, "accounts"), store), store, every)
     return store.read(patterns.BURSTS)
@@ -110,7 +127,10 @@ def stream_deposit_matches(
     every: str | None = None,
     group_id: int = BANK_GROUP,
 ) -> DataFrame:
-    """Match bank deposits with cash collections as both arrive, whichever comes first."""
+    """Match bank deposits with cash collections as both arrive, whichever comes first.
+
+    One row per usable deposit, with the number of collections that fit it and the latest of them.
+    """
     store = Store(spark, out_dir)
     deposits = usable_deposits(stream_table(spark, data_dir, "deposit_sheet"))
     fleet = read_tables(spark, data_dir, "machines", "machine_groups")
