@@ -75,6 +75,12 @@ def test_loading_a_sheet_again_replaces_only_its_rows(spark, make_tables, tmp_pa
     assert store.read(jobs.UNREADABLE_DEPOSITS).isEmpty()
 
 
+@pytest.mark.parametrize("count", [1, 12, 150])
+def test_any_number_of_recent_collections_is_the_head_of_the_list(spark, awkward_dir, count):
+    whole_list = query(awkward_dir, "FROM {{recent_collections}} ORDER BY 1")
+    assert rows_of(jobs.recent_collections(spark, awkward_dir, count=count)) == whole_list[:count]
+
+
 def test_cells_are_named_by_position(spark):
     def grid(width):
         cells = [f"'{n}' AS cell_{n}" for n in range(width)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, stored_files, stored_rows
 from tillwatch import session
+from tillwatch.plans.warehouse.jobs import compact_output
 from tillwatch.sources.store import Store, Table
 
 PLAIN = Table("plain", order=("n",), descending=True)
@@ -82,6 +83,16 @@ def test_old_editions_stay_and_are_listed(spark, frame, tmp_path):
     assert stored_rows(Path(old).glob("*.parquet")) == [{"key": "a", "n": 1}]
 
 
+@pytest.mark.parametrize("table", [PLAIN, BY_KEY])
+def test_compaction_keeps_the_rows_and_the_deliveries(spark, frame, tmp_path, table):
+    for n in range(3):
+        Store(spark, tmp_path).append({table: frame(("a", n))}, delivery=f"batch-{n}")
+    compacted = compact_output(spark, tmp_path)[table.name]
+    assert rows_of(compacted) == [("a", 0), ("a", 1), ("a", 2)]
+    assert len({Path(path).parent for path in compacted.inputFiles()}) == 1
+    assert Store(spark, tmp_path).has_applied("batch-2")
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert Store(spark).folder.startswith(configured)

@@ -43,21 +43,20 @@ def case_figures(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     )
     rejected_at = F.min_by("updated_at", "seq").over(Window.partitionBy("case_id"))
     is_recent = F.col("day").cast("timestamp_ntz") >= days_before(rejected_at, lookback_days)
-    sums = (
+    # A missing wallet counts as one more.
+    wallets = transactions.selectExpr("case_id", "wallet", "true AS is_wallet").distinct()
+    return (
         daily.withColumn("recent", F.when(is_recent, F.col("spent")))
+        .unionByName(wallets, allowMissingColumns=True)
         .groupBy("case_id")
         .agg(
             cash_sum("bought").alias("total_bought"),
             cash_sum("withdrawn").alias("total_withdrawn"),
             cash_sum("spent").alias("grand_total"),
             cash_sum("recent").alias("recent_cash"),
+            F.count("is_wallet").alias("n_wallets"),
         )
     )
-    # The struct makes a missing wallet count as one more.
-    wallets = transactions.groupBy("case_id").agg(
-        F.count_distinct(F.struct("wallet")).alias("n_wallets")
-    )
-    return sums.join(wallets, "case_id")
 
 
 def case_ledger(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

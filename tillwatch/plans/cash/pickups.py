@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import CASH_TOTAL
 from tillwatch.functions.text import strip_suffix
+from tillwatch.operators.groups import join_back
 from tillwatch.policy import BANK_GROUP
 
 # How a summary ends when only the cash box held notes.
@@ -32,8 +33,8 @@ def fleet_collections(
 ) -> DataFrame:
     """Each collection at a known machine once: its `serial`, `amount` and if it is `in_group`."""
     members = _group_members(machine_groups, group_id).selectExpr("*", "true AS is_member")
-    fleet = machines.join(members.distinct(), "machine_id", "left")
-    return collections.join(fleet, "machine_id").selectExpr(
+    known = collections.join(machines, "machine_id")
+    return join_back(known, members.distinct(), ["machine_id"], "left").selectExpr(
         "collection_id",
         "machine_no AS serial",
         "total AS amount",
@@ -61,18 +62,33 @@ def collection_records(
     group_id: int = BANK_GROUP,
 ) -> DataFrame:
     """A group's collections as accountants read them, once for each row of membership."""
-    listed = machines.join(_group_members(machine_groups, group_id), "machine_id")
     record = strip_suffix("summary", EMPTY_COMPARTMENTS).alias("record")
-    return cash_collections(collections, listed).select(
-        "collection_id", "machine_no", "collected_at", "label", "total", record
+    return (
+        cash_collections(collections, machines)
+        .join(_group_members(machine_groups, group_id), "machine_id")
+        .select("collection_id", "machine_no", "collected_at", "label", "total", record)
     )
 
 
 def latest_records(records: DataFrame, count: int = RECENT_COLLECTIONS) -> DataFrame:
-    """The newest `count` of `collection_records`, numbered from 1 after the limit is applied."""
+    """The newest `count` of `collection_records`, numbered from 1 after the limit is applied.
+
+    A plain limit would send `count` rows of every task to the last one. So the records are first
+    dealt into `count` hands: each has one at least as new as the oldest of the hands' newest, and
+    nothing older than that can be among the newest of all.
+    """
+    hands = records.groupBy(F.pmod(F.xxhash64("collection_id"), F.lit(count))).agg(
+        F.max("collected_at").alias("newest")
+    )
+    cutoff = hands.selectExpr(f"if(count(*) = {count}, min(newest), NULL)").scalar()
     newest_first = [F.desc("collected_at"), F.desc("collection_id")]
     position = F.row_number().over(Window.orderBy(*newest_first)).cast("bigint")
-    return records.orderBy(*newest_first).limit(count).select(position.alias("position"), "*")
+    return (
+        records.where(F.coalesce(F.col("collected_at") >= cutoff, F.lit(True)))
+        .orderBy(*newest_first)
+        .limit(count)
+        .select(position.alias("position"), "*")
+    )
 
 
 def collection_denominations(collections: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def peak_lookback_cash(
             F.sum("n_txns").over(stretch).alias("n_txns"),
         )
     )
-    peaks = (
+    peaks = stage_table(
         top_per_group(stretches, ["account_pk"], [F.desc("peak_cash"), "peak_date"], 1)
         .join(accounts, "account_pk")
         .select("account_pk", "public_id", "peak_date", "peak_cash", "n_txns")

@@ -8,7 +8,7 @@ from tillwatch.functions.money import cash_sum
 from tillwatch.functions.txns import is_completed
 from tillwatch.operators.groups import top_per_group
 from tillwatch.plans.reviews.log import dated_decisions, is_decided, is_rejection
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, stage_table
 from tillwatch.sources.store import Store, Table
 
 LATEST_REVIEWS = Table("latest_reviews")
@@ -59,7 +59,7 @@ def activity_after_rejection(
     case_log: DataFrame, accounts: DataFrame, txns: DataFrame
 ) -> DataFrame:
     """What customers completed after the month of their first rejection."""
-    rejected = (
+    rejected = stage_table(
         dated_decisions(case_log)
         .where(is_rejection())
         .groupBy("public_id")

@@ -51,6 +51,14 @@ def read_output(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {table.name: table.sort(store.read(table)) for table in store.tables()}
 
 
+def compact_output(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """Merge the many small folders that a stream has appended. Stop the stream first."""
+    store = Store(spark, out_dir)
+    for table in store.tables():
+        store.compact(table)
+    return read_output(spark, out_dir)
+
+
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions booked again under another id, which inflate every cash report.
 

@@ -81,7 +81,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later plans know its true size.
 
-    Loops need this: a checkpoint inherits size estimates, which every join multiplies.
+    A checkpoint inherits size estimates, which every join multiplies. That lets them explode in a
+    loop, and makes Spark shuffle a fact table to join it with something that is really small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")

@@ -164,6 +164,12 @@ class Store:
         self.replace({table: rows})
         return self.read(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        scattered = [label for label, paths in self._folders(table).items() if len(paths) > 1]
+        if scattered:
+            self.replace({table: self.read(table, scattered)}, scattered)
+
     def superseded_folders(self) -> list[str]:
         """Editions that no current table uses, for whoever applies the retention policy."""
         unused = []

@@ -15,6 +15,7 @@ from tillwatch.plans.cases.intake import case_members
 from tillwatch.plans.cash.deposits import usable_deposits
 from tillwatch.plans.cash.pickups import bank_collections
 from tillwatch.policy import BANDS, BANK_GROUP, CASH_THRESHOLD
+from tillwatch.session import stage_table
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import read_table, read_tables, stream_table
 from tillwatch.streaming import ingest, patterns, totals
@@ -46,7 +47,7 @@ def stream_case_activity(
 ) -> DataFrame:
     """Tell investigators of each transaction that a case's accounts make after their rejection."""
     store = Store(spark, out_dir)
-    members = case_members(*read_tables(spark, data_dir, "case_requests", "accounts"))
+    members = stage_table(case_members(*read_tables(spark, data_dir, "case_requests", "accounts")))
     run(ingest.case_activity(stream_table(spark, data_dir, "txns"), members, store), store, every)
     return store.read(ingest.CASE_ALERTS)
 
