@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName, as_column
-from tillwatch.functions.text import remove_text, whole_match
+from tillwatch.functions.text import capture, remove_text, whole_match
 
 US_DATE = "MM/dd/yyyy"
 # An export's time stamp, like "Mar 18, 2021, 9:05 AM", has its date in this many characters.
@@ -89,7 +89,7 @@ def parse_us_date(text: ColumnOrName) -> Column:
 def parse_export_day(text: ColumnOrName) -> Column:
     """Read the day of a time stamp like 'Mar 8, 2021, 9:05 AM', or give null."""
     date_part = remove_text(F.left(text, F.lit(EXPORT_DATE_WIDTH)), ",")
-    bare = F.regexp_extract(date_part, rf"(?U)\A([A-Za-z]{{3}} [0-9]{{1,2}} {_YEAR})\s*\z", 1)
+    bare = capture(date_part, rf"(?U)\A([A-Za-z]{{3}} [0-9]{{1,2}} {_YEAR})\s*\z")
     return F.try_to_date(bare, "MMM d yyyy")
 
 

@@ -13,9 +13,17 @@ SERIAL_PATTERN = r"BT[^\n]{6}"
 PHONE_DIGITS = 10
 
 
+def capture(text: ColumnOrName, pattern: str) -> Column:
+    """What the first group of `pattern` matches, or null.
+
+    Spark's own answer to no match is '', on which a later cast would throw and catch an error.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def whole_match(text: ColumnOrName, pattern: str) -> Column:
-    """The text if all of it matches `pattern`, else ''."""
-    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0)
+    """The text if all of it matches `pattern`, else null."""
+    return capture(text, rf"\A({pattern})\z")
 
 
 def extract_serial(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import parse_us_date
 from tillwatch.functions.money import CASH_TOTAL, parse_deposit_amount
-from tillwatch.functions.text import extract_serial, remove_text, starts_with_any, whole_match
+from tillwatch.functions.text import extract_serial, remove_text, starts_with_any
 from tillwatch.operators.groups import repeats
 from tillwatch.sources.schemas import DEPOSIT_CELLS, SchemaError
 
@@ -51,6 +51,11 @@ def cleaned_cells() -> dict[str, Column]:
     }
 
 
+def _once(costly: Column) -> Column:
+    """The same value, but filters are not pushed below it, where each would compute it anew."""
+    return F.explode(F.array(costly))
+
+
 def _typed_cells() -> Column:
     typed = cleaned_cells() | {"settle_date": parse_us_date("settle_date")}
     return F.struct(*(typed[name].alias(name) for name in DEPOSIT_CELLS if name in typed))
@@ -72,10 +77,10 @@ def classify_rows(sheet: DataFrame) -> DataFrame:
 
 def usable_deposits(sheet: DataFrame) -> DataFrame:
     """The rows that `classify_rows` finds 'ok', typed, with their banknote cells still as text."""
-    # Filters are not pushed through `inline`. Each one that was would parse the cells again.
     return (
         sheet.where(~is_provisional() & ~has_excluded_note())
-        .select("row_id", "sheet", F.inline(F.array(_typed_cells())), *BANKNOTES)
+        .withColumn("typed", _once(_typed_cells()))
+        .select("row_id", "sheet", "typed.*", *BANKNOTES)
         .dropna(subset=["settle_date", "amount"])
     )
 
@@ -93,7 +98,7 @@ def repeated_deposits(sheet: DataFrame) -> DataFrame:
 def banknote_count(cell: str) -> Column:
     """The number in a banknote cell: 0 if it is empty, null if it is unreadable."""
     text = F.trim(cell)
-    return F.when(text == "", 0).otherwise(whole_match(text, "[0-9]{1,9}").try_cast("bigint"))
+    return F.when(text == "", 0).when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("bigint"))
 
 
 def note_count_check(deposits: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def note_count_check(deposits: DataFrame) -> DataFrame:
     problem = "if(counted IS NULL, 'unreadable', if(amount > counted, 'over', 'under'))"
     return (
         deposits.where(F.trim(F.concat(*BANKNOTES)) != "")
-        .select("row_id", "settle_date", "amount", counted.cast(CASH_TOTAL).alias("counted"))
+        .select("row_id", "settle_date", "amount", _once(counted.cast(CASH_TOTAL)).alias("counted"))
         .where("NOT amount <=> counted")
         .selectExpr("*", "amount - counted AS difference", f"{problem} AS problem")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import CASH_TOTAL, or_zero
-from tillwatch.functions.text import extract_serial
+from tillwatch.functions.text import capture, extract_serial
 from tillwatch.operators import ordered
 from tillwatch.operators.asof import asof_join
 from tillwatch.operators.groups import join_back
@@ -131,7 +131,7 @@ def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame,
 
 def _read_deposits(deposits: DataFrame) -> DataFrame:
     """What the cells suggest: the likeliest `serial`, a noted `surplus` and the `banknotes`."""
-    noted = F.regexp_extract("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b", 1).try_cast("int")
+    noted = capture("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b").try_cast("int")
     return deposits.select(
         "row_id",
         "day",
@@ -145,12 +145,12 @@ def _read_deposits(deposits: DataFrame) -> DataFrame:
 def _read_collections(collections: DataFrame) -> DataFrame:
     """Replace the summary by the `banknotes` in the cash box and their `counted` value."""
     counts = [
-        or_zero(F.regexp_extract("cashbox", rf"\b{value}=([0-9]+)", 1).try_cast("int"))
+        or_zero(capture("cashbox", rf"\b{value}=([0-9]+)").try_cast("int"))
         for value in BANKNOTES.values()
     ]
     worth = " + ".join(f"banknotes[{n}] * {value}" for n, value in enumerate(BANKNOTES.values()))
     return (
-        collections.withColumn("cashbox", F.regexp_extract("summary", r"cashbox = \{([^{}]*)", 1))
+        collections.withColumn("cashbox", capture("summary", r"cashbox = \{([^{}]*)"))
         .withColumn("banknotes", F.array(*counts))
         .withColumn("counted", F.expr(worth).cast(CASH_TOTAL))
         .drop("summary", "cashbox")
