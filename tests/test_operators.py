@@ -138,7 +138,8 @@ def test_components_of_long_chains_hubs_and_loops(spark, spread_out):
     assert rows_of(found) == sorted(expected.items())
 
 
-def test_search_runs_past_its_stages_and_through_cycles(spark):
+def test_search_runs_past_its_stages_and_through_cycles(spark, monkeypatch):
+    monkeypatch.setattr(graph, "STEPS_PER_MERGE", 2 * graph.STEPS_PER_STAGE)
     rng = random.Random(3)
     edges = [*pairwise(range(100, 112)), (111, 100), (7, 100)]
     edges += [(rng.randrange(40), rng.randrange(40)) for _ in range(60)]

@@ -46,6 +46,8 @@ def test_review_sheets_load_typed_and_replace_their_rows(spark, tmp_path):
         ("June", 7, None, True),
         ("May", 7, Decimal("1137.58"), False),
     ]
+    shares = jobs.rejection_cash_share(spark, tmp_path / "out")
+    assert rows_of(shares, "sheet", "total") == [("June", 0), ("May", Decimal("1137.58"))]
 
 
 def test_an_older_review_never_overwrites_a_newer_one(spark, make_tables, tmp_path):

@@ -12,8 +12,9 @@ from tests.support import arrow_table, assert_matches_sql, rows_of
 from tillwatch.crosscheck import statement
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import read_table
-from tillwatch.streaming import ingest, jobs, totals
+from tillwatch.sources.tables import read_table, stream_table
+from tillwatch.streaming import ingest, jobs, patterns, totals
+from tillwatch.streaming.runner import run
 
 STREAMED_TABLES = {
     "stream_txn_ingest": ["txns"],
@@ -77,6 +78,18 @@ def test_redelivered_transactions_land_once_and_unchanged(spark, awkward_dir, tm
     assert rows_of(landed) == rows_of(read_table(spark, awkward_dir, "txns"))
 
 
+def test_one_run_takes_a_backlog_in_several_batches(spark, awkward_dir, tmp_path):
+    inbox, store = Inbox(awkward_dir, tmp_path, ["txns"]), Store(spark, tmp_path / "out")
+    rows = pq.read_table(f"{awkward_dir}/txns.parquet").sort_by([("txn_time", "descending")])
+    for start in range(0, len(rows), 500):
+        inbox.deliver("txns", rows[start : start + 500])
+    txns = stream_table(spark, inbox.path, "txns", bytes_per_batch=1)
+    run(patterns.account_velocity(txns, store), store)
+    assert store.has_applied("batch-2")
+    alerts = store.read(patterns.VELOCITY_ALERTS).drop("month")
+    assert_matches_sql(alerts, statement("stream_account_velocity"), awkward_dir)
+
+
 def test_a_band_alerts_once_even_if_the_account_falls_back(spark, make_tables, tmp_path):
     inbox = Inbox(make_tables(accounts=[dict(public_id="A")]), tmp_path, ["txns"])
     for cash, bands in [(100_000, [100_000]), (-1, []), (1, [100_000]), (100_000, [200_000])]:

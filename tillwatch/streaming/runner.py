@@ -15,7 +15,7 @@ def for_each_batch(
 
     After a stop Spark offers the last batch again. `handle` must either be harmless to repeat or
     publish under the name it is given, in which case the repeat is skipped. `cache` can be turned
-    off where a batch is cheaper to read again than to keep.
+    off for a stream without Spark state whose batches are cheaper to read again than to keep.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
@@ -23,7 +23,8 @@ def for_each_batch(
         if store.has_applied(name):
             return
         if cache:
-            batch.persist()
+            # Spark saves a partition's state only if it is read to the end, which a join may skip.
+            batch.persist().count()
         try:
             handle(batch, name)
         finally:
