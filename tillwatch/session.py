@@ -44,9 +44,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Apply each of `RUNTIME_DEFAULTS` that the session's owner has not set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+def apply_runtime_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Apply each of `RUNTIME_DEFAULTS`, and of `more`, that the session's owner has not set."""
+    for name, value in {**RUNTIME_DEFAULTS, **(more or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,11 @@ class Files:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """`path` with its scheme and authority, as other libraries than Hadoop need it."""
+        parts = self._system.makeQualified(self._path(path)).toUri()
+        return f"{parts.getScheme()}://{parts.getRawAuthority() or ''}{parts.getRawPath()}"
+
     def uri_path(self, path: str) -> str:
         """The absolute, percent-encoded path, as it appears in a scan's `_metadata.file_path`."""
         return self._system.makeQualified(self._path(path)).toUri().getRawPath()
@@ -44,6 +50,21 @@ class Files:
                 lines.append(scanner.next())
         return lines
 
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under `parent` that lasts until the end of the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def create(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. It is an error if `path` exists."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
