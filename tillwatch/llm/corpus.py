@@ -20,9 +20,14 @@ BATCH_DEFAULTS = {
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A text table of the input folder. `BATCH_DEFAULTS` apply unless the session sets them."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those of `BATCH_DEFAULTS` that the session's owner has not set."""
     apply_runtime_defaults(spark, BATCH_DEFAULTS)
+
+
+def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A text table of the input folder, to be read in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(escape_glob(f"{data_dir}/{table}.parquet"))
 
 

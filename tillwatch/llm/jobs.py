@@ -1,22 +1,55 @@
-"""The text operators applied to the tables of an input folder, with their usual parameters."""
+"""The text operators applied to the tables of an input folder, with their usual parameters.
 
-from pyspark.sql import DataFrame, SparkSession
+A job that makes files puts them in `out_dir`, or else in a new part of the shared folder.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import decontamination, line_dedup, near_dedup, quality
-from tillwatch.llm.corpus import read_corpus
+from tillwatch.llm import (
+    chat_layouts,
+    chat_template,
+    decontamination,
+    language_model,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    pieces,
+    quality,
+    secret_scan,
+    training_order,
+)
+from tillwatch.llm.corpus import read_corpus, text_or_empty
+from tillwatch.llm.piece_model import PieceModel, load_model
+from tillwatch.session import scratch_folder
+
+# Documents are held out of the language model by this remainder of their id's checksum.
+N_FOLDS, HELD_OUT_FOLD = 7, 2
+
+
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    key: int = 0,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Write all documents as shuffled token sequences, and return where each sequence is."""
+    docs, model = read_corpus(spark, data_dir), load_model(spark, model_path)
+    out_dir = out_dir or scratch_folder(spark, "shards")
+    return training_order.write_training_order(docs, model, out_dir, key)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each document's measurements, failed rules and verdict; the ledger is stored in `out_dir`.
+    """Each document's measurements, failed rules and verdict; the ledger is stored.
 
     Where a document fails a single rule, `sole_rule` names it, and `n_regained` says how many
     documents the corpus would gain without that rule.
     """
     ledger = quality.build_ledger(read_corpus(spark, data_dir), out_dir)
     policy, bits = quality.CURRENT_POLICY, F.col("failed_bits")
-    per_rule = quality.ablations(ledger, policy)
-    return ledger.join(F.broadcast(per_rule), bits == F.col("mask"), "left").select(
+    one_row_per_rule = F.broadcast(quality.ablations(ledger, policy))
+    return ledger.join(one_row_per_rule, bits == F.col("mask"), "left").select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -32,12 +65,114 @@ def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences: by exact phrases as `base_labels`, and with templates as `labels`.
+
+    `score` is 1 with a phrase, else the best containment of a matching template, else 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best_match = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
+    return license_scan.scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "matches.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(best_match).alias("score"),
+        F.size("matches").cast("bigint").alias("n_matches"),
+    )
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether and where it quotes the table `benchmark`."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
     return decontamination.contamination(read_corpus(spark, data_dir), benchmark)
 
 
+def document_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a trigram model on the documents that are not `held_out`, and score all of them."""
+    docs = read_corpus(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    model = language_model.train(docs.where(~held_out), out_dir or scratch_folder(spark, "ngrams"))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's numbers of secrets of known shape, a digest of their spans, and all spans."""
+    secrets = F.col("secrets")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(secrets, lambda span: span.kind.isin(*kinds))
+
+    return secret_scan.find_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.SHAPES),
+        F.sha2(secret_scan.describe(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),
+        secret_scan.describe(secrets).alias("spans"),
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_ids(read_corpus(spark, data_dir), load_model(spark, model_path))
+
+
+def checked_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`doc_id`, `n_tokens`, `ids` and `round_trip` for each row of `docs`."""
+    return pieces.encode(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (pieces.decode("ids", model) == text_or_empty()).alias("round_trip"),
+    )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation of the table `conversations` as a training text with its loss mask."""
+    turns = chat_layouts.collect_turns(read_corpus(spark, data_dir, "conversations"))
+    return chat_template.format_chats(turns).drop("turns")
+
+
+def audited_chats(records: DataFrame) -> DataFrame:
+    """Format the JSON `record` of each `conv_id`, with digests of what reads back from the result.
+
+    Whoever has the source can recompute these, and so confirm that no turn was lost or changed and
+    that exactly the assistant's words are learned.
+    """
+    chats = chat_template.format_chats(chat_layouts.canonical_turns(records))
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda t: F.concat(t.role, line_break, t.text, line_break))
+    read_back = {
+        "turns": chat_template.read_turns(formatted),
+        "learned": chat_template.learned_text(formatted, F.col("loss_mask")),
+    }
+    return chats.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        "layout",
+        formatted,
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one to keep."""
     return near_dedup.near_duplicate_classes(read_corpus(spark, data_dir)).drop("doc_key")
