@@ -55,6 +55,26 @@ def format_chats(rows: DataFrame, learned_role: str = "assistant") -> DataFrame:
     )
 
 
+def audit(chats: DataFrame) -> DataFrame:
+    """Add counts and digests of what reads back from `formatted` and `loss_mask`.
+
+    Whoever has the source can recompute `n_turns`, `turns_sha256`, `loss_chars` and `loss_sha256`,
+    and so confirm that no turn was lost or changed, and that exactly the right words are learned.
+    """
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    turns, learned = read_turns(formatted), learned_text(formatted, F.col("loss_mask"))
+    lines = F.transform(turns, lambda turn: F.concat(turn.role, line_break, turn.text, line_break))
+    return chats.withColumns(
+        {
+            "n_turns": F.array_size(turns).cast("bigint"),
+            "turns_sha256": F.sha2(F.array_join(lines, ""), 256),
+            "loss_chars": F.length(learned).cast("bigint"),
+            "loss_sha256": F.sha2(learned, 256),
+            "formatted_chars": F.length(formatted).cast("bigint"),
+        }
+    )
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns that a formatted text was made from."""
 

@@ -19,8 +19,8 @@ from tillwatch.llm import (
     secret_scan,
     training_order,
 )
-from tillwatch.llm.corpus import read_corpus, text_or_empty
-from tillwatch.llm.piece_model import PieceModel, load_model
+from tillwatch.llm.corpus import read_corpus
+from tillwatch.llm.piece_model import load_model
 from tillwatch.session import scratch_folder
 
 # Documents are held out of the language model by this remainder of their id's checksum.
@@ -129,17 +129,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return checked_ids(read_corpus(spark, data_dir), load_model(spark, model_path))
-
-
-def checked_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id`, `n_tokens`, `ids` and `round_trip` for each row of `docs`."""
-    return pieces.encode(docs.select("doc_id", "text"), model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (pieces.decode("ids", model) == text_or_empty()).alias("round_trip"),
-    )
+    return pieces.encode_and_check(read_corpus(spark, data_dir), load_model(spark, model_path))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,31 +138,6 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_template.format_chats(turns).drop("turns")
 
 
-def audited_chats(records: DataFrame) -> DataFrame:
-    """Format the JSON `record` of each `conv_id`, with digests of what reads back from the result.
-
-    Whoever has the source can recompute these, and so confirm that no turn was lost or changed and
-    that exactly the assistant's words are learned.
-    """
-    chats = chat_template.format_chats(chat_layouts.canonical_turns(records))
-    formatted, line_break = F.col("formatted"), F.lit("\n")
-    lines = F.transform("turns", lambda t: F.concat(t.role, line_break, t.text, line_break))
-    read_back = {
-        "turns": chat_template.read_turns(formatted),
-        "learned": chat_template.learned_text(formatted, F.col("loss_mask")),
-    }
-    return chats.withColumns(read_back).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-        "layout",
-        formatted,
-    )
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one to keep."""
     return near_dedup.near_duplicate_classes(read_corpus(spark, data_dir)).drop("doc_key")

@@ -61,6 +61,16 @@ def decode(ids: ColumnOrName, model: PieceModel) -> Column:
     return F.arrow_udf(spell, "string")(ids)
 
 
+def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`doc_id`, `n_tokens` and `ids` of each row, and as `round_trip` if they spell its text."""
+    return encode(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (decode("ids", model) == text_or_empty()).alias("round_trip"),
+    )
+
+
 def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     """The state at each cut on the best path through a chain that has one state at either end.
 
