@@ -7,7 +7,7 @@ shared folder, so a lost executor costs at most a part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import decontamination, jobs, line_dedup, near_dedup, quality
+from tillwatch.llm import decontamination, line_dedup, near_dedup, pieces, quality
 from tillwatch.llm.corpus import read_corpus, spare_name, stage, use_small_batches
 from tillwatch.llm.piece_model import load_model
 
@@ -37,7 +37,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and check that its ids decode to its text."""
-    return jobs.checked_ids(docs, load_model(spark))
+    return pieces.encode_and_check(docs, load_model(spark))
 
 
 STAGES = [
