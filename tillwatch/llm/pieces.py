@@ -92,6 +92,7 @@ def _chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """Each chunk with the text around it, where its states begin, and its transfer matrix."""
 
     def describe(digest: bytes, text: str) -> Iterator[dict]:
+        text = model.normalize(text)
         cuts = [0, *range(chunk_chars, len(text), chunk_chars), len(text)]
         for number, (start, end) in enumerate(pairwise(cuts)):
             origin = max(start - model.reach, 0)
