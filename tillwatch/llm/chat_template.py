@@ -79,10 +79,11 @@ def read_turns(formatted: Column) -> Column:
     """The turns that a formatted text was made from."""
 
     def turn(written: Column) -> Column:
-        parts = F.split(F.split(written, re.escape(ROLE_OPEN), 2)[1], re.escape(ROLE_CLOSE), 2)
+        parts = F.split(F.substr(written, F.lit(len(ROLE_OPEN) + 1)), re.escape(ROLE_CLOSE), 2)
         return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
 
-    return F.transform(F.array_remove(F.split(formatted, re.escape(END)), ""), turn)
+    all_turns = F.split(F.substr(formatted, F.lit(len(BEGIN) + 1)), re.escape(END))
+    return F.transform(F.array_remove(all_turns, ""), turn)
 
 
 def learned_text(formatted: Column, loss_mask: Column) -> Column:
