@@ -20,6 +20,21 @@ _MONTH_NAMES = (
 )
 
 
+def or_today(day: date | None) -> date:
+    """The given day, or else the one on which the job runs."""
+    return day or date.today()
+
+
+def working_days(day: date) -> list[date]:
+    """Monday to Friday of the week that `day` is in. Weeks begin on Monday."""
+    return [day + timedelta(days=n - day.weekday()) for n in range(5)]
+
+
+def sheet_name(day: date) -> str:
+    """What the worksheet of that day's month is called, like "March '23", in any locale."""
+    return f"{_MONTH_NAMES.split('|')[day.month - 1]} '{day:%y}"
+
+
 def add_months(day: date, months: int) -> date:
     """The same day some months on, or the last day of that month if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

@@ -45,10 +45,15 @@ DATABASE_SCHEMAS = {
     "machine_groups": "machine_id bigint, group_id int",
 }
 
+_DEPOSIT_SHEET = "row_id bigint, sheet string, " + ", ".join(f"{c} string" for c in DEPOSIT_CELLS)
+
 SCHEMAS = {
     **DATABASE_SCHEMAS,
-    "deposit_sheet": "row_id bigint, sheet string, "
-    + ", ".join(f"{cell} string" for cell in DEPOSIT_CELLS),
+    "deposit_sheet": _DEPOSIT_SHEET,
+    "courier_sheet": _DEPOSIT_SHEET,
+    "identity_reviews": """
+        review_id bigint, first_account_pk bigint, second_account_pk bigint,
+        reviewed_at timestamp_ntz, verdict string""",
     "case_log": """
         row_id bigint, sheet string, public_id string, rejected string, reason string,
         department string, month_amount string, life_amount string, notes string""",

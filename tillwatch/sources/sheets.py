@@ -17,6 +17,18 @@ from tillwatch.sources.schemas import SchemaError
 
 # Spreadsheets write a quote inside a cell as two quotes.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
+# How we write sheets, and read our own back.
+OWN_CSV = {
+    **CSV_DIALECT,
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# The row ids set aside for each file, far more than a spreadsheet can have rows.
+IDS_PER_SHEET = 10**10
 
 
 def split_header(line: str) -> tuple[str, ...]:
@@ -93,7 +105,8 @@ def read_sheets_by_position(
 ) -> DataFrame:
     """Read `files`, given by sheet name, into `row_id`, `sheet` and `names`, from left to right.
 
-    The header's wording is ignored. `row_id` counts the rows below it within each sheet.
+    The header's wording is ignored. `row_id` counts the rows below it, from 1 in the first file
+    and from the next multiple of `IDS_PER_SHEET` on in each further one, so it is unique.
     """
     sheets = []
     for path, found, rows in _grids(spark, files):
@@ -102,11 +115,11 @@ def read_sheets_by_position(
         sheets.append(rows.toDF(*names, "sheet").fillna(""))
     as_read = reduce(DataFrame.union, sheets).withColumn("_read", F.monotonically_increasing_id())
     row_id = F.row_number().over(Window.partitionBy("sheet").orderBy("_read")).cast("bigint")
-    return as_read.select(row_id.alias("row_id"), "sheet", *names)
+    first_id = (F.array_position(F.lit(list(files)), F.col("sheet")) - 1) * IDS_PER_SHEET
+    return as_read.select((first_id + row_id).alias("row_id"), "sheet", *names)
 
 
 def write_sheets(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Save each table as CSV that a spreadsheet can open, in a new folder named after it."""
-    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for name, rows in tables.items():
-        rows.write.options(header=True, **exact, **CSV_DIALECT).csv(f"{folder}/{name}")
+        rows.write.options(**OWN_CSV).csv(f"{folder}/{name}")

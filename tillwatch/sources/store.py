@@ -26,6 +26,12 @@ from pyspark.sql.types import StructType
 
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Files, escape_glob
+from tillwatch.sources.sheets import OWN_CSV
+
+# How streams name their batches. Only the last can be offered again, so only it is remembered.
+STREAM_BATCH = "stream-batch-"
+# The index lists every partition, so a column of free text must not be mistaken for labels.
+MAX_PARTITIONS = 100_000
 
 _PART = "part"
 _UNLABELLED = "__HIVE_DEFAULT_PARTITION__"
@@ -35,12 +41,16 @@ _MAX_LABEL_BYTES = 64
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is laid out: a SQL expression that labels its folders, and its row order."""
+    """How a table is laid out: a SQL expression that labels its folders, and its row order.
+
+    A table for spreadsheets `is_csv` instead of Parquet.
+    """
 
     name: str
     partition: str | None = None
     order: tuple[str, ...] = ()
     descending: bool = False
+    is_csv: bool = False
 
     def sort(self, rows: DataFrame, *leading: str) -> DataFrame:
         """`rows` by the `leading` columns and then in the table's order, if it has one."""
@@ -53,6 +63,10 @@ def _label_column(table: Table) -> Column:
     return F.when(F.octet_length(text) <= _MAX_LABEL_BYTES, text).otherwise(F.sha2(text, 256))
 
 
+def _format(is_csv: bool) -> dict:
+    return {"format": "csv", **OWN_CSV} if is_csv else {"format": "parquet"}
+
+
 def _label(value: object) -> str:
     text = str(value).encode()
     return text.decode() if len(text) <= _MAX_LABEL_BYTES else hashlib.sha256(text).hexdigest()
@@ -62,7 +76,10 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     """The partitions of `table` that `rows` fall in; None, meaning all of it, if it has none."""
     if table.partition is None:
         return None
-    return [label for (label,) in rows.select(_label_column(table)).distinct().collect()]
+    labels = rows.select(_label_column(table)).distinct().take(MAX_PARTITIONS + 1)
+    if len(labels) > MAX_PARTITIONS:
+        raise ValueError(f"{table.partition} has too many values to file {table.name} by it.")
+    return [label for (label,) in labels]
 
 
 class Store:
@@ -88,10 +105,14 @@ class Store:
     def tables(self) -> list[Table]:
         """The published tables."""
         return [
-            Table(name, stored["partition"], tuple(stored["order"]), stored["descending"])
-            for name, stored in self._index["tables"].items()
+            Table(name, at["partition"], tuple(at["order"]), at["descending"], bool(at.get("is_csv")))
+            for name, at in self._index["tables"].items()
         ]
 
+    def partitions(self, table: Table) -> list[str]:
+        """The labels of a table's published partitions."""
+        return list(self._folders(table))
+
     def has_partition(self, table: Table, partition: object) -> bool:
         """Whether the partition has been published, if only as an empty one."""
         return _label(partition) in self._folders(table)
@@ -119,7 +140,9 @@ class Store:
             for folder in stored["folders"].get(label, [])
         ]
         schema = StructType.fromJson(stored["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema)
+        if not paths:
+            return self._no_rows(schema)
+        return self.spark.read.load(paths, schema=schema, **_format(stored.get("is_csv")))
 
     def replace(
         self,
@@ -201,12 +224,12 @@ class Store:
         edition = f"{table.name}/edition={self.edition + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{edition}"
         if table.partition is None:
-            table.sort(rows).write.parquet(path)
+            table.sort(rows).write.save(path, **_format(table.is_csv))
             return {"": [edition]}
         rows = rows.withColumn(_PART, _label_column(table))
         # Either way each task writes to few folders, and a large partition gets many tasks.
         rows = table.sort(rows, _PART) if table.order else rows.hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(path)
+        rows.write.save(path, partitionBy=_PART, **_format(table.is_csv))
         folders = {}
         for name in self._files.names(path, f"{_PART}=*"):
             label = unquote(name.partition("=")[2])
@@ -223,10 +246,13 @@ class Store:
             table.name: dict(asdict(table), schema=rows.schema.jsonValue(), folders=folders[table])
             for table, rows in contents.items()
         }
+        applied = self._index["applied"]
+        if delivery and delivery.startswith(STREAM_BATCH):
+            applied = [name for name in applied if not name.startswith(STREAM_BATCH)]
         index = {
             "edition": self.edition + 1,
             "tables": self._index["tables"] | changed,
-            "applied": self._index["applied"] + ([delivery] if delivery else []),
+            "applied": applied + ([delivery] if delivery else []),
         }
         self._files.create(f"{self.folder}/_index/{index['edition']:08d}.json", json.dumps(index))
         self._index = index

@@ -4,11 +4,11 @@ It has a Parquet file or folder `<table>.parquet` for each table, or is the outp
 jobs that load them, such as the database snapshot.
 """
 
+from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.dates import monthly_dates
 from tillwatch.session import apply_runtime_defaults
 from tillwatch.sources.files import Files, escape_glob
 from tillwatch.sources.schemas import SCHEMAS, check_schema
@@ -24,24 +24,31 @@ def read_tables(
     data_dir: str,
     *tables: str,
     declared: bool = True,
-    period: tuple[date, date] | None = None,
+    period: tuple[date, date] = (date.min, date.max),
+    month_numbers: Container[int] = range(1, 13),
 ) -> list[DataFrame]:
     """Input tables in the order asked for, with the `declared` schemas or those of the files.
 
-    A caller that will keep only the transactions of a `period` can say so, and other months are
-    then skipped where the layout allows it.
+    A caller that will keep only the transactions of a `period`, or of some `month_numbers`, can
+    say so, and other months are then skipped where the layout allows it.
     """
     apply_runtime_defaults(spark)
     files = Files(spark, data_dir)
 
+    def is_needed(label: str) -> bool:
+        if not label:
+            return True
+        month = date.fromisoformat(label)
+        return period[0].replace(day=1) <= month <= period[1] and month.month in month_numbers
+
     def read(table: str) -> DataFrame:
         path = f"{data_dir}/{table}.parquet"
         if files.exists(path):
             reader = spark.read.schema(SCHEMAS[table]) if declared else spark.read
             return reader.parquet(escape_glob(path))
         store = Store(spark, data_dir)
-        if period and table == TXNS_BY_MONTH.name and TXNS_BY_MONTH in store.tables():
-            return store.read(TXNS_BY_MONTH, monthly_dates(period[0].replace(day=1), period[1]))
+        if table == TXNS_BY_MONTH.name and TXNS_BY_MONTH in store.tables():
+            return store.read(TXNS_BY_MONTH, filter(is_needed, store.partitions(TXNS_BY_MONTH)))
         return store.read(Table(table))
 
     return [read(table) for table in tables]
