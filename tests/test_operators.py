@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import breadth_first, in_order, levenshtein, lowest_connected, rows_of
-from tillwatch.operators import graph, groups, ordered, similarity
+from tillwatch.operators import graph, groups, matching, ordered, similarity
 from tillwatch.operators.asof import asof_join
 from tillwatch.operators.runs import label_runs
 from tillwatch.operators.similarity import similar_texts
@@ -138,19 +138,28 @@ def test_components_of_long_chains_hubs_and_loops(spark, spread_out):
     assert rows_of(found) == sorted(expected.items())
 
 
-def test_search_runs_past_its_stages_and_through_cycles(spark, monkeypatch):
-    monkeypatch.setattr(graph, "STEPS_PER_MERGE", 2 * graph.STEPS_PER_STAGE)
+@pytest.mark.parametrize("edges_per_task", [0, 5, 1000])
+def test_search_runs_past_its_stages_and_through_cycles(spark, monkeypatch, edges_per_task):
+    expanded, follow = [], graph._follow
+
+    def spying(frontier, edges):
+        expanded.extend(rows_of(frontier, "node"))
+        return follow(frontier, edges)
+
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
+    monkeypatch.setattr(graph, "_follow", spying)
     rng = random.Random(3)
     edges = [*pairwise(range(100, 112)), (111, 100), (7, 100)]
     edges += [(rng.randrange(40), rng.randrange(40)) for _ in range(60)]
     origins = {7: "b", 8: "a", 9: "c", 999: "alone"}
     found = graph.nearest_origins(
-        [stage_table(spark.createDataFrame(edges, "src int, dst int"))],
+        stage_table(spark.createDataFrame(edges, "src int, dst int")),
         spark.createDataFrame(origins.items(), "node int, label string"),
     )
     expected = breadth_first(edges, origins)
     assert max(expected.values())[0] > 2 * graph.STEPS_PER_STAGE
     assert rows_of(found) == sorted((node, *answer) for node, answer in expected.items())
+    assert len(expanded) == len(set(expanded))
 
 
 @pytest.mark.parametrize("segments", [{2: 3}, {100: 5, 2: 8}, {100: 8, 2: 5}], ids=str)
@@ -174,3 +183,38 @@ def test_similar_texts_misses_no_pair(spark, monkeypatch, segments):
     ]
     found = similar_texts(spark.createDataFrame(texts, "block int, text string"), ["block"], "text")
     assert rows_of(found) == sorted(expected)
+
+
+def test_spread_join_gives_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 4)
+    left = spark.range(40).selectExpr("nullif(int(sqrt(id)), 2) AS key", "id div 2 AS a")
+    right = spark.range(5, 60).selectExpr("nullif(int(sqrt(id)), 2) AS key", "id AS b")
+    pairs = [(*a, b.b) for a, b in product(left.collect(), right.collect()) if a.key == b.key]
+    assert rows_of(groups.spread_join(left, right, ["key"])) == in_order(pairs)
+
+
+def test_each_request_takes_the_latest_free_offer(spark, spread_out):
+    rng = random.Random(6)
+    events = sorted((rng.randrange(3), rng.randrange(30), rng.random() < 0.5, n) for n in range(200))
+    free, expected = {key: [] for key in range(3)}, []
+    for key, _, is_request, number in events:
+        if not is_request:
+            free[key].append(number)
+        elif free[key]:
+            expected.append((number, free[key].pop()))
+    rows = stage_table(spark.createDataFrame(events, "key int, time int, asks boolean, n int"))
+    requests = rows.where("asks").selectExpr("key", "time", "struct(n) AS request")
+    offers = rows.where("NOT asks").selectExpr("key", "time", "struct(n) AS offer")
+    pairs = matching.pair_with_latest(requests, offers, ["key"])
+    assert rows_of(pairs, "request.n", "offer.n") == sorted(expected)
+
+
+def test_best_disjoint_is_the_greedy_choice(spark):
+    rng, taken, expected = random.Random(7), set(), []
+    candidates = [(cost, rng.sample(range(40), rng.randint(1, 3))) for cost in range(60)]
+    for cost, members in candidates:
+        if taken.isdisjoint(members):
+            taken.update(members)
+            expected.append((cost,))
+    rows = spark.createDataFrame(candidates, "cost int, members array<int>")
+    assert rows_of(matching.best_disjoint(rows, F.col("members"), F.col("cost")), "cost") == expected

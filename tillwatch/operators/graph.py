@@ -1,7 +1,8 @@
 """Graph algorithms on edge tables. They run to their end; no path length is too long."""
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -14,10 +15,10 @@ from tillwatch.session import checkpoint, stage_table
 
 # Arrow batches, by default of 10,000 edges, that a task holds in memory at a time.
 BATCHES_PER_PIECE = 200
-# Steps that a search takes between two cuts of its lineage.
-STEPS_PER_STAGE = 5
-# Steps after which a search merges its findings into one table, so that its plans stay small.
-STEPS_PER_MERGE = 10 * STEPS_PER_STAGE
+# Steps that a search takes before it drops the edges that it no longer needs.
+STEPS_PER_STAGE = 4
+# The most edges in a connected part of the graph that a single task searches to its end.
+EDGES_PER_TASK = 500_000
 
 
 def star_edges(memberships: DataFrame, group: list[str], member: str) -> DataFrame:
@@ -108,36 +109,68 @@ def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
     )
 
 
-def nearest_origins(legs: Sequence[DataFrame], origins: DataFrame) -> DataFrame:
-    """Search breadth first from all origins at once.
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Search breadth first from all origins at once, along the stored directed edges `src`, `dst`.
 
-    A step follows one directed edge `src`, `dst` of each of `legs` in turn, such as from an
-    account to a wallet and on to an account. The legs are read in every step, so they should be
-    stored tables. `origins` has one row per `node`, with a `label`. The result has one row per
+    `origins` has one row per `node`, with a `label` that is not null. The result has one row per
     reachable `node`: the fewest `steps` from an origin, and the lowest `label` that near.
+
+    No node is expanded twice, and the edges shrink as the search goes on. Once it has used up the
+    hubs, the rest of the graph falls apart, and parts that fit a task are searched side by side
+    to any depth. Only larger parts go on step by step.
     """
     frontier = stage_table(origins.select("node", F.lit(0).alias("steps"), "label"))
-    reached = frontier
-    depth = 0
-    while not frontier.isEmpty():
-        layers = []
+    found = [frontier]
+    for stage in itertools.count(1):
+        recent = frontier
         for _ in range(STEPS_PER_STAGE):
-            depth += 1
-            frontier = reduce(_follow, legs, frontier)
-            layers.append(frontier.withColumn("steps", F.lit(depth)))
-        found = stage_table(
-            reduce(DataFrame.unionByName, layers)
-            .groupBy("node")
-            .agg(F.expr("min(steps) AS steps"), F.expr("min_by(label, steps) AS label"))
-            .join(reached, "node", "left_anti")
-        )
-        reached = reached.unionByName(found)
-        if depth % STEPS_PER_MERGE == 0:
-            reached = stage_table(reached)
-        frontier = found.where(F.col("steps") == depth)
-    return reached
+            frontier = stage_table(_follow(frontier, edges).join(recent, "node", "left_anti"))
+            if frontier.isEmpty():
+                return reduce(DataFrame.union, found)
+            found.append(frontier)
+            expanded, recent = recent, recent.union(frontier)
+        edges = join_back(edges, recent.selectExpr("node AS dst"), ["dst"], "left_anti")
+        edges = join_back(edges, expanded.selectExpr("node AS src"), ["src"], "left_anti")
+        edges = stage_table(edges)
+        # Finding the parts takes several passes, so it is tried ever more rarely.
+        if stage.bit_count() == 1:
+            edges, finished = _search_small_parts(edges, frontier)
+            found.append(finished)
 
 
 def _follow(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    arrivals = join_back(edges, frontier.selectExpr("node AS src", "label"), ["src"])
-    return arrivals.groupBy("dst").agg(F.min("label")).toDF("node", "label")
+    arrivals = join_back(edges, frontier.withColumnRenamed("node", "src"), ["src"])
+    return arrivals.groupBy("dst").agg(F.min("steps") + 1, F.min("label")).toDF(*frontier.columns)
+
+
+def _search_small_parts(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of the large parts that the frontier touches, and all it reaches in small ones."""
+
+    def search(part: pa.Table) -> pa.Table:
+        onward, reached = defaultdict(list), {}
+        for src, dst, steps, label in zip(*part.select(columns).to_pydict().values()):
+            onward[src].append(dst)
+            if steps is not None:
+                reached[src] = steps, label
+        queue, n_starts = list(reached), len(reached)
+        for node in queue:
+            offer = reached[node][0] + 1, reached[node][1]
+            for dst in onward[node]:
+                if dst not in reached:
+                    queue.append(dst)
+                reached[dst] = min(offer, reached.get(dst, offer))
+        rows = [dict(zip(columns[1:], (node, *reached[node]))) for node in queue[n_starts:]]
+        return pa.Table.from_pylist(rows, part.select(columns[1:]).schema)
+
+    columns = ["src", "dst", "steps", "label"]
+    # Nodes whose hashes collide merely end up in one part.
+    hashed = edges.withColumns({"a": F.xxhash64("src"), "b": F.xxhash64("dst")})
+    marked = join_back(hashed, frontier.withColumnRenamed("node", "src"), ["src"], "left")
+    parts = with_components(marked, "a", hashed.select("a", "b"))
+    parts = attach_totals(parts, ["component"], size=F.count("*"), n_starts=F.count("steps"))
+    parts = stage_table(parts.where("n_starts > 0").select(*columns, "component", "size"))
+    is_small = F.col("size") <= EDGES_PER_TASK
+    reached = parts.where(is_small).groupBy("component").applyInArrow(
+        search, parts.select(*columns[1:]).schema
+    )
+    return parts.where(~is_small).select("src", "dst"), reached.toDF(*frontier.columns)

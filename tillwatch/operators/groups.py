@@ -4,7 +4,8 @@ A window partitioned by a key sends all rows of that key to one task. These oper
 instead, which combines on the map side, and join the result back, which Spark can split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions import ColumnOrName, as_column
 from tillwatch.session import checkpoint, stage_table
 
+# Rows of each side that `spread_join` lets meet in one place, on average.
+BLOCK_ROWS = 256
+
 
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,6 +31,35 @@ def join_back(
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that are frequent on both sides; null is a value too.
+
+    Adaptive execution judges a partition by its input, and so leaves a few thousand rows that make
+    millions of pairs to one task. Here each key's rows are dealt into blocks, and the pairs of
+    blocks are spread over all tasks before they are expanded. Reads both sides more than once.
+    """
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"_n{name}"))
+
+    grid = stage_table(join_back(n_blocks(left, "_row"), n_blocks(right, "_column"), keys))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As text, both sides' keys have one type. A cast in the join would cost another shuffle.
+    tile = F.to_json(F.array(*(F.col(name).cast("string") for name in [*keys, "_row", "_column"])))
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_back(rows, grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"_n{own}")) + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), f"_n{other}")))
+            .select(*rows.columns, tile.alias("_tile"))
+            .repartition(n_tasks, "_tile")
+        )
+
+    columns = tiles(right, "_column", "_row").drop(*keys)
+    return tiles(left, "_row", "_column").hint("merge").join(columns, "_tile").drop("_tile")
+
+
 def attach_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add the aggregates `totals` of each row's group. Reads `rows` twice."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
@@ -52,34 +85,49 @@ def keep_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFra
     return join_back(rows, stage_table(kept), keys, "left_semi")
 
 
+def count_by_table(tables: Mapping[str, DataFrame], keys: DataFrame, name: str) -> DataFrame:
+    """`n_rows` of each value of `keys` in each of `tables`, named in `name`; 0 if it has none."""
+    zeros = keys.distinct().select("*", F.explode(F.lit(list(tables))).alias(name), F.lit(0))
+    ones = [rows.select(*keys.columns, F.lit(table), F.lit(1)) for table, rows in tables.items()]
+    counted = reduce(DataFrame.union, ones, zeros).toDF(*keys.columns, name, "n_rows")
+    return counted.groupBy(*keys.columns, name).agg(F.sum("n_rows").alias("n_rows"))
+
+
 def varies(column: ColumnOrName) -> Column:
     """Aggregate: whether there are two different non-null values, without counting them."""
     return F.min(column) != F.max(column)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table of the values of `keys` that several rows have."""
-    return stage_table(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+    """The values of `keys` that several rows have."""
+    return rows.groupBy(*keys).count().where("count > 1").drop("count")
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`dropDuplicates` for when repeats are rare: of the other rows, only the keys are shuffled."""
-    repeated = repeated_keys(rows, keys)
+    repeated = checkpoint(repeated_keys(rows, keys))
     if repeated.isEmpty():
         return rows
     once_each = join_back(rows, repeated, keys, "left_semi").dropDuplicates(list(keys))
     return join_back(rows, repeated, keys, "left_anti").unionByName(once_each)
 
 
+def suspected_repeats(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The rows whose `content` has the hash of another's. Of the rest, only hashes are shuffled.
+
+    The hashes are stored first. If they prove to be few, the second read of `rows` only filters.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*content))
+    repeated = stage_table(repeated_keys(hashed, ["_digest"]))
+    return hashed.join(repeated, "_digest", "left_semi").drop("_digest")
+
+
 def repeats(rows: DataFrame, row_id: str, content: Sequence[str]) -> DataFrame:
     """The rows that equal one with a lower `row_id` in all of `content`. Reads `rows` twice.
 
     Each gets the lowest such id as `original_<row_id>`, and `n_copies`, the original included.
-    Suspects are found by a hash, which is cheap to shuffle, and are then compared in full.
     """
-    hashed = rows.withColumn("_digest", F.xxhash64(*content))
-    suspects = hashed.join(repeated_keys(hashed, ["_digest"]), "_digest", "left_semi")
-    suspects = checkpoint(suspects.drop("_digest"))
+    suspects = checkpoint(suspected_repeats(rows, content))
     original = f"original_{row_id}"
     counted = attach_totals(suspects, content, **{original: F.min(row_id)}, n_copies=F.count("*"))
     return counted.where(F.col(row_id) > F.col(original))

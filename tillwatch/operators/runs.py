@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators.groups import join_back
 
 
-def _interval(gap: timedelta) -> str:
+def interval(gap: timedelta) -> str:
+    """A gap as SQL."""
     if gap <= timedelta(0):
         raise ValueError(f"The gap must be positive, not {gap}.")
     return f"INTERVAL {gap // timedelta(microseconds=1)} MICROSECONDS"
@@ -22,7 +23,7 @@ def _interval(gap: timedelta) -> str:
 
 def slot_of(time: str, gap: timedelta) -> Column:
     """The number of the slot that a wall time falls in."""
-    return F.expr(f"(`{time}` - TIMESTAMP_NTZ '0001-01-01') div {_interval(gap)}")
+    return F.expr(f"(`{time}` - TIMESTAMP_NTZ '0001-01-01') div {interval(gap)}")
 
 
 def summarise_slots(
@@ -38,10 +39,14 @@ def summarise_slots(
 
 
 def link_slots(slots: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Add `run_start`, the first time of each slot's run. A pause of exactly `gap` splits."""
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(in_order)
-    own_start = F.when(pause < F.expr(_interval(gap)), None).otherwise(F.col("first_at"))
+    """Add `run_start`, the first time of each slot's run. A pause of exactly `gap` splits.
+
+    Whole runs may stand among the slots, and overlap them.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("first_at") - F.max("last_at").over(earlier)
+    own_start = F.when(pause < F.expr(interval(gap)), None).otherwise(F.col("first_at"))
     return slots.withColumn("run_start", own_start).withColumn(
         "run_start", F.max("run_start").over(in_order)
     )

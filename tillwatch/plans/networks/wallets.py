@@ -56,13 +56,14 @@ def wallet_rings(uses: DataFrame) -> DataFrame:
 
 def hops_from_cases(uses: DataFrame, members: DataFrame) -> DataFrame:
     """The fewest shared wallets between each account and one of `case_members`, and its case."""
-    origins = members.groupBy(F.col("account_pk").alias("node")).agg(
-        F.min("case_id").alias("label")
-    )
-    to_wallets = uses.selectExpr("account_pk AS src", "wallet AS dst")
-    to_accounts = uses.selectExpr("wallet AS src", "account_pk AS dst")
-    return nearest_origins([to_wallets, to_accounts], origins).toDF(
-        "account_pk", "hops", "nearest_case_id"
+    account, wallet = F.col("account_pk").cast("string"), F.concat(F.lit("@"), "wallet")
+    origins = members.groupBy(account.alias("node")).agg(F.min("case_id").alias("label"))
+    edges = uses.select(account, wallet).union(uses.select(wallet, account)).toDF("src", "dst")
+    return (
+        nearest_origins(edges, origins)
+        .where("steps % 2 = 0")
+        .selectExpr("try_cast(node AS bigint)", "int(steps div 2)", "label")
+        .toDF("account_pk", "hops", "nearest_case_id")
     )
 
 
@@ -119,6 +120,6 @@ def trace_to_risky_addresses(export: DataFrame, txns: DataFrame) -> DataFrame:
         .selectExpr("sent_to AS node", "sent_to AS label")
         .distinct()
     )
-    reached = nearest_origins([stage_table(backwards)], risky)
+    reached = nearest_origins(stage_table(backwards), risky)
     ours = txns.where(has_customer_wallet()).select("wallet").distinct()
     return reached.toDF("wallet", "hops", "risky_address").join(ours, "wallet")
