@@ -6,7 +6,10 @@ from datetime import date
 import pytest
 
 from tests.support import query, rows_of, sample_dir, stored_files
+from tests.test_sources import write_csv
+from tillwatch.functions.dates import working_days
 from tillwatch.plans.cash import deposits, jobs
+from tillwatch.plans.cash.discrepancies import MISCOUNT_TOLERANCE
 from tillwatch.sources.schemas import DEPOSIT_CELLS, SchemaError
 from tillwatch.sources.store import Store
 
@@ -59,7 +62,8 @@ def test_the_terminal_cell_can_be_matched_instead_of_the_notes(spark, make_table
         deposit_sheet=[dict(terminal="ATM-BT000001", settle_date="01/08/2024", amount="80")],
         **FLEET,
     )
-    assert jobs.reconcile_deposits(spark, data_dir, by_terminal=True).first().collection_id == 1
+    report = jobs.reconcile_deposits(spark, data_dir, None, [date(2024, 1, 8)], by_terminal=True)
+    assert report.first().collection_id == 1
 
 
 def test_loading_a_sheet_again_replaces_only_its_rows(spark, make_tables, tmp_path):
@@ -91,61 +95,137 @@ def test_cells_are_named_by_position(spark):
         deposits.name_cells(grid(15))
 
 
+def bag(machine: int, day: str, total: int | None, hundreds: int | None = None) -> dict:
+    summary = hundreds and f"cashbox = {{100={hundreds}}}"
+    return dict(machine_id=machine, collected_at=f"2024-{day}", total=total, summary=summary)
+
+
+def deposit(machine: int, day: str, amount: int, **cells: str) -> dict:
+    serials = dict.fromkeys(["terminal", "notes"], f"BT00000{machine}")
+    return serials | dict(settle_date=f"{day}/2024", amount=f"${amount}") | cells
+
+
+def test_a_week_may_span_two_csv_sheets(spark, make_tables, tmp_path):
+    sheets = {"January": deposit(1, "01/31", 80), "February": deposit(1, "02/01", 999)}
+    files = {
+        name: write_csv(tmp_path / f"{name}.csv", [DEPOSIT_CELLS, map(row.get, DEPOSIT_CELLS)])
+        for name, row in sheets.items()
+    }
+    data_dir = make_tables(collections=[bag(1, "01-30", 80)], **FLEET)
+    week = working_days(date(2024, 2, 1))
+    report = jobs.reconcile_deposits(spark, data_dir, None, week, files=files)
+    assert rows_of(report, "amount", "collection_id") == [(80, 1), (999, None)]
+    assert len(set(rows_of(jobs.deposit_sheet_load(spark, data_dir, files=files), "row_id"))) == 2
+
+
 def test_each_kind_of_discrepancy_is_explained(spark, make_tables):
-    bags = [(1, 5, 100), (2, 5, 200), (3, 1, 300), (4, 5, 400), (5, 4, 200), (5, 5, 310)]
-    bags += [(6, 5, 2000), (7, 5, 700), (8, 5, 800), (9, 5, 900), (2, 4, None)]
-    sheet = [
-        (1, 8, 100, "BT000001"),
-        (2, 8, 200, "?"),
-        (3, 28, 300, "BT000003"),
-        (4, 8, 380, "under 20"),
-        (5, 8, 510, "BT000005"),
-        (6, 8, 1500, "BT000006"),
-        (6, 9, 500, "BT000006"),
-        (9, 8, 700, "BT000009"),
-        (8, 8, 805, "BT000008"),
-        (1, 8, 105, "BT000001"),
-        (9, 8, 900, "BT000009"),
-        (2, 4, 700, "BT000002"),
+    data_dir = make_tables(
+        collections=[
+            bag(1, "01-05", 100),
+            bag(2, "01-05", 200),
+            bag(3, "01-01", 300),
+            bag(4, "01-05", 400),
+            bag(5, "01-04", 200),
+            bag(5, "01-05", 310),
+            bag(6, "01-05", 2000),
+            bag(7, "01-05", 700, hundreds=7),
+            bag(8, "01-05", 800),
+            bag(9, "01-05", 900),
+            bag(2, "01-04", None, hundreds=7),
+        ],
+        deposit_sheet=[
+            deposit(1, "1/8", 100),
+            deposit(2, "1/8", 200, notes="?"),
+            deposit(3, "1/28", 300),
+            deposit(4, "1/8", 380, notes="under 20"),
+            deposit(5, "1/8", 510),
+            deposit(6, "1/8", 1500),
+            deposit(6, "1/9", 500),
+            deposit(9, "1/8", 700, hundreds="7"),
+            deposit(8, "1/8", 805),
+            deposit(1, "1/8", 105),
+            deposit(9, "1/8", 900),
+            deposit(2, "1/4", 700),
+        ],
+        **FLEET,
+    )
+    found = jobs.deposit_discrepancy_resolution(spark, data_dir)
+    assert rows_of(found, "row_id", "explanation", "collection_id", "match_id", "difference") == [
+        (2, "mislabeled", 2, 2, 0),
+        (3, "settled_late", 3, 3, 0),
+        (4, "noted_miscount", 4, 4, -20),
+        (5, "merged", 5, 5, 0),
+        (5, "merged", 6, 5, 0),
+        (6, "split", 7, 6, 0),
+        (7, "split", 7, 6, 0),
+        (8, "other_machine", 8, 8, 0),
+        (9, "miscounted", 9, 9, 5),
+        (10, "unexplained", None, None, None),
+        (11, "outside_group", 10, 11, 0),
+        (12, "faulty_total", 11, 12, None),
     ]
+
+
+def test_the_search_has_no_limits_and_gives_no_bag_twice(spark, make_tables):
     data_dir = make_tables(
         collections=[
-            dict(machine_id=m, collected_at=f"2024-01-0{d}", total=t)
-            | dict(summary=f"cashbox = {{100={(t or 700) // 100}}}")
-            for m, d, t in bags
+            bag(1, "01-01", 300),
+            *(bag(2, f"01-0{n}", total) for n, total in enumerate([1000, 2000, 4000, 9000], 1)),
+            bag(3, "01-01", 7000),
+            bag(4, "01-01", 800),
+            bag(4, "01-02", 5000),
+            bag(5, "01-01", 600),
+            bag(5, "01-02", 600),
+            bag(6, "01-01", 450),
+            bag(7, "01-01", 12_345),
         ],
         deposit_sheet=[
-            dict(terminal=f"BT00000{m}", settle_date=f"1/{d}/2024", amount=f"${a}", notes=notes)
-            | dict(hundreds="7")
-            for m, d, a, notes in sheet
+            deposit(1, "3/21", 300),
+            deposit(2, "1/8", 7000),
+            *(deposit(3, "1/8", amount) for amount in [1000, 2000, 4000]),
+            deposit(4, "1/8", 805),
+            *[deposit(5, "1/8", 600, notes="?")] * 2,
+            *[deposit(6, "1/8", 450)] * 2,
+            deposit(8, "1/8", 12_345),
         ],
         **FLEET,
     )
     found = jobs.deposit_discrepancy_resolution(spark, data_dir)
-    shown = ("explanation", "collection_id", "second_collection_id", "other_row_id", "difference")
-    assert rows_of(found, "row_id", *shown) == [
-        (2, "mislabeled", 2, None, None, 0),
-        (3, "settled_late", 3, None, None, 0),
-        (4, "noted_miscount", 4, None, None, -20),
-        (5, "merged", 6, 5, None, 0),
-        (6, "split", 7, None, 7, 0),
-        (7, "split", 7, None, 6, 0),
-        (8, "other_machine", 8, None, None, 0),
-        (9, "miscounted", 9, None, None, 5),
-        (10, "unexplained", None, None, None, None),
-        (11, "outside_group", 10, None, None, 0),
-        (12, "faulty_total", 11, None, None, None),
+    assert rows_of(found, "row_id", "explanation", "collection_id", "days_to_settle") == [
+        (1, "settled_late", 1, 80),
+        *[(2, "merged", 2, 7), (2, "merged", 3, 6), (2, "merged", 4, 5)],
+        *[(3, "split", 6, 7), (4, "split", 6, 7), (5, "split", 6, 7)],
+        (6, "miscounted", 7, 7),
+        *[(7, "mislabeled", 10, 6), (8, "mislabeled", 9, 7)],
+        *[(10, "unexplained", None, None), (11, "unexplained", None, None)],
+    ]
+
+
+def test_the_cash_room_may_get_several_things_wrong_at_once(spark, make_tables):
+    sealed = dict(location="Deli", revenue_date="1/3/2024", bag="77")
+    data_dir = make_tables(
+        machines=[dict(machine_no="BT000001", label="Deli"), dict(machine_no="BT000002")],
+        collections=[bag(1, "01-01", 3000), bag(1, "01-02", 1000), bag(1, "01-03", 2000)],
+        deposit_sheet=[deposit(1, "1/4", 1000)],
+        courier_sheet=[deposit(2, "5/1", amount, **sealed) for amount in (4000, 1400, 1400)],
+    )
+    found = jobs.courier_discrepancy_resolution(spark, data_dir)
+    assert rows_of(found, "row_id", "explanation", "collection_id", "difference") == [
+        *((row_id, "merged_and_split", bag_id, 400) for row_id in (1, 2) for bag_id in (1, 3)),
+        (3, "repeated_row", None, None),
     ]
 
 
-def test_every_unmatched_deposit_gets_ranked_suggestions(spark, any_dir):
+def test_every_unmatched_deposit_is_examined_and_no_bag_is_shared(spark, any_dir):
     found = jobs.deposit_discrepancy_resolution(spark, any_dir).toPandas()
     unmatched = query(any_dir, "SELECT row_id FROM {{stream_deposit_matches}} WHERE n_matches = 0")
-    assert set(found.row_id) == {row_id for (row_id,) in unmatched}
-    for _, suggestions in found.groupby("row_id"):
-        assert sorted(suggestions["rank"]) == list(range(1, len(suggestions) + 1))
-    inexact = ["faulty_total", "noted_miscount", "miscounted", "unexplained"]
-    exact = found[~found.explanation.isin(inexact)]
-    assert (exact.difference == 0).all() and (exact.days_to_settle >= 0).all()
+    assert set(found.row_id) >= {row_id for (row_id,) in unmatched}
+    assert not found.duplicated(["row_id", "collection_id"]).any()
+    for item in ("row_id", "collection_id"):
+        assert (found.groupby(item).match_id.nunique() <= 1).all()
+    exact = found[found.explanation.isin(["mislabeled", "settled_late", "other_machine"])]
+    assert (exact.difference == 0).all() and not (found.days_to_settle < 0).any()
+    sums = found[found.explanation.isin(["merged", "split", "miscounted"])]
+    assert (sums.difference.abs() <= MISCOUNT_TOLERANCE).all()
     if any_dir == sample_dir("sf0.01"):
         assert (found.explanation == "unexplained").sum() < len(unmatched) / 4

@@ -76,11 +76,11 @@ def classify_rows(sheet: DataFrame) -> DataFrame:
 
 
 def usable_deposits(sheet: DataFrame) -> DataFrame:
-    """The rows that `classify_rows` finds 'ok', typed, with their banknote cells still as text."""
+    """The rows that `classify_rows` finds 'ok', typed, with their other cells still as text."""
     return (
         sheet.where(~is_provisional() & ~has_excluded_note())
         .withColumn("typed", _once(_typed_cells()))
-        .select("row_id", "sheet", "typed.*", *BANKNOTES)
+        .select("row_id", "sheet", "typed.*", "location", "revenue_date", "bag", *BANKNOTES)
         .dropna(subset=["settle_date", "amount"])
     )
 

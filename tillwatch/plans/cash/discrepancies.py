@@ -1,211 +1,308 @@
 """Explanations for deposits that match no collection, which accountants would seek by hand.
 
-Each explanation is a key that a deposit and a collection would have in common if it were true.
-One as-of join then finds, for every deposit and key, the latest collection that is still open.
+The portions of one sealed bag are first added up into a lot. Lots and collections of one serial
+and amount are paired off. For those left open, every rule proposes what it can, and the most
+convincing proposals that share no lot and no collection are kept.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import parse_us_date
 from tillwatch.functions.money import CASH_TOTAL, or_zero
-from tillwatch.functions.text import capture, extract_serial
+from tillwatch.functions.text import capture, extract_serial, whole_match
 from tillwatch.operators import ordered
-from tillwatch.operators.asof import asof_join
-from tillwatch.operators.groups import join_back
+from tillwatch.operators.groups import attach_totals, join_back, spread_join, varies
+from tillwatch.operators.matching import best_disjoint, pair_with_latest
 from tillwatch.plans.cash.deposits import BANKNOTES, banknote_count
 from tillwatch.policy import SETTLEMENT_DAYS
-from tillwatch.session import checkpoint
+from tillwatch.session import stage_table
 
-LATE_SETTLEMENT_DAYS = 60
+# The largest difference that counts as a miscount, at the bank and in the courier's cash room.
 MISCOUNT_TOLERANCE = 100
+COURIER_TOLERANCE = 500
+
 UNEXPLAINED = "unexplained"
+REPEATED = "repeated_row"
 
+# What a proposal can say, from the most to the least convincing.
+EXPLANATIONS = (
+    "exact",
+    "faulty_total",
+    "noted_miscount",
+    "merged",
+    "split",
+    "other_machine",
+    "miscounted",
+)
 
-class Rule(NamedTuple):
-    """An explanation, as SQL: the key that a deposit seeks, and the one that a collection offers.
 
-    `before` and `after` are a row's open neighbours at its machine. `split_with` names the one
-    that shares a collection with the deposit, `merged_with` the one that shares a deposit with the
-    collection.
-    """
+class KeyRule(NamedTuple):
+    """An explanation, as SQL: the values that a lot seeks, and those that a collection offers."""
 
     explanation: str
-    sought: str
-    offered: str
-    offered_if: str = "is_expected"
-    split_with: str | None = None
-    merged_with: str | None = None
-
-
-# From the most to the least convincing.
-RULES = (
-    # The amount is right, at the machine in the terminal cell or garbled notes. Beyond the days
-    # that the bank may take, this is reported as "settled_late".
-    Rule("mislabeled", "serial, amount", "serial, amount"),
-    # The machine is not listed as one whose cash goes to this bank.
-    Rule("outside_group", "serial, amount", "serial, amount", "NOT in_group"),
+    sought: tuple[str, ...]
+    offered: tuple[str, ...]
+
+
+EXACT = KeyRule("exact", ("serial", "amount"), ("serial", "if(amount > 0, amount, NULL)"))
+KEY_RULES = (
+    EXACT,
     # The machine's own total is missing or wrong, but its banknotes add up to the deposit.
-    Rule("faulty_total", "serial, amount", "serial, counted", "NOT amount <=> counted"),
+    KeyRule("faulty_total", ("serial", "amount"), ("serial", "nullif(counted, amount)")),
     # The amount is right after the bank's own note, such as "over 20".
-    Rule("noted_miscount", "serial, amount - surplus", "serial, amount"),
-    Rule("merged", "serial, amount", "serial, amount + before.amount", merged_with="before"),
-    Rule("split", "serial, amount + before.amount", "serial, amount", split_with="before"),
-    Rule("split", "serial, amount + after.amount", "serial, amount", split_with="after"),
+    KeyRule("noted_miscount", ("serial", "amount - surplus"), ("serial", "amount")),
     # Some other machine gave just these banknotes.
-    Rule("other_machine", "banknotes, amount", "banknotes, amount"),
-    # The machine's latest open collection, if it is within the tolerance.
-    Rule("miscounted", "serial", "serial"),
+    KeyRule("other_machine", ("banknotes", "amount"), ("banknotes", "amount")),
 )
 
 
 def explain_deposits(
     deposits: DataFrame, collections: DataFrame, tolerance: int = MISCOUNT_TOLERANCE
 ) -> DataFrame:
-    """Ranked suggestions from `fleet_collections` for each of `usable_deposits` without a match.
+    """For `usable_deposits` without a plain match of their own, their `fleet_collections`.
 
-    `collected` is what the suggested collections reported, and `difference` what the bank credited
-    beyond that. `second_collection_id` is set for a merged bag and `other_row_id` for a split
-    one. A deposit without a suggestion gets one row saying `UNEXPLAINED`. Suggestions are made
-    for each deposit on its own, so two deposits may be offered the same collection.
+    There is a row per deposit and collection. Rows with one `match_id` belong together:
+    `n_deposits` stand for `n_collections`, which reported `collected`, and `difference` was
+    credited beyond that. No collection is in two matches.
+
+    `explanation` is one of `EXPLANATIONS`, where an exact match says what kept it from being
+    plain: 'outside_group', 'settled_late' or 'mislabeled'. A deposit without collections is a
+    `REPEATED` copy of an earlier row with its seal number, or `UNEXPLAINED`.
     """
-    deposits, collections = _open_items(deposits, collections)
-    sought, offered = checkpoint(_sought(deposits)), checkpoint(_offered(collections))
-    is_late = f"days_to_settle > {SETTLEMENT_DAYS}"
-    may_be_late = f"explanation = 'mislabeled' AND days_to_settle <= {LATE_SETTLEMENT_DAYS}"
-    # A deposit has at most one suggestion per rule, which bounds these windows.
-    same_deposit = Window.partitionBy("row_id").orderBy("rule")
-    same_bag = Window.partitionBy("row_id", "collection_id")
-    suggestions = (
-        asof_join(sought, offered, ["key", "rule"], "day", "row_id")
-        .select("row_id", "day", "rule", "explanation", "other_row_id", "credited", "bag.*")
-        .withColumn("days_to_settle", F.datediff("day", F.to_date("collected_at")))
-        .withColumn("difference", F.expr("credited - collected"))
-        .where(f"NOT {is_late} OR ({may_be_late})")
-        .where(F.expr("explanation <> 'miscounted'") | (F.abs("difference") <= tolerance))
-        .withColumn("explanation", F.expr(f"if({is_late}, 'settled_late', explanation)"))
-        .withColumn("best_rule", F.min("rule").over(same_bag))
-        .where("rule = best_rule")
-        .withColumn("rank", F.row_number().over(same_deposit))
+    rows, bags = _read_deposits(deposits), _read_collections(collections)
+    lots = stage_table(_lots(rows))
+    exact = stage_table(_by_keys(lots, bags, [EXACT]))
+    open_bags = stage_table(_without(bags, exact, "bags"))
+    open_lots = stage_table(_locate(_without(lots, exact, "lots"), open_bags))
+    proposals = _by_keys(open_lots, open_bags, KEY_RULES).unionByName(
+        _by_sums(open_lots, open_bags, tolerance)
     )
-    return deposits.join(suggestions.drop("day"), "row_id", "left").selectExpr(
-        "row_id",
-        "day AS settle_date",
-        "serial",
-        "amount",
-        "coalesce(rank, 1) AS rank",
-        f"coalesce(explanation, '{UNEXPLAINED}') AS explanation",
-        "collection_id",
-        "second_collection_id",
-        "other_row_id",
-        "collected",
-        "difference",
-        "days_to_settle",
+    # Exact sums come first, then those in time. Sizes count only by their order of magnitude.
+    cost = F.struct(
+        F.expr("explanation IN ('merged', 'split', 'miscounted') AND credited <> collected"),
+        F.expr(f"age > {SETTLEMENT_DAYS}"),
+        F.array_position(F.lit(list(EXPLANATIONS)), F.col("explanation")),
+        F.expr("int(log2(1 + abs(credited - collected)))"),
+        F.expr("int(log2(1 + age))"),
     )
+    members = F.expr("transform(lots, id -> 'lot ' || id) || transform(bags, id -> 'bag ' || id)")
+    return _report(rows, bags, exact.unionByName(best_disjoint(proposals, members, cost)))
 
 
-def _open_items(deposits: DataFrame, collections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deposits and collections without a counterpart of their serial and amount in time."""
-    key = ["serial", "amount", "day"]
-    deposits = checkpoint(deposits.selectExpr("*", "notes AS serial", "settle_date AS day"))
-    collections = collections.selectExpr(
-        "*", "to_date(collected_at) AS day", "(in_group AND amount > 0) IS TRUE AS is_expected"
-    )
-    days = Window.partitionBy("serial", "amount").orderBy(F.unix_date("day"))
-    counterparts = checkpoint(
-        deposits.selectExpr(*key, "true AS is_deposit")
-        .union(collections.where("is_expected").selectExpr(*key, "false"))
-        .groupBy(*key)
-        .agg(F.expr("any(is_deposit) AS banked"), F.expr("any(NOT is_deposit) AS collected"))
-        .select(
-            *key,
-            F.max("collected").over(days.rangeBetween(-SETTLEMENT_DAYS, 0)).alias("collected"),
-            F.max("banked").over(days.rangeBetween(0, SETTLEMENT_DAYS)).alias("banked"),
-        )
-    )
-    deposits = join_back(deposits, counterparts.where("collected"), key, "left_anti")
-    collections = join_back(collections, counterparts.where("banked"), key, "left_anti")
-    return checkpoint(_read_deposits(deposits)), checkpoint(_read_collections(collections))
+def unclaimed_collections(deposits: DataFrame, collections: DataFrame) -> DataFrame:
+    """The `fleet_collections` that pairing with `deposits` by serial and amount leaves over."""
+    exact = _by_keys(_lots(_read_deposits(deposits)), _read_collections(collections), [EXACT])
+    claimed = exact.select(F.explode("bags").alias("collection_id"))
+    return collections.join(claimed, "collection_id", "left_anti")
 
 
 def _read_deposits(deposits: DataFrame) -> DataFrame:
-    """What the cells suggest: the likeliest `serial`, a noted `surplus` and the `banknotes`."""
+    """What the cells suggest, and the `lot` of each row. What they do not say is null."""
     noted = capture("notes", r"(?i)\A *(?:over|under) +([0-9]{1,9})\b").try_cast("int")
-    return deposits.select(
+    counts = F.array(*map(banknote_count, BANKNOTES))
+    is_counted = F.forall(counts, F.isnotnull) & (F.array_max(counts) > 0)
+    pickup = parse_us_date("revenue_date")
+    rows = deposits.select(
         "row_id",
-        "day",
+        "settle_date",
         "amount",
+        "notes",
+        "location",
         F.coalesce(extract_serial(F.upper("notes")), "terminal").alias("serial"),
         F.when(F.col("notes").rlike(r"(?i)\A *over"), noted).otherwise(-noted).alias("surplus"),
-        F.array(*map(banknote_count, BANKNOTES)).alias("banknotes"),
+        F.when(is_counted, counts).alias("banknotes"),
+        F.when(pickup <= F.col("settle_date"), pickup).alias("pickup"),
+        F.coalesce(whole_match(F.trim("bag"), "[0-9]+"), F.expr("'row ' || row_id")).alias("seal"),
+    )
+    rows, sealed_bag = stage_table(rows), ["seal", "location", "pickup"]
+    same_cells = [*sealed_bag, "settle_date", "amount", "notes"]
+    firsts = rows.groupBy(*same_cells).agg(F.min("row_id").alias("first_copy"))
+    in_lots = attach_totals(rows, sealed_bag, lot=F.min("row_id"))
+    return stage_table(join_back(in_lots, firsts, same_cells))
+
+
+def _lots(rows: DataFrame) -> DataFrame:
+    """One row per sealed bag. Its `day` is that of the pickup or, failing that, of settling."""
+    return (
+        rows.where("row_id = first_copy")
+        .groupBy(F.col("lot").alias("id"), "location", "pickup")
+        .agg(
+            F.expr("coalesce(pickup, min(settle_date)) AS day"),
+            F.mode("serial", deterministic=True).alias("serial"),
+            F.sum("amount").cast(CASH_TOTAL).alias("amount"),
+            F.sum("surplus").alias("surplus"),
+            F.expr("if(count(*) = 1, min(banknotes), NULL) AS banknotes"),
+            F.expr("any(NOT notes <=> serial) AS is_doubtful"),
+        )
     )
 
 
 def _read_collections(collections: DataFrame) -> DataFrame:
-    """Replace the summary by the `banknotes` in the cash box and their `counted` value."""
-    counts = [
-        or_zero(capture("cashbox", rf"\b{value}=([0-9]+)").try_cast("int"))
-        for value in BANKNOTES.values()
-    ]
+    """Each collection with the `banknotes` of its cash box and their `counted` value, if known."""
+    box = capture("summary", r"cashbox = \{([^{}]*)\}")
+    counts = F.array(
+        *(or_zero(capture("box", rf"\b{n}=([0-9]+)").try_cast("int")) for n in BANKNOTES.values())
+    )
     worth = " + ".join(f"banknotes[{n}] * {value}" for n, value in enumerate(BANKNOTES.values()))
-    return (
-        collections.withColumn("cashbox", capture("summary", r"cashbox = \{([^{}]*)"))
-        .withColumn("banknotes", F.array(*counts))
-        .withColumn("counted", F.expr(worth).cast(CASH_TOTAL))
-        .drop("summary", "cashbox")
+    return stage_table(
+        collections.withColumn("box", box)
+        .withColumn("banknotes", F.when(F.array_max(counts) > 0, counts))
+        .selectExpr(
+            "collection_id AS id",
+            "serial",
+            "label",
+            "collected_at",
+            "to_date(collected_at) AS day",
+            f"CAST(amount AS {CASH_TOTAL}) AS amount",
+            "banknotes",
+            f"CAST({worth} AS {CASH_TOTAL}) AS counted",
+            "in_group",
+        )
     )
 
 
-def _with_neighbours(rows: DataFrame, keys: list[str], order: list[str], days: int) -> DataFrame:
-    """Add `before` and `after`: the `id` and `amount` of the adjacent rows within `days`."""
-    item = F.expr(f"struct({order[-1]} AS id, amount, day)")
-    rows = ordered.scan(
-        rows, keys, order, before=ordered.previous(item), after=ordered.following(item)
+def _without(items: DataFrame, matches: DataFrame, side: str) -> DataFrame:
+    return items.join(matches.select(F.explode(side).alias("id")), "id", "left_anti")
+
+
+def _locate(lots: DataFrame, bags: DataFrame) -> DataFrame:
+    """Check each lot's pickup against the open collections.
+
+    If its machine has none that day, and just one machine at its shop has, it takes that serial.
+    If neither, the pickup day is not relied on.
+    """
+    visits = bags.selectExpr("serial", "day AS pickup", "true AS was_visited").distinct()
+    shops = (
+        bags.where("label <> ''")
+        .groupBy(F.col("label").alias("location"), F.col("day").alias("pickup"))
+        .agg(F.when(~varies("serial"), F.min("serial")).alias("shop_serial"))
     )
-    near = {
-        side: F.expr(f"if(abs(datediff(day, {side}.day)) <= {days}, {side}, NULL)")
-        for side in ("before", "after")
-    }
-    return rows.withColumns(near)
+    checked = join_back(lots, visits, ["serial", "pickup"], "left")
+    return join_back(checked, shops, ["location", "pickup"], "left").withColumns(
+        {
+            "serial": F.expr("if(was_visited, serial, coalesce(shop_serial, serial))"),
+            "pickup": F.expr("if(was_visited OR shop_serial IS NOT NULL, pickup, NULL)"),
+        }
+    )
+
 
+def _by_keys(lots: DataFrame, bags: DataFrame, rules: list[KeyRule]) -> DataFrame:
+    """Under each rule, each lot with the latest free collection that has the values it seeks."""
 
-def _key(parts: str) -> str:
-    """SQL for the listed values as one text, which is null if any of them is."""
-    return " || '|' || ".join(f"string({part})" for part in parts.split(", "))
+    def keyed(items: DataFrame, side: str, item: str) -> DataFrame:
+        keys = (" || '|' || ".join(f"string({x})" for x in getattr(rule, side)) for rule in rules)
+        by_rule = ", ".join(f"'{rule.explanation}', {key}" for rule, key in zip(rules, keys))
+        listed = f"explode(map({by_rule})) AS (explanation, key)"
+        return items.selectExpr("day AS time", item, listed).where("key IS NOT NULL")
 
+    return pair_with_latest(
+        keyed(lots, "sought", "struct(is_doubtful, id, amount, day) AS request"),
+        keyed(bags, "offered", "struct(in_group, collected_at, id, amount, day) AS offer"),
+        ["key", "explanation"],
+    ).selectExpr(
+        "explanation",
+        "array(request.id) AS lots",
+        "array(offer.id) AS bags",
+        "request.amount AS credited",
+        "offer.amount AS collected",
+        "datediff(request.day, offer.day) AS age",
+    )
 
-def _way(number: int, key: str, partner: str | None) -> str:
-    """SQL for a row under one rule: its key, its `partner`'s id and the `total` of the two."""
-    partner_id, extra = (f"{partner}.id", f"{partner}.amount") if partner else ("NULL", "0")
-    total = f"CAST(amount + {extra} AS {CASH_TOTAL})"
-    return f"struct({number} AS rule, {key} AS key, bigint({partner_id}) partner, {total} AS total)"
 
+def _by_sums(lots: DataFrame, bags: DataFrame, tolerance: int) -> DataFrame:
+    """Miscounts, and merges and splits of any number of a machine's successive open items.
 
-def _sought(deposits: DataFrame) -> DataFrame:
-    """For each deposit and rule, the key of the collection that would bear the rule out."""
-    ways = [_way(number, _key(rule.sought), rule.split_with) for number, rule in enumerate(RULES)]
+    A lot meets the open collections of its pickup day or, without one, all earlier ones. From each
+    meeting, running sums tell in one lookup whether a run of collections that ends there adds up to
+    the lot, or a run of lots that starts there to the collection. A run may be miscounted as well
+    only if the pickup day bears it out.
+    """
+
+    def queued(items: DataFrame, name: str, *order: object) -> DataFrame:
+        sums = {"place": ordered.row_number(), "through": ordered.running_sum("amount")}
+        numbered = ordered.scan(items.where("amount > 0"), ["serial"], [*order, "id"], **sums)
+        item = F.struct("id", "day", "amount", "place", "through").alias(name)
+        return stage_table(numbered.select("serial", "pickup", item))
+
+    lots = queued(lots.where("serial IS NOT NULL"), "lot", "day")
+    bags = queued(bags.withColumn("pickup", F.col("day")), "bag", F.desc("collected_at"))
+    on_any_day = bags.withColumn("pickup", F.explode(F.array("pickup", F.lit(None))))
+    meetings = spread_join(lots, on_any_day, ["serial", "pickup"]).where("bag.day <= lot.day")
+    meetings = meetings.withColumn("age", F.expr("datediff(lot.day, bag.day)"))
+    width = 2 * tolerance + 1
+
+    def runs(queue: DataFrame, part: str, whole: str) -> DataFrame:
+        """Runs of `queue` from the item `part` on whose `total` is about the amount of `whole`."""
+        ends = queue.selectExpr("serial", f"{part} AS end", f"{part}.through div {width} AS bucket")
+        ids = queue.selectExpr("serial", f"{part}.place", f"{part}.id")
+        buckets = f"sequence((goal - {tolerance}) div {width}, (goal + {tolerance}) div {width})"
+        return (
+            meetings.where(f"{whole}.amount > {part}.amount")
+            .withColumn("goal", F.expr(f"{part}.through - {part}.amount + {whole}.amount"))
+            .withColumn("bucket", F.explode(F.expr(buckets)))
+            .join(ends, ["serial", "bucket"])
+            .where(f"abs(end.through - goal) <= if(pickup IS NULL, 0, {tolerance})")
+            .where(f"end.place > {part}.place")
+            .withColumn("place", F.explode(F.sequence(f"{part}.place", "end.place")))
+            .join(ids, ["serial", "place"])
+            .withColumn("total", F.expr(f"{whole}.amount + end.through - goal"))
+            .groupBy(part, whole, "total", "age")
+            .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        )
+
+    merged = ["'merged'", "array(lot.id)", "ids", "lot.amount", "total", "age"]
+    split = ["'split'", "ids", "array(bag.id)", "total", "bag.amount", "age"]
+    miscount = ["'miscounted'", "array(lot.id)", "array(bag.id)", "lot.amount", "bag.amount", "age"]
     return (
-        _with_neighbours(deposits, ["serial"], ["day", "row_id"], SETTLEMENT_DAYS)
-        .selectExpr("row_id", "day", f"inline(array({', '.join(ways)}))")
-        .where("key IS NOT NULL")
-        .withColumn("explanation", F.get(F.lit([rule.explanation for rule in RULES]), "rule"))
-        .withColumnsRenamed({"total": "credited", "partner": "other_row_id"})
+        meetings.where(f"abs(lot.amount - bag.amount) <= {tolerance}")
+        .selectExpr(*miscount)
+        .union(runs(bags, "bag", "lot").selectExpr(*merged))
+        .union(runs(lots, "lot", "bag").selectExpr(*split))
+        .toDF("explanation", "lots", "bags", "credited", "collected", "age")
     )
 
 
-def _offered(collections: DataFrame) -> DataFrame:
-    """For each rule, key and day, the latest collection that answers to it, as `bag`."""
-    ways = [
-        _way(number, f"if({rule.offered_if}, {_key(rule.offered)}, NULL)", rule.merged_with)
-        for number, rule in enumerate(RULES)
-    ]
-    in_order = ["collected_at", "collection_id"]
-    bag = "struct(collected_at, collection_id, partner AS second_collection_id, total AS collected)"
+def _report(rows: DataFrame, bags: DataFrame, matches: DataFrame) -> DataFrame:
+    by_lot = matches.select("*", F.explode("lots").alias("lot"))
+    matched = stage_table(
+        rows.where("row_id = first_copy")
+        .join(by_lot, "lot")
+        .withColumns({"match_id": F.array_min("lots"), "n_collections": F.size("bags")})
+        .drop("lots")
+    )
+    machine = bags.selectExpr("id AS collection_id", "serial AS machine_no", "day", "in_group")
+    explanation = f"""CASE
+        WHEN n_deposits > 1 THEN if(n_collections > 1, 'merged_and_split', 'split')
+        WHEN explanation <> 'exact' THEN explanation
+        WHEN NOT in_group THEN 'outside_group'
+        WHEN days_to_settle > {SETTLEMENT_DAYS} THEN 'settled_late'
+        WHEN notes <> machine_no THEN 'mislabeled'
+        ELSE 'plain' END"""
+    explained = (
+        attach_totals(matched, ["match_id"], n_deposits=F.count("*"))
+        .withColumn("collection_id", F.explode("bags"))
+        .join(machine, "collection_id")
+        .withColumn("days_to_settle", F.datediff("settle_date", "day"))
+        .selectExpr(
+            "row_id",
+            f"{explanation} AS explanation",
+            "collection_id",
+            "machine_no",
+            "match_id",
+            "n_deposits",
+            "n_collections",
+            "collected",
+            "credited - collected AS difference",
+            "days_to_settle",
+        )
+    )
+    otherwise = F.expr(f"if(row_id > first_copy, '{REPEATED}', '{UNEXPLAINED}')")
     return (
-        _with_neighbours(collections, ["serial", "is_expected"], in_order, LATE_SETTLEMENT_DAYS)
-        .selectExpr(*in_order, "day", f"inline(array({', '.join(ways)}))")
-        .where("key IS NOT NULL")
-        .groupBy("key", "rule", "day")
-        .agg(F.expr(f"max({bag}) AS bag"))
+        rows.join(explained, "row_id", "left")
+        .withColumn("explanation", F.coalesce("explanation", otherwise))
+        .where("explanation <> 'plain'")
+        .select("row_id", "settle_date", "serial", "amount", *explained.columns[1:])
     )

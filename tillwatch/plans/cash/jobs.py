@@ -1,29 +1,26 @@
 """Entry points for cash operations."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import or_today, working_days
 from tillwatch.plans.cash import deposits, discrepancies, machines, pickups, reconcile
-from tillwatch.policy import BANK_GROUP, REPORT_DATE
+from tillwatch.policy import BANK_GROUP
 from tillwatch.session import checkpoint
 from tillwatch.sources.schemas import DEPOSIT_CELLS
 from tillwatch.sources.sheets import read_sheets_by_position
 from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.sources.tables import read_table, read_tables
 
-# Monday to Friday of the report date's week.
-SETTLE_DATES = tuple(REPORT_DATE + timedelta(day - REPORT_DATE.weekday()) for day in range(5))
-
 DEPOSITS = Table("deposits", partition="sheet")
 UNREADABLE_DEPOSITS = Table("unreadable_deposits", partition="sheet")
 RECONCILIATION = Table(
     "reconciliation", partition="replace(settle_date, '/', '.')", order=("row_id", "collection_id")
 )
 
-_COLLECTION_TABLES = ("collections", "machines", "machine_groups")
-
 
 def deposit_sheet_load(
     spark: SparkSession,
@@ -52,16 +49,19 @@ def reconcile_deposits(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settle_dates: Sequence[date] = SETTLE_DATES,
+    settle_dates: Sequence[date] | None = None,
     group_id: int = BANK_GROUP,
     by_terminal: bool = False,
     files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Match a week's deposits with our collections, and store one report per settle date.
 
-    `files`, CSV exports given by sheet name, take the place of the `deposit_sheet` table.
+    The dates default to Monday to Friday of this week. `files`, CSV exports given by sheet name,
+    take the place of the `deposit_sheet` table.
     """
-    inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
+    if settle_dates is None:
+        settle_dates = working_days(date.today())
+    inputs = read_tables(spark, data_dir, *pickups.COLLECTION_TABLES)
     records = pickups.collection_records(*inputs, group_id)
     sheet = _sheet(spark, data_dir, files)
     report = reconcile.reconcile_deposits(sheet, records, settle_dates, by_terminal)
@@ -78,7 +78,7 @@ def recent_collections(
 
     Only collections that took cash out are listed, once for each row of group membership.
     """
-    inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
+    inputs = read_tables(spark, data_dir, *pickups.COLLECTION_TABLES)
     return pickups.latest_records(pickups.collection_records(*inputs, group_id), count)
 
 
@@ -91,7 +91,7 @@ def deposit_collection_pairing(
     'paired', 'no_collection' or 'no_deposit'; the last is cash that may never have reached the
     bank.
     """
-    inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
+    inputs = read_tables(spark, data_dir, *pickups.COLLECTION_TABLES)
     collections = pickups.bank_collections(*inputs, group_id)
     return reconcile.pair_in_order(_deposits(spark, data_dir), collections)
 
@@ -111,15 +111,31 @@ def deposit_discrepancy_resolution(
     group_id: int = BANK_GROUP,
     tolerance: int = discrepancies.MISCOUNT_TOLERANCE,
 ) -> DataFrame:
-    """For each unmatched deposit, the collections that would explain it, likeliest first.
+    """For each deposit without a collection of its own, the collections that best explain it.
 
-    One row per deposit and suggestion. `discrepancies.RULES` lists the explanations tried.
+    One row per deposit and collection, and no collection explains two things.
+    `discrepancies.explain_deposits` tells the explanations and the columns.
     """
-    inputs = read_tables(spark, data_dir, *_COLLECTION_TABLES)
+    inputs = read_tables(spark, data_dir, *pickups.COLLECTION_TABLES)
     collections = pickups.fleet_collections(*inputs, group_id)
     return discrepancies.explain_deposits(_deposits(spark, data_dir), collections, tolerance)
 
 
+def courier_discrepancy_resolution(
+    spark: SparkSession, data_dir: str, tolerance: int = discrepancies.COURIER_TOLERANCE
+) -> DataFrame:
+    """The same as `deposit_discrepancy_resolution`, for the sheets of the courier's cash room.
+
+    The cash room may get any collection that the bank's sheets do not account for. It often counts
+    several as one, or credits one in portions, and notes neither.
+    """
+    fleet = pickups.fleet_collections(*read_tables(spark, data_dir, *pickups.COLLECTION_TABLES))
+    left_over = discrepancies.unclaimed_collections(_deposits(spark, data_dir), fleet)
+    credited = deposits.usable_deposits(read_table(spark, data_dir, "courier_sheet"))
+    expected = left_over.withColumn("in_group", F.lit(True))
+    return discrepancies.explain_deposits(credited, expected, tolerance)
+
+
 def deposit_note_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits whose counted banknotes do not add up to the amount credited.
 
@@ -151,14 +167,14 @@ def collection_cash_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncollected_cash(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, report_date: date | None = None
 ) -> DataFrame:
     """The cash that should be in every machine on the report date, for planning courier visits.
 
     One row per registered machine, with its completed buys since it was last emptied.
     """
     inputs = read_tables(spark, data_dir, "machines", "collections", "txns")
-    return machines.uncollected_cash(*inputs, report_date)
+    return machines.uncollected_cash(*inputs, or_today(report_date))
 
 
 def month_number_activity(
@@ -168,7 +184,8 @@ def month_number_activity(
 
     One row per serial and year. The season includes both month numbers.
     """
-    inputs = read_tables(spark, data_dir, "txns", "machines")
+    season = range(first_month, last_month + 1)
+    inputs = read_tables(spark, data_dir, "txns", "machines", month_numbers=season)
     return machines.seasonal_activity(*inputs, first_month, last_month)
 
 

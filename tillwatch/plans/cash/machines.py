@@ -30,14 +30,21 @@ def collection_cash_variance(collections: DataFrame, txns: DataFrame) -> DataFra
     emptyings = ordered.scan(
         totals, ["machine_id"], ["collected_at"], previous_at=ordered.previous("collected_at")
     )
-    buys = txns.where(is_completed_buy() & F.isnotnull("machine_id")).select(
-        "machine_id", "txn_time", "txn_id", "cash"
+    buys = txns.where(is_completed_buy() & F.isnotnull("machine_id")).selectExpr(
+        "machine_id", "txn_time", "cash", "to_date(txn_time) AS day"
+    )
+    # Only on a day with an emptying does the time of a buy matter, so other days are one row each.
+    visits = records.selectExpr("machine_id", "to_date(collected_at) AS day", "true AS was_emptied")
+    buys = (
+        join_back(buys, visits.distinct(), ["machine_id", "day"], "left")
+        .groupBy("machine_id", F.expr("if(was_emptied, txn_time, day) AS txn_time"))
+        .agg(F.count("*").alias("n_buys"), F.sum("cash").alias("cash"))
     )
     times = records.selectExpr(*emptying, "collected_at AS txn_time").distinct()
     intake = (
-        asof_join(buys, times, ["machine_id"], "txn_time", "txn_id", forward=True)
+        asof_join(buys, times, ["machine_id"], "txn_time", "n_buys", forward=True)
         .groupBy(*emptying)
-        .agg(F.count("*").alias("n_buys"), F.sum("cash").alias("expected"))
+        .agg(F.sum("n_buys").alias("n_buys"), F.sum("cash").alias("expected"))
     )
     return (
         emptyings.join(intake, emptying, "left")
@@ -82,10 +89,12 @@ def seasonal_activity(
     """Each serial's transactions, customers and cash in a range of month numbers, year by year."""
     return (
         txns.where(F.month("txn_time").between(first_month, last_month))
+        .groupBy("machine_id", "account_pk", F.year("txn_time").alias("txn_year"))
+        .agg(F.count("*").alias("n_txns"), F.sum("cash").alias("cash"))
         .join(machines, "machine_id")
-        .groupBy("machine_no", F.year("txn_time").alias("txn_year"))
+        .groupBy("machine_no", "txn_year")
         .agg(
-            F.count("*").alias("n_txns"),
+            F.sum("n_txns").alias("n_txns"),
             F.count_distinct("account_pk").alias("n_accounts"),
             cash_sum_or_null("cash").alias("total_cash"),
         )

@@ -11,6 +11,7 @@ from tillwatch.policy import BANK_GROUP
 # How a summary ends when only the cash box held notes.
 EMPTY_COMPARTMENTS = ", dispenser_reject = {}, recycler_missing = {}, recycler_unknown = {}"
 RECENT_COLLECTIONS = 5000
+COLLECTION_TABLES = ("collections", "machines", "machine_groups")
 
 _COMPARTMENT = r"(?<![a-z_])[a-z_]++ = \{[^{}]++\}"
 _ENTRY = r"(?<=[{,]) *+([0-9]{1,6}=[0-9]{1,9}) *+(?=[,}])"
@@ -37,6 +38,7 @@ def fleet_collections(
     return join_back(known, members.distinct(), ["machine_id"], "left").selectExpr(
         "collection_id",
         "machine_no AS serial",
+        "label",
         "total AS amount",
         "collected_at",
         "summary",

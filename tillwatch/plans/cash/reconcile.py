@@ -47,7 +47,7 @@ def reconcile_deposits(
     record = F.when(F.col("notes") == UNIDENTIFIED_NOTE, LATER_WEEK_REMARK)
     remark = F.when(starts_with_any("notes", MISCOUNT_NOTES), MISCOUNT_REMARK)
     return (
-        drop_matching(deposits, matched, ["row_id"])
+        drop_matching(deposits, matched, [serial, "amount"])
         .unionByName(matched, allowMissingColumns=True)
         .withColumn("record", F.coalesce(record, "record"))
         .withColumn("matching_notes", remark.otherwise(""))
