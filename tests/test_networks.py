@@ -1,11 +1,15 @@
 """The network jobs against brute force. All names and identifiers are made up for these tests."""
 
+import math
 import re
-from collections import defaultdict
-from datetime import timedelta
-from itertools import combinations
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import combinations, product
+from pathlib import Path
 from statistics import mean
 
+from pyspark.sql import functions as F
+
 from tests.support import (
     assert_same_rows,
     breadth_first,
@@ -13,6 +17,8 @@ from tests.support import (
     lowest_connected,
     query,
     rows_of,
+    sample_dir,
+    stored_rows,
 )
 from tillwatch.plans.networks import jobs, people
 
@@ -88,7 +94,50 @@ def test_lookalike_accounts(spark, any_dir):
     assert rows_of(jobs.lookalike_accounts(spark, any_dir)) == sorted(expected)
 
 
+def test_a_hot_names_pairs_are_spread_over_the_tasks(spark, make_tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = make_tables(
+        accounts=[dict(first_name="Tozera", last_name="Quill")] * 2000,
+        account_documents=[dict(birth_date="1980-01-01")] * 2000,
+    )
+    per_task = jobs.lookalike_accounts(spark, data_dir).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(per_task, "count")]
+    assert sum(sizes) == 1_999_000 and max(sizes) < sum(sizes) / 3
+
+
+def test_a_long_chain_is_followed_to_its_end(spark, make_tables):
+    data_dir = make_tables(
+        accounts=[dict(public_id=str(n)) for n in range(1, 62)],
+        txns=[
+            dict(account_pk=n + step, wallet=f"w{n}", txn_time="2023-01-01")
+            for n in range(1, 61)
+            for step in (0, 1)
+        ],
+        case_requests=[dict(seq=1, public_id="1")],
+    )
+    assert rows_of(jobs.hops_from_cases(spark, data_dir)) == [(n + 1, n, 1) for n in range(61)]
+
+
 def test_people_are_those_that_scoring_every_pair_finds(spark, any_dir):
+    accounts = query(
+        any_dir, "SELECT account_pk, street, zip, created_machine_id, created_at FROM accounts"
+    )
+
+    def weigh(kind: str, n_holders: int) -> float:
+        weight, _, usual, n_values = people.KINDS[kind]
+        return weight / (1 + (n_holders / (usual + len(accounts) / (n_values or math.inf))) ** 2)
+
+    names = names_of(any_dir)
+    births = "SELECT account_pk, min(birth_date) FROM account_documents GROUP BY 1"
+    born = dict(query(any_dir, births))
+    lowest = {(names[key], born.get(key)): key for key in sorted(names, reverse=True)}
+    n_births, n_names = (Counter(pair[side] for pair in lowest) for side in (0, 1))
+    profile = {key: key for key, *_ in accounts}
+    for key, name in names.items():
+        total = weigh("name", n_births[name]) + weigh("birth_date", n_names[born.get(key)])
+        if born.get(key) and total >= people.MATCH_THRESHOLD:
+            profile[key] = lowest[name, born[key]]
+
     holders = defaultdict(set)
     facts = """
         SELECT kind, identifier, account_pk FROM {{account_identifiers}}
@@ -96,35 +145,89 @@ def test_people_are_those_that_scoring_every_pair_finds(spark, any_dir):
         UNION SELECT 'birth_date', birth_date::VARCHAR, account_pk
         FROM account_documents SEMI JOIN accounts USING (account_pk) WHERE birth_date IS NOT NULL"""
     for kind, value, account in query(any_dir, facts):
-        holders[kind, value].add(account)
-    accounts = query(
-        any_dir,
-        "SELECT account_pk, street, zip, created_machine_id, created_at FROM accounts ORDER BY 5",
-    )
-    sittings = {}
+        holders[kind, value].add(profile[account])
     for account, street, zip_code, machine, opened in accounts:
         if (plain := re.sub(r"[\W_]", "", (street or "").lower())) and zip_code is not None:
-            holders["address", (plain, re.sub("[^0-9]", "", zip_code)[:5])].add(account)
+            holders["address", (plain, re.sub("[^0-9]", "", zip_code)[:5])].add(profile[account])
         if machine is not None and opened is not None:
-            start, last = sittings.get(machine, (opened, opened))
-            sittings[machine] = (start if opened - last < timedelta(hours=1) else opened, opened)
-            holders["sign_up", (machine, sittings[machine][0])].add(account)
-    agreements = defaultdict(set)
+            quarter = (opened - datetime.min) // timedelta(minutes=15)
+            for start in range(quarter - 3, quarter + 1):
+                holders["sign_up", (machine, start)].add(profile[account])
+    agreements = defaultdict(Counter)
     for (kind, _), group in holders.items():
         for pair in combinations(sorted(group), 2):
-            agreements[pair].add(kind)
-    names = names_of(any_dir)
+            agreements[pair] |= {people.KINDS[kind].family: weigh(kind, len(group))}
 
     def weight(one, other):
-        alike = one in names and other in names and levenshtein(names[one], names[other]) <= 2
-        return sum(map(people.WEIGHTS.get, agreements[one, other])) + alike * people.NAME_WEIGHT
+        total = agreements[one, other].total()
+        if one in names and other in names and levenshtein(names[one], names[other]) <= 2:
+            total += weigh("name", max(n_births[names[one]], n_births[names[other]]))
+        return total
 
     matches = [pair for pair in agreements if weight(*pair) >= people.MATCH_THRESHOLD]
-    expected = lowest_connected([row[0] for row in accounts], matches)
+    expected = lowest_connected(profile, [*matches, *profile.items()])
     found = jobs.person_resolution(spark, any_dir)
     assert rows_of(found, "account_pk", "person_id") == sorted(expected.items())
 
 
+def test_common_values_join_no_strangers_but_hide_no_stacker(spark, make_tables):
+    """Strangers share a filler tax id, an exchange's wallet and a busy machine."""
+    start = datetime(2023, 1, 1)
+    strangers = [
+        dict(first_name=f"{n * 7919:x}" * 2, last_name=f"{n}" * 3, street=f"{n} Elm St", zip="1")
+        | dict(created_machine_id=1, created_at=start + timedelta(minutes=30 * n))
+        for n in range(200)
+    ]
+    papers = [dict(tax_id="999-99-9999", birth_date=f"{1800 + n}-01-01") for n in range(200)]
+    data_dir = make_tables(
+        accounts=strangers + [dict(first_name="Tozera", last_name="Quill")] * 300,
+        account_documents=papers + [dict(birth_date="1980-05-05")] * 300,
+        txns=[dict(account_pk=n, txn_time=start, wallet="exchange") for n in range(1, 501)],
+    )
+    found = rows_of(jobs.person_resolution(spark, data_dir), "account_pk", "person_id")
+    assert found == [(key, min(key, 201)) for key in range(1, 501)]
+
+
+def test_scratch_data_grows_with_the_evidence_and_shows_no_identifier(spark, make_tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, twenty = set(shared.glob("stage-*")), list(product((1, 2), range(10, 30)))
+    data_dir = make_tables(
+        accounts=[dict(public_id="A"), dict(public_id="B")],
+        account_documents=[
+            dict(account_pk=key, birth_date=f"19{n}-01-01", tax_id="900771234") for key, n in twenty
+        ],
+        account_phones=[dict(account_pk=key, phone=f"20155501{n}") for key, n in twenty],
+        txns=[
+            dict(account_pk=key, txn_time="2023-01-01", wallet=f"w{n}")
+            for key, n in product((1, 2), range(500))
+        ],
+    )
+    assert rows_of(jobs.person_resolution(spark, data_dir), "person_id") == [(1,), (1,)]
+    folders = set(shared.glob("stage-*")) - before
+    staged = stored_rows(path for folder in folders for path in folder.glob("*.parquet"))
+    assert len(staged) < 3 * 1082 and not re.search("'(900771234|20155501|1910-01)", str(staged))
+
+
+def test_people_agree_with_the_analysts(spark):
+    checked = jobs.identity_review_check(spark, sample_dir("sf0.1"))
+    n = dict(checked.groupBy("outcome").count().collect())
+    assert n["found"] / (n["found"] + n["wrongly_joined"]) >= 0.95
+    assert n["found"] / (n["found"] + n["missed"]) >= 0.75
+
+
+def test_reviews_of_a_pair_are_decided_by_majority(spark, make_tables):
+    opinions = [(1, 2, "same"), (2, 1, "Same"), (1, 2, "different"), (1, 3, "unclear")]
+    opinions += [(2, 3, "different"), (1, 9, "same"), (None, 1, "same")]
+    columns = ("first_account_pk", "second_account_pk", "verdict")
+    data_dir = make_tables(
+        accounts=[{}] * 3, identity_reviews=[dict(zip(columns, row)) for row in opinions]
+    )
+    assert rows_of(jobs.identity_review_check(spark, data_dir)) == [
+        (1, 2, 3, True, "missed"),
+        (2, 3, 1, False, "kept_apart"),
+    ]
+
+
 def test_a_typo_is_one_person_but_a_household_is_not(spark, make_tables):
     home = dict(last_name="Quill", street="1 Elm St", zip="00001")
     data_dir = make_tables(
@@ -138,7 +241,7 @@ def test_a_typo_is_one_person_but_a_household_is_not(spark, make_tables):
     )
     found = jobs.person_resolution(spark, data_dir)
     assert rows_of(found, "public_id", "person_id", "n_accounts", "evidence") == [
-        ("A", 1, 2, "phone, address, name"),
-        ("B", 1, 2, "phone, address, name"),
+        ("A", 1, 2, "address, name, phone"),
+        ("B", 1, 2, "address, name, phone"),
         ("C", 3, 1, None),
     ]

@@ -1,12 +1,14 @@
 """Accounts that gave the same identifier or nearly the same name."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import cash_sum
 from tillwatch.functions.text import PHONE_DIGITS, digits, normalize_phone, whole_match
 from tillwatch.operators.graph import star_edges, with_components
-from tillwatch.operators.groups import attach_totals
+from tillwatch.operators.groups import attach_totals, spread_join
 from tillwatch.operators.similarity import similar_texts
 from tillwatch.session import checkpoint
 
@@ -22,7 +24,7 @@ def account_identifiers(accounts: DataFrame, documents: DataFrame, phones: DataF
     phone = whole_match(normalize_phone("phone"), f".{{{PHONE_DIGITS}}}")
     tax_id = whole_match(digits("tax_id"), f".{{{TAX_ID_DIGITS}}}")
     document = F.upper(F.regexp_replace("doc_number", "[^A-Za-z0-9]", ""))
-    return checkpoint(
+    return (
         documents.select("account_pk", tax_id.alias("tax_id"), document.alias("document"))
         .unpivot("account_pk", ["tax_id", "document"], "kind", "identifier")
         .union(phones.select("account_pk", F.lit("phone"), phone))
@@ -33,6 +35,12 @@ def account_identifiers(accounts: DataFrame, documents: DataFrame, phones: DataF
     )
 
 
+def concealed(identifiers: DataFrame) -> DataFrame:
+    """Replace each `identifier` by a hash with a one-time key, so that scratch data shows none."""
+    key = F.lit(secrets.token_hex(16))
+    return identifiers.withColumn("identifier", F.xxhash64(key, "kind", "identifier"))
+
+
 def shared_identifiers(identifiers: DataFrame) -> DataFrame:
     """The `account_identifiers` that several accounts hold, with the number of holders."""
     counted = attach_totals(identifiers, ["identifier", "kind"], n_accounts=F.count("*"))
@@ -41,6 +49,7 @@ def shared_identifiers(identifiers: DataFrame) -> DataFrame:
 
 def identity_clusters(identifiers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Every account with the cluster that chains of shared identifiers put it in, and its cash."""
+    identifiers = checkpoint(concealed(identifiers))
     cash = txns.groupBy("account_pk").agg(F.sum("cash").alias("cash"))
     members = with_components(
         accounts.select("account_pk").join(cash, "account_pk", "left"),
@@ -63,27 +72,39 @@ def account_names(accounts: DataFrame) -> DataFrame:
     )
 
 
+def similar_holders(holders: DataFrame) -> DataFrame:
+    """Pairs of the stored `block`, `name`, `holder` rows with one block and nearly one name.
+
+    The result has `block`, `distance`, and the lower holder as `one`, the higher as `other`. Only
+    different names are compared. Those that match are then expanded to their holders, and the
+    pairs of a name that very many hold are spread over all tasks.
+    """
+    names = holders.groupBy("block", "name").count()
+    matches = similar_texts(names, ["block"], "name").union(
+        names.where("count > 1").selectExpr("block", "name", "name", "0")
+    )
+    shorter = holders.selectExpr("block", "name AS shorter", "holder AS a")
+    longer = holders.selectExpr("block", "name AS longer", "holder AS b")
+    seekers = checkpoint(matches.join(shorter, ["block", "shorter"]).drop("shorter"))
+    return (
+        spread_join(seekers, longer, ["block", "longer"])
+        .where("distance > 0 OR a < b")
+        .selectExpr("block", "distance", "least(a, b) AS one", "greatest(a, b) AS other")
+    )
+
+
 def lookalike_accounts(accounts: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs of accounts with a birth date in common and names at most two edits apart.
 
-    Different names are compared, not accounts, and only the names that match are expanded to
-    their accounts. So the only pairs of accounts ever formed are those in the result.
+    A pair is kept at the earliest date that it has in common, so pairs need no shuffle.
     """
-    births = documents.select("account_pk", "birth_date").dropna().distinct()
-    holders = checkpoint(account_names(accounts).join(births, "account_pk"))
-    names = holders.groupBy("birth_date", "name").count()
-    matches = similar_texts(names, ["birth_date"], "name").union(
-        names.where("count > 1").selectExpr("birth_date", "name", "name", "0")
+    births = documents.groupBy("account_pk").agg(F.collect_set("birth_date").alias("dates"))
+    holders = account_names(accounts).join(births, "account_pk").selectExpr(
+        "explode(dates) AS block", "name", "struct(account_pk, dates) AS holder"
     )
-    shorter = holders.selectExpr("birth_date", "name AS shorter", "account_pk AS one")
-    longer = holders.selectExpr("birth_date", "name AS longer", "account_pk AS other")
     return (
-        matches.join(shorter, ["birth_date", "shorter"])
-        .join(longer, ["birth_date", "longer"])
-        .where("distance > 0 OR one < other")
-        .groupBy(
-            F.least("one", "other").alias("first_account_pk"),
-            F.greatest("one", "other").alias("second_account_pk"),
-        )
-        .agg(F.min("birth_date").alias("birth_date"), F.min("distance").alias("distance"))
+        similar_holders(checkpoint(holders))
+        .where("block = array_min(array_intersect(one.dates, other.dates))")
+        .select("one.account_pk", "other.account_pk", "block", "distance")
+        .toDF("first_account_pk", "second_account_pk", "birth_date", "distance")
     )

@@ -39,16 +39,28 @@ def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_resolution(
-    spark: SparkSession, data_dir: str, threshold: int = people.MATCH_THRESHOLD
+    spark: SparkSession, data_dir: str, threshold: float = people.MATCH_THRESHOLD
 ) -> DataFrame:
     """The person behind each account, from names, identifiers, addresses, wallets and sign-ups.
 
-    One row per account. `people.WEIGHTS` says what each kind of agreement adds towards `threshold`.
+    One row per account. `people.KINDS` says what each kind of agreement adds towards `threshold`.
     """
-    evidence = people.gather_evidence(*read_tables(spark, data_dir, *_IDENTITY_TABLES, "txns"))
-    accounts = read_table(spark, data_dir, "accounts")
-    matches = people.matching_groups(evidence, identities.account_names(accounts), threshold)
-    return people.resolve_people(accounts, matches)
+    accounts, documents, phones, txns = read_tables(spark, data_dir, *_IDENTITY_TABLES, "txns")
+    evidence = people.gather_evidence(accounts, documents, phones, txns)
+    return people.resolve_people(accounts, documents, evidence, threshold)
+
+
+def identity_review_check(
+    spark: SparkSession, data_dir: str, threshold: float = people.MATCH_THRESHOLD
+) -> DataFrame:
+    """Analysts' opinions on pairs of accounts, beside what `person_resolution` makes of them.
+
+    One row per pair of known accounts that most of its reviews call 'same' or 'different'.
+    `outcome` is 'found', 'missed', 'wrongly_joined' or 'kept_apart'. Counting these gives precision
+    and recall, and the disagreements are the pairs to look at again.
+    """
+    reviews = read_table(spark, data_dir, "identity_reviews")
+    return people.against_reviews(person_resolution(spark, data_dir, threshold), reviews)
 
 
 def wallet_rings(spark: SparkSession, data_dir: str) -> DataFrame:

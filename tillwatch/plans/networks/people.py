@@ -1,140 +1,115 @@
 """Which accounts belong to one person.
 
-Two accounts match if the weights of the kinds of evidence on which they agree reach a threshold,
-and a person is a chain of matches. No pair of accounts is ever scored. Instead, groups of
-accounts that agree on one piece of evidence are split by a further piece, and so on, until a
-group has either one account left or enough weight. That finds exactly the matches that scoring
-every pair would, and a phone number that a million accounts share costs a million rows.
-
-Names agree if they are at most two edits apart. That is the costly test, so it comes last, and
-only in the groups that it could decide.
+Two accounts match if the weights of what they agree on reach a threshold, and a person is a chain
+of matches. A value weighs the less, the more people hold it, so a filler tax id, an exchange's
+wallet or a rush at one machine joins nobody.
+
+That also bounds the work. To reach the threshold, a pair must share a value that few people hold,
+or a birth date and a similar name. Only such pairs are formed, and they are then scored on all
+that they share. The result is that of scoring every pair.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import digits
 from tillwatch.functions.txns import has_customer_wallet
-from tillwatch.operators.graph import star_edges, with_components
-from tillwatch.operators.groups import attach_totals, keep_groups
-from tillwatch.operators.runs import label_runs
-from tillwatch.operators.similarity import similar_texts
+from tillwatch.operators.graph import with_components
+from tillwatch.operators.groups import attach_totals, join_back
+from tillwatch.operators.similarity import MAX_DISTANCE
 from tillwatch.plans.monitoring.stacking import openings
-from tillwatch.plans.networks.identities import account_identifiers
-from tillwatch.policy import STACKING_GAP
-from tillwatch.session import checkpoint, stage_table
-
-# No single kind is enough, since ids are mistyped and stolen. Nor is all that a household shares
-# (phone, address, wallet), unless the accounts were also opened in one sitting.
-WEIGHTS = {
-    "tax_id": 6,
-    "document": 6,
-    "birth_date": 4,
-    "phone": 3,
-    "address": 3,
-    "wallet": 3,
-    "sign_up": 2,
+from tillwatch.plans.networks import identities
+from tillwatch.session import stage_table
+
+
+class Kind(NamedTuple):
+    """A kind of evidence, and the `weight` of agreeing on one of its rarest values.
+
+    A value weighs half as much if `usual` people hold it, besides those that chance brings
+    together where there are only about `n_values`. Of one `family`, only the strongest counts.
+    """
+
+    weight: float
+    family: str
+    usual: int = 20
+    n_values: int | None = None
+
+
+# No single family is enough, since ids are mistyped and stolen, and a household shares its phone,
+# address and wallet. Any two are, if the values are rare.
+KINDS = {
+    "tax_id": Kind(6, "tax_id"),
+    "document": Kind(6, "document"),
+    "birth_date": Kind(5, "birth_date", n_values=20_000),
+    "name": Kind(5, "name", n_values=1_000_000),
+    "address": Kind(5, "household"),
+    "phone": Kind(5, "household"),
+    "wallet": Kind(4.5, "household"),
+    "sign_up": Kind(4.5, "sign_up"),
 }
-NAME_WEIGHT = 4
-MATCH_THRESHOLD = 10
+MATCH_THRESHOLD = 8
+
+# A sitting is an hour at one machine, and one begins every quarter of an hour.
+_SITTING = ("1 hour", "15 minutes")
+_OPEN_KINDS = [name for name, kind in KINDS.items() if kind.n_values is None]
 
 
 def gather_evidence(
     accounts: DataFrame, documents: DataFrame, phones: DataFrame, txns: DataFrame
 ) -> DataFrame:
-    """`account_pk`, `kind` and `value` for all that a known account has in common with another."""
+    """`account_pk`, `kind` and an `identifier` that stands for the value without showing it."""
     street = F.regexp_replace(F.lower("street"), r"[^\p{L}\p{N}]", "")
     address = F.concat(F.nullif(street, F.lit("")), F.lit(" "), F.left(digits("zip"), F.lit(5)))
-    sittings = label_runs(openings(accounts), ["machine_id"], "created_at", STACKING_GAP)
-    others = (
-        documents.selectExpr("account_pk", "'birth_date'", "string(birth_date)")
-        .union(txns.where(has_customer_wallet()).selectExpr("account_pk", "'wallet'", "wallet"))
-        .distinct()
-        .join(accounts, "account_pk", "left_semi")
-    )
+    sittings = openings(accounts).withColumn("sitting", F.window("created_at", *_SITTING))
+    given = identities.account_identifiers(accounts, documents, phones)
     facts = [
-        account_identifiers(accounts, documents, phones).select("account_pk", "kind", "identifier"),
+        given.select("account_pk", "kind", "identifier"),
+        documents.selectExpr("account_pk", "'birth_date'", "string(birth_date)"),
         accounts.select("account_pk", F.lit("address"), address),
-        sittings.selectExpr("account_pk", "'sign_up'", "concat(machine_id, ' ', run_start)"),
-        others,
+        txns.where(has_customer_wallet()).selectExpr("account_pk", "'wallet'", "wallet"),
+        sittings.selectExpr("account_pk", "'sign_up'", "concat(machine_id, ' ', sitting.start)"),
     ]
-    everything = reduce(DataFrame.union, facts).toDF("account_pk", "kind", "value").dropna()
-    return _held_by_several(everything, "value", "kind")
-
+    return identities.concealed(reduce(DataFrame.union, facts).dropna()).distinct()
 
-def _held_by_several(rows: DataFrame, *keys: str) -> DataFrame:
-    return stage_table(keep_groups(checkpoint(rows), keys, F.count("*") > 1))
 
-
-def matching_groups(
-    evidence: DataFrame, names: DataFrame, threshold: int = MATCH_THRESHOLD
+def resolve_people(
+    accounts: DataFrame,
+    documents: DataFrame,
+    evidence: DataFrame,
+    threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
-    """`account_pk`, `group`, `kinds` and `weight` for groups that agree on enough evidence."""
-    if threshold <= NAME_WEIGHT:
-        raise ValueError(f"A name alone must not match: the threshold has to exceed {NAME_WEIGHT}.")
-    groups = _agreeing_groups(evidence, threshold - NAME_WEIGHT, threshold)
-    is_enough = F.col("weight") >= threshold
-    undecided = stage_table(groups.where(~is_enough).join(names, "account_pk"))
-    similar = (
-        similar_texts(undecided.select("group", "name").distinct(), ["group"], "name")
-        .selectExpr("group", "array(shorter, longer) AS spellings")
-        .withColumn("name", F.explode("spellings"))
-        .join(undecided, ["group", "name"])
-    )
-    with_name = similar.unionByName(undecided.withColumn("spellings", F.array("name"))).selectExpr(
-        "account_pk",
-        "to_json(array_prepend(spellings, group)) AS group",
-        "concat(kinds, ', name') AS kinds",
-        f"weight + {NAME_WEIGHT} AS weight",
-    )
-    return groups.where(is_enough).union(_held_by_several(with_name, "group"))
-
-
-def _agreeing_groups(evidence: DataFrame, least: int, enough: int) -> DataFrame:
-    """The groups that agree on `least` weight or more. One with `enough` is not split further."""
-    kinds, weights = list(WEIGHTS), list(WEIGHTS.values())
-    weight_after = [sum(weights[rank:]) for rank in range(1, len(kinds) + 1)]
-    can_reach = F.col("weight") + F.element_at(F.lit(weight_after), F.col("rank")) >= least
-    pieces = evidence.withColumn(
-        "rank", F.array_position(F.lit(kinds), F.col("kind")).cast("int")
-    ).withColumn("weight", F.element_at(F.lit(weights), F.col("rank")))
-    further = pieces.selectExpr("account_pk", "rank", "struct(kind, value, weight) AS next")
-    groups = pieces.selectExpr(
-        "account_pk", "concat(kind, ':', value) AS group", "kind AS kinds", "rank", "weight"
-    )
-    found = groups
-    # Kinds are added in one order, so each set of them is tried once.
-    later_ranks = F.expr(f"explode(sequence(rank + 1, {len(kinds)}))")
-    while not (open_groups := groups.where(f"weight < {enough} AND rank < {len(kinds)}")).isEmpty():
-        narrowed = (
-            open_groups.withColumn("rank", later_ranks)
-            .join(further, ["account_pk", "rank"])
-            .selectExpr(
-                "account_pk",
-                "sha2(to_json(array(group, next.kind, next.value)), 256) AS group",
-                "concat(kinds, ', ', next.kind) AS kinds",
-                "rank",
-                "weight + next.weight AS weight",
-            )
-        )
-        groups = _held_by_several(narrowed.where(can_reach), "group")
-        found = found.union(groups)
-    return found.where(F.col("weight") >= least).drop("rank")
-
-
-def resolve_people(accounts: DataFrame, matches: DataFrame) -> DataFrame:
     """Every account with its `person_id`, the lowest `account_pk` of the person.
 
-    `evidence` and `evidence_weight` show the account's strongest of the `matching_groups`, and are
+    `evidence` and `evidence_weight` show the strongest match that the account is part of, and are
     null for a person with one account.
     """
-    strongest = matches.groupBy("account_pk").agg(F.expr("max(struct(weight, kinds)) AS best"))
+    if threshold <= max(kind.weight for kind in KINDS.values()):
+        raise ValueError("The threshold must be more than any single kind of evidence weighs.")
+    n_accounts = accounts.count()
+    profiles = _profiles(accounts, documents, n_accounts, threshold)
+    held = evidence.join(profiles, "account_pk").select("profile", "kind", "identifier").distinct()
+    values = stage_table(
+        attach_totals(stage_table(held), ["identifier"], n_holders=F.count("*"))
+        .where("n_holders > 1")
+        .withColumn("weight", _weight(F.col("kind"), F.col("n_holders"), n_accounts))
+    )
+    names = profiles.where("account_pk = profile").select("profile", "name", "name_weight")
+    matches = stage_table(_scored_pairs(values, names, threshold).where(f"weight >= {threshold}"))
+
+    strongest = (
+        profiles.where("account_pk <> profile")
+        .selectExpr("profile", "weight", "'birth_date, name' AS kinds")
+        .union(matches.selectExpr("explode(array(one, other))", "weight", "kinds"))
+        .groupBy("profile")
+        .agg(F.expr("max(struct(round(weight, 2) AS weight, kinds)) AS best"))
+    )
     members = with_components(
-        accounts.select("account_pk", "public_id").join(strongest, "account_pk", "left"),
-        "account_pk",
-        star_edges(matches, ["group"], "account_pk"),
+        join_back(profiles, strongest, ["profile"], "left").drop("name"),
+        "profile",
+        matches.selectExpr("one AS a", "other AS b"),
     )
     return attach_totals(
         members, ["component"], person_id=F.min("account_pk"), n_accounts=F.count("*")
@@ -146,3 +121,107 @@ def resolve_people(accounts: DataFrame, matches: DataFrame) -> DataFrame:
         "best.kinds AS evidence",
         "best.weight AS evidence_weight",
     )
+
+
+def against_reviews(persons: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each reviewed pair of accounts with the analysts' majority, and how `persons` compares."""
+    vote = "decode(lower(trim(verdict)), 'same', 1, 'different', -1, 0)"
+    pair = ["first_account_pk", "second_account_pk"]
+    ids = persons.select("account_pk", "person_id")
+    outcome = "if(a = b, if(is_same, 'found', 'wrongly_joined'), if(is_same, 'missed', 'kept_apart'))"
+    return (
+        reviews.where("first_account_pk <> second_account_pk")
+        .groupBy(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]))
+        .agg(F.count("*").alias("n_reviews"), F.expr(f"nullifzero(sum({vote})) > 0 AS is_same"))
+        .where("is_same IS NOT NULL")
+        .join(ids.toDF(pair[0], "a"), pair[0])
+        .join(ids.toDF(pair[1], "b"), pair[1])
+        .selectExpr(*pair, "n_reviews", "is_same", f"{outcome} AS outcome")
+    )
+
+
+def _weight(kind: Column, n_holders: Column, n_accounts: int) -> Column:
+    def of(one: Kind) -> Column:
+        by_chance = n_accounts / one.n_values if one.n_values else 0
+        return one.weight / (1 + (n_holders / (one.usual + by_chance)) ** 2)
+
+    return F.coalesce(*(F.when(kind == name, of(one)) for name, one in KINDS.items()))
+
+
+def _profiles(
+    accounts: DataFrame, documents: DataFrame, n_accounts: int, threshold: float
+) -> DataFrame:
+    """Each account's `profile`: the lowest account that its very name and birth date tie it to.
+
+    Holders are counted by profile, so that someone with hundreds of accounts does not make their
+    own phone look common. Here a name counts its birth dates, and a birth date its names.
+    """
+    births = documents.groupBy("account_pk").agg(F.min("birth_date").alias("identifier")).dropna()
+    born = identities.concealed(births.withColumn("kind", F.lit("birth_date")))
+    known = stage_table(identities.account_names(accounts).join(born, "account_pk", "left"))
+    distinct = known.groupBy("name", "identifier").agg(F.min("account_pk").alias("lowest"))
+    counted = attach_totals(distinct, ["name"], n_births=F.count("*"))
+    by_birth = distinct.groupBy("identifier").agg(F.count("identifier").alias("n_names"))
+    weighed = (
+        join_back(counted, by_birth, ["identifier"])
+        .withColumn("name_weight", _weight(F.lit("name"), F.col("n_births"), n_accounts))
+        .withColumn("weight", _weight(F.lit("birth_date"), F.nullifzero("n_names"), n_accounts))
+        .withColumn("weight", F.expr("weight + name_weight"))
+    )
+    return stage_table(
+        accounts.select("account_pk", "public_id")
+        .join(join_back(known, weighed, ["name", "identifier"]), "account_pk", "left")
+        .withColumn("profile", F.expr(f"if(weight >= {threshold}, lowest, account_pk)"))
+        .select("account_pk", "public_id", "profile", "name", "name_weight", "weight")
+    )
+
+
+def _scored_pairs(values: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
+    """`one`, `other`, `kinds` and `weight` for the pairs of profiles that could match."""
+    # Values below `least` cannot lift a name alone, or a birth date alone, to the threshold.
+    shortfall = threshold - max(KINDS["name"].weight, KINDS["birth_date"].weight)
+    least = shortfall / len({KINDS[name].family for name in _OPEN_KINDS})
+    is_rare = F.col("kind").isin(_OPEN_KINDS) & (F.col("weight") >= least)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(f"profile AS {name}", "identifier", "kind", "weight")
+
+    same_value = ["identifier", "kind", "weight"]
+    rare, common = values.where(is_rare), values.where(~is_rare)
+    by_rare = stage_table(
+        side(rare, "one")
+        .join(side(rare, "other"), same_value)
+        .where("one < other")
+        .groupBy("one", "other", "kind")
+        .agg(F.max("weight").alias("weight"))
+    )
+    born = (
+        values.where("kind = 'birth_date'")
+        .join(names, "profile")
+        .where(f"weight + name_weight > {threshold - shortfall}")
+        .selectExpr("identifier AS block", "name", "profile AS holder")
+    )
+    by_name = identities.similar_holders(stage_table(born))
+    pairs = stage_table(by_rare.select("one", "other").union(by_name["one", "other"]).distinct())
+
+    by_common = pairs.join(side(common, "one"), "one").join(
+        side(common, "other"), ["other", *same_value]
+    )
+    alike = (
+        pairs.join(names.toDF("one", "name", "weight"), "one")
+        .join(names.toDF("other", "other_name", "other_weight"), "other")
+        .where(F.levenshtein("name", "other_name", MAX_DISTANCE) >= 0)
+        .selectExpr("one", "other", "'name'", "least(weight, other_weight)")
+    )
+    families = F.map_from_arrays(F.lit(list(KINDS)), F.lit([one.family for one in KINDS.values()]))
+    return (
+        by_rare.union(by_common.select(*by_rare.columns))
+        .union(alike)
+        .groupBy("one", "other", families[F.col("kind")])
+        .agg(F.max("weight").alias("weight"), F.collect_set("kind").alias("kinds"))
+        .groupBy("one", "other")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.expr("array_join(sort_array(flatten(collect_list(kinds))), ', ') AS kinds"),
+        )
+    )
