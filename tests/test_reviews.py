@@ -3,7 +3,8 @@
 from decimal import Decimal
 
 from tests.support import rows_of, stored_files
-from tillwatch.plans.reviews import decisions, jobs, log
+from tillwatch.plans.reviews import board, decisions, jobs, log
+from tillwatch.plans.warehouse.jobs import read_output
 from tillwatch.sources.store import Store
 
 
@@ -28,10 +29,19 @@ def test_a_rerun_for_one_sheet_leaves_the_others(spark, make_tables, tmp_path):
     jobs.board_report_bundle(spark, first, tmp_path)
     counts = jobs.board_report_bundle(spark, second, tmp_path, sheets=["B", "C"])
     assert set(rows_of(counts, "sheet")) == {("B",)}
-    totals = Store(spark, tmp_path).read(jobs.BOARD_SUMMARY).where("is_total")
+    totals = Store(spark, tmp_path).read(board.SUMMARY).where("is_total")
     assert rows_of(totals, "sheet", "total") == [("A", 1), ("B", 2)]
-    folders = {path.parent.name for path in stored_files(tmp_path, "series")}
-    assert len(folders) == 10 and "part=reason_life_mean" in folders
+
+
+def test_a_log_of_one_sheet_neither_drops_nor_rewrites_another(spark, make_tables, tmp_path):
+    both = make_tables(case_log=[rejection("Scam", "$1", sheet) for sheet in ("May", "June")])
+    jobs.board_report_bundle(spark, both, tmp_path)
+    jobs.board_report_bundle(spark, make_tables(case_log=[rejection("", "$2", "June")]), tmp_path)
+    tables = read_output(spark, tmp_path)
+    assert len(tables) == 11 and {"summary", "reason_life_mean"} < tables.keys()
+    assert rows_of(tables["reason_month_sum"], "sheet", "value") == [("June", 2), ("May", 1)]
+    rewritten = {path.parent.name for name in tables for path in stored_files(tmp_path, name)}
+    assert rewritten == {"part=June"}
 
 
 def test_review_sheets_load_typed_and_replace_their_rows(spark, tmp_path):

@@ -10,6 +10,7 @@ from tillwatch.operators.series import repeat_series
 from tillwatch.plans.reviews.log import dated_decisions, is_rejection
 from tillwatch.policy import TOTAL_LABEL
 from tillwatch.session import checkpoint
+from tillwatch.sources.store import Table
 
 # The board's ten series: the metrics shown for each way of grouping the rejections.
 SERIES = {
@@ -25,6 +26,19 @@ SERIES = {
     "department": ("count", "month_sum", "life_sum"),
 }
 
+SUMMARY = Table("summary", partition="sheet", order=("sheet", "is_total", "reason"))
+
+
+def report(rejections: DataFrame) -> dict[Table, DataFrame]:
+    """The board's eleven tables: the summary, and each series under a name like "reason_count"."""
+    values = checkpoint(rejection_kpis(rejections))
+    tables = {SUMMARY: rejection_summary(rejections)}
+    for dimension, metrics in SERIES.items():
+        for metric in metrics:
+            table = Table(f"{dimension}_{metric}", partition="sheet", order=("sheet", "label"))
+            tables[table] = values.where(f"dimension = '{dimension}' AND metric = '{metric}'")
+    return tables
+
 
 def _mean(amount: str) -> Column:
     """Spark's `avg` of a decimal keeps only six decimal places."""

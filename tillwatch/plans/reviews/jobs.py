@@ -5,15 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.groups import count_by_table
 from tillwatch.plans.reviews import board, decisions, log
 from tillwatch.sources.sheets import read_sheets_by_header
-from tillwatch.sources.store import Store, Table
+from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.sources.tables import read_table, read_tables
 
 CASE_LOG = Table("case_log", partition="sheet")
-BOARD_SUMMARY = Table("summary", order=("sheet", "is_total", "reason"))
-# One folder for each of the ten series, such as "reason_month_sum".
-BOARD_SERIES = Table("series", partition="concat(dimension, '_', metric)", order=("sheet", "label"))
 
 
 def load_review_sheets(
@@ -32,25 +30,19 @@ def board_report_bundle(
     out_dir: str | None = None,
     sheets: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store the board's summary and ten series for `sheets`, by default all, and count their rows.
+    """Store the board's eleven tables for `sheets`, by default all in the log, and count the rows.
 
-    The stored rows of other sheets stay as they are.
+    The stored reports of other sheets are neither read nor written.
     """
-    store = Store(spark, out_dir)
-    is_wanted = F.lit(True) if sheets is None else F.col("sheet").isin(list(sheets))
-    case_log = read_table(spark, data_dir, "case_log").where(is_wanted)
-    rejections = log.rejections(case_log)
-    report = {
-        BOARD_SUMMARY: board.rejection_summary(rejections),
-        BOARD_SERIES: board.rejection_kpis(rejections),
-    }
-    store.replace(
-        {
-            table: rows.unionByName(store.read(table, like=rows).where(~is_wanted))
-            for table, rows in report.items()
-        }
-    )
-    return _count_board_tables(store, case_log).where(is_wanted)
+    case_log = read_table(spark, data_dir, "case_log")
+    if sheets is None:
+        sheets = partitions_of(board.SUMMARY, case_log)
+    else:
+        case_log = case_log.where(F.col("sheet").isin(list(sheets)))
+    store, report = Store(spark, out_dir), board.report(log.rejections(case_log))
+    store.replace(report, sheets)
+    stored = {table.name: store.read(table, sheets) for table in report}
+    return count_by_table(stored, case_log.select("sheet"), "table_name")
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +99,3 @@ def activity_after_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.rejections(read_table(spark, data_dir, "case_log"))
-
-
-def _count_board_tables(store: Store, case_log: DataFrame) -> DataFrame:
-    series = [f"{by}_{metric}" for by, metrics in board.SERIES.items() for metric in metrics]
-    names = F.explode(F.lit([BOARD_SUMMARY.name, *series])).alias("table_name")
-    return (
-        case_log.select("sheet")
-        .distinct()
-        .select("sheet", names, F.lit(0).alias("n"))
-        .union(store.read(BOARD_SUMMARY).select("sheet", F.lit(BOARD_SUMMARY.name), F.lit(1)))
-        .union(store.read(BOARD_SERIES).select("sheet", F.expr(BOARD_SERIES.partition), F.lit(1)))
-        .groupBy("sheet", "table_name")
-        .agg(F.sum("n").alias("n_rows"))
-    )
