@@ -49,6 +49,49 @@ def test_a_worked_case_file(spark, make_tables, tmp_path, capfd):
     assert rows_of(Store(spark, tmp_path).read(jobs.LEDGER), "case_id") == [(-3,)] * 5
 
 
+def test_refiling_a_case_writes_only_its_shelf(spark, make_tables, tmp_path):
+    data_dir = make_tables(
+        accounts=[dict(public_id="A")],
+        machines=[dict(machine_no="M")],
+        txns=[dict(account_pk=1, machine_id=1, txn_time="2023-01-01", wallet="w")],
+        case_requests=[dict(seq=1, public_id="A")] * 6,
+    )
+    jobs.case_file_bundle(spark, data_dir, tmp_path, n_shelves=3)
+    refiled = spark.createDataFrame([(5, 1, "A")], SCHEMAS["case_requests"])
+    counts = jobs.case_file_bundle(spark, data_dir, tmp_path, refiled)
+    assert all("part=2" in path for path in counts.inputFiles())
+    for section in ("case_identity", "case_ledger", "case_wallet_totals"):
+        assert {row["case_id"] for row in stored_rows(stored_files(tmp_path, section))} == {2, 5}
+    assert Store(spark, tmp_path).read(jobs.LEDGER).count() == 6
+
+
+def test_a_worked_filed_ledger(spark, make_tables, tmp_path):
+    history = [("05 23:00", 0, 10, "BTC"), ("05 01:00", 1, 20, "ETH"), ("25", 2, 40, "BTC")]
+    data_dir = make_tables(
+        accounts=[dict(public_id="A", updated_at="2023-04-20")],
+        machines=[dict(machine_no="M")],
+        txns=[
+            dict(account_pk=1, machine_id=1, currency="USD", wallet="w", txn_time=f"2023-03-{time}")
+            | dict(txn_type=kind, cash=cash, coin=coin)
+            for time, kind, cash, coin in history
+        ],
+        case_requests=[dict(seq=1, public_id="A")] * 2,
+    )
+    jobs.case_filed_ledger(spark, data_dir, tmp_path, n_shelves=1)
+    written = stored_rows(stored_files(tmp_path, "case_filed_ledger"))
+    assert [row["position"] for row in written] == [1, 2, 3] * 2
+
+    emptied = spark.createDataFrame([(1, 1, "nobody")], SCHEMAS["case_requests"])
+    assert jobs.case_filed_ledger(spark, data_dir, tmp_path, emptied, n_shelves=4).isEmpty()
+    first, second = (jobs.read_case_file(spark, tmp_path, n)["case_filed_ledger"] for n in (1, 2))
+    assert first.isEmpty()
+    assert [tuple(row) for row in second.collect()] == [
+        (2, 1, "M", "03/25/2023", "Withdraw", "40.00 USD", "w", "A", "BTC", 10, 40, 50, 40, 1),
+        (2, 2, "M", "03/05/2023", "Sell", "20.00 USD", "w", "A", "ETH", *[None] * 5),
+        (2, 3, "M", "03/05/2023", "Buy", "10.00 USD", "w", "A", None, *[None] * 5),
+    ]
+
+
 def test_addresses_fall_back_tier_by_tier(spark, make_tables):
     visits = [
         # At machine 1 the account's own valid site beats a stranger's newer one.

@@ -1,28 +1,20 @@
 """Entry points for case files. They carry personal data, so nothing here logs or prints a row."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.operators.groups import drop_matching, keep_matching
-from tillwatch.plans.cases import identity, intake, ledger, locations
+from tillwatch.operators.groups import count_by_table, keep_matching
+from tillwatch.plans.cases import filing, identity, intake, ledger, locations
 from tillwatch.policy import LOOKBACK_DAYS
 from tillwatch.session import checkpoint, stage_table
 from tillwatch.sources.store import Store, Table
 from tillwatch.sources.tables import read_table, read_tables
 
-# Cases are spread over this many folders. Inside one they are sorted, so that fetching a case
-# opens one folder and Parquet's statistics skip all but its own row groups.
-SHELVES = 8
-_SHELF = f"pmod(case_id, {SHELVES})"
-
-IDENTITY = Table("case_identity", _SHELF, ("case_id", "public_id"))
-CREATION_LOCATIONS = Table("case_creation_locations", _SHELF, ("case_id", "machine_no"))
-LEDGER = Table("case_ledger", _SHELF, ("case_id", "txn_date", "txn_id"), descending=True)
-TRANSACTION_LOCATIONS = Table("case_transaction_locations", _SHELF, ("case_id", "machine_no"))
-WALLET_TOTALS = Table("case_wallet_totals", _SHELF, ("case_id", "is_total", "wallet"))
-SECTIONS = (IDENTITY, CREATION_LOCATIONS, LEDGER, TRANSACTION_LOCATIONS, WALLET_TOTALS)
+IDENTITY = Table("case_identity", order=("case_id", "public_id"))
+CREATION_LOCATIONS = Table("case_creation_locations", order=("case_id", "machine_no"))
+LEDGER = Table("case_ledger", order=("case_id", "txn_date", "txn_id"), descending=True)
+TRANSACTION_LOCATIONS = Table("case_transaction_locations", order=("case_id", "machine_no"))
+WALLET_TOTALS = Table("case_wallet_totals", order=("case_id", "is_total", "wallet"))
+FILED_LEDGER = Table("case_filed_ledger", order=("case_id", "position"))
 
 ACCEPTED_REQUESTS = Table("accepted_requests", order=("case_id", "seq"))
 UNKNOWN_REQUESTS = Table("unknown_requests", order=("case_id", "seq"))
@@ -51,31 +43,55 @@ def case_file_bundle(
     data_dir: str,
     out_dir: str | None = None,
     requests: DataFrame | None = None,
+    n_shelves: int | None = None,
 ) -> DataFrame:
     """Store the five sections of every case's file, and count the rows of each.
 
     `requests` takes the place of the `case_requests` table. A requested case's file is replaced,
-    and those of other cases stay. `read_case_file` fetches one file.
+    and only its own of the `n_shelves` is rewritten. `read_case_file` fetches one file.
+    """
+    if requests is None:
+        requests = read_table(spark, data_dir, "case_requests")
+    sections = _sections(spark, data_dir, requests)
+    filed = filing.file_cases(Store(spark, out_dir), sections, requests, n_shelves)
+    return count_by_table(filed, requests.select("case_id"), "section")
+
+
+def case_filed_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    requests: DataFrame | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    n_shelves: int | None = None,
+) -> DataFrame:
+    """Store each case's whole transaction sheet, ready to file, and return the sheets.
+
+    One row per ledger row, newest first, with every coin and case-wide figure shown once. Sheets
+    are replaced and fetched like the files of `case_file_bundle`, and may share its folder.
     """
     if requests is None:
         requests = read_table(spark, data_dir, "case_requests")
-    store = Store(spark, out_dir)
-    contents = {}
-    for section, rows in _sections(spark, data_dir, requests).items():
-        other_cases = drop_matching(store.read(section, like=rows), requests, ["case_id"])
-        contents[section] = rows.unionByName(other_cases)
-    store.replace(contents)
-    return _count_sections(store, requests)
+    accounts, txns, machines = read_tables(spark, data_dir, "accounts", "txns", "machines")
+    members = stage_table(intake.case_members(requests, accounts))
+    transactions = checkpoint(ledger.case_transactions(members, txns, machines))
+    details = ["txn_type", "cash_label", "wallet", "public_id"]
+    sheets = ledger.filed_sheet(transactions, lookback_days, ["machine_no", *details]).selectExpr(
+        "case_id",
+        "position",
+        "machine_no AS terminal",
+        "date_text",
+        *details,
+        "shown_coin",
+        *ledger.CASE_FIGURES,
+    )
+    filed = filing.file_cases(Store(spark, out_dir), {FILED_LEDGER: sheets}, requests, n_shelves)
+    return filed[FILED_LEDGER.name]
 
 
 def read_case_file(spark: SparkSession, out_dir: str, case_id: int) -> dict[str, DataFrame]:
-    """The sections of one case's file, by name, from the output of `case_file_bundle`."""
-    store = Store(spark, out_dir)
-    shelf, is_case = [case_id % SHELVES], F.col("case_id") == case_id
-    return {
-        section.name: section.sort(store.read(section, shelf).where(is_case))
-        for section in SECTIONS
-    }
+    """One case's sections by name, from the output of `case_file_bundle` or `case_filed_ledger`."""
+    return filing.fetch_case(Store(spark, out_dir), case_id)
 
 
 def case_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +145,7 @@ def case_ledger_print_layout(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Each case's ledger for reading: newest first, every coin and figure shown once."""
-    return ledger.ledger_print_layout(checkpoint(_transactions(spark, data_dir)), lookback_days)
+    return ledger.filed_sheet(checkpoint(_transactions(spark, data_dir)), lookback_days, details=[])
 
 
 def case_wallet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,19 +221,3 @@ def _sections(spark: SparkSession, data_dir: str, requests: DataFrame) -> dict[T
         TRANSACTION_LOCATIONS: locations.transaction_locations(*whereabouts, sites),
         WALLET_TOTALS: ledger.wallet_totals(transactions),
     }
-
-
-def _count_sections(store: Store, requests: DataFrame) -> DataFrame:
-    """The number of stored rows in each section of each requested case."""
-    names = F.lit([section.name for section in SECTIONS])
-    expected = requests.select("case_id", F.explode(names).alias("section"), F.lit(0).alias("n"))
-    stored = [
-        store.read(section).select("case_id", F.lit(section.name), F.lit(1)) for section in SECTIONS
-    ]
-    return (
-        reduce(DataFrame.union, stored, expected)
-        .groupBy("case_id", "section")
-        .agg(F.sum("n").alias("n_rows"), F.expr("any(n = 0) AS is_requested"))
-        .where("is_requested")
-        .drop("is_requested")
-    )

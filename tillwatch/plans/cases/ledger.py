@@ -1,5 +1,7 @@
 """What the accounts of a case did."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +61,8 @@ def case_figures(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     )
 
 
-def case_ledger(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The `case_transactions` as they are filed, each with its case's figures."""
-    return join_back(transactions, case_figures(transactions, lookback_days), ["case_id"]).select(
+def _lines(transactions: DataFrame) -> DataFrame:
+    return transactions.select(
         "case_id",
         "txn_id",
         "machine_no",
@@ -71,24 +72,29 @@ def case_ledger(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
         "wallet",
         "public_id",
         "coin",
-        *CASE_FIGURES,
     )
 
 
-def ledger_print_layout(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each case's ledger newest first, showing every coin and every figure only once."""
-    lines = transactions.select("case_id", F.to_date("txn_time").alias("day"), "txn_id", "coin")
-    lines = blank_repeats(
-        lines, "coin", "shown_coin", order=["day", "txn_id"], keys=["case_id"], descending=True
-    )
-    numbered = ordered.scan(
-        lines, ["case_id"], [F.desc("day"), F.desc("txn_id")], position=ordered.row_number()
-    )
+def case_ledger(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The `case_transactions` in the words of a case file, each with its case's figures."""
+    return join_back(_lines(transactions), case_figures(transactions, lookback_days), ["case_id"])
+
+
+def filed_sheet(transactions: DataFrame, lookback_days: int, details: Sequence[str]) -> DataFrame:
+    """Each case's ledger newest first, showing every coin and every figure only once.
+
+    `details` are the further columns of `case_ledger` to carry along.
+    """
+    newest = ["txn_date", "txn_id"]
+    lines = _lines(transactions).select("case_id", *newest, "coin", *details)
+    lines = blank_repeats(lines, "coin", "shown_coin", newest, keys=["case_id"], descending=True)
+    numbered = ordered.scan(lines, ["case_id"], [*map(F.desc, newest)], position=ordered.row_number())
     return join_back(numbered, case_figures(transactions, lookback_days), ["case_id"]).select(
         "case_id",
         "position",
         "txn_id",
-        F.date_format("day", US_DATE).alias("date_text"),
+        F.date_format("txn_date", US_DATE).alias("date_text"),
+        *details,
         "shown_coin",
         *(F.expr(f"if(position = 1, {figure}, NULL) AS {figure}") for figure in CASE_FIGURES),
     )
