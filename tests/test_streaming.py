@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.support import arrow_table, assert_matches_sql, rows_of, stored_files
 from tillwatch.crosscheck import statement
 from tillwatch.sources.schemas import SCHEMAS
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import STREAM_BATCH, Store
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming import ingest, jobs, patterns, totals
 from tillwatch.streaming.runner import run
@@ -85,7 +85,7 @@ def test_one_run_takes_a_backlog_in_several_batches(spark, awkward_dir, tmp_path
         inbox.deliver("txns", rows[start : start + 500])
     txns = stream_table(spark, inbox.path, "txns", bytes_per_batch=1)
     run(patterns.account_velocity(txns, store), store)
-    assert store.has_applied("batch-2")
+    assert store.edition >= 3 and store.has_applied(f"{STREAM_BATCH}{store.edition - 1}")
     alerts = store.read(patterns.VELOCITY_ALERTS).drop("month")
     assert_matches_sql(alerts, statement("stream_account_velocity"), awkward_dir)
 
@@ -112,3 +112,35 @@ def test_a_late_sign_up_joins_two_bursts(spark, empty_dir, tmp_path):
         inbox.deliver("accounts", rows)
         found = jobs.stream_stacking_bursts(spark, inbox.path, tmp_path / "out")
         assert rows_of(found, "n_accounts", "first_public_id") == bursts
+
+
+def test_sign_ups_touch_only_the_months_of_their_runs(spark, empty_dir, tmp_path, monkeypatch):
+    inbox, store = Inbox(empty_dir, tmp_path, ["accounts"]), Store(spark, tmp_path / "out")
+    opened, read = set(), Store.read
+
+    def spying(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(Path(path).parent.name for path in rows.inputFiles())
+        return rows
+
+    def sign_up(*times: str) -> None:
+        rows = [dict(public_id=time, created_machine_id=1, created_at=time) for time in times]
+        inbox.deliver("accounts", rows)
+        run(patterns.stacking_bursts(stream_table(spark, inbox.path, "accounts"), store), store)
+
+    sign_up(*(f"2021-03-01 10:0{n}" for n in range(3)), "2023-05-31 22:50", "2023-05-31 23:40")
+    monkeypatch.setattr(Store, "read", spying)
+    sign_up("2023-06-01 00:20")
+    tables = (patterns.SIGN_UP_RUNS.name, patterns.BURSTS.name)
+    written = {path.parent.name for name in tables for path in stored_files(tmp_path / "out", name)}
+    assert opened == written == {"part=2023-05-01", "part=2023-06-01"}
+    bursts = rows_of(store.read(patterns.BURSTS), "first_public_id", "n_accounts")
+    assert bursts == [("2021-03-01 10:00", 3), ("2023-05-31 22:50", 3)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_txn_ingest, jobs.stream_shared_wallets])
+def test_batches_leave_no_staged_tables(spark, awkward_dir, tmp_path, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+    job(spark, awkward_dir, tmp_path)
+    assert set(shared.glob("stage-*")) == before

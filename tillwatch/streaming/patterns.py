@@ -19,11 +19,11 @@ from tillwatch.functions.txns import has_wallet_other_than, is_completed, is_not
 from tillwatch.operators.groups import (
     drop_matching,
     join_back,
-    keep_groups,
     keep_matching,
+    repeated_keys,
     top_per_group,
 )
-from tillwatch.operators.runs import link_slots, slot_of, summarise_slots
+from tillwatch.operators.runs import interval, link_slots, slot_of, summarise_slots
 from tillwatch.operators.series import trailing_days
 from tillwatch.plans.monitoring.stacking import sign_ups
 from tillwatch.policy import (
@@ -39,8 +39,8 @@ from tillwatch.streaming.runner import for_each_batch
 
 WALLET_USES = Table("wallet_uses", partition="month")
 SHARED_WALLETS = Table("shared_wallets", partition="month")
-SIGN_UP_SLOTS = Table("sign_up_slots")
-BURSTS = Table("stacking_bursts")
+SIGN_UP_RUNS = Table("sign_up_runs", partition="month")
+BURSTS = Table("stacking_bursts", partition="trunc(to_date(started_at), 'month')")
 DEPOSIT_ITEMS = Table("deposit_items", partition="month")
 DEPOSIT_MATCHES = Table("deposit_matches", partition="month")
 SPENDING_SLOTS = Table("spending_slots", partition="month")
@@ -110,7 +110,7 @@ def shared_wallets(
         )
 
     def find(uses: DataFrame) -> DataFrame:
-        uses = keep_groups(uses, key, F.count("*") > 1)
+        uses = join_back(uses, repeated_keys(uses, key), key, "left_semi")
         second_comers = top_per_group(uses, key, ["txn_time"], 2).where("position = 2")
         return (
             uses.groupBy(*key)
@@ -217,7 +217,8 @@ def stacking_bursts(
 ) -> DataStreamWriter:
     """Keep `BURSTS`: runs of sign-ups at one machine. A late one can extend or join runs.
 
-    A run can last any number of months, so all slots of a batch's machines are read.
+    Runs of every size are kept, each under all months in which a sign-up could join it. A batch
+    reads only its own months, and rewrites only the months of the runs that it changes.
     """
     first_id = F.expr("min_by(public_id, struct(created_at, public_id)) AS first_id")
     totals = (
@@ -226,21 +227,31 @@ def stacking_bursts(
         F.sum("n_events").alias("n_events"),
         F.expr("min_by(first_id, struct(first_at, first_id)) AS first_id"),
     )
+    run = ["machine_id", "first_at", "last_at", "n_events", "first_id"]
+    reach = F.expr(f"first_at - {interval(gap)}"), F.expr(f"last_at + {interval(gap)}")
+
+    def as_bursts(runs: DataFrame) -> DataFrame:
+        names = ("machine_id", "started_at", "ended_at", "n_accounts", "first_public_id")
+        return runs.where(F.col("n_events") >= min_accounts).select(*run).toDF(*names)
 
     def update(batch: DataFrame, name: str) -> None:
-        news = checkpoint(summarise_slots(batch, ["machine_id"], "created_at", gap, first_id))
-        if not store.has_applied(f"{name}-slots"):
-            store.append({SIGN_UP_SLOTS: news}, delivery=f"{name}-slots")
-        slots = keep_matching(store.read(SIGN_UP_SLOTS), news, ["machine_id"])
-        bursts = (
-            link_slots(slots.groupBy("machine_id", "slot").agg(*totals), ["machine_id"], gap)
-            .groupBy("machine_id", "run_start")
-            .agg(*totals)
-            .where(F.col("n_events") >= min_accounts)
-            .drop("run_start")
-            .toDF("machine_id", "started_at", "ended_at", "n_accounts", "first_public_id")
-        )
-        others = drop_matching(store.read(BURSTS, like=bursts), news, ["machine_id"])
-        store.replace({BURSTS: bursts.unionByName(others)}, delivery=name)
+        slots = summarise_slots(batch, ["machine_id"], "created_at", gap, first_id)
+        news = checkpoint(slots.select(*run))
+        filed_news = _in_months(news, "first_at", "last_at")
+        nearby = store.read(SIGN_UP_RUNS, partitions_of(SIGN_UP_RUNS, filed_news), like=filed_news)
+        known = keep_matching(nearby, news, ["machine_id"]).select(*run).distinct()
+        pieces = news.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
+        has_news = F.max("is_new").over(Window.partitionBy("machine_id", "run_start"))
+        linked = link_slots(pieces, ["machine_id"], gap).withColumn("has_news", has_news)
+        changed = checkpoint(linked.where("has_news"))
+        absorbed = changed.where("NOT is_new")
+        runs = changed.groupBy("machine_id", "run_start").agg(*totals).select(*run)
+
+        filed, bursts = _in_months(runs, *reach), as_bursts(runs)
+        months = partitions_of(SIGN_UP_RUNS, filed)
+        other_runs = drop_matching(store.read(SIGN_UP_RUNS, months, filed), absorbed, run)
+        other_bursts = store.read(BURSTS, months, bursts).exceptAll(as_bursts(absorbed))
+        contents = {SIGN_UP_RUNS: filed.union(other_runs), BURSTS: bursts.union(other_bursts)}
+        store.replace(contents, months, delivery=name)
 
     return for_each_batch(sign_ups(accounts), store, update, cache=False)

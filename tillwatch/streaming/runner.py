@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import STREAM_BATCH, Store
 
 
 def for_each_batch(
@@ -19,7 +19,7 @@ def for_each_batch(
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
+        name = f"{STREAM_BATCH}{batch_id}"
         if store.has_applied(name):
             return
         if cache:
