@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_matches_sql, duck, query, rows_of, sample_dir
+from tests.support import assert_matches_sql, duck, for_samples, query, rows_of, sample_dir
 from tillwatch.crosscheck import expand, statement
 from tillwatch.plans.models import forecasts, jobs
 from tillwatch.plans.models.features import USAGE
@@ -50,18 +50,26 @@ def total_error(result: pd.DataFrame, column: str) -> float:
 )
 def test_classifiers_beat_the_fixed_rule_on_held_out_reviews(spark, job, rule):
     data_dir = sample_dir("sf0.1")
-    scored = job(spark, data_dir).toPandas()
+    scored = for_samples(job)(spark, data_dir).toPandas()
     assert scored.score.between(0, 1).all() and scored.account_pk.is_unique
     held_out = scored[scored.held_out]
     flagged = held_out.account_pk.isin([key for (key,) in query(data_dir, rule)])
     assert area_under_roc(held_out.label, held_out.score) > area_under_roc(held_out.label, flagged)
 
 
-def test_labels_and_stored_model_without_leaks(spark, tmp_path):
-    data_dir = sample_dir("sf0.01")
-    scored = jobs.stacker_triage_model(spark, data_dir, tmp_path / "model")
-    labels = """
-        SELECT account_pk, max((rejected = 'Yes' AND reason = 'Stacking')::INT) AS label,
+@pytest.mark.parametrize(
+    ("job", "is_positive"),
+    [
+        (jobs.rejection_risk_model, "rejected = 'Yes'"),
+        (jobs.stacker_triage_model, "rejected = 'Yes' AND reason = 'Stacking'"),
+    ],
+    ids=["rejection", "stacking"],
+)
+def test_labels_and_stored_model_without_leaks(spark, tmp_path, job, is_positive):
+    data_dir, train = sample_dir("sf0.01"), for_samples(job)
+    scored = train(spark, data_dir, tmp_path / "model")
+    labels = f"""
+        SELECT account_pk, max(({is_positive})::INT) AS label,
                coalesce(bool_or(sheet IN ('December ''23', 'January ''24')), false) AS held_out
         FROM accounts LEFT JOIN (FROM case_log WHERE rejected IN ('Yes', 'No')) USING (public_id)
         GROUP BY account_pk"""
@@ -73,7 +81,7 @@ def test_labels_and_stored_model_without_leaks(spark, tmp_path):
     untouched = "SELECT * REPLACE (NULL::TIMESTAMP AS updated_at) FROM accounts"
     other_dir = changed_copy(data_dir, tmp_path, case_log=flipped, accounts=untouched)
     expected = pytest.approx(dict(rows_of(scored, "account_pk", "score")), abs=1e-9)
-    retrained = jobs.stacker_triage_model(spark, other_dir)
+    retrained = train(spark, other_dir)
     assert dict(rows_of(retrained, "account_pk", "score")) == expected
     assert dict(rows_of(jobs.score_accounts(spark, other_dir, tmp_path / "model"))) == expected
 
@@ -124,7 +132,7 @@ def test_peers_of_very_few_accounts(spark, make_tables, owners, scores):
 
 def test_volume_forecast_beats_the_recent_mean(spark):
     data_dir = sample_dir("sf0.1")
-    result = jobs.daily_volume_forecast(spark, data_dir)
+    result = jobs.daily_volume_forecast(spark, data_dir, date(2023, 12, 27))
     known = """
         SELECT operator, is_own, target::DATE AS day,
                coalesce(sum(volume) FILTER (WHERE v.day = target), 0) AS actual,
@@ -139,7 +147,7 @@ def test_volume_forecast_beats_the_recent_mean(spark):
 
 def test_cash_forecast_beats_last_week(spark):
     data_dir = sample_dir("sf0.1")
-    result = jobs.machine_cash_forecast(spark, data_dir)
+    result = jobs.machine_cash_forecast(spark, data_dir, date(2024, 1, 3))
     known = """
         SELECT machine_id,
                coalesce(sum(cash) FILTER (WHERE day BETWEEN '2023-12-28' AND '2024-01-03'), 0)
@@ -157,7 +165,12 @@ def test_cash_forecast_beats_last_week(spark):
 @pytest.mark.parametrize("job", [jobs.daily_volume_forecast, jobs.machine_cash_forecast])
 def test_forecasts_ignore_what_came_later(spark, awkward_dir, empty_dir, tmp_path, job):
     cutoff = date(2023, 12, 20)
-    other_dir = changed_copy(awkward_dir, tmp_path, txns="FROM txns WHERE txn_time < '2023-12-21'")
+    inflated = """
+        SELECT line.* REPLACE (if(day > '2023-12-20', 77, line.amount)::DECIMAL(28, 8) AS amount)
+        FROM competitor_export AS line LEFT JOIN {{dated_lines}} USING (source, line_no)"""
+    earlier = "FROM txns WHERE txn_time < '2023-12-21'"
+    other_dir = changed_copy(awkward_dir, tmp_path, txns=earlier, competitor_export=expand(inflated))
+    assert query(other_dir, "FROM competitor_export WHERE amount = 77")
     one, other = (job(spark, folder, cutoff).drop("actual") for folder in (awkward_dir, other_dir))
     assert rows_of(one) == rows_of(other)
     assert all(0 <= value < np.inf for (value,) in rows_of(one, "forecast"))
@@ -170,3 +183,27 @@ def test_forecasts_ignore_what_came_later(spark, awkward_dir, empty_dir, tmp_pat
 def test_the_market_shape_stays_positive_and_bounded(totals):
     shape = forecasts.market_shape(totals, 14)
     assert shape.shape == (70,) and (shape > 0).all() and shape.max() < 25
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01"])
+def test_volume_forecast_holds_up_on_sparse_series(spark, sample):
+    result = jobs.daily_volume_forecast(spark, sample_dir(sample), date(2023, 12, 27)).toPandas()
+    assert total_error(result, "forecast") < total_error(result, "baseline")
+
+
+def test_a_machine_idle_for_years_still_has_its_history(spark, make_tables):
+    buys = [(1, "2021-01-01"), (2, "2024-01-02")]
+    data_dir = make_tables(
+        machines=[dict(machine_no=name) for name in "ABC"],
+        txns=[dict(machine_id=m, txn_time=day, txn_type=0, status=1, cash=500) for m, day in buys],
+    )
+    result = jobs.machine_cash_forecast(spark, data_dir, date(2024, 1, 3))
+    forecast = dict(rows_of(result, "machine_id", "forecast"))
+    assert forecast[2] == pytest.approx(500) and forecast[1] > forecast[3] == 0
+
+
+def test_the_market_shape_learns_growth_from_all_days():
+    growing = 1.01 ** np.arange(700)
+    assert forecasts.market_shape(growing, 14)[-1] == pytest.approx(1.01**14, rel=0.01)
+    old_spike = growing + 1e9 * (np.arange(700) == 500)
+    assert forecasts.market_shape(old_spike, 14)[-1] < 1

@@ -6,37 +6,47 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import on_days
+from tillwatch.functions.dates import up_to
 from tillwatch.functions.money import CASH_TOTAL, COIN_TOTAL, or_zero
 from tillwatch.functions.txns import is_completed_buy
 from tillwatch.session import checkpoint
 
 VOLUME_HORIZON_DAYS = 14
-VOLUME_HISTORY_DAYS = 56
 BASELINE_DAYS = 28
+# Every day up to the cutoff counts. Its weight halves in this many days, for the market's growth
+# and for a series' own level.
+GROWTH_HALF_LIFE = 14
+LEVEL_HALF_LIFE = 14
 
-CASH_HISTORY_WEEKS = 12
 # The weight of a week in a machine's history, relative to the week after it.
-CASH_DECAY = 0.8
+CASH_DECAY = 0.7
 
 
-def market_shape(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """The market's relative volume on each day of `totals` (whole weeks) and `horizon` more.
+def market_shape(totals: np.ndarray, horizon: int, half_life: int = GROWTH_HALF_LIFE) -> np.ndarray:
+    """The market's volume on each day of `totals` and `horizon` more, relative to its last day.
 
     It is a growth rate times a weekday pattern. One series alone is too noisy to show either, so
-    they are taken from the sum of all, and the growth counts only as far as it is significant.
+    they are taken from the sum of all. The rate is the likeliest of a Poisson regression with
+    decaying weights, among those that at most double or halve the market in four weeks.
     """
-    days = np.arange(len(totals) + horizon)
+    days = np.arange(1 - len(totals), horizon + 1)
     past = days[: len(totals)]
-    earlier, later = (half.sum() for half in np.split(totals, 2))
-    if min(earlier, later) <= 0 or totals.min() == totals.max():
+    weights = 0.5 ** (-past / half_life)
+    if not weights @ totals > 0:
         return np.ones(len(days))
-    explained = np.corrcoef(past, totals)[0, 1] ** 2
-    evidence = explained * (len(totals) - 2)
-    trust = evidence / (evidence + 4 * (1 - explained))
-    trend = np.clip(later / earlier, 0.5, 2) ** (trust * days / (len(totals) / 2))
-    by_weekday = (totals / trend[past]).reshape(-1, 7).mean(axis=0)
-    return trend * np.resize((1 + by_weekday / by_weekday.mean()) / 2, len(days))
+
+    def misfit(rate: float) -> tuple[float, float]:
+        log_expected = np.logaddexp.reduce(past * (rate + np.log(2) / half_life))
+        return log_expected - rate * np.average(past, weights=weights * totals), abs(rate)
+
+    rate = min(np.linspace(-1, 1, 201) * np.log(2) / 28, key=misfit)
+    trend = np.exp(np.clip(rate * days, -30, 30))
+    seen, expected = (
+        np.bincount(past % 7, weights * volume, 7) / (weights @ volume)
+        for volume in (totals, trend[: len(past)])
+    )
+    by_weekday = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
+    return trend * (1 + by_weekday[days % 7]) / 2
 
 
 def forecast_daily_volume(
@@ -44,62 +54,58 @@ def forecast_daily_volume(
 ) -> DataFrame:
     """Forecast the days after `cutoff` for each of `market.volume.all_operators`.
 
-    A series keeps its own level and follows the `market_shape`. The level is halfway between the
-    mean and the median day, so that one huge transfer does not lift two weeks of forecasts.
+    A series keeps its own level and follows the `market_shape`. The level is the weighted median
+    of all its days, so that one huge transfer does not lift two weeks of forecasts. Only the
+    market's total of each calendar day is collected.
     """
     series = ["operator", "is_own"]
-    first_day = cutoff - timedelta(days=VOLUME_HISTORY_DAYS - 1)
     days = checkpoint(
         operators.where(F.col("day") <= cutoff)
-        .select(*series)
-        .distinct()
-        .withColumn("step", F.explode(F.expr(f"sequence(0, {VOLUME_HISTORY_DAYS + horizon - 1})")))
-        .withColumn("day", F.date_add(F.lit(first_day), "step"))
+        .groupBy(*series)
+        .agg(F.sequence(F.min("day"), F.lit(cutoff + timedelta(days=horizon))).alias("day"))
+        .withColumn("day", F.explode("day"))
         .join(operators, [*series, "day"], "left")
         .withColumn("volume", or_zero("volume", COIN_TOTAL))
+        .withColumn("age", F.datediff(F.lit(cutoff), "day"))
     )
-    history = days.where(F.col("day") <= cutoff)
-    totals = np.zeros(VOLUME_HISTORY_DAYS)
-    for step, total in history.groupBy("step").sum("volume").collect():
-        totals[step] = max(total, 0)
-    shape = F.get(F.lit(market_shape(totals, horizon)), "step")
-
-    adjusted = F.col("volume").cast("double") / shape
-    recent = F.when(F.col("step") >= VOLUME_HISTORY_DAYS - BASELINE_DAYS, F.col("volume"))
+    history = days.where("age >= 0")
+    by_age = sorted(history.groupBy("age").sum("volume").collect(), reverse=True)
+    totals = np.array([max(total, 0) for _, total in by_age], float)
+    shape = F.get(F.lit(market_shape(totals, horizon)), len(totals) - 1 - F.col("age"))
+
+    weight = F.floor(1e12 * shape * F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE)) + 1
+    level = F.percentile(F.col("volume").cast("double") / shape, 0.5, weight)
+    recent = F.when(F.col("age") < BASELINE_DAYS, F.col("volume"))
     levels = history.groupBy(*series).agg(
         (F.sum(recent).cast("double") / BASELINE_DAYS).alias("baseline"),
-        F.greatest((F.avg(adjusted) + F.median(adjusted)) / 2, F.lit(0.0)).alias("level"),
+        F.greatest(level, F.lit(0.0)).alias("level"),
     )
     return (
-        days.where(F.col("day") > cutoff)
+        days.where("age < 0")
         .join(levels, series)
         .withColumn("forecast", F.col("level") * shape)
         .selectExpr(*series, "day", "volume AS actual", "baseline", "forecast")
     )
 
 
-def cash_period(cutoff: date) -> tuple[date, date]:
-    """The first day of the history that a cash forecast uses, and the last day that it covers."""
-    return cutoff - timedelta(weeks=CASH_HISTORY_WEEKS, days=-1), cutoff + timedelta(weeks=1)
-
-
 def forecast_machine_cash(txns: DataFrame, machines: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each machine's buys in the week after `cutoff`.
 
     A single machine's week is mostly chance, while the fleet's is steady. So the forecast is the
-    fleet's last week, shared out by each machine's part in the fleet's recent weeks.
+    fleet's last week, shared out by each machine's part in all weeks so far, the recent ones
+    above all.
     """
     weeks_back = F.floor(F.datediff(F.lit(cutoff), F.to_date("txn_time")) / 7)
     weighted = f"double(cash) * pow({CASH_DECAY}, weeks_back)"
     intake = (
-        txns.where(is_completed_buy() & on_days("txn_time", *cash_period(cutoff)))
-        .withColumn("weeks_back", weeks_back)
+        txns.where(is_completed_buy() & up_to("txn_time", cutoff + timedelta(weeks=1)))
+        .groupBy("machine_id", weeks_back.alias("weeks_back"))
+        .agg(F.sum("cash").alias("cash"))
         .groupBy("machine_id")
         .agg(
             F.expr("sum(cash) FILTER (WHERE weeks_back = 0) AS last_week"),
             F.expr("sum(cash) FILTER (WHERE weeks_back < 0) AS actual"),
-            # Whole cents add up the same in any order, which keeps reruns identical.
-            F.expr(f"sum(floor(100 * {weighted})) FILTER (WHERE weeks_back >= 0) AS history"),
+            F.expr(f"collect_list({weighted}) FILTER (WHERE weeks_back >= 0) AS weeks"),
         )
     )
     fleet = checkpoint(
@@ -107,9 +113,11 @@ def forecast_machine_cash(txns: DataFrame, machines: DataFrame, cutoff: date) ->
             "machine_id",
             or_zero("last_week", CASH_TOTAL).alias("last_week"),
             or_zero("actual", CASH_TOTAL).alias("actual"),
-            F.expr("greatest(history, 0) AS history"),
+            # Adding in a fixed order here, and as decimals below, keeps reruns identical.
+            F.expr("greatest(aggregate(sort_array(weeks), 0D, (a, b) -> a + b), 0) AS history"),
         )
     )
-    scale = fleet.selectExpr("try_divide(double(sum(greatest(last_week, 0))), sum(history))")
+    whole = "double(sum(CAST(history AS decimal(28, 10))))"
+    scale = fleet.selectExpr(f"try_divide(double(sum(greatest(last_week, 0))), {whole})")
     forecast = or_zero(F.col("history") * scale.scalar(), "double")
     return fleet.withColumn("forecast", forecast).drop("history")

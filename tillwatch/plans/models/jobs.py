@@ -1,22 +1,19 @@
-"""Entry points for training, scoring and forecasting."""
+"""Entry points for training, scoring and forecasting. A cutoff defaults to today."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillwatch.functions.dates import or_today
 from tillwatch.plans.market import volume
 from tillwatch.plans.models import classifiers, features, forecasts, peers
-from tillwatch.plans.networks.identities import account_identifiers
+from tillwatch.plans.networks.identities import account_identifiers, concealed
 from tillwatch.plans.reviews.log import is_rejection, is_stacking
-from tillwatch.policy import REPORT_DATE
 from tillwatch.session import checkpoint
 from tillwatch.sources.store import Store, Table
 from tillwatch.sources.tables import read_tables
 
-# The latest review sheets are kept out of training, so that the scores can be judged on them.
-HELD_OUT_SHEETS = ("December '23", "January '24")
-
 MODEL = Table("model")
 SEGMENT_CENTRES = Table("segment_centres")
 
@@ -25,7 +22,7 @@ def rejection_risk_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    held_out_sheets: Sequence[str] = HELD_OUT_SHEETS,
+    held_out_sheets: Sequence[str] = (),
 ) -> DataFrame:
     """Learn and store how likely an account is to be rejected, and score every account.
 
@@ -40,7 +37,7 @@ def stacker_triage_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    held_out_sheets: Sequence[str] = HELD_OUT_SHEETS,
+    held_out_sheets: Sequence[str] = (),
 ) -> DataFrame:
     """Learn and store which accounts are true stackers, to cut the one-hour rule's false alarms.
 
@@ -81,15 +78,14 @@ def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: date = REPORT_DATE - timedelta(days=forecasts.VOLUME_HORIZON_DAYS),
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Forecast two weeks of daily Bitcoin volume after `cutoff`, for us and each competitor.
 
     One row per operator and day, with the `actual` volume and, as a `baseline` to beat, the mean of
     the last four weeks.
     """
+    cutoff = or_today(cutoff)
     txns, export = read_tables(spark, data_dir, "txns", "competitor_export")
     own = volume.own_daily_volume(txns, cutoff + timedelta(days=forecasts.VOLUME_HORIZON_DAYS))
     operators = volume.all_operators(own, volume.competitor_daily_volume(export))
@@ -97,15 +93,14 @@ def daily_volume_forecast(
 
 
 def machine_cash_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = REPORT_DATE - timedelta(weeks=1)
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Forecast every machine's cash intake in the week after `cutoff`, to schedule collections.
 
     One row per registered machine, with its `actual` intake and, to beat, that of `last_week`.
     """
-    period = forecasts.cash_period(cutoff)
-    txns, machines = read_tables(spark, data_dir, "txns", "machines", period=period)
-    return forecasts.forecast_machine_cash(txns, machines, cutoff)
+    txns, machines = read_tables(spark, data_dir, "txns", "machines")
+    return forecasts.forecast_machine_cash(txns, machines, or_today(cutoff))
 
 
 def _usage_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +111,7 @@ def _all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     txns, accounts, documents, phones = read_tables(
         spark, data_dir, "txns", "accounts", "account_documents", "account_phones"
     )
-    identifiers = account_identifiers(accounts, documents, phones)
+    identifiers = checkpoint(concealed(account_identifiers(accounts, documents, phones)))
     return features.account_features(accounts, txns, identifiers)
 
 
