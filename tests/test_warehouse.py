@@ -1,12 +1,12 @@
 """Snapshots, running totals and searches."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.support import SAMPLE_DAY, arrow_table, assert_matches_sql, rows_of
 from tillwatch.crosscheck import statement
 from tillwatch.plans.monitoring import jobs as monitoring
 from tillwatch.plans.warehouse import jobs, totals
@@ -24,7 +24,7 @@ def test_a_snapshot_changes_no_row_and_serves_as_input(spark, awkward_dir, tmp_p
 
     (december,) = read_tables(spark, tmp_path, "txns", period=(date(2023, 12, 5),) * 2)
     assert {Path(path).parent.name for path in december.inputFiles()} == {"part=2023-12-01"}
-    report = monitoring.shared_wallets(spark, tmp_path)
+    report = monitoring.shared_wallets(spark, tmp_path, report_date=SAMPLE_DAY)
     assert_matches_sql(report, statement("shared_wallets"), awkward_dir)
 
 
@@ -51,7 +51,7 @@ def test_totals_survive_stops_and_repeated_deliveries(
     assert_matches_sql(merged, statement("update_account_totals"), awkward_dir)
 
     from_history = monitoring.high_volume_customers(spark, awkward_dir, None, date(2024, 1, 31))
-    from_totals = monitoring.high_volume_from_totals(spark, awkward_dir, tmp_path)
+    from_totals = monitoring.high_volume_from_totals(spark, awkward_dir, tmp_path, date(2024, 1, 1))
     assert rows_of(from_totals) == rows_of(from_history) != []
 
 
@@ -64,5 +64,19 @@ def test_a_surname_is_only_ever_a_value(spark, make_tables):
         txns=[dict(account_pk=n, txn_time="2021-01-01", cash=100) for n in range(1, 9)],
     )
     for surname in surnames:
-        found = jobs.bound_parameter_lookup(spark, data_dir, surname)
+        found = jobs.bound_parameter_lookup(spark, data_dir, surname, datetime.min, datetime.max)
         assert rows_of(found, "public_id") == [(surname,)]
+
+
+def test_unnamed_deliveries_are_known_by_their_content(spark, tmp_path):
+    def deliver(folder: str, file: str, txn_id: int, cash: int) -> int:
+        (files := tmp_path / folder / "txns.parquet").mkdir(parents=True, exist_ok=True)
+        row = dict(txn_id=txn_id, account_pk=1, txn_time="2023-01-01", cash=cash)
+        pq.write_table(arrow_table("txns", [row]), files / file)
+        merged = jobs.update_account_totals(spark, f"{tmp_path}/{folder}", tmp_path / "out")
+        return merged.first().total_cash
+
+    assert deliver("in", "a.parquet", 1, 100) == 100
+    assert deliver("in/", "a.parquet", 1, 100) == deliver("copy", "z.parquet", 1, 100) == 100
+    assert deliver("in", "b.parquet", 2, 20) == 120
+    assert deliver("in", "a.parquet", 3, 3) == 123

@@ -1,6 +1,6 @@
 """Entry points for the upkeep of the stored data."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,14 @@ def update_account_totals(
 ) -> DataFrame:
     """Merge the folder's transactions into the stored lifetime totals of each account.
 
-    `delivery` names the transactions so that they are merged only once; it defaults to the folder.
+    `delivery` names the transactions so that they are merged only once. Without a name, each file
+    is a delivery and is known by its content, wherever it lies and whatever it is called.
     """
-    store = Store(spark, out_dir)
-    totals.merge_delivery(store, read_table(spark, data_dir, "txns"), delivery or str(data_dir))
+    store, txns = Store(spark, out_dir), read_table(spark, data_dir, "txns")
+    if delivery:
+        totals.merge_delivery(store, txns, delivery)
+    else:
+        totals.merge_new_files(store, txns)
     return totals.read_totals(store)
 
 
@@ -70,16 +74,17 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bound_parameter_lookup(
     spark: SparkSession,
     data_dir: str,
-    surname: str = "O'Vrendal",
-    start: datetime = datetime(2021, 1, 1),
-    end: datetime = datetime(2024, 1, 1),
-    least_cash: Decimal = Decimal("100.00"),
+    surname: str,
+    start: datetime,
+    end: datetime,
+    least_cash: Decimal = Decimal(0),
 ) -> DataFrame:
     """Find transactions by the customer's exact surname, a period and a least amount.
 
     `end` is not part of the period. Quotes or SQL in the surname match only themselves.
     """
-    txns, accounts = read_tables(spark, data_dir, "txns", "accounts")
+    period = start.date(), (end - timedelta.resolution).date()
+    txns, accounts = read_tables(spark, data_dir, "txns", "accounts", period=period)
     values = {"surname": surname, "start": start, "end": end, "least_cash": least_cash}
     return search.run_search(
         spark, search.TRANSACTIONS_BY_SURNAME, values, txns=txns, accounts=accounts

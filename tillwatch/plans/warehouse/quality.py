@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.groups import repeats
+from tillwatch.operators.groups import repeats, suspected_repeats
 
 # For each table, its columns that point to the first column of another table.
 FOREIGN_KEYS = {
@@ -37,15 +37,9 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _tally(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The counts of one table for each different combination of its foreign keys."""
+    """The counts of one table for each combination of foreign keys, and each repeated row."""
     links = FOREIGN_KEYS.get(name, {})
-    rows = (
-        tables[name]
-        .groupBy(*tables[name].columns)
-        .count()
-        .groupBy(*links)
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(count - 1) AS n_repeats"))
-    )
+    rows = tables[name].groupBy(*links).agg(F.count("*").alias("n_rows"))
     for column, target in links.items():
         key = tables[target].columns[0]
         known = tables[target].selectExpr(f"{key} AS {column}", f"true AS has_{column}")
@@ -55,13 +49,15 @@ def _tally(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         " OR ".join(f"({column} IS NOT NULL AND has_{column} IS NULL)" for column in links)
         or "false"
     )
+    columns = tables[name].columns
+    copies = suspected_repeats(tables[name], columns).groupBy(*columns).count()
     return rows.selectExpr(
         f"'{name}' AS table_name",
         "n_rows",
-        "n_repeats",
+        "0 AS n_repeats",
         f"if({any_null}, n_rows, 0) AS n_null_refs",
         f"if({any_unknown}, n_rows, 0) AS n_unknown_refs",
-    )
+    ).union(copies.selectExpr(f"'{name}'", "0", "count - 1", "0", "0"))
 
 
 def double_postings(txns: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import cash_sum
+from tillwatch.session import stage_table
 from tillwatch.sources.store import Store, Table
 
 ACCOUNT_TOTALS = Table("account_totals")
+MERGED_FILES = Table("merged_files")
 
 
 def merge_delivery(store: Store, txns: DataFrame, delivery: str) -> None:
@@ -15,8 +17,30 @@ def merge_delivery(store: Store, txns: DataFrame, delivery: str) -> None:
     The totals and the delivery's name are published together, so a restart never adds it twice.
     Deliveries may come in any order.
     """
-    if store.has_applied(delivery):
-        return
+    if not store.has_applied(delivery):
+        store.replace({ACCOUNT_TOTALS: _merged(store, txns)}, delivery=delivery)
+
+
+def merge_new_files(store: Store, txns: DataFrame) -> None:
+    """Add those files of the scan `txns` whose rows this function has not added before.
+
+    A file is known by the number of its rows and the sum of their hashes. The list of merged files
+    is published together with the totals.
+    """
+    content = ["n_rows", "checksum"]
+    located = txns.withColumn("file", F.input_file_name())
+    files = located.groupBy("file").agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.xxhash64(*txns.columns).cast("decimal(28)")).alias("checksum"),
+    )
+    merged = store.read(MERGED_FILES, like=files)
+    new = stage_table(files.join(merged, content, "left_anti").dropDuplicates(content))
+    if not new.isEmpty() or ACCOUNT_TOTALS not in store.tables():
+        totals = _merged(store, located.join(new, "file", "left_semi"))
+        store.replace({ACCOUNT_TOTALS: totals, MERGED_FILES: merged.unionByName(new)})
+
+
+def _merged(store: Store, txns: DataFrame) -> DataFrame:
     singles = txns.where("account_pk IS NOT NULL").selectExpr(
         "account_pk",
         "1 AS n_txns",
@@ -24,7 +48,7 @@ def merge_delivery(store: Store, txns: DataFrame, delivery: str) -> None:
         "txn_time AS first_txn_time",
         "struct(txn_time, txn_id, machine_id) AS last_txn",
     )
-    merged = (
+    return (
         singles.unionByName(store.read(ACCOUNT_TOTALS, like=singles))
         .groupBy("account_pk")
         .agg(
@@ -34,7 +58,6 @@ def merge_delivery(store: Store, txns: DataFrame, delivery: str) -> None:
             F.max("last_txn").alias("last_txn"),
         )
     )
-    store.replace({ACCOUNT_TOTALS: merged}, delivery=delivery)
 
 
 def read_totals(store: Store) -> DataFrame:
