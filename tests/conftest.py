@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import SPREAD_OUT, sample_dir, write_tables
@@ -59,6 +59,39 @@ def spread_out(settings: Callable[[dict], None]) -> None:
     settings(dict([SPREAD_OUT]))
 
 
+@pytest.fixture
+def all_plans(
+    spark: SparkSession, settings: Callable[[dict], None], monkeypatch: pytest.MonkeyPatch
+) -> Callable[..., str]:
+    """A function that runs a job without broadcasts, and returns the plans of all its steps."""
+    settings(
+        {"spark.sql.maxMetadataStringLength": "9000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    plans = []
+
+    def note(frame: DataFrame) -> None:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+
+    def spy_on(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+
+        def spying(self: DataFrame | DataFrameWriter, *values: object, **options: object) -> object:
+            note(self if isinstance(self, DataFrame) else self._df)
+            return method(self, *values, **options)
+
+        monkeypatch.setattr(owner, name, spying)
+
+    def run(job: Callable[..., DataFrame], *arguments: object) -> str:
+        plans.clear()
+        note(job(*arguments))
+        return "\n".join(plans)
+
+    spy_on(type(spark.range(0)), "checkpoint")
+    spy_on(DataFrameWriter, "parquet")
+    spy_on(DataFrameWriter, "save")
+    return run
+
+
 @pytest.fixture
 def make_tables(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

@@ -1,11 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import inspect
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -22,7 +24,27 @@ from tillwatch.sources.schemas import SCHEMAS
 SPREAD_OUT = ("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 # Tables whose blank cells are '' rather than null.
-_SHEETS = ("deposit_sheet", "case_log")
+_SHEETS = ("deposit_sheet", "courier_sheet", "case_log")
+
+# The arguments, by parameter name, for which the SQL statements state their jobs' results.
+SAMPLE_DAY = date(2024, 1, 10)
+SAMPLE_ARGUMENTS = {
+    "report_date": SAMPLE_DAY,
+    "first_date": date(2021, 1, 10),
+    "last_date": SAMPLE_DAY,
+    "settle_dates": [date(2024, 1, day) for day in range(8, 13)],
+    "held_out_sheets": ("December '23", "January '24"),
+    "surname": "O'Vrendal",
+    "start": datetime(2021, 1, 1),
+    "end": datetime(2024, 1, 1),
+    "least_cash": Decimal("100.00"),
+}
+
+
+def for_samples(job: Callable) -> Callable:
+    """`job` with those of `SAMPLE_ARGUMENTS` that it takes."""
+    taken = SAMPLE_ARGUMENTS.keys() & inspect.signature(job).parameters.keys()
+    return partial(job, **{name: SAMPLE_ARGUMENTS[name] for name in taken})
 
 
 def sample_dir(name: str) -> str:
@@ -54,6 +76,11 @@ def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.table(columns, schema=schema)
 
 
+def listed(columns: str, *rows: tuple, **common: object) -> list[dict]:
+    """Rows of an input table from values for the named `columns`, and some `common` to all."""
+    return [common | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Make an input folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -76,6 +103,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def shown(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Like `rows_of`, with dates and times as text. Midnight, and zero seconds, are left out."""
+
+    def show(value: object) -> object:
+        is_time = isinstance(value, date)
+        return str(value).removesuffix(":00").removesuffix(" 00:00") if is_time else value
+
+    return [tuple(map(show, row)) for row in rows_of(frame, *columns)]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows with nulls first. Doubles, which may differ in the last digits, count last."""
 

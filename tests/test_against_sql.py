@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import SPREAD_OUT, assert_matches_sql, sample_dir
+from tests.support import SPREAD_OUT, assert_matches_sql, for_samples, sample_dir
 from tillwatch import cli, crosscheck
 
 JOBS = {name: job for name, job in cli.jobs().items() if name in crosscheck.names()}
@@ -19,7 +19,7 @@ def comparisons(request, spark, awkward_dir, empty_dir):
         session = spark.newSession()
         if tables == "awkward":
             session.conf.set(*SPREAD_OUT)
-        result = JOBS[name](session, folders[tables])
+        result = for_samples(JOBS[name])(session, folders[tables])
         sql = crosscheck.statement(name)
         assert_matches_sql(result, sql, folders[tables], may_be_empty=tables == "empty")
 

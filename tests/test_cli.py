@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import sample_dir
+from tests.support import SAMPLE_DAY, sample_dir
 from tillwatch import cli
 
 
@@ -40,7 +40,8 @@ def test_every_job_has_help(capsys):
 
 
 def test_a_report_is_stored_and_then_exported(run, tmp_path):
-    said = run("shared_wallets", sample_dir("sf0.01"), "--out-dir", tmp_path / "out")
+    options = ("--out-dir", tmp_path / "out", "--report-date", SAMPLE_DAY)
+    said = run("shared_wallets", sample_dir("sf0.01"), *options)
     run("read_output", tmp_path / "out", "--csv", tmp_path / "csv")
     files = sorted((tmp_path / "csv" / "shared_wallets").glob("*.csv"))
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
@@ -52,4 +53,4 @@ def test_mistakes_end_with_one_line(run, tmp_path):
     with pytest.raises(SystemExit, match="^tillwatch read_output: Nothing has been published"):
         run("read_output", tmp_path)
     with pytest.raises(SystemExit, match="2030-01-10, is after the last"):
-        run("monthly_screens_backfill", tmp_path, "--first-date", "2030-01-10")
+        run("monthly_screens_backfill", tmp_path, "2030-01-10", "--last-date", SAMPLE_DAY)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import rows_of, sample_dir, stored_files, stored_rows
+from tests.support import SAMPLE_DAY, rows_of, sample_dir, stored_files, stored_rows
 from tillwatch.plans.monitoring import jobs, screens
 from tillwatch.sources.store import Store
 
@@ -95,10 +95,10 @@ def test_a_stopped_pack_leaves_the_earlier_one(
     jobs.monthly_pack(spark, empty_dir, tmp_path)
     stop_at_publication()
     with pytest.raises(OSError, match="stopped by the test"):
-        jobs.monthly_pack(spark, awkward_dir, tmp_path)
+        jobs.monthly_pack(spark, awkward_dir, tmp_path, SAMPLE_DAY)
     assert all(Store(spark, tmp_path).read(screen).isEmpty() for screen in jobs.SCREENS)
-    restarted = jobs.monthly_pack(spark, awkward_dir, tmp_path)
-    assert rows_of(restarted) == rows_of(jobs.monthly_pack(spark, awkward_dir))
+    restarted = jobs.monthly_pack(spark, awkward_dir, tmp_path, SAMPLE_DAY)
+    assert rows_of(restarted) == rows_of(jobs.monthly_pack(spark, awkward_dir, None, SAMPLE_DAY))
 
 
 def test_a_backfill_resumes_and_can_redo_one_date(spark, tmp_path, empty_dir, stop_at_publication):
@@ -106,12 +106,24 @@ def test_a_backfill_resumes_and_can_redo_one_date(spark, tmp_path, empty_dir, st
     days = [date(2023, 11, 10), date(2023, 12, 10), date(2024, 1, 10)]
     stop_at_publication(2)
     with pytest.raises(OSError, match="stopped by the test"):
-        jobs.monthly_screens_backfill(spark, data_dir, tmp_path, days[0], days[2], dates_per_pass=2)
-    complete = rows_of(jobs.monthly_screens_backfill(spark, data_dir, tmp_path, days[0], days[2]))
+        jobs.monthly_screens_backfill(spark, data_dir, days[0], days[2], tmp_path, dates_per_pass=2)
+    complete = rows_of(jobs.monthly_screens_backfill(spark, data_dir, days[0], days[2], tmp_path))
     resumed = stored_rows(stored_files(tmp_path, "shared_wallets_history"))
     assert {row["report_date"] for row in resumed} == {days[2]}
     assert all(n_rows for _, _, n_rows, _ in complete)
 
-    jobs.monthly_screens_backfill(spark, empty_dir, tmp_path, days[1], days[1], redo=True)
-    after = jobs.monthly_screens_backfill(spark, empty_dir, tmp_path, days[0], days[2])
+    jobs.monthly_screens_backfill(spark, empty_dir, days[1], days[1], tmp_path, redo=True)
+    after = jobs.monthly_screens_backfill(spark, empty_dir, days[0], days[2], tmp_path)
     assert rows_of(after) == [(*row[:2], 0, 0) if row[0] == days[1] else row for row in complete]
+
+
+def test_the_pack_reports_on_today_and_takes_excluded_wallets(spark, make_tables):
+    last_month = str(date.today().replace(day=1) - timedelta(days=1))
+    data_dir = make_tables(
+        accounts=named_accounts("ab"),
+        txns=[dict(account_pk=key, txn_time=last_month, wallet="HOUSE") for key in (1, 2)]
+        + [dict(account_pk=1, txn_time=str(date.today()), cash=100_000)],
+    )
+    for excluded, n_shared in [(["HOUSE"], 0), ([], 2)]:
+        pack = jobs.monthly_pack(spark, data_dir, excluded_wallets=excluded)
+        assert [n_rows for _, n_rows in rows_of(pack, "report", "n_rows")] == [1, n_shared, 0]

@@ -1,16 +1,20 @@
 """What the physical plans must look like for the jobs to hold up on a cluster."""
 
 import re
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import SAMPLE_DAY, for_samples, sample_dir
 from tillwatch.operators import groups
+from tillwatch.plans.cash import jobs as cash
+from tillwatch.plans.market import jobs as market
+from tillwatch.plans.monitoring import jobs as monitoring
 from tillwatch.plans.monitoring import screens
 from tillwatch.plans.warehouse import jobs as warehouse
-from tillwatch.policy import REPORT_DATE
 from tillwatch.session import RUNTIME_DEFAULTS, apply_runtime_defaults, stage_table
 from tillwatch.sources.tables import read_tables
 
@@ -28,6 +32,13 @@ def final_plan(capsys, settings):
     return explain
 
 
+@pytest.fixture(scope="module")
+def snapshot_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("snapshot"))
+    warehouse.database_snapshot_load(spark, sample_dir("sf0.001"), folder)
+    return folder
+
+
 def test_runtime_defaults_give_way_to_the_session_owner(spark, settings):
     chosen, left_out = list(RUNTIME_DEFAULTS)[:2]
     settings({chosen: "false"})
@@ -39,14 +50,14 @@ def test_runtime_defaults_give_way_to_the_session_owner(spark, settings):
 
 def test_scans_read_only_the_needed_rows_and_columns(spark, final_plan):
     inputs = read_tables(spark, sample_dir("sf0.001"), "txns", "accounts")
-    plan = final_plan(screens.high_volume_customers(*inputs, [REPORT_DATE]))
+    plan = final_plan(screens.high_volume_customers(*inputs, [SAMPLE_DAY]))
     assert "LessThan(txn_time,2024-01-11T00:00)" in plan
     assert "struct<account_pk:bigint,txn_time:timestamp_ntz,cash:decimal(18,2)>" in plan
     assert "struct<account_pk:bigint,public_id:string>" in plan
 
 
 def test_bound_values_reach_the_scan(spark, final_plan):
-    plan = final_plan(warehouse.bound_parameter_lookup(spark, sample_dir("sf0.01")))
+    plan = final_plan(for_samples(warehouse.bound_parameter_lookup)(spark, sample_dir("sf0.01")))
     assert "EqualTo(last_name,O'Vrendal)" in plan and "GreaterThanOrEqual(cash,100.00)" in plan
 
 
@@ -77,3 +88,38 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, settings, final
         }
     )
     assert "skew=true" in final_plan(operator(rows).groupBy("key").sum().groupBy().sum())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [monitoring.stacked_accounts, monitoring.account_creation_gaps, cash.month_number_activity],
+)
+def test_transactions_are_combined_before_their_first_shuffle(spark, all_plans, job):
+    plans = all_plans(for_samples(job), spark, sample_dir("sf0.001"))
+    *above_scans, _ = plans.split("txns.parquet")
+    assert above_scans
+    assert all("HashAggregate" in above.rpartition("Exchange")[2] for above in above_scans)
+
+
+def test_the_monthly_pack_reads_all_history_once(spark, all_plans):
+    plans = all_plans(for_samples(monitoring.monthly_pack), spark, sample_dir("sf0.001"))
+    scans = [line for line in plans.splitlines() if "txns.parquet" in line]
+    assert ["GreaterThanOrEqual(txn_time,2023-12-01" in scan for scan in scans] == [False, True]
+
+
+def test_searches_and_seasons_open_only_their_months(spark, snapshot_dir, all_plans):
+    def months(frame: DataFrame) -> set[str]:
+        return {Path(path).parent.name for path in frame.inputFiles() if "/txns/" in path}
+
+    one_day = datetime(2023, 11, 30), datetime(2023, 12, 1)
+    search = warehouse.bound_parameter_lookup(spark, snapshot_dir, "Quill", *one_day)
+    assert months(search) == {"part=2023-11-01"}
+    season = months(cash.month_number_activity(spark, snapshot_dir))
+    assert {label[-5:-3] for label in season} == {"11", "12"}
+    plans = all_plans(market.own_daily_volume, spark, snapshot_dir, SAMPLE_DAY, "UTC", SAMPLE_DAY)
+    assert re.findall(r"part=[\d-]+", plans) == ["part=2024-01-01"]
+
+
+def test_counting_repeats_shuffles_whole_rows_only_of_suspects(spark, final_plan):
+    plan = final_plan(warehouse.database_snapshot_load(spark, sample_dir("sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\(txn_id", plan)

@@ -18,12 +18,14 @@ from tillwatch.plans.models import jobs as models
 from tillwatch.plans.monitoring import jobs as monitoring
 from tillwatch.plans.networks import jobs as networks
 from tillwatch.plans.reviews import jobs as reviews
+from tillwatch.plans.schedule import jobs as schedule
 from tillwatch.plans.warehouse import jobs as warehouse
 from tillwatch.session import build_session
 from tillwatch.sources.sheets import write_sheets
 from tillwatch.streaming import jobs as streaming
 
 _MODULES = (
+    schedule,
     monitoring,
     cases,
     cash,
@@ -40,6 +42,7 @@ _MODULES = (
 _VALUE_TYPES = {
     str: (str, "TEXT"),
     int: (int, "N"),
+    float: (float, "NUMBER"),
     Decimal: (Decimal, "AMOUNT"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DD[THH:MM]"),
@@ -47,11 +50,11 @@ _VALUE_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[types.ModuleType] = _MODULES) -> dict[str, Callable]:
     """Every public function of the `jobs` modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -77,7 +80,7 @@ def _how_to_read(annotation: object) -> dict | None:
     if typing.get_origin(annotation) is Mapping:
         return {"action": _NamedValues, "nargs": "+", "metavar": "NAME=PATH"}
     if typing.get_origin(annotation) is Sequence:
-        return _how_to_read(typing.get_args(annotation)[0]) | {"nargs": "+"}
+        return _how_to_read(typing.get_args(annotation)[0]) | {"nargs": "*"}
     if annotation in _VALUE_TYPES:
         return dict(zip(("type", "metavar"), _VALUE_TYPES[annotation]))
     return None
@@ -90,11 +93,11 @@ def _as_typed(value: object) -> str:
     return f"{value / timedelta(minutes=1):g}" if isinstance(value, timedelta) else str(value)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -116,12 +119,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _MODULES) -> None:
     """Run one job. Rows can hold personal data, so they are printed only on request."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, csv_folder, n_shown = (arguments.pop(key) for key in ("job", "csv", "show"))
     try:
-        result = jobs()[name](build_session(), **arguments)
+        result = jobs(modules)[name](build_session(), **arguments)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tillwatch {name}: {error}") from error
     tables = {name: result} if isinstance(result, DataFrame) else result

@@ -1,12 +1,13 @@
-"""Entry points for the market dashboards."""
+"""Entry points for the market dashboards. A report date defaults to today."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.dates import or_today
 from tillwatch.plans.market import transfers, volume
-from tillwatch.policy import DATABASE_ZONE, HOUSE_WALLET, MARKET_COIN, MARKET_START, REPORT_DATE
+from tillwatch.policy import DATABASE_ZONE, MARKET_COIN, MARKET_START, OWN_RECIPIENTS
 from tillwatch.session import checkpoint
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.store import Store, Table, partitions_of
@@ -26,11 +27,15 @@ def load_competitor_files(
 
 
 def refresh_volume_feeds(
-    spark: SparkSession, files: Mapping[str, str], out_dir: str | None = None
+    spark: SparkSession,
+    files: Mapping[str, str],
+    out_dir: str | None = None,
+    excluded_recipients: Sequence[str] = OWN_RECIPIENTS,
 ) -> DataFrame:
     """Replace the daily volume feeds of the competitors in `files`, CSV downloads by source."""
     store = Store(spark, out_dir)
-    series = volume.competitor_daily_volume(checkpoint(read_exports(spark, files)))
+    export = checkpoint(read_exports(spark, files))
+    series = volume.competitor_daily_volume(export, excluded_recipients)
     volume.publish_feeds(store, series, list(files))
     return store.read(volume.VOLUME_FEEDS)
 
@@ -40,8 +45,9 @@ def volume_comparison(
     data_dir: str,
     out_dir: str | None = None,
     files: Mapping[str, str] | None = None,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     zone: str = DATABASE_ZONE,
+    excluded_recipients: Sequence[str] = OWN_RECIPIENTS,
 ) -> DataFrame:
     """Publish one dashboard feed per competitor, holding our daily volume and theirs.
 
@@ -53,7 +59,8 @@ def volume_comparison(
         export = read_table(spark, data_dir, "competitor_export")
     sources = checkpoint(export.select("source").distinct())
     own = own_daily_volume(spark, data_dir, report_date, zone)
-    feeds = volume.comparison_feeds(own, volume.competitor_daily_volume(export), sources)
+    theirs = volume.competitor_daily_volume(export, excluded_recipients)
+    feeds = volume.comparison_feeds(own, theirs, sources)
     store = Store(spark, out_dir)
     store.replace({COMPARISON_FEEDS: feeds}, partitions_of(COMPARISON_FEEDS, sources))
     return store.read(COMPARISON_FEEDS)
@@ -62,7 +69,7 @@ def volume_comparison(
 def own_daily_volume(
     spark: SparkSession,
     data_dir: str,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     zone: str = DATABASE_ZONE,
     start: date = MARKET_START,
     coin: str = MARKET_COIN,
@@ -71,14 +78,15 @@ def own_daily_volume(
 
     Completed buys and withdrawals count. Days are in UTC, as the blockchain's are.
     """
-    txns = read_table(spark, data_dir, "txns")
+    report_date = or_today(report_date)
+    (txns,) = read_tables(spark, data_dir, "txns", period=(start, report_date))
     return volume.own_daily_volume(txns, report_date, zone, start, coin)
 
 
 def competitor_daily_volume(
     spark: SparkSession,
     data_dir: str,
-    excluded: Sequence[str] = (HOUSE_WALLET,),
+    excluded: Sequence[str] = OWN_RECIPIENTS,
     drop_blank: bool = False,
 ) -> DataFrame:
     """Each competitor's Bitcoin volume per day, without gaps.
@@ -90,23 +98,30 @@ def competitor_daily_volume(
 
 
 def monthly_market_share(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date | None = None,
+    excluded_recipients: Sequence[str] = OWN_RECIPIENTS,
 ) -> DataFrame:
     """Our share and rank of each month's Bitcoin volume among all tracked operators.
 
     One row per month and operator. Operators with equal volume share a rank.
     """
     own = own_daily_volume(spark, data_dir, report_date)
-    operators = volume.all_operators(own, competitor_daily_volume(spark, data_dir))
-    return volume.monthly_market_share(operators)
+    theirs = competitor_daily_volume(spark, data_dir, excluded_recipients)
+    return volume.monthly_market_share(volume.all_operators(own, theirs))
 
 
 def weekly_volume_ratio(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date | None = None,
+    excluded_recipients: Sequence[str] = OWN_RECIPIENTS,
 ) -> DataFrame:
     """Our trailing seven-day Bitcoin volume against each competitor's, day by day."""
     own = own_daily_volume(spark, data_dir, report_date)
-    return volume.weekly_volume_ratio(own, competitor_daily_volume(spark, data_dir))
+    theirs = competitor_daily_volume(spark, data_dir, excluded_recipients)
+    return volume.weekly_volume_ratio(own, theirs)
 
 
 def mutual_wallets(spark: SparkSession, data_dir: str) -> DataFrame:

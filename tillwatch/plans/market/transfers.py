@@ -11,7 +11,7 @@ from tillwatch.functions.money import coin_sum, ratio
 from tillwatch.functions.txns import has_customer_wallet, is_coin_payout
 from tillwatch.operators import ordered
 from tillwatch.operators.groups import join_back, top_per_group
-from tillwatch.policy import HOUSE_WALLET, MARKET_COIN
+from tillwatch.policy import MARKET_COIN, OWN_RECIPIENTS
 from tillwatch.session import checkpoint
 
 TOP_RECIPIENTS = 10
@@ -31,7 +31,7 @@ def from_first_line(export: DataFrame, name: str, value: ColumnOrName) -> DataFr
     return filled.withColumn(name, F.col("_box.value")).drop("_box")
 
 
-def dated_lines(export: DataFrame, excluded: Sequence[str] = (HOUSE_WALLET,)) -> DataFrame:
+def dated_lines(export: DataFrame, excluded: Sequence[str] = OWN_RECIPIENTS) -> DataFrame:
     """The lines that have a readable `day`, less those sent to an `excluded` address.
 
     An excluded line still passes its date down, and lines without a recipient stay.

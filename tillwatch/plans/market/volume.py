@@ -11,7 +11,7 @@ from tillwatch.functions.money import COIN_TOTAL, or_zero, ratio
 from tillwatch.functions.txns import is_coin_payout
 from tillwatch.operators.series import fill_days, repeat_series, trailing_days
 from tillwatch.plans.market.transfers import dated_lines
-from tillwatch.policy import DATABASE_ZONE, HOUSE_WALLET, MARKET_COIN, MARKET_START
+from tillwatch.policy import DATABASE_ZONE, MARKET_COIN, MARKET_START, OWN_RECIPIENTS
 from tillwatch.sources.store import Store, Table
 
 OWN = "own"
@@ -42,7 +42,7 @@ def own_daily_volume(
 
 
 def competitor_daily_volume(
-    export: DataFrame, excluded: Sequence[str] = (HOUSE_WALLET,), drop_blank: bool = False
+    export: DataFrame, excluded: Sequence[str] = OWN_RECIPIENTS, drop_blank: bool = False
 ) -> DataFrame:
     """The coins that each source paid out per day, with 0 for empty days.
 

@@ -1,4 +1,4 @@
-"""Entry points of transaction monitoring."""
+"""Entry points of transaction monitoring. A report date defaults to today."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,30 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import monthly_dates
+from tillwatch.functions.dates import monthly_dates, or_today
 from tillwatch.functions.money import cash_sum_or_null
-from tillwatch.plans.monitoring import screens, stacking, volume, wallets, watchlist
+from tillwatch.plans.monitoring import pack, screens, stacking, volume, wallets, watchlist
+from tillwatch.plans.monitoring.pack import HIGH_VOLUME, SCREENS, SHARED, STACKED
 from tillwatch.plans.warehouse.totals import read_totals
 from tillwatch.policy import (
     BANDS,
     CASH_THRESHOLD,
     LOOKBACK_DAYS,
     OWN_WALLETS,
-    REPORT_DATE,
     STACKING_GAP,
     STACKING_MIN_ACCOUNTS,
 )
 from tillwatch.sources.store import Store, Table
 from tillwatch.sources.tables import read_table, read_tables
 
-FIRST_REPORT_DATE = date(2021, 1, 10)
-
-STACKED = Table("stacked_accounts", order=("machine_no", "created_at"), descending=True)
-SHARED = Table("shared_wallets", order=("wallet", "public_id"))
-HIGH_VOLUME = Table(
-    "high_volume_customers", partition="concat('$', band, '+')", order=("total_cash", "public_id")
-)
-SCREENS = (STACKED, SHARED, HIGH_VOLUME)
 SCREEN_HISTORY = tuple(
     Table(f"{screen.name}_history", "report_date", screen.order, screen.descending)
     for screen in SCREENS
@@ -41,7 +33,7 @@ def high_volume_customers(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     bands: Sequence[int] = BANDS,
     active_since: date | None = None,
 ) -> DataFrame:
@@ -51,7 +43,8 @@ def high_volume_customers(
     every type, status and currency. One row per account that reaches the lowest band.
     """
     txns, accounts = read_tables(spark, data_dir, "txns", "accounts")
-    report = screens.high_volume_customers(txns, accounts, [report_date], bands, active_since)
+    days = [or_today(report_date)]
+    report = screens.high_volume_customers(txns, accounts, days, bands, active_since)
     return Store(spark, out_dir).publish(HIGH_VOLUME, report.drop("report_date"))
 
 
@@ -59,13 +52,14 @@ def high_volume_from_totals(
     spark: SparkSession,
     data_dir: str,
     totals_dir: str,
-    active_since: date = REPORT_DATE.replace(day=1),
+    active_since: date | None = None,
     bands: Sequence[int] = BANDS,
 ) -> DataFrame:
     """The high-volume screen as of now, from what `update_account_totals` keeps in `totals_dir`."""
     totals = read_totals(Store(spark, totals_dir))
     accounts = read_table(spark, data_dir, "accounts")
-    banded = screens.band_active(totals, accounts, active_since, bands)
+    since = active_since or date.today().replace(day=1)
+    banded = screens.band_active(totals, accounts, since, bands)
     return banded.select("band", "public_id", "total_cash")
 
 
@@ -73,7 +67,7 @@ def shared_wallets(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """Store the wallets that several customers used last month, with the cash that each sent.
@@ -81,7 +75,7 @@ def shared_wallets(
     Sharing a wallet suggests people working together to hide funds. One row per wallet and
     customer; `cash_sent` counts only transactions at known sites.
     """
-    report = _shared_wallets(spark, data_dir, [report_date], excluded_wallets)
+    report = pack.shared_wallets(spark, data_dir, [or_today(report_date)], excluded_wallets)
     return Store(spark, out_dir).publish(SHARED, report.drop("report_date"))
 
 
@@ -89,7 +83,7 @@ def stacked_accounts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
     gap: timedelta = STACKING_GAP,
     min_accounts: int = STACKING_MIN_ACCOUNTS,
 ) -> DataFrame:
@@ -98,20 +92,23 @@ def stacked_accounts(
     People open several accounts to stay under the limits at which they must identify themselves.
     One row per machine and account; some are strangers who came at the same time.
     """
-    inputs = read_tables(spark, data_dir, "txns", "accounts", "machines")
-    report = screens.stacked_accounts(*inputs, [report_date], gap, min_accounts)
-    return Store(spark, out_dir).publish(STACKED, report.drop("report_date"))
+    report = _stacked_accounts(spark, data_dir, report_date, gap, min_accounts)
+    return Store(spark, out_dir).publish(STACKED, report)
 
 
 def monthly_pack(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    report_date: date | None = None,
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """Store all three monthly screens in one edition, and count what each holds.
 
     One row per screen, with its rows, accounts and cash as stored, even if it is empty.
     """
-    store = Store(spark, out_dir)
-    reports = _three_screens(spark, data_dir, [report_date])
+    store, report_date = Store(spark, out_dir), or_today(report_date)
+    reports = pack.three_screens(spark, data_dir, [report_date], excluded_wallets)
     store.replace({table: rows.drop("report_date") for table, rows in zip(SCREENS, reports)})
     stored = [store.read(table).withColumn("report_date", F.lit(report_date)) for table in SCREENS]
     return _describe_screens(stored, [report_date]).drop("report_date")
@@ -120,17 +117,19 @@ def monthly_pack(
 def monthly_screens_backfill(
     spark: SparkSession,
     data_dir: str,
+    first_date: date,
+    last_date: date | None = None,
     out_dir: str | None = None,
-    first_date: date = FIRST_REPORT_DATE,
-    last_date: date = REPORT_DATE,
     redo: bool = False,
     dates_per_pass: int = 48,
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """Store the three screens for every month of a period, skipping dates that are complete.
 
     `redo` makes the period's dates again. A pass reads the transactions once and completes
     `dates_per_pass` dates: fewer lose less work in a stop, and more read less in all.
     """
+    last_date = or_today(last_date)
     if first_date > last_date:
         raise ValueError(f"The first date, {first_date}, is after the last, {last_date}.")
     store = Store(spark, out_dir)
@@ -142,46 +141,59 @@ def monthly_screens_backfill(
     ]
     for start in range(0, len(due), dates_per_pass):
         days = due[start : start + dates_per_pass]
-        store.replace(dict(zip(SCREEN_HISTORY, _three_screens(spark, data_dir, days))), days)
+        reports = pack.three_screens(spark, data_dir, days, excluded_wallets)
+        store.replace(dict(zip(SCREEN_HISTORY, reports)), days)
     stored = [store.read(table, report_dates) for table in SCREEN_HISTORY]
     return _describe_screens(stored, report_dates).drop("total_cash")
 
 
 def shared_wallets_print_layout(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date | None = None,
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """The shared-wallet screen for reading: sorted, each wallet shown on its first line only."""
-    report = _shared_wallets(spark, data_dir, [report_date]).drop("report_date")
-    return screens.print_layout(report, "wallet", ["wallet", "public_id"])
+    report = pack.shared_wallets(spark, data_dir, [or_today(report_date)], excluded_wallets)
+    return screens.print_layout(report.drop("report_date"), "wallet", ["wallet", "public_id"])
 
 
 def stacked_accounts_print_layout(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, report_date: date | None = None
 ) -> DataFrame:
     """The stacking screen for reading: sorted, each machine shown on its first line only."""
-    inputs = read_tables(spark, data_dir, "txns", "accounts", "machines")
-    report = screens.stacked_accounts(*inputs, [report_date]).drop("report_date")
+    report = _stacked_accounts(spark, data_dir, report_date)
     order = [F.desc("machine_no"), F.desc("created_at"), "public_id"]
     return screens.print_layout(report, "machine_no", order)
 
 
 def account_watchlist(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date | None = None,
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
 ) -> DataFrame:
     """One review list from the three screens: what flagged each account, and its review state.
 
     One row per flagged account. `review_state` is 'rejected', 'cleared', 'open' or 'new'.
     """
-    flagged = watchlist.flagged_accounts(*_three_screens(spark, data_dir, [report_date]))
+    reports = pack.three_screens(spark, data_dir, [or_today(report_date)], excluded_wallets)
+    flagged = watchlist.flagged_accounts(*reports)
     return watchlist.account_watchlist(flagged, read_table(spark, data_dir, "case_log"))
 
 
-def screen_yield(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def screen_yield(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date | None = None,
+    excluded_wallets: Sequence[str] = OWN_WALLETS,
+) -> DataFrame:
     """How often each screen's accounts were rejected on review, against unflagged accounts.
 
     One row per screen, and one called 'none'. `hit_rate` counts only decided reviews.
     """
-    flagged = watchlist.flagged_accounts(*_three_screens(spark, data_dir, [report_date]))
+    reports = pack.three_screens(spark, data_dir, [or_today(report_date)], excluded_wallets)
+    flagged = watchlist.flagged_accounts(*reports)
     return watchlist.screen_yield(flagged, *read_tables(spark, data_dir, "accounts", "case_log"))
 
 
@@ -255,27 +267,18 @@ def wallet_handoffs(
     return wallets.wallet_handoffs(read_table(spark, data_dir, "txns"), within)
 
 
-def _shared_wallets(
+def _stacked_accounts(
     spark: SparkSession,
     data_dir: str,
-    report_dates: Sequence[date],
-    excluded_wallets: Sequence[str] = OWN_WALLETS,
+    report_date: date | None,
+    gap: timedelta = STACKING_GAP,
+    min_accounts: int = STACKING_MIN_ACCOUNTS,
 ) -> DataFrame:
-    period = screens.reported_period(report_dates)
-    inputs = read_tables(spark, data_dir, "txns", "accounts", "sites", period=period)
-    return screens.shared_wallets(*inputs, report_dates, excluded_wallets)
-
-
-def _three_screens(
-    spark: SparkSession, data_dir: str, report_dates: Sequence[date]
-) -> list[DataFrame]:
-    """The screens with their default settings, in the order of `SCREENS`."""
     txns, accounts, machines = read_tables(spark, data_dir, "txns", "accounts", "machines")
-    return [
-        screens.stacked_accounts(txns, accounts, machines, report_dates),
-        _shared_wallets(spark, data_dir, report_dates),
-        screens.high_volume_customers(txns, accounts, report_dates),
-    ]
+    days = [or_today(report_date)]
+    history = screens.condense(txns, days)
+    report = screens.stacked_accounts(history, accounts, machines, days, gap, min_accounts)
+    return report.drop("report_date")
 
 
 def _describe_screens(stored: Sequence[DataFrame], report_dates: Sequence[date]) -> DataFrame:

@@ -49,6 +49,21 @@ def _first_report_with(time: str, days: Sequence[date]) -> Column:
     return F.expr(f"CASE {branches} END")
 
 
+def condense(txns: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+    """One transaction in place of all that an account made at a machine between two report dates.
+
+    It has their total `cash` and their latest `txn_time`, which is all that the high-volume and
+    stacking screens ask. Tasks combine their own rows, so no raw transaction is shuffled.
+    """
+    days = _in_order(report_dates)
+    return (
+        txns.where(up_to("txn_time", days[-1]))
+        .groupBy("account_pk", "machine_id", _first_report_with("txn_time", days).alias("period"))
+        .agg(F.sum("cash").alias("cash"), F.max("txn_time").alias("txn_time"))
+        .drop("period")
+    )
+
+
 def high_volume_customers(
     txns: DataFrame,
     accounts: DataFrame,
@@ -111,7 +126,7 @@ def shared_wallets(
 
 
 def stacked_accounts(
-    txns: DataFrame,
+    history: DataFrame,
     accounts: DataFrame,
     machines: DataFrame,
     report_dates: Sequence[date],
@@ -121,14 +136,13 @@ def stacked_accounts(
     """Last month's unchecked accounts that were opened within `gap` of another at their machine.
 
     An account is at every machine that it transacted at, wherever it was opened. Machines with
-    fewer than `min_accounts` of the new accounts are left out.
+    fewer than `min_accounts` of the new accounts are left out. `history` comes from `condense`.
     """
     new_accounts = _in_reported_months(
         accounts.where("enhanced IS NULL"), "created_at", report_dates
     )
     visitors = (
-        txns.where(up_to("txn_time", max(report_dates)))
-        .join(new_accounts, "account_pk")
+        history.join(new_accounts, "account_pk")
         .where("to_date(txn_time) <= report_date")
         .join(machines, "machine_id")
         .select("report_date", "machine_no", "public_id", "created_at")

@@ -36,7 +36,9 @@ def sign_ups(accounts: DataFrame) -> DataFrame:
 def account_creation_gaps(txns: DataFrame, accounts: DataFrame, machines: DataFrame) -> DataFrame:
     """Whole hours between the openings of neighbouring unchecked accounts that used a machine."""
     visitors = (
-        txns.join(accounts.where("enhanced IS NULL AND created_at IS NOT NULL"), "account_pk")
+        txns.select("account_pk", "machine_id")
+        .distinct()
+        .join(accounts.where("enhanced IS NULL AND created_at IS NOT NULL"), "account_pk")
         .join(machines, "machine_id")
         .select("machine_no", "public_id", "created_at")
         .distinct()

@@ -2,9 +2,6 @@
 
 from datetime import date, timedelta
 
-# The reporting period that jobs use when they are given none.
-REPORT_DATE = date(2024, 1, 10)
-
 # Stored times are wall time in this zone.
 DATABASE_ZONE = "America/Chicago"
 
@@ -15,6 +12,8 @@ COMPLETED = 1
 # The operator's own wallets. Any customer may pay them, so they link nobody.
 HOUSE_WALLET = "HOUSE"
 OWN_WALLETS = (HOUSE_WALLET, "VAULT")
+# What competitors pay to these addresses is not part of their volume.
+OWN_RECIPIENTS = (HOUSE_WALLET,)
 
 # Lower edges of the lifetime cash bands; the last band is open-ended.
 BANDS = tuple(range(100_000, 1_000_001, 100_000))
