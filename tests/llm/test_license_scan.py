@@ -54,6 +54,7 @@ def test_templates_add_labels_and_tell_related_licences_apart(spark, tmp_path):
         "Released under the GNU Lesser General Public License, version 3.": "lgpl",
         "Licensed under CC BY-NC 4.0. All rights reserved.": "all-rights-reserved,cc-by-nc",
         f"{prose(1, 30_000)} SPDX-License-Identifier: MIT": "mit",
+        f"{prose(1, 300_000)} under the MIT license": "mit",
         "She studied at MIT under a famous professor.": "",
     }
     found = jobs.license_labels(spark, support.write_documents(tmp_path, enumerate(labels)))

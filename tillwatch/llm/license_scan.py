@@ -14,6 +14,8 @@ import re
 import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def scan_licenses(
     counts = dict(blocks.select(F.explode("words")).groupBy("col").count().collect())
     order = sorted(vocabulary, key=lambda word: counts.get(word, 0))
     matches = (
-        _join(blocks, _prefix_entries(templates, order, threshold), order)
+        _join(blocks, _prefixes(templates, order, threshold), order)
         .withColumn("word", F.col("block").cast("bigint") * stride)
         .groupBy("row")
         .agg(F.collect_list(F.struct("word", "label", "template", "containment")).alias("matches"))
@@ -78,25 +80,29 @@ def split_words(text: str) -> list[str]:
 def _read_words(
     docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str], stride: int
 ) -> DataFrame:
-    """The one pass over the texts. Blocks keep only the words that some template has."""
+    """The one pass over the texts. Blocks keep only the words that some template has.
+
+    Words are taken by their index, since `slice` inside a lambda copies the whole array each time.
+    """
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.col("words")
 
     def block(start: Column) -> Column:
-        own = F.slice(words, start, 2 * stride)
-        return F.array_distinct(F.filter(own, lambda word: word.isin(vocabulary)))
+        own = F.sequence(start, start + 2 * stride - 1)
+        known = F.filter(own, lambda at: F.get(words, at).isin(vocabulary))
+        return F.array_distinct(F.transform(known, lambda at: words[at]))
 
     def places(phrase: str, label: str) -> Column:
         wanted = split_words(phrase)
         starts = F.filter(
             F.sequence(F.lit(0), F.size(words) - 1),
-            lambda at: F.slice(words, at + 1, len(wanted)) == F.lit(wanted),
+            lambda at: reduce(and_, (F.get(words, at + n) == one for n, one in enumerate(wanted))),
         )
         found = F.transform(starts, lambda at: F.struct(at.cast("bigint"), F.lit(label)))
         may_occur = F.forall(F.lit(wanted), lambda word: F.array_contains(words, word))
         return F.when(may_occur, found).otherwise(F.array())
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - stride, F.lit(1)), F.lit(stride))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride))
     found = F.flatten(F.array(F.array(), *(places(*item) for item in phrases.items())))
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     return split.select(
@@ -108,7 +114,7 @@ def _read_words(
     )
 
 
-def _prefix_entries(templates: Sequence[Template], order: list[str], threshold: float) -> list[dict]:
+def _prefixes(templates: Sequence[Template], order: list[str], threshold: float) -> list[dict]:
     """Each template with its words in `order`, how many are `needed`, and its `prefix`."""
     rank, entries = {word: place for place, word in enumerate(order)}, []
     for number, template in enumerate(templates):
