@@ -17,9 +17,11 @@ from tillwatch.crosscheck import statement
 from tillwatch.llm.piece_model import DEFAULT_MODEL
 
 # Names that the operators use for columns of their own.
-CLASHING = (
-    "doc_key", "_doc_key", "digest", "ids", "row", "line", "words", "measured", "removal",
-    "removed", "secrets", "label", "position", "doc", "n_words", "block", "with.dot",
+CLASHING = tuple(
+    """
+    doc_key _doc_key digest ids row line words measured removal removed secrets label position doc
+    n_words block with.dot
+    """.split()
 )
 
 
@@ -92,7 +94,8 @@ def assert_starts_like_sql(frame: DataFrame, name: str, data_dir: str, **tables:
         connection.register(table, rows)
     expected = connection.sql(statement(name)).to_arrow_table()
     actual = frame.toArrow().select(range(expected.num_columns))
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 

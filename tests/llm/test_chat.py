@@ -78,7 +78,7 @@ def test_any_turns_read_back_and_only_the_assistants_are_learned(spark):
     rows = spark.createDataFrame(list(enumerate([*chats, None])), f"n int, turns {TURNS}")
     formatted, mask = F.col("formatted"), F.col("loss_mask")
     read_back = chat_template.read_turns(formatted), chat_template.learned_text(formatted, mask)
-    *found, last = rows_of(chat_template.format_chats(rows).select("n", formatted, mask, *read_back))
+    *found, last = rows_of(chat_template.format_chats(rows), "n", formatted, mask, *read_back)
     assert last[1:] == (None,) * 4
     for turns, (_, written, marks, read, learned) in zip(chats, found, strict=True):
         assert read == turns and written.count("</s>") == len(turns) and "[INST]" not in written

@@ -29,7 +29,8 @@ def brute_force(text: str, threshold: float) -> list[tuple]:
 def test_phrases_agree_with_sql(spark, tmp_path):
     phrases = ["CC-BY-NC, cc_by_nc\nUNDER THE\tMIT LICENSE", "cc by ncé", "apache license version"]
     data_dir = support.sample_with_odd_texts(tmp_path, *phrases)
-    support.assert_starts_like_sql(jobs.license_labels(spark, data_dir), "license_phrases", data_dir)
+    labelled = jobs.license_labels(spark, data_dir)
+    support.assert_starts_like_sql(labelled, "license_phrases", data_dir)
 
 
 @pytest.mark.parametrize("threshold", [0.9, 0.6])
@@ -63,7 +64,8 @@ def test_templates_add_labels_and_tell_related_licences_apart(spark, tmp_path):
 
 
 def test_no_rows_and_no_python(make_docs, all_plans):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", all_plans(scan_licenses, make_docs([])))
+    plans = all_plans(scan_licenses, make_docs([]))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
     assert rows_of(scan_licenses(make_docs([(1, "a")]), [], {})) == [(1, 1, [], [])]
     with pytest.raises(ValueError, match="1 to 48 words"):
         scan_licenses(make_docs([]), [Template("long", prose(1, 49))])

@@ -23,7 +23,7 @@ FAILURES = {
     CLEAN + " You STUPID idiot!": ["abusive"],
     CLEAN.replace("o", "o" * 12): ["odd_word_length"],
     "\n".join(f"{word}\nagain" for word in CLEAN.split()): ["repeated_lines"],
-    "\n".join(f"{word * 6}\nagain" for word in CLEAN.split()): ["repeated_lines", "odd_word_length"],
+    "\n".join(f"{one * 6}\nagain" for one in CLEAN.split()): ["repeated_lines", "odd_word_length"],
 }
 
 

@@ -8,7 +8,6 @@ however the input is partitioned.
 
 import json
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby, pairwise
