@@ -166,11 +166,12 @@ def test_cash_forecast_beats_last_week(spark):
 def test_forecasts_ignore_what_came_later(spark, awkward_dir, empty_dir, tmp_path, job):
     cutoff = date(2023, 12, 20)
     inflated = """
-        SELECT line.* REPLACE (if(day > '2023-12-20', 77, line.amount)::DECIMAL(28, 8) AS amount)
-        FROM competitor_export AS line LEFT JOIN {{dated_lines}} USING (source, line_no)"""
+        FROM competitor_export UNION ALL BY NAME
+        SELECT source, max(line_no) + 1 AS line_no, 'Dec 21, 2023, 9:05 AM' AS date_time,
+               7777::DECIMAL(28, 8) AS amount
+        FROM competitor_export GROUP BY source"""
     earlier = "FROM txns WHERE txn_time < '2023-12-21'"
-    other_dir = changed_copy(awkward_dir, tmp_path, txns=earlier, competitor_export=expand(inflated))
-    assert query(other_dir, "FROM competitor_export WHERE amount = 77")
+    other_dir = changed_copy(awkward_dir, tmp_path, txns=earlier, competitor_export=inflated)
     one, other = (job(spark, folder, cutoff).drop("actual") for folder in (awkward_dir, other_dir))
     assert rows_of(one) == rows_of(other)
     assert all(0 <= value < np.inf for (value,) in rows_of(one, "forecast"))

@@ -195,7 +195,7 @@ def test_spread_join_gives_each_pair_once(spark, monkeypatch):
 
 def test_each_request_takes_the_latest_free_offer(spark, spread_out):
     rng = random.Random(6)
-    events = sorted((rng.randrange(3), rng.randrange(30), rng.random() < 0.5, n) for n in range(200))
+    events = sorted((rng.randrange(3), rng.randrange(30), n % 2 == 0, n) for n in range(200))
     free, expected = {key: [] for key in range(3)}, []
     for key, _, is_request, number in events:
         if not is_request:
@@ -217,4 +217,5 @@ def test_best_disjoint_is_the_greedy_choice(spark):
             taken.update(members)
             expected.append((cost,))
     rows = spark.createDataFrame(candidates, "cost int, members array<int>")
-    assert rows_of(matching.best_disjoint(rows, F.col("members"), F.col("cost")), "cost") == expected
+    chosen = matching.best_disjoint(rows, F.col("members"), F.col("cost"))
+    assert rows_of(chosen, "cost") == expected

@@ -32,7 +32,8 @@ def test_the_exports_hold_what_the_single_reports_do(spark, awkward_dir):
                 FROM {{rejection_kpis}} WHERE sheet = 'December ''23'
         ) GROUP BY name""",
     )
-    assert_same_rows(rows_of(scheduled_report_export(spark, awkward_dir, None, SAMPLE_DAY)), expected)
+    totals = scheduled_report_export(spark, awkward_dir, run_date=SAMPLE_DAY)
+    assert_same_rows(rows_of(totals), expected)
 
 
 def test_a_run_for_today_replaces_only_todays_exports(spark, make_tables, empty_dir, tmp_path):

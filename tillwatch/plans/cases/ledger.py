@@ -88,7 +88,8 @@ def filed_sheet(transactions: DataFrame, lookback_days: int, details: Sequence[s
     newest = ["txn_date", "txn_id"]
     lines = _lines(transactions).select("case_id", *newest, "coin", *details)
     lines = blank_repeats(lines, "coin", "shown_coin", newest, keys=["case_id"], descending=True)
-    numbered = ordered.scan(lines, ["case_id"], [*map(F.desc, newest)], position=ordered.row_number())
+    order = [F.desc(name) for name in newest]
+    numbered = ordered.scan(lines, ["case_id"], order, position=ordered.row_number())
     return join_back(numbered, case_figures(transactions, lookback_days), ["case_id"]).select(
         "case_id",
         "position",

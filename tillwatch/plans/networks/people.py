@@ -128,7 +128,8 @@ def against_reviews(persons: DataFrame, reviews: DataFrame) -> DataFrame:
     vote = "decode(lower(trim(verdict)), 'same', 1, 'different', -1, 0)"
     pair = ["first_account_pk", "second_account_pk"]
     ids = persons.select("account_pk", "person_id")
-    outcome = "if(a = b, if(is_same, 'found', 'wrongly_joined'), if(is_same, 'missed', 'kept_apart'))"
+    outcome = """CASE WHEN is_same THEN if(a = b, 'found', 'missed')
+                      ELSE if(a = b, 'wrongly_joined', 'kept_apart') END"""
     return (
         reviews.where("first_account_pk <> second_account_pk")
         .groupBy(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]))

@@ -1,4 +1,4 @@
-"""The output folder of a job: Parquet tables that change together or not at all.
+"""The output folder of a job: tables that change together or not at all.
 
 Overwriting in place would leave a half-written report after a stop, and would keep yesterday's
 rows for a partition that is empty today. So every publication writes new folders and then adds
@@ -105,8 +105,14 @@ class Store:
     def tables(self) -> list[Table]:
         """The published tables."""
         return [
-            Table(name, at["partition"], tuple(at["order"]), at["descending"], bool(at.get("is_csv")))
-            for name, at in self._index["tables"].items()
+            Table(
+                name,
+                stored["partition"],
+                tuple(stored["order"]),
+                stored["descending"],
+                stored.get("is_csv", False),
+            )
+            for name, stored in self._index["tables"].items()
         ]
 
     def partitions(self, table: Table) -> list[str]:
