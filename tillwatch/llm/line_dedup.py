@@ -144,7 +144,7 @@ def _summarise_lines(texts: DataFrame, levels: Column, least: Fraction) -> DataF
             F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
         )
         .withColumn("even_bits", F.expr("all_bits ^ odd_bits"))
-        .drop("all_bits")
+        .select(*_SUMMARY, "prefix", "place", "digest", "second_digest")
     )
 
 
@@ -180,7 +180,10 @@ def _may_match(least: Fraction) -> Column:
 
 
 def _live_entries(lines: DataFrame, least: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with another. A semi-join stops at the first."""
+    """The prefix entries that pass the filters with another. A semi-join stops at the first.
+
+    Both sides share one shuffle, provided that `lines` has its columns in the order used here.
+    """
     entries = lines.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
     has_partner = _may_match(least) & F.expr("a.line <> b.line")
     return entries.alias("a").join(entries.alias("b"), has_partner, "left_semi")
