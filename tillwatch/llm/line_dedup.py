@@ -9,7 +9,10 @@ nearly all meetings inside the join, and what is left is verified on the whole s
 Everything here is a built-in Spark expression.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +23,11 @@ from tillwatch.operators.groups import join_back
 JACCARD = 0.8
 
 # Words are counted in this many hash slots. The table of their rarity, which every task gets,
-# therefore takes one megabyte whatever the corpus. Any order gives the same result.
+# therefore takes four megabytes whatever the corpus. Any order gives the same result.
 RARITY_SLOTS = 2**20
 _SLOTS_PER_PAGE = 2**10
 
+_OTHER_SPACES = "\t\v\f\r"
 _SUMMARY = ("line", "size", "even_bits", "odd_bits")
 
 
@@ -47,10 +51,9 @@ def remove_repeated_lines(
         .agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
         .select(F.struct("doc_key", "line_nos").alias(name))
     )
-    removed, lines = F.col(name).line_nos, F.split("text", "\n")
+    removed = F.col(name).line_nos
     joined = docs.join(removals, document_key() == F.col(name).doc_key, "left")
-    # Passing the lines through a one-element array has them split once, not once per kept line.
-    rest = F.transform(F.array(lines), lambda split: _without(split, removed))[0]
+    rest = _from_lines(lambda lines: _without(lines, removed))
     text = F.when(removed.isNull(), F.col("text")).otherwise(rest)
     cleaned = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
@@ -74,35 +77,43 @@ def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
     return exact.unionByName(near).select("place.doc_key", "place.line_no")
 
 
+def _from_lines(function: Callable[[Column], Column]) -> Column:
+    """`function` of the lines of `text`, which are split once however often it looks at them."""
+    return F.transform(F.array(F.split("text", "\n")), function)[0]
+
+
 def _without(lines: Column, removed: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
 
 def _words(text: Column) -> Column:
-    """Lower-cased words, with '' between adjacent spaces: a split at one character is fastest."""
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(F.lower(text), " ")
+    """The lower-cased words of a line. A split at one character is far faster than at a class."""
+    has_other_space = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
+    spaced = F.when(has_other_space, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " "))
+    return F.array_remove(F.split(F.lower(spaced.otherwise(text)), " "), "")
 
 
 def _word_set(line: Column) -> Column:
-    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return F.sort_array(F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word))))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
 
 
 def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_SLOTS - 1)
+    return F.hash(word_hash).bitwiseAND(RARITY_SLOTS - 1)
 
 
 def _rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with an array that gives each slot's count of words on a logarithmic scale."""
-    used = texts.select(F.explode(_words(F.col("text"))).alias("word")).where("word <> ''")
+    """One row with an array of ints, whose top six bits rise with each slot's count of words."""
+    used = _lines(texts).select(F.explode(_words(F.col("content"))).alias("word"))
     slots = used.select(_slot(F.xxhash64("word"))).union(texts.sparkSession.range(RARITY_SLOTS))
     return (
         slots.toDF("slot")
         .groupBy("slot")
-        .agg(F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("tinyint").alias("level"))
+        .agg(F.expr("shiftleft(least(int(1.5 * log2(count(*))), 63) - 32, 26) AS level"))
         .groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE} AS page"))
         .agg(F.expr("sort_array(collect_list(struct(slot, level))).level AS levels"))
         .agg(F.expr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels"))
@@ -110,41 +121,40 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
 
 
 def _summarise_lines(texts: DataFrame, levels: Column, least: Fraction) -> DataFrame:
-    """For each line with a word: an id, its `place`, and all that the filters need of its set."""
+    """For each line with a word: an id, its `place`, and all that the filters need of its set.
 
-    def with_level(word: Column) -> Column:
-        level = F.get("levels", _slot(word)).cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+    A token is a word's rarity followed by a short hash. Two words may share a token, which lets
+    more lines meet but loses no match. Spark interprets lambdas, so they are kept very small.
+    """
 
-    def parity(tokens: Column) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63))
-            return bits.bitwiseXOR(bit)
+    def token_of(word: Column) -> Column:
+        rarity = F.coalesce(F.get("levels", _slot(word)), F.lit(0))
+        return rarity.bitwiseOR(F.shiftrightunsigned(F.hash(word), 6))
 
-        return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+    def parity(half: int) -> Column:
+        flip = f"(bits, token) -> if(token & 64 = {half}, bits ^ shiftleft(1L, token), bits)"
+        return F.expr(f"aggregate(tokens, 0L, {flip})")
 
-    tokens, size = F.col("tokens"), F.size("tokens").cast("bigint")
+    size = F.size("words").cast("bigint")
     n_spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    prefix = F.slice(tokens, 1, n_spare.cast("int") + 1)
-    ordered = F.sort_array(F.transform(_word_set(F.col("content")), with_level))
     return (
-        texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-        .where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+        _lines(texts)
+        .withColumn("words", _word_set(F.col("content")))
+        .withColumn("line", F.monotonically_increasing_id())
+        .where(size > 0)
         # A lambda may not name a subquery, but the optimizer inlines a column that is used once.
         .withColumn("levels", levels)
-        .select(F.struct("doc_id", "doc_key", "line_no").alias("place"), ordered.alias("tokens"))
+        .withColumn("tokens", F.sort_array(F.transform("words", token_of)))
         .select(
-            F.monotonically_increasing_id().alias("line"),
-            "place",
-            F.xxhash64(tokens).alias("digest"),
-            F.hash(tokens).alias("second_digest"),
+            "line",
             size.alias("size"),
-            parity(tokens).alias("all_bits"),
-            parity(F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)).alias("odd_bits"),
-            F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+            parity(0).alias("even_bits"),
+            parity(64).alias("odd_bits"),
+            F.slice("tokens", 1, n_spare.cast("int") + 1).alias("prefix"),
+            F.struct("doc_id", "doc_key", "line_no").alias("place"),
+            F.xxhash64("words").alias("digest"),
+            F.hash("words").alias("second_digest"),
         )
-        .withColumn("even_bits", F.expr("all_bits ^ odd_bits"))
-        .select(*_SUMMARY, "prefix", "place", "digest", "second_digest")
     )
 
 
@@ -230,11 +240,14 @@ def _sets_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.doc_key").agg(
         F.collect_list(F.struct("line", "place")).alias("wanted")
     )
+
+    def pick(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("content", lines[one.place.line_no]))
+
     return (
         join_back(texts, wanted, ["doc_key"])
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("line", "place", _word_set(F.expr("lines[place.line_no]")).alias("words"))
+        .select(F.inline(_from_lines(pick)))
+        .select("line", "place", _word_set(F.col("content")).alias("words"))
         .dropDuplicates(["line"])
         .withColumn("size", F.size("words").cast("bigint"))
     )
