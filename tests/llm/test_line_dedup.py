@@ -5,11 +5,12 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import ODD_ROWS, edited, prose, words_of
 from tests.support import in_order, rows_of
-from tillwatch.llm.line_dedup import remove_repeated_lines
+from tillwatch.llm.line_dedup import remove_repeated_lines, repeated_lines
 
 
 def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
@@ -29,7 +30,7 @@ def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
 @pytest.mark.parametrize("threshold", [0.8, 0.55])
 def test_the_join_is_exact(make_docs, threshold):
     rng = random.Random(1)
-    bases = [prose(n, n, vocabulary=10 * n) for n in (1, 2, 4, 5, 9, 10, 11, 30, 50, 400)]
+    bases = [prose(n, n, vocabulary=10 * n) for n in (1, 2, 4, 5, 9, 10, 11, 30, 50, 68, 400)]
 
     def variant() -> str:
         words = rng.choice(bases).split()
@@ -61,3 +62,10 @@ def test_no_rows_and_no_python(make_docs, all_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
     # The table of rarity is looked up in place, not copied into every row.
     assert not re.search(r"Subquery[^\n]*\] AS levels", plans)
+
+
+def test_filled_in_templates_need_no_comparisons_among_themselves(spark):
+    """Each line has a word of the template in its prefix, so all pairs would be 10 ** 10."""
+    text = F.concat(F.lit(prose(1, 10)), F.expr("' a' || id || ' b' || id"))
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert repeated_lines(docs).isEmpty()

@@ -10,7 +10,6 @@ Everything here is a built-in Spark expression.
 """
 
 from collections.abc import Callable
-from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import document_key, spare_name, stage
+from tillwatch.llm.set_joins import as_ratio, join_prefixes, suffices
 from tillwatch.operators.groups import join_back
 
 JACCARD = 0.8
@@ -65,14 +65,11 @@ def remove_repeated_lines(
 
 def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
     """`doc_key` and `line_no` of the lines that `remove_repeated_lines` removes."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    least = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
-    lines = stage(_summarise_lines(texts, stage(_rarity_table(texts)).scalar(), least))
+    lines = stage(_summarise_lines(texts, stage(_rarity_table(texts)).scalar(), threshold))
     copies = stage(_copies(lines))
     distinct = lines.join(copies, "line", "left_anti")
-    near = _near_repeats(texts, lines, stage(_live_entries(distinct, least)), least)
+    near = _near_repeats(texts, lines, stage(_live_entries(distinct, threshold)), threshold)
     exact = copies.where("is_later").select("place")
     return exact.unionByName(near).select("place.doc_key", "place.line_no")
 
@@ -120,7 +117,7 @@ def _rarity_table(texts: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_lines(texts: DataFrame, levels: Column, least: Fraction) -> DataFrame:
+def _summarise_lines(texts: DataFrame, levels: Column, threshold: float) -> DataFrame:
     """For each line with a word: an id, its `place`, and all that the filters need of its set.
 
     A token is a word's rarity followed by a short hash. Two words may share a token, which lets
@@ -136,7 +133,8 @@ def _summarise_lines(texts: DataFrame, levels: Column, least: Fraction) -> DataF
         return F.expr(f"aggregate(tokens, 0L, {flip})")
 
     size = F.size("words").cast("bigint")
-    n_spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
+    part, whole = as_ratio(threshold)
+    n_spare = F.floor(size * (whole - part) / whole)
     return (
         _lines(texts)
         .withColumn("words", _word_set(F.col("content")))
@@ -173,59 +171,54 @@ def _copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _suffices(overlap: str, least: Fraction) -> str:
-    """Whether sets `a` and `b` with that many words in common are similar enough."""
-    part, whole = least.as_integer_ratio()
-    return f"({overlap}) * {part + whole}L >= {part} * (a.size + b.size)"
-
-
-def _may_match(least: Fraction) -> Column:
-    """Whether prefix entries `a` and `b` can be the rarest common word of two similar sets."""
+def _may_match(threshold: float) -> Column:
+    """Whether the prefix entries `a` and `b` have one word, and pass by bitmap and by length."""
     differing = "bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)"
-    by_bitmap = f"shiftright(a.size + b.size - ({differing}), 1)"
-    by_length = "least(a.size, b.size)"
-    by_position = "least(a.size - a.position, b.size - b.position)"
-    bounds = [_suffices(most, least) for most in (by_bitmap, by_length, by_position)]
-    return F.expr(" AND ".join(["a.token = b.token", *bounds]))
+    return (
+        F.expr("a.token = b.token")
+        & suffices(threshold, f"shiftright(a.size + b.size - ({differing}), 1)")
+        & suffices(threshold, "least(a.size, b.size)")
+    )
 
 
-def _live_entries(lines: DataFrame, least: Fraction) -> DataFrame:
+def _live_entries(lines: DataFrame, threshold: float) -> DataFrame:
     """The prefix entries that pass the filters with another. A semi-join stops at the first.
 
-    Both sides share one shuffle, provided that `lines` has its columns in the order used here.
+    Each entry is shuffled once, provided that `lines` has its columns in the order used here.
     """
     entries = lines.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
-    has_partner = _may_match(least) & F.expr("a.line <> b.line")
-    return entries.alias("a").join(entries.alias("b"), has_partner, "left_semi")
+    entries = entries.selectExpr(*_SUMMARY, "size - position AS rest", "token")
+    has_partner = _may_match(threshold) & F.expr("a.line <> b.line")
+    return join_prefixes(entries, entries, has_partner, threshold, "left_semi")
 
 
 def _near_repeats(
-    texts: DataFrame, lines: DataFrame, live: DataFrame, least: Fraction
+    texts: DataFrame, lines: DataFrame, live: DataFrame, threshold: float
 ) -> DataFrame:
     """The `place` of each line that is similar to an earlier one with another set.
 
     One earlier match is enough. So lines first try only the earliest line that has their word at
-    each position, which settles a family of near copies without forming its pairs. The lines
-    that this leaves open then try all their candidates.
+    each distance from the end, which settles a family of near copies without forming its pairs.
+    The lines that this leaves open then try all their candidates.
     """
     places = lines.join(live.select("line").distinct(), "line").select("line", "place")
     sets = stage(_sets_at(texts, places))
     entries = stage(live.join(sets.select("line", "place"), "line"))
     earliest = (
-        entries.groupBy("token", "position")
+        entries.groupBy("token", "rest")
         .agg(F.min(F.struct("place", *_SUMMARY)).alias("first"))
-        .select("token", "position", "first.*")
+        .select("token", "rest", "first.*")
     )
+    follows = _may_match(threshold) & F.expr("b.place < a.place")
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         return (
-            later.alias("a")
-            .join(earlier.alias("b"), _may_match(least) & F.expr("b.place < a.place"))
+            join_prefixes(later, earlier, follows, threshold)
             .selectExpr("a.line AS later", "b.line AS earlier")
             .distinct()
             .join(sets.alias("b"), F.expr("earlier = b.line"))
             .join(sets.alias("a"), F.expr("later = a.line"))
-            .where(_suffices("size(array_intersect(a.words, b.words))", least))
+            .where(suffices(threshold, "size(array_intersect(a.words, b.words))"))
             .select("a.line", "a.place")
             .distinct()
         )
