@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import document_key, spare_name, stage
+from tillwatch.llm.corpus import document_key, setting, spare_name, stage
 from tillwatch.llm.set_joins import as_ratio, join_prefixes, suffices
 from tillwatch.operators.groups import join_back
 
@@ -25,10 +25,12 @@ JACCARD = 0.8
 # Words are counted in this many hash slots. The table of their rarity, which every task gets,
 # therefore takes four megabytes whatever the corpus. Any order gives the same result.
 RARITY_SLOTS = 2**20
-_SLOTS_PER_PAGE = 2**10
+_SLOTS_PER_PAGE = 2**14
+# Spark's fastest aggregation table has room for 2 ** 16 keys unless told otherwise.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 _OTHER_SPACES = "\t\v\f\r"
-_SUMMARY = ("line", "size", "even_bits", "odd_bits")
+_SUMMARY = ("line", "size", "bits", "half_bits")
 
 
 def remove_repeated_lines(
@@ -66,7 +68,7 @@ def remove_repeated_lines(
 def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
     """`doc_key` and `line_no` of the lines that `remove_repeated_lines` removes."""
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
-    lines = stage(_summarise_lines(texts, stage(_rarity_table(texts)).scalar(), threshold))
+    lines = stage(_summarise_lines(texts, _rarity_table(texts).scalar(), threshold))
     copies = stage(_copies(lines))
     distinct = lines.join(copies, "line", "left_anti")
     near = _near_repeats(texts, lines, stage(_live_entries(distinct, threshold)), threshold)
@@ -85,14 +87,15 @@ def _without(lines: Column, removed: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The lower-cased words of a line. A split at one character is far faster than at a class."""
+    """Lower-cased words, with '' between adjacent spaces: a split at one character is fastest."""
     has_other_space = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
     spaced = F.when(has_other_space, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " "))
-    return F.array_remove(F.split(F.lower(spaced.otherwise(text)), " "), "")
+    return F.split(F.lower(spaced.otherwise(text)), " ")
 
 
 def _word_set(line: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word))))
+    hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -104,17 +107,22 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with an array of ints, whose top six bits rise with each slot's count of words."""
-    used = _lines(texts).select(F.explode(_words(F.col("content"))).alias("word"))
-    slots = used.select(_slot(F.xxhash64("word"))).union(texts.sparkSession.range(RARITY_SLOTS))
-    return (
-        slots.toDF("slot")
-        .groupBy("slot")
-        .agg(F.expr("shiftleft(least(int(1.5 * log2(count(*))), 63) - 32, 26) AS level"))
+    """A stored row with an array of ints, whose top six bits rise with each slot's word count."""
+    spark = texts.sparkSession
+    words = _lines(texts).select(F.explode(_words(F.col("content"))).alias("word"))
+    counts = words.where("word <> ''").groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    table = (
+        spark.range(RARITY_SLOTS)
+        .selectExpr("int(id) AS slot")
+        .join(counts, "slot", "left")
+        .withColumn("level", F.least(1.5 * F.log2(F.zeroifnull("count") + 1), F.lit(63)))
+        .withColumn("level", F.expr("shiftleft(int(level) - 32, 26)"))
         .groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE} AS page"))
         .agg(F.expr("sort_array(collect_list(struct(slot, level))).level AS levels"))
         .agg(F.expr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels"))
     )
+    with setting(spark, _FAST_MAP_BITS, str(RARITY_SLOTS.bit_length() - 1)):
+        return stage(table)
 
 
 def _summarise_lines(texts: DataFrame, levels: Column, threshold: float) -> DataFrame:
@@ -128,9 +136,8 @@ def _summarise_lines(texts: DataFrame, levels: Column, threshold: float) -> Data
         rarity = F.coalesce(F.get("levels", _slot(word)), F.lit(0))
         return rarity.bitwiseOR(F.shiftrightunsigned(F.hash(word), 6))
 
-    def parity(half: int) -> Column:
-        flip = f"(bits, token) -> if(token & 64 = {half}, bits ^ shiftleft(1L, token), bits)"
-        return F.expr(f"aggregate(tokens, 0L, {flip})")
+    def parity(of_tokens: str) -> Column:
+        return F.expr(f"aggregate({of_tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
 
     size = F.size("words").cast("bigint")
     part, whole = as_ratio(threshold)
@@ -146,8 +153,9 @@ def _summarise_lines(texts: DataFrame, levels: Column, threshold: float) -> Data
         .select(
             "line",
             size.alias("size"),
-            parity(0).alias("even_bits"),
-            parity(64).alias("odd_bits"),
+            parity("tokens").alias("bits"),
+            # Long lines would fill 64 bits, so they also keep a half of their tokens apart.
+            F.when(size > 64, parity("filter(tokens, token -> token & 64 = 0)")).alias("half_bits"),
             F.slice("tokens", 1, n_spare.cast("int") + 1).alias("prefix"),
             F.struct("doc_id", "doc_key", "line_no").alias("place"),
             F.xxhash64("words").alias("digest"),
@@ -173,7 +181,8 @@ def _copies(lines: DataFrame) -> DataFrame:
 
 def _may_match(threshold: float) -> Column:
     """Whether the prefix entries `a` and `b` have one word, and pass by bitmap and by length."""
-    differing = "bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)"
+    in_half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
+    differing = f"bit_count({in_half}) + bit_count(a.bits ^ b.bits ^ {in_half})"
     return (
         F.expr("a.token = b.token")
         & suffices(threshold, f"shiftright(a.size + b.size - ({differing}), 1)")
