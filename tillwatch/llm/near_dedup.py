@@ -5,16 +5,14 @@ are linked if their exact weighted Jaccard similarity reaches the threshold. Cla
 connected components of these links.
 """
 
-import math
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
@@ -29,11 +27,12 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.corpus import document_key, stage
 from tillwatch.llm.darts import signatures
+from tillwatch.llm.set_joins import join_prefixes, suffices
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.groups import attach_totals, join_back, top_per_group, varies
 
-# Standard deviations by which two signatures must be too far apart to go unverified.
-_SKETCH_MARGIN = 6
+# The 64-bit words of a text's parity bitmap.
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -72,37 +71,28 @@ class Banding:
         return hashes[sample], np.bincount(codes), owners[sample]
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's digest, total weight, band hashes, and one bit of each coordinate."""
+        """Each text's digest, total weight and band hashes."""
         hashes, counts, owners = self.shingles(texts)
         signature = signatures(hashes, counts, owners, self.n_coordinates)
         firsts, weights = bounds_of(np.bincount(owners))[:-1], counts.astype(np.uint64)
         sums = [np.add.reduceat(part * weights, firsts) for part in (hashes, mix(hashes))]
-        bits = np.pad((signature & 1).astype(bool), ((0, 0), (0, -self.n_coordinates % 64)))
         return as_struct(
             digest=as_lists(np.column_stack(sums)),
             size=np.add.reduceat(counts, firsts),
             bands=as_lists(reduce(combine, np.hsplit(signature, self.band_size))),
-            bits=as_lists(np.packbits(bits, axis=1).view(np.uint64)),
         )
 
-    def units(self, texts: pa.Array) -> pa.ListArray:
-        """A hash per occurrence of a shingle, so that weighted overlap is set intersection."""
+    def units(self, texts: pa.Array) -> pa.StructArray:
+        """A hash per occurrence of a shingle, so that weighted overlap is set intersection.
+
+        Each also flips one of `bits`. Two texts differ in no more bits than units.
+        """
         hashes, counts, owners = self.shingles(texts)
         shingle, occurrence = expand(counts)
-        bounds = bounds_of(np.bincount(owners[shingle]))
-        return as_lists(combine(hashes[shingle], occurrence), bounds)
-
-    def suffices(self, overlap: str, sizes: str = "a.size + b.size") -> Column:
-        """Whether two texts with that much weight in common are similar enough."""
-        part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-        return F.expr(f"({overlap}) * {part + whole}L >= {part} * ({sizes})")
-
-    def sketches_agree(self) -> Column:
-        """False only if `a.bits` and `b.bits` differ far more than those of similar texts do."""
-        expected = self.n_coordinates * (1 - self.threshold) / 2
-        parts = range(math.ceil(self.n_coordinates / 64))
-        differing = F.expr(" + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in parts))
-        return differing <= expected + _SKETCH_MARGIN * math.sqrt(expected)
+        units, owners = combine(hashes[shingle], occurrence), owners[shingle]
+        bits = np.zeros((len(texts), _PARITY_WORDS), np.uint64)
+        np.bitwise_xor.at(bits, (owners, units % _PARITY_WORDS), np.uint64(1) << (units >> 58))
+        return as_struct(units=as_lists(units, bounds_of(np.bincount(owners))), bits=as_lists(bits))
 
 
 def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -115,9 +105,7 @@ def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> Dat
     No rows give no rows, and other columns are ignored.
     """
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
-    sketch = text_function(
-        banding.sketch, "digest array<bigint>, size bigint, bands array<bigint>, bits array<bigint>"
-    )
+    sketch = text_function(banding.sketch, "digest array<bigint>, size bigint, bands array<bigint>")
     rows = stage(
         texts.select("doc_id", "doc_key", sketch("text").alias("sketch")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "doc_key", "sketch.*"
@@ -154,12 +142,13 @@ def _link(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), varies("node").alias("shared"))
     entries = stage(join_back(entries, hubs.where("shared").drop("shared"), ["bucket"]))
-    units = text_function(banding.units, "array<bigint>")
+    units = text_function(banding.units, "units array<bigint>, bits array<bigint>")
     sets = stage(
         nodes.join(entries.select("node").distinct(), "node")
         .join(texts.drop("doc_id"), "doc_key")
         .dropDuplicates(["doc_key"])
-        .select("node", "size", "bits", units("text").alias("units"))
+        .withColumn("set", units("text"))
+        .select("node", "size", "set.*")
     )
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -167,7 +156,7 @@ def _link(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
             pairs.distinct()
             .join(sets.alias("b"), F.expr("other = b.node"))
             .join(sets.alias("a"), F.expr("one = a.node"))
-            .where(banding.suffices("size(array_intersect(a.units, b.units))"))
+            .where(suffices(banding.threshold, "size(array_intersect(a.units, b.units))"))
             .select(*pairs.columns)
         )
 
@@ -184,44 +173,41 @@ def _link(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
 def _open_pairs(
     entries: DataFrame, labels: DataFrame, sets: DataFrame, banding: Banding
 ) -> DataFrame:
-    """The pairs in a bucket that could still join two components.
+    """Among the texts of divided buckets, all pairs that could still join two components.
 
-    A text overlaps one of another component by at most the weight that it shares with all of them
-    together. That bound takes linear work, and empties the buckets of texts that merely quote the
-    same passage. Of what remains, a bucket's largest component is never paired with itself.
+    Such a bucket may be huge: texts that quote one passage, or a family with distant relatives. So
+    its texts meet only on a unit that other components have too, taken rarest first, and only if
+    `rest`, their number of such units from there on, could be enough. That loses no link. A unit's
+    largest component is never paired with itself.
     """
-    entries = entries.join(labels, "node")
     divided = stage(
-        attach_totals(entries, ["bucket"], is_divided=varies("label"))
+        attach_totals(entries.join(labels, "node"), ["bucket"], is_divided=varies("label"))
         .where("is_divided")
-        .groupBy("node", "label")
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .select("node", "label")
+        .distinct()
         .join(sets, "node")
     )
-    units = divided.select("node", "label", F.explode("units").alias("unit"))
-    common = units.groupBy("unit").agg(varies("label").alias("is_common")).where("is_common")
-    shared = join_back(units, common, ["unit"]).groupBy("node").agg(F.count("*").alias("shared"))
-    hopeful = stage(
-        divided.join(shared, "node")
-        .where(banding.suffices("shared", "size + shared"))
-        .select("node", "label", "size", "shared", "bits", F.explode("buckets").alias("bucket"))
-    )
-    largest = (
-        hopeful.groupBy("bucket", "label")
+    units = divided.select("node", "label", "size", F.explode("units").alias("unit"))
+    common = (
+        units.groupBy("unit", "label")
         .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label")).label.alias("largest"))
+        .groupBy("unit")
+        .agg(F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("largest"))
+        .where("n > largest.count")
     )
-    may_link = (
-        F.expr("a.bucket = b.bucket AND (b.label = a.largest OR b.label < a.label)")
-        & banding.suffices("least(a.shared, b.shared)")
-        & banding.sketches_agree()
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "unit"))
+    prefixes = stage(
+        join_back(units, common, ["unit"])
+        .withColumn("rest", rest)
+        .where(suffices(banding.threshold, "rest", "size + rest"))
+        .join(divided.select("node", "bits"), "node")
     )
+    differing = " + ".join(f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(_PARITY_WORDS))
+    may_link = F.expr("a.unit = b.unit AND (b.label = b.largest.label OR b.label < a.label)")
+    may_link &= suffices(banding.threshold, f"shiftright(a.size + b.size - ({differing}), 1)")
+    outsiders = prefixes.where("label <> largest.label")
     return (
-        join_back(hopeful, largest, ["bucket"])
-        .where("label <> largest")
-        .alias("a")
-        .join(hopeful.alias("b"), may_link)
+        join_prefixes(outsiders, prefixes, may_link, banding.threshold)
         .select("a.node", "b.node", "a.label", "b.label")
         .toDF("one", "other", "one_label", "other_label")
     )
