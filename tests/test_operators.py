@@ -122,7 +122,9 @@ def test_runs_split_at_pauses_of_the_gap_or_more(spark, minutes, gap):
     ]
 
 
-def test_components_of_long_chains_hubs_and_loops(spark, spread_out):
+@pytest.mark.parametrize("per_task", [1, graph.EDGES_PER_SHRINK])
+def test_components_of_long_chains_hubs_and_loops(spark, spread_out, monkeypatch, per_task):
+    monkeypatch.setattr(graph, "EDGES_PER_SHRINK", per_task)
     rng = random.Random(2)
     nodes = rng.sample(range(-5000, 5000), 1200) + [-(2**63), 2**63 - 1]
     edges = [

@@ -15,6 +15,8 @@ from tillwatch.session import checkpoint, stage_table
 
 # Arrow batches, by default of 10,000 edges, that a task holds in memory at a time.
 BATCHES_PER_PIECE = 200
+# The fewest edges, on average, that are worth a task of their own.
+EDGES_PER_SHRINK = 100_000
 # Steps that a search takes before it drops the edges that it no longer needs.
 STEPS_PER_STAGE = 4
 # The most edges in a connected part of the graph that a single task searches to its end.
@@ -74,7 +76,7 @@ def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
 
 
 def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
-    """`node`, `root` for every node in every piece of the edges."""
+    """`node`, `root` for every node in every piece of the stored edges."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the nodes by rank, and hook each tree onto a lower neighbour until none has one.
@@ -105,6 +107,8 @@ def _piece_roots(edges: DataFrame, level: int) -> DataFrame:
         .selectExpr("hi.rank AS a_rank", "hi.node AS a", "lo.rank AS b_rank", "lo.node AS b")
         .repartitionByRange("a_rank", "b_rank")
         .sortWithinPartitions("a_rank", "b_rank")
+        # Every cut between two tasks leaves work for the next level, so tasks are kept full.
+        .coalesce(edges.count() // EDGES_PER_SHRINK + 1)
         .mapInArrow(shrink, "node bigint, root bigint")
     )
 
