@@ -44,9 +44,8 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -
     digest = spare_name(docs, "digest")
     long = docs.where(is_long).drop("ids").withColumn(digest, F.unhex(F.sha2("text", 256)))
     chunks = stage(_chunks(long.select(digest, "text"), model, chunk_chars))
-    return short.unionByName(
-        join_back(long, _trace(chunks, model).toDF(digest, "ids"), [digest]).drop(digest)
-    )
+    traced = stage(_trace(chunks, model).toDF(digest, "ids"))
+    return short.unionByName(join_back(long, traced, [digest]).drop(digest))
 
 
 def decode(ids: ColumnOrName, model: PieceModel) -> Column:
