@@ -6,13 +6,14 @@ These matrices multiply associatively in the (max, +) semiring, which settles th
 cut, and each chunk then traces its own pieces. The ids are those of encoding the text in one go.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.functions import ColumnOrName
 from tillwatch.llm.arrays import text_function
@@ -22,10 +23,8 @@ from tillwatch.operators.groups import join_back
 
 CHUNK_CHARS = 16_384
 
-_CHUNKS = (
-    "digest binary, chunk bigint, window string, "
-    "entries array<bigint>, exits array<bigint>, scores array<array<double>>"
-)
+_WINDOW = "digest binary, chunk bigint, window string"
+_MATRIX = "entries array<bigint>, exits array<bigint>, scores array<array<double>>"
 
 
 def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -90,28 +89,32 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
 def _chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     """Each chunk with the text around it, where its states begin, and its transfer matrix."""
 
-    def describe(digest: bytes, text: str) -> Iterator[dict]:
+    def cut(digest: bytes, text: str) -> Iterator[tuple]:
         text = model.normalize(text)
         cuts = [0, *range(chunk_chars, len(text), chunk_chars), len(text)]
-        for number, (start, end) in enumerate(pairwise(cuts)):
+        for chunk, (start, end) in enumerate(pairwise(cuts)):
             origin = max(start - model.reach, 0)
-            window = text[origin : end + model.reach]
-            entries, exits = (model.states_at(window, cut - origin) for cut in (start, end))
-            yield {
-                "digest": digest,
-                "chunk": number,
-                "window": window,
-                "entries": [begins for begins, _ in entries],
-                "exits": [begins for begins, _ in exits],
-                "scores": model.transfer(window, entries, exits).astype(float).tolist(),
-            }
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield digest, chunk, text[origin : end + model.reach], [start - origin, end - origin]
+
+    def measure(digest: bytes, chunk: int, window: str, cuts: list[int]) -> Iterator[tuple]:
+        entries, exits = (model.states_at(window, cut) for cut in cuts)
+        starts = ([start for start, _ in states] for states in (entries, exits))
+        scores = model.transfer(window, entries, exits).astype(float).tolist()
+        yield digest, chunk, window, *starts, scores
+
+    windows = _flat_map(texts.distinct(), cut, f"{_WINDOW}, cuts array<bigint>")
+    return _flat_map(windows.repartition("digest", "chunk"), measure, f"{_WINDOW}, {_MATRIX}")
+
+
+def _flat_map(rows: DataFrame, function: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*batch.to_pydict().values())
-            yield pa.RecordBatch.from_pylist([chunk for row in rows for chunk in describe(*row)])
+            results = [out for row in zip(*batch.to_pydict().values()) for out in function(*row)]
+            yield pa.record_batch(list(zip(*results)), names)
 
-    return texts.distinct().mapInArrow(cut, _CHUNKS)
+    return rows.mapInArrow(apply, schema)
 
 
 def _trace(chunks: DataFrame, model: PieceModel) -> DataFrame:
