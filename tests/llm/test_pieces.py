@@ -5,6 +5,7 @@ import struct
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import support
@@ -52,6 +53,15 @@ def test_ids_are_those_of_encoding_in_one_go(make_docs, piece_model, chunk_chars
     assert sorted(encoded.columns) == sorted(docs.columns)
 
 
+def test_remembered_words_change_no_ids(monkeypatch):
+    monkeypatch.setattr("tillwatch.llm.piece_model.REMEMBERED_WORDS", 500)
+    plain, rng = support.plain_tokenizer(), random.Random(3)
+    model = PieceModel(plain.serialized_model_proto())
+    jumbles = [plain.decode(rng.choices(range(3, 32_000), k=200)) for _ in range(100)]
+    for text in ["", *jumbles, *(text for _, text in support.sample_rows())]:
+        assert model.encode(pa.array([text])).to_pylist() == [plain.encode(text)]
+
+
 def test_a_unigram_model_gets_its_likeliest_pieces(make_docs):
     rng = random.Random(2)
     spellings = ["▁", "a", "b", "▁a", "ab", "ba", "aab", "abab", "bbab"]

@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -15,6 +16,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Text that `PieceModel.encode` should get at a time. The more it gets, the more words repeat.
 ENCODE_BYTES = 4 * 2**20
+# A task remembers the ids of the first so many words that it meets.
+REMEMBERED_WORDS = 400_000
 
 _SPACE = "▁"
 # Appended to a model, this protocol buffer sets `normalizer_spec.add_dummy_prefix` and
@@ -32,6 +35,8 @@ class PieceModel:
         self._whole = SentencePieceProcessor(model_proto=proto)
         self._part = SentencePieceProcessor(model_proto=proto + _KEEP_SPACES)
         self.size, self.end_id = self._whole.get_piece_size(), self._whole.eos_id()
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __reduce__(self) -> tuple:
         return type(self), (self._proto,)
@@ -47,6 +52,17 @@ class PieceModel:
         """The characters in the longest piece."""
         return max(map(len, self.pieces))
 
+    @cached_property
+    def _is_gap(self) -> np.ndarray:
+        """For each two bytes, as a little-endian number: whether pieces always end between them."""
+        is_gap = np.zeros((256, 256), bool)
+        # Without byte fallback, unknown characters in a row are one piece, so only spaces are safe.
+        has_bytes = "<0x00>" in self.pieces
+        is_gap[np.r_[:0x80, 0xC0:0x100] if has_bytes else ord(" ")] = True
+        spelled = np.frombuffer(b"\xff".join(map(str.encode, self.pieces)), np.uint8)
+        is_gap[spelled[1:], spelled[:-1]] = False
+        return is_gap.ravel()
+
     @cached_property
     def _is_unigram(self) -> bool:
         try:
@@ -66,14 +82,12 @@ class PieceModel:
     def encode_parts(self, parts: pa.Array) -> pa.ListArray:
         """The ids of normalised texts. Each distinct word is segmented only once."""
         data, bounds = bytes_of(parts)
-        is_space = np.frombuffer(b"." + data + b".", np.uint8) == ord(" ")
-        is_edge = is_space[1:] & ~is_space[:-1]
+        is_edge = self._is_gap[np.ndarray(len(data) + 1, "<u2", b" %s " % data, strides=(1,))]
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         buffers = pa.py_buffer(edges), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers).dictionary_encode()
-        segmented = self._part.encode(words.dictionary.to_pylist(), num_threads=1)
-        ids = pa.array(segmented, pa.list_(pa.int32())).take(words.indices)
+        ids = self._segment(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(edges.searchsorted(bounds)), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -110,6 +124,17 @@ class PieceModel:
         heads = [self._score(text, entry, (first, first)) for entry in entries]
         return np.add.outer(heads, [self._score(text, (last, last), to) for to in exits])
 
+    def _segment(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        segmented = pa.array(self._part.encode(new.to_pylist(), num_threads=1), self._ids.type)
+        ids = pa.concat_arrays([self._ids, segmented])
+        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
+        self._ids = ids[:REMEMBERED_WORDS]
+        return ids.take(places)
+
     def _is_one(self, piece: str) -> bool:
         return len(self._part.encode(piece)) == 1
 
