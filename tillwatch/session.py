@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Runtime settings that the plans count on at scale. None of them changes a result.
@@ -33,6 +37,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
@@ -69,7 +75,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_parent.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put this thread's scratch folders into a new one, which lasts until the end of the block."""
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared) as folder:
+        token = _scratch_parent.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
