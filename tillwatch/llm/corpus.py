@@ -2,14 +2,14 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import apply_runtime_defaults, scratch_folder
+from tillwatch.session import apply_runtime_defaults, scratch_folder, temporary_scratch
 from tillwatch.sources.files import escape_glob
 
 # Rows of text are thousands of times wider than Spark's batch sizes assume.
@@ -86,6 +86,13 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `steps` returns, and remove all that it staged on the way, also if it fails."""
+    path = scratch_folder(spark, "stage")
+    with temporary_scratch(spark):
+        return stage(steps(), path)
+
+
 def write_file(uri: str, parts: Iterable[bytes]) -> None:
     """Write a file from a task. It appears whole or not at all, so the task may run twice."""
     system, path = FileSystem.from_uri(uri)

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import document_key, setting, spare_name, stage
+from tillwatch.llm.corpus import document_key, setting, spare_name, stage, stage_result
 from tillwatch.llm.set_joins import as_ratio, join_prefixes, suffices
 from tillwatch.operators.groups import join_back
 
@@ -68,6 +68,10 @@ def remove_repeated_lines(
 def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
     """`doc_key` and `line_no` of the lines that `remove_repeated_lines` removes."""
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
+    return stage_result(docs.sparkSession, lambda: _repeats(texts, threshold))
+
+
+def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
     lines = stage(_summarise_lines(texts, _rarity_table(texts).scalar(), threshold))
     copies = stage(_copies(lines))
     distinct = lines.join(copies, "line", "left_anti")

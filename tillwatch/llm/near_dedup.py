@@ -25,7 +25,7 @@ from tillwatch.llm.arrays import (
     mix,
     text_function,
 )
-from tillwatch.llm.corpus import document_key, stage
+from tillwatch.llm.corpus import document_key, stage, stage_result
 from tillwatch.llm.darts import signatures
 from tillwatch.llm.set_joins import join_prefixes, suffices
 from tillwatch.operators.graph import connected_components
@@ -105,6 +105,19 @@ def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> Dat
     No rows give no rows, and other columns are ignored.
     """
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
+    return stage_result(docs.sparkSession, lambda: _classes(texts, banding))
+
+
+def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
+    """The one row of each class that `near_duplicate_classes` keeps, with all its columns."""
+    kept = near_duplicate_classes(docs, banding).where("kept").select("doc_key")
+    packed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("doc"))
+    other_columns = F.to_json(F.col("doc").dropFields("text"))
+    once = top_per_group(packed, ["doc_key"], [other_columns], 1)
+    return once.join(kept, "doc_key", "left_semi").select("doc.*")
+
+
+def _classes(texts: DataFrame, banding: Banding) -> DataFrame:
     sketch = text_function(banding.sketch, "digest array<bigint>, size bigint, bands array<bigint>")
     rows = stage(
         texts.select("doc_id", "doc_key", sketch("text").alias("sketch")).select(
@@ -124,15 +137,6 @@ def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> Dat
     )
 
 
-def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """The one row of each class that `near_duplicate_classes` keeps, with all its columns."""
-    kept = stage(near_duplicate_classes(docs, banding).where("kept").select("doc_key"))
-    packed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("doc"))
-    other_columns = F.to_json(F.col("doc").dropFields("text"))
-    once = top_per_group(packed, ["doc_key"], [other_columns], 1)
-    return once.join(kept, "doc_key", "left_semi").select("doc.*")
-
-
 def _link(texts: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
     """`node`, `component` for the nodes that share a bucket with another.
 
