@@ -1,14 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet in the
-shared folder, so a lost executor costs at most a part of one stage.
+shared folder, so a lost executor costs at most a part of one stage. Only the last result stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import decontamination, line_dedup, near_dedup, pieces, quality
-from tillwatch.llm.corpus import read_corpus, spare_name, stage, use_small_batches
+from tillwatch.llm.corpus import read_corpus, spare_name, stage, stage_result, use_small_batches
 from tillwatch.llm.piece_model import load_model
 
 
@@ -51,7 +51,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the folder's `documents`. No documents, or none kept, give no rows."""
-    docs = read_corpus(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, encode) = STAGES
+
+    def apply_all() -> DataFrame:
+        docs = read_corpus(spark, sf_dir)
+        for _, apply_filter in filters:
+            docs = stage(apply_filter(spark, docs, sf_dir))
+        return encode(spark, docs, sf_dir)
+
+    return stage_result(spark, apply_all)
