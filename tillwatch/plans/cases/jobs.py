@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.groups import count_by_table, keep_matching
 from tillwatch.plans.cases import filing, identity, intake, ledger, locations
 from tillwatch.policy import LOOKBACK_DAYS
-from tillwatch.session import checkpoint, stage_table
+from tillwatch.session import checkpoint, side_by_side, stage_table
 from tillwatch.sources.store import Store, Table
 from tillwatch.sources.tables import read_table, read_tables
 
@@ -208,12 +208,13 @@ def _sections(spark: SparkSession, data_dir: str, requests: DataFrame) -> dict[T
     )
     members = stage_table(intake.case_members(requests, accounts))
     own_txns = checkpoint(keep_matching(txns.drop("status", "crypto"), members, ["account_pk"]))
-    whereabouts = (
-        members,
-        stage_table(locations.member_visits(members, own_txns, machines, sites)),
-        stage_table(locations.valid_machine_sites(txns, machines, sites)),
+    visits, machine_sites, transactions = side_by_side(
+        spark,
+        lambda: stage_table(locations.member_visits(members, own_txns, machines, sites)),
+        lambda: stage_table(locations.valid_machine_sites(txns, machines, sites)),
+        lambda: checkpoint(ledger.case_transactions(members, own_txns, machines)),
     )
-    transactions = checkpoint(ledger.case_transactions(members, own_txns, machines))
+    whereabouts = members, visits, machine_sites
     return {
         IDENTITY: identity.case_identity(members, documents, phones),
         CREATION_LOCATIONS: locations.creation_locations(*whereabouts, machines, sites),

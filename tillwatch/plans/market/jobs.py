@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.dates import or_today
 from tillwatch.plans.market import transfers, volume
 from tillwatch.policy import DATABASE_ZONE, MARKET_COIN, MARKET_START, OWN_RECIPIENTS
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, side_by_side
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.store import Store, Table, partitions_of
 from tillwatch.sources.tables import read_table, read_tables
@@ -57,9 +57,12 @@ def volume_comparison(
         export = checkpoint(read_exports(spark, files))
     else:
         export = read_table(spark, data_dir, "competitor_export")
-    sources = checkpoint(export.select("source").distinct())
-    own = own_daily_volume(spark, data_dir, report_date, zone)
-    theirs = volume.competitor_daily_volume(export, excluded_recipients)
+    sources, own, theirs = side_by_side(
+        spark,
+        lambda: checkpoint(export.select("source").distinct()),
+        lambda: own_daily_volume(spark, data_dir, report_date, zone),
+        lambda: volume.competitor_daily_volume(export, excluded_recipients),
+    )
     feeds = volume.comparison_feeds(own, theirs, sources)
     store = Store(spark, out_dir)
     store.replace({COMPARISON_FEEDS: feeds}, partitions_of(COMPARISON_FEEDS, sources))

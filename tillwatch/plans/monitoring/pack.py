@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans.monitoring import screens
-from tillwatch.session import stage_table
+from tillwatch.session import side_by_side, stage_table
 from tillwatch.sources.store import Table
 from tillwatch.sources.tables import read_tables
 
@@ -39,8 +39,9 @@ def three_screens(
     """The screens of an input folder, in the order of `SCREENS`."""
     txns, accounts, machines = read_tables(spark, data_dir, "txns", "accounts", "machines")
     history = stage_table(screens.condense(txns, report_dates))
-    return [
-        screens.stacked_accounts(history, accounts, machines, report_dates),
-        shared_wallets(spark, data_dir, report_dates, excluded_wallets),
-        screens.high_volume_customers(history, accounts, report_dates),
-    ]
+    return side_by_side(
+        spark,
+        lambda: screens.stacked_accounts(history, accounts, machines, report_dates),
+        lambda: shared_wallets(spark, data_dir, report_dates, excluded_wallets),
+        lambda: screens.high_volume_customers(history, accounts, report_dates),
+    )

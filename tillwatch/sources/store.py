@@ -15,16 +15,15 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import scratch_folder
+from tillwatch.session import scratch_folder, side_by_side
 from tillwatch.sources.files import Files, escape_glob
 from tillwatch.sources.sheets import OWN_CSV
 
@@ -217,13 +216,8 @@ class Store:
         return self._index["tables"].get(table.name, {}).get("folders", {})
 
     def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, dict[str, list[str]]]:
-        """Write the tables side by side, so that the tail of one does not idle the cluster."""
-        with ThreadPoolExecutor(len(contents)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
-                for table, rows in contents.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+        writes = [partial(self._write, table, rows) for table, rows in contents.items()]
+        return dict(zip(contents, side_by_side(self.spark, *writes)))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         """Write a new edition of one table, and return its folders by label."""
