@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions import ColumnOrName
 from tillwatch.llm.arrays import text_function
-from tillwatch.llm.corpus import spare_name, stage, text_or_empty
+from tillwatch.llm.corpus import spare_name, stage, stage_result, text_or_empty
 from tillwatch.llm.piece_model import ENCODE_BYTES, PieceModel
 from tillwatch.operators.groups import join_back
 
@@ -42,9 +42,9 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -
 
     digest = spare_name(docs, "digest")
     long = docs.where(is_long).drop("ids").withColumn(digest, F.unhex(F.sha2("text", 256)))
-    chunks = stage(_chunks(long.select(digest, "text"), model, chunk_chars))
-    traced = stage(_trace(chunks, model).toDF(digest, "ids"))
-    return short.unionByName(join_back(long, traced, [digest]).drop(digest))
+    chunks = _chunks(long.select(digest, "text"), model, chunk_chars)
+    traced = stage_result(docs.sparkSession, lambda: _trace(stage(chunks), model))
+    return short.unionByName(join_back(long, traced.toDF(digest, "ids"), [digest]).drop(digest))
 
 
 def decode(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -138,5 +138,5 @@ def _trace(chunks: DataFrame, model: PieceModel) -> DataFrame:
         chunks.join(spans, ["digest", "chunk"])
         .withColumn("ids", trace(F.expr("substr(window, int(start) + 1, int(end - start))")))
         .groupBy("digest")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids)"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids) AS ids"))
     )
