@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.groups import attach_totals, join_back
-from tillwatch.session import checkpoint, stage_table
+from tillwatch.session import checkpoint, stage_table, temporary_scratch
 
 # Arrow batches, by default of 10,000 edges, that a task holds in memory at a time.
 BATCHES_PER_PIECE = 200
@@ -64,8 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`; a node without edges is its own."""
-    labelled = join_back(rows, connected_components(edges).toDF(node, "component"), [node], "left")
-    return checkpoint(labelled.withColumn("component", F.coalesce("component", node)))
+    with temporary_scratch(rows.sparkSession):
+        components = connected_components(edges).toDF(node, "component")
+        labelled = join_back(rows, components, [node], "left")
+        return checkpoint(labelled.withColumn("component", F.coalesce("component", node)))
 
 
 def _relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
