@@ -45,7 +45,7 @@ def narrow(values: np.ndarray) -> np.ndarray:
 def write_shard(table_uri: str, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
     """Store distinct `keys` of one shard. `values` has a column of counts for each."""
     n_buckets = len(keys) // _KEYS_PER_BUCKET + 1
-    buckets, rests = _address(keys, n_buckets)
+    buckets, rests = _address(mix(keys), n_buckets)
     order = np.argsort(buckets << 32 | rests)
     # Few different counts occur, so entries only point into a list of them.
     codes, distinct = pd.factorize(keys_of(values))
@@ -76,32 +76,37 @@ class MappedTable:
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """A column of values for each key, with zeros for an absent one."""
         codes, keys = pd.factorize(keys)
-        shards = part_of(keys, self._n_shards)
-        order = np.argsort(narrow(shards), kind="stable")
-        values = np.zeros((self._n_values, len(keys)), np.int64)
+        return self.lookup_each(keys).take(codes, axis=1)
+
+    def lookup_each(self, keys: np.ndarray) -> np.ndarray:
+        """`lookup` for keys that do not repeat."""
+        shards = narrow(part_of(keys, self._n_shards))
+        order = np.argsort(shards, kind="stable")
+        hashes, values = mix(keys[order]), np.zeros((self._n_values, len(keys)), np.int64)
         for shard, run in runs_of(shards[order]):
-            found, theirs = self._search(shard, keys[order[run]])
-            values[:, order[run][found]] = theirs
-        return values.take(codes, axis=1)
+            values[:, run] = self._search(shard, hashes[run])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return values.take(places, axis=1)
 
-    def _search(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bisect each key's bucket, all at once."""
+    def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray | int:
+        """Bisect each hash's bucket, all at once."""
         if shard not in self._mapped:
             with pa.memory_map(f"{self._folder}/{shard:08d}.arrow") as file:
                 columns = pa.ipc.open_file(file).get_batch(0).columns
             self._mapped[shard] = [column.values.to_numpy() for column in columns]
         bounds, rests, codes, palette = self._mapped[shard]
-        buckets, wanted = _address(keys, len(bounds) - 1)
-        low, end = bounds[buckets].astype(np.int64), bounds[buckets + 1].astype(np.int64)
-        asked = np.flatnonzero(low < end)
-        low, last, wanted = low[asked], end[asked] - 1, wanted[asked]
-        for bit in reversed(range(int((last - low).max(initial=0)).bit_length())):
+        if not len(rests):
+            return 0
+        buckets, wanted = _address(hashes, len(bounds) - 1)
+        first, last = bounds.take(buckets), bounds.take(buckets + 1).astype(np.int64) - 1
+        low = np.minimum(first, last)
+        for bit in reversed(range(int((last - low).max()).bit_length())):
             probe = np.minimum(low + 2**bit, last)
-            low += (probe - low) * (rests[probe] <= wanted)
-        hits = rests[low] == wanted
-        return asked[hits], palette.reshape(self._n_values, -1).take(codes[low[hits]], axis=1)
+            low += (probe - low) * (rests.take(probe) <= wanted)
+        is_hit = (rests.take(low) == wanted) & (first <= last)
+        return palette.reshape(self._n_values, -1).take(codes.take(low), axis=1) * is_hit
 
 
-def _address(keys: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys)
+def _address(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return part_of(hashes, n_buckets), hashes.astype(np.uint32)

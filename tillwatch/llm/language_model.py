@@ -267,14 +267,18 @@ def _score_texts(
     has_context = np.full(len(ids), model.n_tokens > 0)
     for n, discounts in enumerate(model.discounts, 1):
         at = np.flatnonzero(has_context)
-        own = grams[-n:].take(at, axis=1)
-        [counts] = tables[f"grams-{n}"].lookup(keys_of(own))
-        total, *followers = tables[f"contexts-{n}"].lookup(keys_of(own[:-1]))
+        # Tokens that end the same n-gram have the same probability, so one stands for all.
+        codes, keys = pd.factorize(keys_of(grams[-n:].take(at, axis=1)))
+        sample = np.empty(len(keys), np.int64)
+        sample[codes] = at
+        [counts] = tables[f"grams-{n}"].lookup_each(keys)
+        contexts = keys_of(grams[-n:-1].take(sample, axis=1))
+        total, *followers = tables[f"contexts-{n}"].lookup(contexts)
         freed = sum(d * row for d, row in zip(discounts, followers)) + discounts[0] * (total == 0)
         rest = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-        probability[at] = (rest + freed * probability[at]) / np.maximum(total, 1)
+        probability[at] = ((rest + freed * probability[sample]) / np.maximum(total, 1))[codes]
         # A longer context was seen exactly if the n-gram that ends one token earlier was.
-        has_context[at] = counts > 0
+        has_context[at] = (counts > 0)[codes]
         has_context = np.roll(has_context, 1)
         has_context[firsts] = model.n_tokens > 0
 
