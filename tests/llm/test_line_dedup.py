@@ -11,6 +11,7 @@ from tests.llm import support
 from tests.llm.support import ODD_ROWS, edited, prose, words_of
 from tests.support import in_order, rows_of
 from tillwatch.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tillwatch.llm.set_joins import join_prefixes, keep_partnered
 
 
 def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
@@ -69,3 +70,31 @@ def test_filled_in_templates_need_no_comparisons_among_themselves(spark):
     text = F.concat(F.lit(prose(1, 10)), F.expr("' a' || id || ' b' || id"))
     docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert repeated_lines(docs).isEmpty()
+
+
+def test_counting_and_ordering_words_share_one_pass_over_the_texts(spark, make_docs):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(text: str) -> str:
+        reads.add(1)
+        return text
+
+    docs = make_docs([(1, "a b c d e"), (2, "x y\na b c d e f")])
+    docs = docs.withColumn("text", counted.asNondeterministic()("text"))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert rows_of(repeated_lines(docs), "line_no") == [(1,)]
+    # Each text is read once for its hashes, and once to verify candidates.
+    assert reads.value == 2 * 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_both_sides_of_every_pair_are_kept(spark):
+    rng = random.Random(2)
+    sizes = [rng.randint(20, 30) for _ in range(400)]
+    rows = [(n, s, s - rng.randint(0, s // 5), rng.randrange(150)) for n, s in enumerate(sizes)]
+    entries = spark.createDataFrame(rows, "line long, size long, rest long, token int")
+    condition = F.expr("a.token = b.token AND a.line <> b.line")
+    paired = rows_of(join_prefixes(entries, entries, condition, 0.8).select("a.*").distinct())
+    assert 0 < len(paired) < len(rows)
+    assert rows_of(keep_partnered(entries, condition, 0.8).distinct()) == paired

@@ -77,12 +77,18 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, _FREE_SHUFFLES, "true")
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once into a new Parquet folder, by default in the shared folder."""
+def stage(rows: DataFrame, path: str | None = None, plain: bool = False) -> DataFrame:
+    """Compute `rows` once into a new Parquet folder, by default in the shared folder.
+
+    `plain` is for tables of hashes, which gain little from dictionaries or a slower codec.
+    """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "stage")
+    writer = rows.write.option("parquet.block.size", 16 * 2**20)
+    if plain:
+        writer = writer.option("parquet.enable.dictionary", False)
     with freeing_shuffles(spark):
-        rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
+        writer.parquet(path, compression="snappy" if plain else "zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

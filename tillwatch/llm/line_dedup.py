@@ -13,11 +13,12 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import document_key, setting, spare_name, stage, stage_result
-from tillwatch.llm.set_joins import as_ratio, join_prefixes, suffices
+from tillwatch.llm.set_joins import as_ratio, in_reach, join_prefixes, keep_partnered, suffices
 from tillwatch.operators.groups import join_back
 
 JACCARD = 0.8
@@ -25,9 +26,12 @@ JACCARD = 0.8
 # Words are counted in this many hash slots. The table of their rarity, which every task gets,
 # therefore takes four megabytes whatever the corpus. Any order gives the same result.
 RARITY_SLOTS = 2**20
+_SLOT_BITS = RARITY_SLOTS.bit_length() - 1
 _SLOTS_PER_PAGE = 2**14
 # Spark's fastest aggregation table has room for 2 ** 16 keys unless told otherwise.
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# A join sorts neither side if the partitions of one, and the session's advisory size, are so small.
+_HASH_JOINS = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "16m")
 
 _OTHER_SPACES = "\t\v\f\r"
 _SUMMARY = ("line", "size", "bits", "half_bits")
@@ -67,12 +71,20 @@ def remove_repeated_lines(
 
 def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
     """`doc_key` and `line_no` of the lines that `remove_repeated_lines` removes."""
+    spark = docs.sparkSession
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
-    return stage_result(docs.sparkSession, lambda: _repeats(texts, threshold))
+    with setting(spark, *_HASH_JOINS):
+        return stage_result(spark, lambda: _repeats(texts, threshold))
 
 
 def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
-    lines = stage(_summarise_lines(texts, _rarity_table(texts).scalar(), threshold))
+    # Splitting and hashing cost more than any other step, so the two that follow share them.
+    hashed = _hash_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        levels = _rarity_table(hashed).scalar()
+        lines = stage(_summarise_lines(hashed, levels, threshold), plain=True)
+    finally:
+        hashed.unpersist(blocking=True)
     copies = stage(_copies(lines))
     distinct = lines.join(copies, "line", "left_anti")
     near = _near_repeats(texts, lines, stage(_live_entries(distinct, threshold)), threshold)
@@ -106,64 +118,79 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
 
 
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Where each line stands, two digests of its set, and as `hashes` an int for each member."""
+    sets = _lines(texts).withColumn("words", _word_set(F.col("content")))
+    return sets.select(
+        "doc_id",
+        "doc_key",
+        "line_no",
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        F.xxhash64("words").alias("digest"),
+        F.hash("words").alias("second_digest"),
+    )
+
+
 def _slot(word_hash: Column) -> Column:
-    return F.hash(word_hash).bitwiseAND(RARITY_SLOTS - 1)
+    return F.shiftrightunsigned(word_hash, 32 - _SLOT_BITS)
 
 
-def _rarity_table(texts: DataFrame) -> DataFrame:
-    """A stored row with an array of ints, whose top six bits rise with each slot's word count."""
-    spark = texts.sparkSession
-    words = _lines(texts).select(F.explode(_words(F.col("content"))).alias("word"))
-    counts = words.where("word <> ''").groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+def _rarity_table(hashed: DataFrame) -> DataFrame:
+    """A stored row with an int for each slot, which turns the slot's hashes into tokens by XOR.
+
+    It replaces a hash's top six bits by a level that rises with the number of the slot's words in
+    all sets. Every slot is counted once more, so that empty ones have their place too.
+    """
+    spark = hashed.sparkSession
+    words = hashed.select(F.explode("hashes").alias("hash"))
+    slots = words.select(_slot(F.col("hash")).alias("slot"))
+    level = "int(least(1.5 * log2(count), 63)) - 32"
+    in_order = "sort_array(collect_list(shiftleft(slot, 6) | mask))"
     table = (
-        spark.range(RARITY_SLOTS)
-        .selectExpr("int(id) AS slot")
-        .join(counts, "slot", "left")
-        .withColumn("level", F.least(1.5 * F.log2(F.zeroifnull("count") + 1), F.lit(63)))
-        .withColumn("level", F.expr("shiftleft(int(level) - 32, 26)"))
+        slots.union(spark.range(RARITY_SLOTS).selectExpr("int(id)"))
+        .groupBy("slot")
+        .count()
+        .withColumn("mask", F.expr(f"(({level}) ^ shiftright(slot, {_SLOT_BITS - 6})) & 63"))
         .groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE} AS page"))
-        .agg(F.expr("sort_array(collect_list(struct(slot, level))).level AS levels"))
+        .agg(F.expr(f"transform({in_order}, entry -> shiftleft(entry, 26)) AS levels"))
         .agg(F.expr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels"))
     )
-    with setting(spark, _FAST_MAP_BITS, str(RARITY_SLOTS.bit_length() - 1)):
+    with setting(spark, _FAST_MAP_BITS, str(_SLOT_BITS)):
         return stage(table)
 
 
-def _summarise_lines(texts: DataFrame, levels: Column, threshold: float) -> DataFrame:
+def _summarise_lines(hashed: DataFrame, levels: Column, threshold: float) -> DataFrame:
     """For each line with a word: an id, its `place`, and all that the filters need of its set.
 
     A token is a word's rarity followed by a short hash. Two words may share a token, which lets
     more lines meet but loses no match. Spark interprets lambdas, so they are kept very small.
     """
 
-    def token_of(word: Column) -> Column:
-        rarity = F.coalesce(F.get("levels", _slot(word)), F.lit(0))
-        return rarity.bitwiseOR(F.shiftrightunsigned(F.hash(word), 6))
+    def token_of(word_hash: Column) -> Column:
+        return F.coalesce(F.get("levels", _slot(word_hash)).bitwiseXOR(word_hash), F.lit(0))
 
-    def parity(of_tokens: str) -> Column:
-        return F.expr(f"aggregate({of_tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
+    def parity(of_hashes: str) -> Column:
+        return F.expr(f"aggregate({of_hashes}, 0L, (bits, hash) -> bits ^ shiftleft(1L, hash))")
 
-    size = F.size("words").cast("bigint")
+    size = F.size("hashes").cast("bigint")
     part, whole = as_ratio(threshold)
     n_spare = F.floor(size * (whole - part) / whole)
     return (
-        _lines(texts)
-        .withColumn("words", _word_set(F.col("content")))
+        hashed.where(size > 0)
         .withColumn("line", F.monotonically_increasing_id())
-        .where(size > 0)
         # A lambda may not name a subquery, but the optimizer inlines a column that is used once.
         .withColumn("levels", levels)
-        .withColumn("tokens", F.sort_array(F.transform("words", token_of)))
+        .withColumn("tokens", F.sort_array(F.transform("hashes", token_of)))
         .select(
             "line",
             size.alias("size"),
-            parity("tokens").alias("bits"),
-            # Long lines would fill 64 bits, so they also keep a half of their tokens apart.
-            F.when(size > 64, parity("filter(tokens, token -> token & 64 = 0)")).alias("half_bits"),
+            parity("hashes").alias("bits"),
+            # Long lines would fill 64 bits, so they also keep a half of their words apart.
+            F.when(size > 64, parity("filter(hashes, hash -> hash < 0)")).alias("half_bits"),
             F.slice("tokens", 1, n_spare.cast("int") + 1).alias("prefix"),
             F.struct("doc_id", "doc_key", "line_no").alias("place"),
-            F.xxhash64("words").alias("digest"),
-            F.hash("words").alias("second_digest"),
+            "digest",
+            "second_digest",
         )
     )
 
@@ -202,7 +229,7 @@ def _live_entries(lines: DataFrame, threshold: float) -> DataFrame:
     entries = lines.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
     entries = entries.selectExpr(*_SUMMARY, "size - position AS rest", "token")
     has_partner = _may_match(threshold) & F.expr("a.line <> b.line")
-    return join_prefixes(entries, entries, has_partner, threshold, "left_semi")
+    return keep_partnered(entries, has_partner, threshold)
 
 
 def _near_repeats(
@@ -214,9 +241,9 @@ def _near_repeats(
     each distance from the end, which settles a family of near copies without forming its pairs.
     The lines that this leaves open then try all their candidates.
     """
-    places = lines.join(live.select("line").distinct(), "line").select("line", "place")
-    sets = stage(_sets_at(texts, places))
-    entries = stage(live.join(sets.select("line", "place"), "line"))
+    places = lines.join(live, "line", "left_semi").select("line", "place")
+    sets = stage(_sets_at(texts, places), plain=True)
+    entries = stage(live.join(sets.select("line", "place"), "line"), plain=True)
     earliest = (
         entries.groupBy("token", "rest")
         .agg(F.min(F.struct("place", *_SUMMARY)).alias("first"))
@@ -224,10 +251,9 @@ def _near_repeats(
     )
     follows = _may_match(threshold) & F.expr("b.place < a.place")
 
-    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def matched(candidates: DataFrame) -> DataFrame:
         return (
-            join_prefixes(later, earlier, follows, threshold)
-            .selectExpr("a.line AS later", "b.line AS earlier")
+            candidates.selectExpr("a.line AS later", "b.line AS earlier")
             .distinct()
             .join(sets.alias("b"), F.expr("earlier = b.line"))
             .join(sets.alias("a"), F.expr("later = a.line"))
@@ -236,8 +262,11 @@ def _near_repeats(
             .distinct()
         )
 
-    settled = stage(matched(entries, earliest))
-    rest = matched(entries.join(settled, "line", "left_anti"), entries)
+    # A token has few earliest entries, so one join costs less than keeping the late ones apart.
+    first_tries = entries.alias("a").join(earliest.alias("b"), follows & in_reach(threshold))
+    settled = stage(matched(first_tries))
+    still_open = entries.join(settled, "line", "left_anti")
+    rest = matched(join_prefixes(still_open, entries.hint("merge"), follows, threshold))
     return settled.unionByName(rest).select("place")
 
 

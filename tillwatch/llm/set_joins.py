@@ -23,22 +23,43 @@ def suffices(threshold: float, overlap: str, sizes: str = "a.size + b.size") ->
     return F.expr(f"({overlap}) * {part + whole}L >= {part} * ({sizes})")
 
 
-def join_prefixes(
-    a: DataFrame, b: DataFrame, condition: Column, threshold: float, how: str = "inner"
-) -> DataFrame:
-    """Join entries on `condition` and the positional filter. A semi-join may give a row twice.
+def in_reach(threshold: float) -> Column:
+    """The positional filter: whether enough elements follow the entries `a` and `b`."""
+    return suffices(threshold, "least(a.rest, b.rest)")
+
+
+def _is_early(threshold: float) -> Column:
+    return suffices(threshold, "rest", "2 * size")
+
+
+def join_prefixes(a: DataFrame, b: DataFrame, condition: Column, threshold: float) -> DataFrame:
+    """Join entries on `condition` and the positional filter, into the structs `a` and `b`.
 
     The smaller of two similar sets has their first common element early enough for a partner of
     its own size. So later entries never meet each other, and any number of texts that fill in one
     template, each too differently to match, cost no comparisons among themselves.
     """
-    is_early = suffices(threshold, "rest", "2 * size")
-    passes = condition & suffices(threshold, "least(a.rest, b.rest)")
+    is_early, passes = _is_early(threshold), condition & in_reach(threshold)
+    sides = F.struct("a.*").alias("a"), F.struct("b.*").alias("b")
     both, only_a, only_b = (
-        a.where(of_a).alias("a").join(b.where(of_b).alias("b"), passes, how)
+        a.where(of_a).alias("a").join(b.where(of_b).alias("b"), passes).select(*sides)
         for of_a, of_b in [(is_early, is_early), (is_early, ~is_early), (~is_early, is_early)]
     )
-    if how == "inner":
-        sides = F.struct("a.*").alias("a"), F.struct("b.*").alias("b")
-        both, only_a, only_b = (pairs.select(*sides) for pairs in (both, only_a, only_b))
     return both.union(only_a).union(only_b)
+
+
+def keep_partnered(entries: DataFrame, condition: Column, threshold: float) -> DataFrame:
+    """The entries that `join_prefixes` would pair on a symmetric `condition`, some of them twice.
+
+    A late partner has a partner itself, so early entries try only the late ones that were kept.
+    Where all entries meet, a merge join reads a token's rows faster than a hash join follows them.
+    """
+    is_early, passes = _is_early(threshold), condition & in_reach(threshold)
+
+    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.alias("a").join(b.alias("b"), passes, "left_semi")
+
+    early = entries.where(is_early)
+    # Behind a shuffle of their own, the kept ones are found once for both of their uses.
+    late = meeting(entries.where(~is_early), early.hint("merge")).hint("rebalance")
+    return meeting(early, early.hint("merge")).union(meeting(early, late)).union(late)
