@@ -1,9 +1,11 @@
 """What the steps of an operator leave in the shared folder."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import rows_of
-from tillwatch.llm.corpus import stage, stage_result
+from tillwatch.llm.corpus import cached_on_disk, stage, stage_result
 from tillwatch.session import shared_folder
 from tillwatch.sources.files import Files
 
@@ -35,3 +37,17 @@ def test_failed_steps_leave_nothing(spark):
         stage_result(spark, failing)
     assert stored(spark) == before
     assert stage(spark.range(3)).count() == 3 and len(stored(spark) - before) == 1
+
+
+def test_a_cache_takes_its_shuffle_files_with_it(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def blocks() -> set[str]:
+        return {file.name for disk in disks for file in Path(disk).glob("*/*")}
+
+    before = blocks()
+    with cached_on_disk(spark.range(9).selectExpr("id % 3 AS key").distinct()) as keys:
+        result = stage(keys)
+        assert {name.partition("_")[0] for name in blocks() - before} == {"rdd", "shuffle"}
+    assert blocks() <= before
+    assert rows_of(result) == [(0,), (1,), (2,)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import support
 from tests.llm.support import ODD_ROWS, edited, prose, words_of
 from tests.support import in_order, rows_of
+from tillwatch.llm import line_dedup
 from tillwatch.llm.line_dedup import remove_repeated_lines, repeated_lines
 from tillwatch.llm.set_joins import join_prefixes, keep_partnered
 
@@ -89,6 +90,34 @@ def test_counting_and_ordering_words_share_one_pass_over_the_texts(spark, make_d
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_copies_of_a_line_are_split_into_words_once(spark, make_docs, monkeypatch):
+    splits = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>", useArrow=False)
+    def counted(words: list[str]) -> list[str]:
+        splits.add(1)
+        return words
+
+    split = line_dedup._words
+    monkeypatch.setattr(line_dedup, "_words", lambda line: counted(split(line)))
+    docs = make_docs([(n, f"own{n}\none footer for all") for n in range(20)])
+    assert rows_of(repeated_lines(docs), "line_no") == [(1,)] * 19
+    assert splits.value == 20 + 1
+
+
+def test_the_earliest_spelling_of_a_set_stays(make_docs, spread_out):
+    rng = random.Random(3)
+
+    def spelling() -> str:
+        words = prose(rng.randrange(12), 3).split() * rng.randint(1, 2)
+        rng.shuffle(words)
+        return rng.choice([str.lower, str.upper])(" ".join(words))
+
+    rows = [(n, "\n \n".join(spelling() for _ in range(6))) for n in rng.sample(range(200), 60)]
+    result = remove_repeated_lines(make_docs(rows), report="numbers")
+    assert rows_of(result, "doc_id", "text", "n_chars", "numbers") == brute_force(rows, 0.8)
+
+
 def test_both_sides_of_every_pair_are_kept(spark):
     rng = random.Random(2)
     sizes = [rng.randint(20, 30) for _ in range(400)]

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyarrow.fs import FileSystem
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ BATCH_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -77,6 +79,22 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, _FREE_SHUFFLES, "true")
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks until the end of the block.
+
+    The shuffle files behind them go then too. `freeing_shuffles` does not reach those of a cache.
+    """
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        cached = rows.select("*").persist(StorageLevel.DISK_ONLY)
+    try:
+        lineage = cached.rdd
+        yield cached
+    finally:
+        cached.unpersist(blocking=True)
+    lineage.cleanShuffleDependencies(blocking=True)
+
+
 def stage(rows: DataFrame, path: str | None = None, plain: bool = False) -> DataFrame:
     """Compute `rows` once into a new Parquet folder, by default in the shared folder.
 

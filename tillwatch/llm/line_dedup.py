@@ -2,9 +2,10 @@
 
 A line is the set of its lower-cased words. With all sets in one order, rarest word first, two
 similar sets share a word in their short prefixes (Xiao, Wang, Lin and Yu, "Efficient similarity
-joins for near duplicate detection", 2008). Only prefixes are shuffled. The length filter, the
-positional filter and a parity bitmap (Sandes, Teodoro and Melo, "Bitmap filter", 2020) reject
-nearly all meetings inside the join, and what is left is verified on the whole sets.
+joins for near duplicate detection", 2008). Copies of a line become one row before it is split into
+words, and only prefixes enter the join. The length filter, the positional filter and a parity
+bitmap (Sandes, Teodoro and Melo, "Bitmap filter", 2020) reject nearly all meetings inside it, and
+what is left is verified on the whole sets.
 
 Everything here is a built-in Spark expression.
 """
@@ -13,11 +14,17 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import document_key, setting, spare_name, stage, stage_result
+from tillwatch.llm.corpus import (
+    cached_on_disk,
+    document_key,
+    setting,
+    spare_name,
+    stage,
+    stage_result,
+)
 from tillwatch.llm.set_joins import as_ratio, in_reach, join_prefixes, keep_partnered, suffices
 from tillwatch.operators.groups import join_back
 
@@ -34,7 +41,8 @@ _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _HASH_JOINS = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "16m")
 
 _OTHER_SPACES = "\t\v\f\r"
-_SUMMARY = ("line", "size", "bits", "half_bits")
+_PLACE = ("doc_id", "doc_key", "line_no")
+_SUMMARY = ("size", "bits", "half_bits")
 
 
 def remove_repeated_lines(
@@ -79,16 +87,14 @@ def repeated_lines(docs: DataFrame, threshold: float = JACCARD) -> DataFrame:
 
 def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
     # Splitting and hashing cost more than any other step, so the two that follow share them.
-    hashed = _hash_lines(texts).persist(StorageLevel.DISK_ONLY)
-    try:
+    with cached_on_disk(_hash_lines(texts)) as hashed:
         levels = _rarity_table(hashed).scalar()
         lines = stage(_summarise_lines(hashed, levels, threshold), plain=True)
-    finally:
-        hashed.unpersist(blocking=True)
-    copies = stage(_copies(lines))
-    distinct = lines.join(copies, "line", "left_anti")
-    near = _near_repeats(texts, lines, stage(_live_entries(distinct, threshold)), threshold)
-    exact = copies.where("is_later").select("place")
+    live = stage(_live_entries(lines, threshold), plain=True)
+    suspects = stage(_suspects(texts, lines, live), plain=True)
+    firsts = stage(_first_copies(suspects), plain=True)
+    exact = suspects.join(firsts, "place", "left_anti").select("place")
+    near = _near_repeats(firsts.where("is_live"), live, threshold)
     return exact.unionByName(near).select("place.doc_key", "place.line_no")
 
 
@@ -115,19 +121,18 @@ def _word_set(line: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    return lines.where("content <> ''")
 
 
 def _hash_lines(texts: DataFrame) -> DataFrame:
-    """Where each line stands, two digests of its set, and as `hashes` an int for each member."""
-    sets = _lines(texts).withColumn("words", _word_set(F.col("content")))
-    return sets.select(
-        "doc_id",
-        "doc_key",
-        "line_no",
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
-        F.xxhash64("words").alias("digest"),
-        F.hash("words").alias("second_digest"),
+    """Each different line once: its `digest`, and as `hashes` an int for each word of its set."""
+    different = _lines(texts).groupBy("content").count()
+    words = F.array_except(_words(F.col("content")), F.array(F.lit("")))
+    return different.select(
+        F.xxhash64("content").alias("digest"),
+        (F.col("count") > 1).alias("has_copy"),
+        F.transform(words, lambda word: F.hash(word)).alias("hashes"),
     )
 
 
@@ -160,7 +165,7 @@ def _rarity_table(hashed: DataFrame) -> DataFrame:
 
 
 def _summarise_lines(hashed: DataFrame, levels: Column, threshold: float) -> DataFrame:
-    """For each line with a word: an id, its `place`, and all that the filters need of its set.
+    """For each line with a word: its `digest`, and all that the filters need of its set.
 
     A token is a word's rarity followed by a short hash. Two words may share a token, which lets
     more lines meet but loses no match. Spark interprets lambdas, so they are kept very small.
@@ -177,39 +182,21 @@ def _summarise_lines(hashed: DataFrame, levels: Column, threshold: float) -> Dat
     n_spare = F.floor(size * (whole - part) / whole)
     return (
         hashed.where(size > 0)
-        .withColumn("line", F.monotonically_increasing_id())
         # A lambda may not name a subquery, but the optimizer inlines a column that is used once.
         .withColumn("levels", levels)
         .withColumn("tokens", F.sort_array(F.transform("hashes", token_of)))
         .select(
-            "line",
+            "digest",
+            "has_copy",
             size.alias("size"),
             parity("hashes").alias("bits"),
             # Long lines would fill 64 bits, so they also keep a half of their words apart.
             F.when(size > 64, parity("filter(hashes, hash -> hash < 0)")).alias("half_bits"),
             F.slice("tokens", 1, n_spare.cast("int") + 1).alias("prefix"),
-            F.struct("doc_id", "doc_key", "line_no").alias("place"),
-            "digest",
-            "second_digest",
         )
     )
 
 
-def _copies(lines: DataFrame) -> DataFrame:
-    """All but the first line of each set. One that is not later belongs to a repeated row."""
-    keys = ["digest", "second_digest"]
-    firsts = (
-        lines.groupBy(*keys)
-        .agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    return (
-        join_back(lines, firsts, keys)
-        .where("line <> first.line")
-        .selectExpr("line", "place", "place > first.place AS is_later")
-    )
-
-
 def _may_match(threshold: float) -> Column:
     """Whether the prefix entries `a` and `b` have one word, and pass by bitmap and by length."""
     in_half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
@@ -226,30 +213,67 @@ def _live_entries(lines: DataFrame, threshold: float) -> DataFrame:
 
     Each entry is shuffled once, provided that `lines` has its columns in the order used here.
     """
-    entries = lines.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
-    entries = entries.selectExpr(*_SUMMARY, "size - position AS rest", "token")
-    has_partner = _may_match(threshold) & F.expr("a.line <> b.line")
+    entries = lines.select("digest", *_SUMMARY, F.posexplode("prefix").alias("position", "token"))
+    entries = entries.selectExpr("digest", *_SUMMARY, "size - position AS rest", "token")
+    has_partner = _may_match(threshold) & F.expr("a.digest <> b.digest")
     return keep_partnered(entries, has_partner, threshold)
 
 
-def _near_repeats(
-    texts: DataFrame, lines: DataFrame, live: DataFrame, threshold: float
-) -> DataFrame:
-    """The `place` of each line that is similar to an earlier one with another set.
+def _suspects(texts: DataFrame, lines: DataFrame, live: DataFrame) -> DataFrame:
+    """Every `place` of the lines that have a copy or a live entry, and the latter's `content`.
+
+    Reading the texts again is cheaper than storing the places and the whole sets of all lines.
+    """
+    wanted = (
+        lines.where("has_copy")
+        .selectExpr("digest", "false AS is_live")
+        .union(live.selectExpr("digest", "true"))
+        .groupBy("digest")
+        .agg(F.max("is_live").alias("is_live"))
+    )
+    placed = _lines(texts).withColumn("digest", F.xxhash64("content"))
+    return join_back(placed, wanted, ["digest"]).select(
+        F.struct(*_PLACE).alias("place"),
+        "digest",
+        F.hash("content").alias("second_digest"),
+        "is_live",
+        F.when(F.col("is_live"), F.col("content")).alias("content"),
+    )
+
+
+def _first_copies(suspects: DataFrame) -> DataFrame:
+    """The first `place` of each different line, and a number `line` that rises with it."""
+    return (
+        suspects.groupBy("digest", "second_digest", "is_live", "content")
+        .agg(F.min("place").alias("place"))
+        .orderBy(*(f"place.{name}" for name in _PLACE))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+
+
+def _distinct_sets(firsts: DataFrame) -> DataFrame:
+    """Each whole set of words among `firsts`, with the earliest line that has it."""
+    return (
+        firsts.groupBy(_word_set(F.col("content")).alias("words"))
+        .agg(F.min("line").alias("line"), F.min_by("digest", "line").alias("digest"))
+        .withColumn("size", F.size("words").cast("bigint"))
+    )
+
+
+def _near_repeats(firsts: DataFrame, live: DataFrame, threshold: float) -> DataFrame:
+    """The `place` of each of `firsts` that is similar to an earlier one.
 
     One earlier match is enough. So lines first try only the earliest line that has their word at
     each distance from the end, which settles a family of near copies without forming its pairs.
     The lines that this leaves open then try all their candidates.
     """
-    places = lines.join(live, "line", "left_semi").select("line", "place")
-    sets = stage(_sets_at(texts, places), plain=True)
-    entries = stage(live.join(sets.select("line", "place"), "line"), plain=True)
-    earliest = (
-        entries.groupBy("token", "rest")
-        .agg(F.min(F.struct("place", *_SUMMARY)).alias("first"))
-        .select("token", "rest", "first.*")
+    sets = stage(_distinct_sets(firsts), plain=True)
+    entries = stage(live.join(sets.select("digest", "line"), "digest").drop("digest"), plain=True)
+    # A struct as the minimum would make Spark sort the entries to aggregate them.
+    earliest = entries.groupBy("token", "rest").agg(
+        *(F.min_by(name, "line").alias(name) for name in ("line", *_SUMMARY))
     )
-    follows = _may_match(threshold) & F.expr("b.place < a.place")
+    follows = _may_match(threshold) & F.expr("b.line < a.line")
 
     def matched(candidates: DataFrame) -> DataFrame:
         return (
@@ -258,7 +282,7 @@ def _near_repeats(
             .join(sets.alias("b"), F.expr("earlier = b.line"))
             .join(sets.alias("a"), F.expr("later = a.line"))
             .where(suffices(threshold, "size(array_intersect(a.words, b.words))"))
-            .select("a.line", "a.place")
+            .select("a.line")
             .distinct()
         )
 
@@ -267,22 +291,5 @@ def _near_repeats(
     settled = stage(matched(first_tries))
     still_open = entries.join(settled, "line", "left_anti")
     rest = matched(join_prefixes(still_open, entries.hint("merge"), follows, threshold))
-    return settled.unionByName(rest).select("place")
-
-
-def _sets_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The whole sets of some lines. Reading these again is cheaper than storing those of all."""
-    wanted = places.groupBy("place.doc_key").agg(
-        F.collect_list(F.struct("line", "place")).alias("wanted")
-    )
-
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("content", lines[one.place.line_no]))
-
-    return (
-        join_back(texts, wanted, ["doc_key"])
-        .select(F.inline(_from_lines(pick)))
-        .select("line", "place", _word_set(F.col("content")).alias("words"))
-        .dropDuplicates(["line"])
-        .withColumn("size", F.size("words").cast("bigint"))
-    )
+    original = sets.select("line").join(settled.union(rest), "line", "left_anti")
+    return firsts.join(original, "line", "left_anti").select("place")
