@@ -1,6 +1,7 @@
 """Streams end with the batch answer, whatever the order, the batching and the stops in between."""
 
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, rows_of, stored_files
+from tests.support import arrow_table, assert_matches_sql, listed, rows_of, shown, stored_files
 from tillwatch.crosscheck import statement
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.store import STREAM_BATCH, Store
@@ -144,3 +145,45 @@ def test_batches_leave_no_staged_tables(spark, awkward_dir, tmp_path, job):
     before = set(shared.glob("stage-*"))
     job(spark, awkward_dir, tmp_path)
     assert set(shared.glob("stage-*")) == before
+
+
+def test_one_shuffle_files_and_counts_wallet_uses(spark, awkward_dir, all_plans, spread_out):
+    plans = all_plans(jobs.stream_shared_wallets, spark, awkward_dir)
+    (under_window,) = re.findall(r"Window \[count.*?InMemoryTableScan", plans, re.DOTALL)
+    assert "Exchange" not in under_window
+    assert plans.count("REBALANCE") == 1, "only the flagged wallets are rebalanced"
+
+
+def test_crowded_and_odd_wallets_over_two_batches(spark, make_tables, tmp_path, spread_out):
+    # The wallets are made up for the test. Account 2 is listed twice, and 999 not at all.
+    accounts = [dict(account_pk=n, public_id=str(n)) for n in [2, *range(1, 301)]]
+    inbox, out_dir = Inbox(make_tables(accounts=accounts), tmp_path, ["txns"]), tmp_path / "out"
+    first = [
+        *(("busy", n, f"2023-05-{10 + n % 9}", 1) for n in range(1, 301)),
+        *((f"lone {n}", n, f"2023-0{1 + n % 6}-01", 1) for n in range(1, 301)),
+        *((wallet, n, "2023-05-01", 1) for wallet in (None, "HOUSE") for n in (1, 2)),
+        *(("strangers", n, "2023-05-01", 1) for n in (1, 1, 999, None)),
+        *(("", n, "2023-05-02", None) for n in (1, 2)),
+        *(("timeless", n, None, 1) for n in (1, 2)),
+        *[("later", 2, "2023-05-20", 5)] * 2,
+    ]
+    late = [("later", 1, "2023-05-03", 7), *(("busy", n, f"2023-05-0{n}", 1) for n in (1, 2))]
+    blank = ("2023-05-01", "", 2, 0, "2023-05-02")
+
+    def flagged_after(rows: list[tuple]) -> list[tuple]:
+        inbox.deliver("txns", listed("wallet account_pk txn_time cash", *rows, txn_id=1))
+        return shown(jobs.stream_shared_wallets(spark, inbox.path, out_dir))
+
+    assert flagged_after([]) == []
+    assert flagged_after(first) == [blank, ("2023-05-01", "busy", 300, 300, "2023-05-10")]
+    files = stored_files(out_dir, patterns.WALLET_USES.name)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) < n_tasks + len({path.parent for path in files})
+    assert max(pq.read_metadata(path).num_rows for path in files) < 150
+    assert flagged_after(late) == [
+        blank,
+        ("2023-05-01", "busy", 300, 302, "2023-05-02"),
+        ("2023-05-01", "later", 2, 17, "2023-05-20"),
+    ]
+    uses = Store(spark, out_dir).read(patterns.WALLET_USES)
+    assert (uses.columns, uses.count()) == ("account_pk month wallet txn_time cash".split(), 607)

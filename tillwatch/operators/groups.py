@@ -15,6 +15,8 @@ from tillwatch.session import checkpoint, stage_table
 
 # Rows of each side that `spread_join` lets meet in one place, on average.
 BLOCK_ROWS = 256
+# Hash buckets that `is_crowded` counts for each task, so that an ordinary one is far from full.
+BUCKETS_PER_TASK = 8
 
 
 def join_back(
@@ -60,6 +62,28 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return tiles(left, "_row", "_column").hint("merge").join(columns, "_tile").drop("_tile")
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal checkpointed `rows` into ranges of `keys`, as many as Spark sized the checkpoint to."""
+    return rows.repartitionByRange(_n_tasks(rows), *keys)
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for all `keys` of checkpointed `rows` that fill over half a task.
+
+    Hash buckets are counted instead of keys, so it also holds for the rest of such a key's bucket.
+    """
+    n_tasks = _n_tasks(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_tasks * BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    half_a_task = sum(sizes.values()) / n_tasks / 2
+    crowded = [number for number, size in sizes.items() if size > half_a_task]
+    return F.array_contains(F.lit(crowded).cast("array<bigint>"), bucket)
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return max(rows.rdd.getNumPartitions(), 1)
+
+
 def attach_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add the aggregates `totals` of each row's group. Reads `rows` twice."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

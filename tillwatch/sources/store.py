@@ -14,7 +14,7 @@ at a time may write to a folder.
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -154,10 +154,14 @@ class Store:
         contents: Mapping[Table, DataFrame],
         partitions: Sequence | None = None,
         delivery: str | None = None,
+        arranged: Container[Table] = (),
     ) -> None:
-        """Replace whole tables or just their `partitions`, which may thereby become empty."""
+        """Replace whole tables or just their `partitions`, which may thereby become empty.
+
+        The rows of `arranged` tables come in even tasks of few partitions, and need no rebalancing.
+        """
         cleared = {_label(partition): [] for partition in partitions or ()}
-        folders = self._write_all(contents)
+        folders = self._write_all(contents, arranged)
         if partitions is not None:
             for table, written in folders.items():
                 if strays := written.keys() - cleared.keys():
@@ -215,11 +219,15 @@ class Store:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._index["tables"].get(table.name, {}).get("folders", {})
 
-    def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, dict[str, list[str]]]:
-        writes = [partial(self._write, table, rows) for table, rows in contents.items()]
+    def _write_all(
+        self, contents: Mapping[Table, DataFrame], arranged: Container[Table] = ()
+    ) -> dict[Table, dict[str, list[str]]]:
+        writes = [
+            partial(self._write, table, rows, table in arranged) for table, rows in contents.items()
+        ]
         return dict(zip(contents, side_by_side(self.spark, *writes)))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, table: Table, rows: DataFrame, is_arranged: bool) -> dict[str, list[str]]:
         """Write a new edition of one table, and return its folders by label."""
         edition = f"{table.name}/edition={self.edition + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{edition}"
@@ -228,7 +236,10 @@ class Store:
             return {"": [edition]}
         rows = rows.withColumn(_PART, _label_column(table))
         # Either way each task writes to few folders, and a large partition gets many tasks.
-        rows = table.sort(rows, _PART) if table.order else rows.hint("rebalance", _PART)
+        if table.order:
+            rows = table.sort(rows, _PART)
+        elif not is_arranged:
+            rows = rows.hint("rebalance", _PART)
         rows.write.save(path, partitionBy=_PART, **_format(table.is_csv))
         folders = {}
         for name in self._files.names(path, f"{_PART}=*"):

@@ -8,6 +8,7 @@ keys that a batch touches. Changes are published under the batch's name, so none
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,6 +19,8 @@ from tillwatch.functions.money import cash_sum
 from tillwatch.functions.txns import has_wallet_other_than, is_completed, is_not_sell
 from tillwatch.operators.groups import (
     drop_matching,
+    in_ranges,
+    is_crowded,
     join_back,
     keep_matching,
     repeated_keys,
@@ -58,12 +61,16 @@ def _keep_current(
     fold: Callable[[DataFrame], DataFrame],
     findings: Table,
     find: Callable[[DataFrame], DataFrame],
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Keep a `summary` of all `arrivals`, and the `findings` that follow from it.
 
     `fold` merges rows into summary rows of the same columns, so it takes both new and stored ones.
     `find` turns all summary rows of some values of `key` into their findings. Both tables are
     filed by `month`, which is part of the key, and only a batch's months are read and rewritten.
+
+    `arrange` deals the summary rows into ranges that start with the month and hold the groups that
+    `find` needs. That one shuffle then serves both `find` and the writing of the summary.
     """
 
     def update(batch: DataFrame, name: str) -> None:
@@ -73,13 +80,22 @@ def _keep_current(
         merged = news
         if any(store.has_partition(summary, month) for month in months):
             merged = checkpoint(fold(news.unionByName(keep_matching(stored, news, key))))
-        found = find(merged)
-        found_before = store.read(findings, months, like=found)
-        contents = {
-            summary: merged.unionByName(drop_matching(stored, news, key)),
-            findings: found.unionByName(drop_matching(found_before, news, key)),
-        }
-        store.replace(contents, months, delivery=name)
+        untouched = drop_matching(stored, news, key)
+        try:
+            if arrange:
+                # Unlike a checkpoint, a cache lets later plans know how its rows are dealt.
+                merged = arrange(merged).persist(StorageLevel.DISK_ONLY)
+                merged.count()
+                untouched = untouched.hint("rebalance", "month")
+            found = find(merged)
+            found_before = store.read(findings, months, like=found)
+            contents = {
+                summary: merged.select(*news.columns).unionByName(untouched),
+                findings: found.unionByName(drop_matching(found_before, news, key)),
+            }
+            store.replace(contents, months, delivery=name, arranged=[summary] if arrange else [])
+        finally:
+            merged.unpersist()
 
     return for_each_batch(arrivals, store, update, cache=False)
 
@@ -109,8 +125,18 @@ def shared_wallets(
             .join(accounts, "account_pk", "left_semi")
         )
 
+    def arrange(uses: DataFrame) -> DataFrame:
+        # A wallet's uses in a month stay together, unless they are too many for one task.
+        lane = F.when(is_crowded(uses, key), F.col("account_pk"))
+        return in_ranges(uses.withColumn("lane", lane), [*key, "lane"])
+
     def find(uses: DataFrame) -> DataFrame:
-        uses = join_back(uses, repeated_keys(uses, key), key, "left_semi")
+        # Wallets with one customer are dropped where they lie; only spread ones need a shuffle.
+        n_uses = F.count("*").over(Window.partitionBy(*key, "lane"))
+        together = uses.where("lane IS NULL").withColumn("n_uses", n_uses).where("n_uses > 1")
+        spread = uses.where("lane IS NOT NULL")
+        spread = join_back(spread, repeated_keys(spread, key), key, "left_semi")
+        uses = checkpoint(together.drop("n_uses").unionByName(spread))
         second_comers = top_per_group(uses, key, ["txn_time"], 2).where("position = 2")
         return (
             uses.groupBy(*key)
@@ -118,7 +144,7 @@ def shared_wallets(
             .join(second_comers.selectExpr(*key, "txn_time AS shared_since"), key)
         )
 
-    return _keep_current(arrivals, store, key, WALLET_USES, fold, SHARED_WALLETS, find)
+    return _keep_current(arrivals, store, key, WALLET_USES, fold, SHARED_WALLETS, find, arrange)
 
 
 def deposit_matches(
