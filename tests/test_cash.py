@@ -1,14 +1,15 @@
 """Deposits and collections. The garbled cells are made up for these tests."""
 
 import csv
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import query, rows_of, sample_dir, stored_files
+from tests.support import assert_matches_sql, listed, query, rows_of, sample_dir, stored_files
 from tests.test_sources import write_csv
+from tillwatch.crosscheck import statement
 from tillwatch.functions.dates import working_days
-from tillwatch.plans.cash import deposits, jobs
+from tillwatch.plans.cash import deposits, jobs, machines
 from tillwatch.plans.cash.discrepancies import MISCOUNT_TOLERANCE
 from tillwatch.sources.schemas import DEPOSIT_CELLS, SchemaError
 from tillwatch.sources.store import Store
@@ -229,3 +230,45 @@ def test_every_unmatched_deposit_is_examined_and_no_bag_is_shared(spark, any_dir
     assert (sums.difference.abs() <= MISCOUNT_TOLERANCE).all()
     if any_dir == sample_dir("sf0.01"):
         assert (found.explanation == "unexplained").sum() < len(unmatched) / 4
+
+
+def test_buys_are_summed_by_emptying_before_the_asof_join(spark, make_tables, monkeypatch):
+    days = [(datetime(2023, 1, 1, 9) + timedelta(days=n),) for n in range(120)]
+    emptyings = [("2023-01-10",), ("2023-01-20",), ("2023-02-10",), ("2023-04-10",)]
+    data_dir = make_tables(
+        collections=listed("collected_at", *emptyings, machine_id=1),
+        txns=listed("txn_time", *days, machine_id=1, txn_type=0, status=1),
+    )
+    n_sorted, asof_join = [], machines.asof_join
+
+    def spying(buys, *arguments, **options):
+        n_sorted.append(buys.count())
+        return asof_join(buys, *arguments, **options)
+
+    monkeypatch.setattr(machines, "asof_join", spying)
+    variance = jobs.collection_cash_variance(spark, data_dir)
+    assert [n for _, n in rows_of(variance, "collected_at", "n_buys")] == [9, 10, 21, 59]
+    assert n_sorted == [1], "only March has no emptying"
+
+
+def test_cash_variance_at_every_edge_and_with_odd_rows(spark, make_tables, spread_out):
+    times = ["2023-02-01", "2023-02-01 08:00", "2023-02-01 09:00", "2023-02-28 23:59:59.999999"]
+    times += ["2023-03-01", "2023-06-15 10:00", "2023-06-15 11:00", "2023-07-02", "2023-09-01"]
+    times = [datetime.fromisoformat(time) for time in times]
+    emptyings = [(machine, time, 5) for machine in (1, 1, None) for time in times]
+    emptyings += [(2, "1900-01-01", None), (2, "9999-12-31", 1), (3, times[5], 1), (3, times[5], 2)]
+    moments = [time + timedelta(microseconds=n) for time in times for n in (-1, 0, 0, 1)]
+    moments += [None, *(datetime(2023, month, day) for month in range(1, 13) for day in (1, 20))]
+    buys = [
+        (machine, moment, n if n % 7 else None)
+        for machine in (1, 2, 3, 4, None)
+        for n, moment in enumerate(moments)
+    ]
+    txns = listed("machine_id txn_time cash", *buys, txn_id=1, txn_type=0, status=1)
+    collections = listed("machine_id collected_at total", *emptyings)
+    data_dir = make_tables(collections=collections, txns=txns)
+    undated_dir = make_tables(collections=[*collections, dict(machine_id=1, total=3)], txns=txns)
+    variance = jobs.collection_cash_variance(spark, undated_dir)
+    assert rows_of(variance.where("collected_at IS NULL")) == [(1, None, None, 3, 0, 0, 3)]
+    dated = variance.where("collected_at IS NOT NULL")
+    assert_matches_sql(dated, statement("collection_cash_variance"), data_dir)

collection_cash_variance: sum buys by emptying after their first shuffle

Symptom: collection_cash_variance wrote 129 MB of shuffle and read 158 MB for 0.08 GB of input.
Evidence: Summing by day only took 1,447,870 buys to 1,164,123 rows, so they crossed four shuffles (24, 21, 25 and 22 MB), and sampling for the as-of join read 25 MB again.
Fix: Join buys to the spans between emptyings in their month and sum them there. The calendar bounds a machine's spans in a month. Only months without an emptying and buys between emptyings of one day go on to the as-of join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 521 s, shuffle 1.32 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 117 MB; at 6 GB of input CPU 1866 -> 1072 s, shuffle 7.90 -> 4.58 GB, spill 0.02 -> 0.00 GB, read 1.77 -> 1.52 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 755 -> 336 MB; with hot keys, at 1 GB of input CPU 616 -> 403 s, shuffle 1.21 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 273 -> 113 MB.

@@ -22,7 +22,7 @@ BUCKETS_PER_TASK = 8
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `summary` with one row per value of `keys`; null is a value too.
+    """Join `rows` to a `summary` with one or a few rows per value of `keys`; null is a value too.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
     shuffle. An aggregate is already partitioned by its keys and would skip that shuffle in a

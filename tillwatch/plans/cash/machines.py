@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of, up_to
@@ -30,30 +30,75 @@ def collection_cash_variance(collections: DataFrame, txns: DataFrame) -> DataFra
     emptyings = ordered.scan(
         totals, ["machine_id"], ["collected_at"], previous_at=ordered.previous("collected_at")
     )
+    emptyings = checkpoint(emptyings)
     buys = txns.where(is_completed_buy() & F.isnotnull("machine_id")).selectExpr(
         "machine_id", "txn_time", "cash", "to_date(txn_time) AS day"
     )
-    # Only on a day with an emptying does the time of a buy matter, so other days are one row each.
-    visits = records.selectExpr("machine_id", "to_date(collected_at) AS day", "true AS was_emptied")
-    buys = (
-        join_back(buys, visits.distinct(), ["machine_id", "day"], "left")
-        .groupBy("machine_id", F.expr("if(was_emptied, txn_time, day) AS txn_time"))
+    return (
+        emptyings.join(_intake(buys, emptyings), emptying, "left")
+        .withColumns({"n_buys": or_zero("n_buys"), "expected": or_zero("expected", CASH_TOTAL)})
+        .select(*emptying, "previous_at", "collected", "n_buys", "expected")
+        .withColumn("difference", F.col("collected") - F.col("expected"))
+    )
+
+
+def _intake(buys: DataFrame, emptyings: DataFrame) -> DataFrame:
+    """`n_buys` and their `expected` cash, for each emptying that has any.
+
+    Most buys find their emptying in a span of their month, and are summed on the spot. That leaves
+    for the as-of join one row per month without an emptying, and the buys in a shared span.
+    """
+    emptying = ["machine_id", "collected_at"]
+    # No machine has many spans in a month, so they spread evenly and the buys need no sorting.
+    spans = _spans(emptyings).hint("shuffle_hash")
+    time = "CASE WHEN span_end IS NULL THEN month WHEN collected_at IS NULL THEN txn_time END"
+    sums = checkpoint(
+        join_back(buys.withColumn("month", month_of("day")), spans, ["machine_id", "month"], "left")
+        .where("span_start IS NULL OR txn_time > span_start")
+        .where("span_end IS NULL OR txn_time <= span_end")
+        .groupBy(*emptying, F.expr(time).alias("txn_time"))
         .agg(F.count("*").alias("n_buys"), F.sum("cash").alias("cash"))
     )
-    times = records.selectExpr(*emptying, "collected_at AS txn_time").distinct()
-    intake = (
-        asof_join(buys, times, ["machine_id"], "txn_time", "n_buys", forward=True)
+    unplaced = sums.where("collected_at IS NULL").drop("collected_at")
+    # Only these emptyings can be the next one for a buy that is not yet placed.
+    skips_a_month = F.add_months(month_of("previous_at"), 1) < month_of("collected_at")
+    times = emptyings.where(F.isnull("previous_at") | skips_a_month | _is_emptied_again())
+    times = times.selectExpr(*emptying, "collected_at AS txn_time")
+    return (
+        asof_join(unplaced, times, ["machine_id"], "txn_time", "n_buys", forward=True)
+        .unionByName(sums.where("collected_at IS NOT NULL"))
         .groupBy(*emptying)
         .agg(F.sum("n_buys").alias("n_buys"), F.sum("cash").alias("expected"))
     )
+
+
+def _spans(emptyings: DataFrame) -> DataFrame:
+    """The time from one emptying to the next, filed under the `month` of either end.
+
+    The emptyings after a day's first share one span, which has no `collected_at`. So the calendar
+    bounds the spans that a buy is compared with, however often its machine is emptied.
+    """
+    bounds = ("previous_at AS span_start", "collected_at AS span_end")
+    spans = emptyings.selectExpr("*", *bounds)
+    shared = (
+        spans.where(_is_emptied_again())
+        .groupBy("machine_id", F.to_date("collected_at").alias("day"))
+        .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
+    )
+    ends = F.array(month_of(F.coalesce("span_start", "span_end")), month_of("span_end"))
     return (
-        emptyings.join(intake, emptying, "left")
-        .withColumns({"n_buys": or_zero("n_buys"), "expected": or_zero("expected", CASH_TOTAL)})
-        .select(*emptying, "previous_at", "collected", "n_buys", "expected")
-        .withColumn("difference", F.col("collected") - F.col("expected"))
+        spans.where(~_is_emptied_again())
+        .unionByName(shared, allowMissingColumns=True)
+        .select("machine_id", "span_start", "span_end", "collected_at")
+        .withColumn("month", F.explode(F.array_distinct(ends)))
     )
 
 
+def _is_emptied_again() -> Column:
+    """The emptying is not its machine's first of the day."""
+    return F.to_date("previous_at").eqNullSafe(F.to_date("collected_at"))
+
+
 def uncollected_cash(
     machines: DataFrame, collections: DataFrame, txns: DataFrame, report_date: date
 ) -> DataFrame:
