@@ -187,3 +187,31 @@ def test_crowded_and_odd_wallets_over_two_batches(spark, make_tables, tmp_path,
     ]
     uses = Store(spark, out_dir).read(patterns.WALLET_USES)
     assert (uses.columns, uses.count()) == ("account_pk month wallet txn_time cash".split(), 607)
+
+
+def test_one_shuffle_files_slots_and_sums_their_windows(spark, awkward_dir, all_plans, spread_out):
+    plans = all_plans(jobs.stream_account_velocity, spark, awkward_dir)
+    (under_window,) = re.findall(r"Window \[sum.*?InMemoryTableScan", plans, re.DOTALL)
+    assert "Exchange" not in under_window and "Sort" not in under_window
+    assert plans.count("REBALANCE") == 1, "only the alerts are rebalanced"
+
+
+def test_velocity_across_a_month_end_with_odd_and_late_rows(spark, empty_dir, tmp_path, spread_out):
+    inbox, out_dir = Inbox(empty_dir, tmp_path, ["txns"]), tmp_path / "out"
+
+    def alerts_after(*rows: tuple) -> list[tuple]:
+        inbox.deliver("txns", listed("account_pk txn_time cash", *rows, txn_id=1, status=1))
+        return shown(jobs.stream_account_velocity(spark, inbox.path, out_dir))
+
+    twice = [(1, "2023-06-01 06:00", 5000)] * 2
+    unusable = [(None, "2023-06-01", 20_000), (1, None, 20_000)]
+    unusable += [(1, "2023-06-01", None), (1, "2023-06-01", -1)]
+    assert alerts_after() == []
+    assert alerts_after(*twice, *unusable) == []
+    assert alerts_after((1, "2023-05-31 23:59", 1)) == [
+        (1, "2023-05-31 12:00", 10_001, 3, 5000),
+        (1, "2023-05-31 18:00", 10_001, 3, 5000),
+    ]
+    slots = Store(spark, out_dir).read(patterns.SPENDING_SLOTS)
+    assert slots.columns == "month account_pk slot total_cash n_txns largest_cash".split()
+    assert slots.count() == 3

@@ -216,9 +216,16 @@ def account_velocity(
     def fold(slots: DataFrame) -> DataFrame:
         return slots.groupBy(*key, "slot").agg(*totals)
 
+    def arrange(slots: DataFrame) -> DataFrame:
+        # The calendar bounds an account's slots in a month, so no account can crowd a task.
+        numbered = in_ranges(slots, key).withColumn("slot_no", slot_of("slot", slot_length))
+        # Sorted here, `find` need not hold a sort beside its sums. A range has few months, so the
+        # account comes first.
+        return numbered.sortWithinPartitions("account_pk", "month", "slot_no")
+
     def find(slots: DataFrame) -> DataFrame:
         # No window that holds a slot can pass the threshold unless the slot and its neighbours do.
-        in_order = Window.partitionBy(*key).orderBy(slot_of("slot", slot_length))
+        in_order = Window.partitionBy("account_pk", "month").orderBy("slot_no")
         neighbours = in_order.rangeBetween(1 - VELOCITY_SLOTS, VELOCITY_SLOTS - 1)
         starts = F.sequence(first_start, F.col("slot"), F.expr(f"INTERVAL {SLOT_HOURS} HOURS"))
         return (
@@ -232,7 +239,7 @@ def account_velocity(
         )
 
     arrivals = _in_months(spending, first_start, "slot")
-    return _keep_current(arrivals, store, key, SPENDING_SLOTS, fold, VELOCITY_ALERTS, find)
+    return _keep_current(arrivals, store, key, SPENDING_SLOTS, fold, VELOCITY_ALERTS, find, arrange)
 
 
 def stacking_bursts(
